@@ -1,5 +1,6 @@
 """Building small tables, and comparing results with DuckDB. All names and contacts here are made up."""
 
+import csv
 import math
 from datetime import date, datetime
 from decimal import Decimal
@@ -11,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tillhouse.sources.dataset import SCHEMAS
+from tillhouse.sources.warehouse import Warehouse
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -73,9 +75,18 @@ def sale(order_id, product_id="501", day=date(2023, 1, 15), customer_id="7", amo
     } | changes
 
 
+def arrow_schema(schema):
+    return pa.schema((name, ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(", ")))
+
+
 def arrow_table(name, rows):
-    columns = (column.split(" ") for column in SCHEMAS[name].split(", "))
-    return pa.Table.from_pylist(list(rows), pa.schema((column, ARROW_TYPES[kind]) for column, kind in columns))
+    return pa.Table.from_pylist(list(rows), arrow_schema(SCHEMAS[name]))
+
+
+def table(spark, schema, rows):
+    """Rows, given as tuples, under any schema."""
+    fields = arrow_schema(schema)
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields), schema)
 
 
 def frame(spark, name, rows):
@@ -110,6 +121,20 @@ def in_order(tuples):
     return sorted(tuples, key=key)
 
 
+def contents(spark, location):
+    """All rows of the warehouse that is published at ``location``."""
+    return {name: rows(stored) for name, stored in Warehouse.open(spark, location).tables().items()}
+
+
+def saved_rows(*folder):
+    """The records of all CSV files below a folder, in file order, as Python's own reader sees them."""
+    records = []
+    for path in sorted(Path(*folder).rglob("part-*.csv")):
+        with path.open(encoding="utf-8", newline="") as file:
+            records.extend(csv.DictReader(file))
+    return records
+
+
 def duck(data_dir):
     """A DuckDB connection with a view on each table of a dataset."""
     connection = duckdb.connect(config={"threads": 2})

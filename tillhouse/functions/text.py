@@ -17,7 +17,7 @@ MISSING_TOKENS = (
     "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-_CASED_RUN = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]+"
+_UNCASED_RUN = r"[^a-zA-Z \p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]+"
 _WORD_BREAK = "_ "
 _ALREADY_CLEAN = r"\A[A-Z][a-z]*+(?:[ -][A-Z][a-z]*+)*+\z"
 _CSV_FIELD = r',("(?:[^"]++|"")*+"(?![^,])|[^,]*+)'
@@ -31,10 +31,10 @@ def strip(text: Column) -> Column:
 def title_case(text: Column) -> Column:
     """Capitalise each run of cased letters: ``t-shirt`` gives ``T-Shirt`` and ``4k`` gives ``4K``.
 
-    ``initcap`` starts a word only after a space, so a break is put before each run and taken out
-    again. The text's own spaces get one too, which keeps them from being mistaken for a break.
+    ``initcap`` starts a word only after a space, so a break is put after all other uncased characters
+    and taken out again. The text's own underscores get one too, so none is mistaken for a break.
     """
-    marked = F.regexp_replace(text, f"{_CASED_RUN}| ", f"{_WORD_BREAK}$0")
+    marked = F.regexp_replace(text, _UNCASED_RUN, f"$0{_WORD_BREAK}")
     return F.replace(F.initcap(marked), F.lit(_WORD_BREAK))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -28,10 +30,7 @@ def segment_customers(sales: DataFrame, segments: int = 5, seed: int = 7) -> Dat
     point = [(value - mean) / (deviation or 1.0) for value, (mean, deviation) in zip(logs, moments)]
 
     cell = F.array(*(F.rint(axis * GRID_STEPS) / GRID_STEPS for axis in point)).alias("cell")
-    # Sorting gives the seeded start the same rows in the same order on every run.
-    cells = materialize(customers.groupBy(cell).count().orderBy("cell"), "grid")
-    learner = KMeans(k=segments, seed=seed, weightCol="count", tol=1 / GRID_STEPS / 4)
-    centres = learner.fit(cells.withColumn("features", array_to_vector("cell"))).clusterCenters()
+    centres = _fit_centres(customers.groupBy(cell).count(), segments, seed)
 
     distances = F.array(
         *(
@@ -41,3 +40,13 @@ def segment_customers(sales: DataFrame, segments: int = 5, seed: int = 7) -> Dat
     )
     nearest = F.expr("int(array_position(distances, array_min(distances)) - 1)")
     return customers.withColumn("distances", distances).select(*customers.columns, nearest.alias("segment"))
+
+
+def _fit_centres(cells: DataFrame, how_many: int, seed: int) -> list[Sequence[float]]:
+    # Sorting gives the seeded start the same rows in the same order on every run.
+    cells = materialize(cells.orderBy("cell"), "grid")
+    # MLlib fails if its start finds too few different points. Each step of the start adds at least one.
+    if len(few := cells.take(how_many + 1)) <= how_many:
+        return [row.cell for row in few]
+    learner = KMeans(k=how_many, initSteps=how_many - 1, seed=seed, weightCol="count", tol=1 / GRID_STEPS / 4)
+    return learner.fit(cells.withColumn("features", array_to_vector("cell"))).clusterCenters()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +12,18 @@ Order = Sequence[Column | str]
 
 def earliest(columns: Sequence[str], order: Order) -> Column:
     """Aggregate: ``columns`` of the group's first row, as a struct so that they come from one row."""
-    return F.min_by(F.struct(*columns), F.struct(*order))
+    return _extreme(F.min, columns, order)
 
 
 def latest(columns: Sequence[str], order: Order) -> Column:
     """Aggregate: ``columns`` of the group's last row, as a struct so that they come from one row."""
-    return F.max_by(F.struct(*columns), F.struct(*order))
+    return _extreme(F.max, columns, order)
+
+
+def _extreme(pick: Callable[[Column], Column], columns: Sequence[str], order: Order) -> Column:
+    # One struct that leads with the order is copied less often than the two that min_by keeps.
+    ranks = {f"_rank_{index}": F.col(term) if isinstance(term, str) else term for index, term in enumerate(order)}
+    return pick(F.struct(*(term.alias(name) for name, term in ranks.items()), *columns)).dropFields(*ranks)
 
 
 def collapse(
@@ -42,9 +48,9 @@ def collapse(
     return picked.select(*keys, *(f"{name}.*" for name in picks))
 
 
-def update(stored: DataFrame, changes: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """``stored``, with ``columns`` replaced in the rows whose key is in ``changes``."""
-    paired = stored.join(changes.select(key, F.struct(*columns).alias("_new")), key, "left")
+def update(stored: DataFrame, changes: DataFrame, keys: list[str], columns: Sequence[str]) -> DataFrame:
+    """``stored``, with ``columns`` replaced in the rows whose keys are in ``changes``."""
+    paired = stored.join(changes.select(*keys, F.struct(*columns).alias("_new")), keys, "left")
     return paired.selectExpr(
         *(f"IF(_new IS NULL, {name}, _new.{name}) AS {name}" if name in columns else name for name in stored.columns)
     )

@@ -9,6 +9,7 @@ from tillhouse.functions.dates import till_time
 from tillhouse.functions.text import clean_label
 from tillhouse.operators.frames import null_non_finite
 from tillhouse.quality.validation import sale_date
+from tillhouse.runtime import spread
 from tillhouse.schemas import CLEANED_COLUMNS
 from tillhouse.sources.csv_files import save_csv
 
@@ -35,7 +36,8 @@ def clean_lines(lines: DataFrame) -> DataFrame:
 
 def save_cleaned(lines: DataFrame, folder: str) -> DataFrame:
     """Save the cleaned lines as ``<folder>/cleaned_lines``, ready to be loaded, and scan what was saved."""
-    return save_csv(clean_lines(lines).select(*(column.name for column in CLEANED_COLUMNS)), folder, "cleaned_lines")
+    cleaned = clean_lines(spread(lines, "line_id"))
+    return save_csv(cleaned.select(*(column.name for column in CLEANED_COLUMNS)), folder, "cleaned_lines")
 
 
 def parse_till_times(lines: DataFrame, strict: bool = False) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import null_non_finite, union_all
 from tillhouse.quality.audits import by_scope, count_orphans
+from tillhouse.quality.validation import last_day
 from tillhouse.schemas import CUSTOMERS, PRODUCTS, SALES
 from tillhouse.settings import Rules
 from tillhouse.sources.dataset import Tables
@@ -29,7 +30,7 @@ def run_checks(tables: Tables, rules: Rules) -> DataFrame:
             _check("positive_amounts", F.expr("quantity_ordered <= 0 OR unit_price <= 0 OR total_sale_amount <= 0")),
             _check("sale_key", F.isnull("sale_id")),
             _check("before_launch", day < rules.launch_date, F.min(day)),
-            _check("after_today", day > rules.today, F.max(day)),
+            _check("after_today", day > last_day(rules), F.max(day)),
         ],
     }
     counted = (

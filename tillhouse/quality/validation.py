@@ -34,8 +34,13 @@ def _all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions)
 
 
+def last_day(rules: Rules) -> Column:
+    """The latest acceptable sale date."""
+    return F.lit(rules.today) if rules.today else F.current_date()
+
+
 def _in_window(rules: Rules) -> Column:
-    return F.col("sale_date").between(rules.launch_date, rules.today)
+    return F.col("sale_date").between(rules.launch_date, last_day(rules))
 
 
 @cache

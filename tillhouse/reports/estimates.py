@@ -36,8 +36,10 @@ def rolling_active_customers(sales: DataFrame, widths: Sequence[int] = (7, 30, 3
     directions give all heads and tails, at a cost that does not depend on the window's width.
     """
     daily = sales.groupBy("sale_date").agg(_sketch("customer_id").alias("buyers"))
-    days = fill_calendar(daily, "sale_date", "day").withColumn("width", F.explode(F.lit(list(widths))))
-    blocks = days.withColumn("block", F.floor(F.unix_date("sale_date") / F.col("width")))
+    # Blocks start on the first day, so a window that would open before it is a head alone.
+    day_no = F.row_number().over(Window.orderBy("sale_date")) - 1
+    days = fill_calendar(daily, "sale_date", "day").withColumn("day_no", day_no)
+    blocks = days.withColumn("width", F.explode(F.lit(list(widths)))).withColumn("block", F.expr("day_no div width"))
     block = Window.partitionBy("width", "block")
     ends = blocks.withColumns(
         {

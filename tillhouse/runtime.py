@@ -14,14 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
-# Joins from sales to a dimension leave hot keys to adaptive execution, which splits their
-# partitions. Forcing the split keeps it in place when the join feeds a grouping on the same key.
 SESSION_DEFAULTS = {
+    # Joins from sales to a dimension leave hot keys to adaptive execution, which splits their partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.session.timeZone": "UTC",
+    # A load is many short queries: keep their generated code, and skip bookkeeping that only notebooks need.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
 
@@ -61,6 +63,15 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def spread(frame: DataFrame, key: str) -> DataFrame:
+    """Deal rows out by a unique key if they come in so few splits that most cores would sit idle.
+
+    That is the case for a small delivery or a few unsplittable files. Larger inputs are not shuffled.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores, key) if frame.rdd.getNumPartitions() * 3 <= cores else frame
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame on the executors for one block of work. Lost parts are recomputed."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
 from datetime import date
 from decimal import Decimal
 from typing import NamedTuple
@@ -20,14 +20,14 @@ class Route(NamedTuple):
 class Rules:
     """What the retailer accepts as a sale, and how it taxes, ships and settles one.
 
-    Sales must be dated from ``launch_date`` to ``today``. The clock is a setting so that a rerun
-    of an old load reaches the same verdicts.
+    Sales must be dated from ``launch_date`` to ``today``. Set ``today`` so that a rerun of an old load
+    reaches the same verdicts. Left unset it is the current date, which a running stream moves along with.
 
     ``routes`` and ``providers`` match the country and payment mode exactly as spelled, so the
     cleaned ``Usa`` takes the fallback route. Set ``match_case=False`` to match any capitalisation.
     """
 
-    today: date = field(default_factory=date.today)
+    today: date | None = None
     launch_date: date = date(2020, 1, 1)
     tax_rate: Decimal = Decimal("0.05")
     # The carrier contracts, by destination country.
@@ -42,6 +42,10 @@ class Rules:
     fallback_provider: str = "Cash_On_Delivery"
     match_case: bool = True
 
+    def pinned(self) -> Rules:
+        """These rules with ``today`` fixed, so that all steps of a job agree even across midnight."""
+        return replace(self, today=self.today or date.today())
+
 
 # Dataset queries report on a closed trading period, so their results do not move with the clock.
 PERIOD_RULES = Rules(today=date(2025, 6, 30))

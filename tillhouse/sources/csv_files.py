@@ -22,8 +22,14 @@ CSV_DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
-# Spark reads "" as null unless null is given another spelling; an unquoted empty field stays null.
-CSV_READING = {**CSV_DIALECT, "multiLine": "true", "nullValue": "\ufdd0null\ufdd0"}
+CSV_READING = {
+    **CSV_DIALECT,
+    "multiLine": "true",
+    # Spark reads "" as null unless null is given another spelling; an unquoted empty field stays null.
+    "nullValue": "\ufdd0null\ufdd0",
+    # Left unset, this is the NUL character, which the parser would then drop from quoted text.
+    "charToEscapeQuoteEscaping": '"',
+}
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

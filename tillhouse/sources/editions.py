@@ -44,14 +44,18 @@ class _Folders:
 
 
 class Edition:
-    """The tables under ``root`` as last published, and the changes staged for the next publication."""
+    """The tables under ``root`` as last published, and the changes staged for the next publication.
+
+    ``flags`` name facts about the tables, and are published with them.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
         published = [name for name in SharedPath(spark, f"{root}/editions").names() if name.endswith(".json")]
         self.number = int(published[-1].removesuffix(".json")) if published else 0
         listed = json.loads(self._listing(self.number).read_text()) if published else {}
-        self._tables = {name: _Folders(**folders) for name, folders in listed.items()}
+        self._tables = {name: _Folders(**folders) for name, folders in listed.get("tables", {}).items()}
+        self.flags = set(listed.get("flags", ()))
 
     def scan(self, name: str, schema: StructType | str, months: Collection[int] | None = None) -> DataFrame:
         """A table, or only the given months of it. A table that was never written is empty."""
@@ -94,12 +98,15 @@ class Edition:
         written = (part for part in SharedPath(self.spark, self._located(folder)).names() if part.startswith("month="))
         monthly = {path: month for path, month in folders.monthly.items() if month not in replaced}
         monthly |= {f"{folder}/{part}": int(part.removeprefix("month=")) for part in written}
-        superseded = sorted({*folders.superseded, *replaced}) if folders.whole else []
-        self._tables[name] = _Folders(folders.whole, superseded, monthly)
+        whole, superseded = folders.whole, {*folders.superseded, *replaced}
+        if whole and replaced and months_in(self._parquet(rows.schema, [whole])) <= superseded:
+            whole = None
+        self._tables[name] = _Folders(whole, sorted(superseded) if whole else [], monthly)
 
     def publish(self) -> None:
         """Show all staged changes at once. Raises ``FileExistsError`` if another job published first."""
-        listing = {name: asdict(folders) for name, folders in sorted(self._tables.items())}
+        tables = {name: asdict(folders) for name, folders in sorted(self._tables.items())}
+        listing = {"tables": tables, "flags": sorted(self.flags)}
         self._listing(self.number + 1).create_text(json.dumps(listing, indent=2))
         self.number += 1
 

@@ -50,7 +50,8 @@ def number_records(records: DataFrame) -> DataFrame:
     counted = records.withColumn("serial", F.monotonically_increasing_id() % _ROWS_PER_SPLIT)
     rows = counted.join(materialize(splits, "splits"), "split").select(
         (F.col("split_no") * _ROWS_PER_SPLIT + F.col("serial")).alias("row_id"),
-        "split.file_name",
+        # Spark gives the name as part of a URI, where a plus sign stands for itself.
+        F.expr("url_decode(replace(split.file_name, '+', '%2B'))").alias("file_name"),
         F.ltrim("row_text", F.lit("\N{BYTE ORDER MARK}")).alias("row_text"),
     )
     return materialize(rows, "landed-rows")

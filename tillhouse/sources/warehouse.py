@@ -7,12 +7,15 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.keys import sale_id
 from tillhouse.operators.merge import update, upsert
 from tillhouse.runtime import cached, scratch_folder
-from tillhouse.schemas import SALES, STAR, Table
-from tillhouse.sources.dataset import table_path
+from tillhouse.schemas import DIMENSIONS, SALE_KEY, SALES, STAR, Table
+from tillhouse.sources.dataset import read_table, table_path
 from tillhouse.sources.editions import Edition, months_in
 
+_CERTIFIED = "sale ids match their rows"
+
 
 class Warehouse(Edition):
     """The warehouse at one location. Merges are staged, and readers see them after ``publish``."""
@@ -31,6 +34,7 @@ class Warehouse(Edition):
         warehouse = cls(spark, location)
         for table in STAR:
             warehouse.link(table.name, None)
+        warehouse.revoke_certificate()
         return warehouse
 
     @classmethod
@@ -39,12 +43,22 @@ class Warehouse(Edition):
 
         The dataset's files are only ever read, and their rows are copied only once a load changes them.
         """
-        warehouse = cls(spark, location or scratch_folder(spark, "warehouse"))
+        warehouse = cls.empty(spark, location or scratch_folder(spark, "warehouse"))
         for table in STAR:
             warehouse.link(table.name, table_path(data_dir, table.name))
         warehouse.publish()
         return warehouse
 
+    @classmethod
+    def imported(cls, spark: SparkSession, data_dir: str, location: str) -> Warehouse:
+        """Publish a full copy of a dataset's six tables, which no longer depends on the dataset's files."""
+        warehouse = cls.empty(spark, location)
+        for table in DIMENSIONS:
+            warehouse.write(table.name, read_table(spark, data_dir, table.name))
+        warehouse.write_months(SALES.name, read_table(spark, data_dir, SALES.name))
+        warehouse.publish()
+        return warehouse
+
     @property
     def quarantine_folder(self) -> str:
         return f"{self.root}/quarantine"
@@ -66,6 +80,22 @@ class Warehouse(Edition):
         for name, frame in self.tables().items():
             frame.createOrReplaceTempView(name)
 
+    def certify_ids(self) -> bool:
+        """Check that every sale id is the hash of its row, and if so let later loads rely on it.
+
+        An id then tells its month, so a load reads only the months it offers. The price is that two
+        sales of different months whose 64-bit ids collide both stay, for the audit of sale ids to report.
+        """
+        is_sound = self.table(SALES).where(F.col(SALES.key) != sale_id(*map(F.col, SALE_KEY))).isEmpty()
+        if is_sound:
+            self.flags.add(_CERTIFIED)
+            self.publish()
+        return is_sound
+
+    def revoke_certificate(self) -> None:
+        """Stage the end of ``certify_ids``, before merging sales whose ids are taken on trust."""
+        self.flags.discard(_CERTIFIED)
+
     def merge(self, table: Table, offered: DataFrame) -> None:
         """Stage an upsert of rows with unique keys. Known rows change only in the ``overwritten`` columns."""
         if table is SALES:
@@ -76,14 +106,20 @@ class Warehouse(Edition):
     def _merge_sales(self, offered: DataFrame) -> None:
         """Append new sales to their months, and rewrite only the months in which a sale really changes.
 
-        Known sales are looked up in three columns of the whole table, not just in the offered months:
-        a stored id need not agree with its row's date, and must still stay unique.
+        Unless the ids are certified, known sales are looked up in four columns of all months: a stored
+        id need not agree with its row's date, and must still stay unique.
         """
         key, values = SALES.key, F.struct(*SALES.overwritten)
         with cached(offered):
-            stored = self.table(SALES).select(key, "sale_date", values.alias("stored"))
+            # This also fills the cache, so the joins below know the batch's size and broadcast a small one.
+            offered_months = months_in(offered)
+            searched = self.table(SALES, offered_months if _CERTIFIED in self.flags else None)
+            if not searched.inputFiles():
+                self.write_months(SALES.name, offered.select(SALES.columns))
+                return
+            stored = searched.select(key, "sale_date", values.alias("stored"))
             with cached(stored.join(offered.select(key, *SALES.overwritten), key)) as known:
                 corrections = known.where(values != F.col("stored"))
                 months = months_in(corrections)
-                corrected = update(self.table(SALES, months), corrections, key, SALES.overwritten)
+                corrected = update(self.table(SALES, months), corrections, [key, "sale_date"], SALES.overwritten)
                 self.write_months(SALES.name, corrected.unionByName(offered.join(known, key, "anti")), months)
