@@ -112,7 +112,7 @@ def _landed_rows(random):
 
     turns = [name for name, texts in files.items() for _ in texts]
     random.shuffle(turns)
-    return [{"row_id": 7 * turn - 20, "file_name": name, "row_text": files[name].pop(0)} for turn, name in enumerate(turns)]
+    return [{"row_id": 7 * no - 20, "file_name": name, "row_text": files[name].pop(0)} for no, name in enumerate(turns)]
 
 
 def _facts(random):
@@ -187,11 +187,13 @@ def _day(day):
 
 def _staged(random, stored):
     """Rows like the stored ones, many of them repeated, and about half with one spoiled value."""
+    spoiled = {str: TEXTS, float: [*AMOUNTS, 1e30, -1e30], int: WHOLES}
     staged = []
     for row_id in random.sample(range(10**6), 2 * len(stored)):
-        row = {name: float(value) if isinstance(value, Decimal) else value for name, value in random.choice(stored).items()}
+        original = random.choice(stored)
+        row = {name: float(value) if isinstance(value, Decimal) else value for name, value in original.items()}
         if random.random() < 0.5:
             name = random.choice(list(row))
-            row[name] = random.choice({str: TEXTS, float: [*AMOUNTS, 1e30, -1e30], int: WHOLES}.get(type(row[name]), [None]))
+            row[name] = random.choice(spoiled.get(type(row[name]), [None]))
         staged.append(row | {"row_id": row_id})
     return staged

@@ -47,4 +47,4 @@ def test_failures_end_with_status_one(tmp_path):
 
 def test_a_dataset_query_is_saved_under_its_name(samples, tmp_path):
     assert run("query", "top_countries", dataset=f"{samples}/sf0.001", output=tmp_path) == 0
-    assert [row["revenue_rank"] for row in saved_rows(tmp_path, "top_countries")] == [str(rank) for rank in range(1, 11)]
+    assert [int(row["revenue_rank"]) for row in saved_rows(tmp_path, "top_countries")] == list(range(1, 11))

@@ -8,9 +8,9 @@ from random import Random
 import pytest
 
 from tests.awkward import TEXTS, write_awkward_dataset
-from tests.support import frame, line, rows, sale, saved_rows, table
+from tests.support import frame, line, rows, sale, saved_rows, table, write_dataset
 from tests.till_exports import drop
-from tillhouse.plans.export import ExportError, export_tables, verify_export
+from tillhouse.plans.export import ExportError, export_tables
 from tillhouse.quality.validation import rejected_lines, with_verdict
 from tillhouse.schemas import RAW_NAMES, SALES, STAR, STORED
 from tillhouse.settings import PERIOD_RULES
@@ -71,7 +71,8 @@ def test_a_rerun_replaces_only_its_own_deliveries_rejects(spark, tmp_path):
     bad = [line(number, batch_no=number, revenue=math.nan, sale_day=32) for number in (1, 2, 3)]
     assert quarantine(*bad) == [("1", "1"), ("2", "2"), ("3", "3")]
     (reject,) = saved_rows(tmp_path, "rejected_lines", "delivery=3")
-    assert list(reject) == ["line_id", "batch_no", "received_at", *RAW_NAMES, "sale_date_str", "sale_date", "failed_rules"]
+    delivered = ["line_id", "batch_no", "received_at", *RAW_NAMES]
+    assert list(reject) == [*delivered, "sale_date_str", "sale_date", "failed_rules"]
     assert (reject["revenue"], reject["sale_date_str"], reject["sale_date"]) == ("NaN", "2025-01-32", "")
     assert quarantine(line(4, batch_no=1, quantity=0.0), line(5, batch_no=2)) == [("1", "4"), ("3", "3")]
 
@@ -97,7 +98,7 @@ def test_a_month_with_many_folders_is_folded_into_one(spark, tmp_path, monkeypat
     assert rows(edition.scan(SALES.name, SALES.schema, [202305]), "order_id") == [("0",), ("1",), ("2",), ("3",)]
 
 
-def test_an_export_round_trips_and_its_verification_notices_repeated_rows(spark, tmp_path):
+def test_an_export_round_trips_every_value_and_type(spark, tmp_path):
     tables = read_tables(spark, write_awkward_dataset(tmp_path), STORED)
     with embedded_database(spark) as embedded:
         database = Database(embedded.url, {"preferTimestampNTZ": "true"}, connections=3)
@@ -108,6 +109,19 @@ def test_an_export_round_trips_and_its_verification_notices_repeated_rows(spark,
             assert rows(arrived) == rows(tables[stored.name])
         assert database.read(spark, SALES, like=tables[SALES.name]).rdd.getNumPartitions() == 3
 
-        tables[SALES.name].limit(1).write.jdbc(database.url, SALES.name, mode="append")
+
+def test_rows_sent_twice_by_a_retried_task_are_noticed_and_repaired(spark, tmp_path, monkeypatch):
+    tables = read_tables(spark, write_dataset(tmp_path, fact_sales=[sale(1)]), STORED)
+    write, mishaps = Database.write, []
+
+    def write_twice_at_first(database, stored, sent):
+        if stored is SALES and len(mishaps) < 2:
+            mishaps.append(stored)
+            sent = sent.union(sent)
+        write(database, stored, sent)
+
+    monkeypatch.setattr(Database, "write", write_twice_at_first)
+    with embedded_database(spark) as database:
         with pytest.raises(ExportError, match=SALES.name):
-            verify_export(tables, database)
+            export_tables(tables, database, attempts=1)
+        assert (SALES.name, 1) in rows(export_tables(tables, database), "table_name", "row_count")

@@ -108,8 +108,7 @@ def _export(spark: SparkSession, options: Namespace) -> None:
     password = options.password_variable and os.environ[options.password_variable]
     login = {name: value for name, value in (("user", options.user), ("password", password)) if value}
     tables, database = Warehouse.open(spark, options.warehouse).tables(), Database(options.url, login)
-    export.export_tables(tables, database)
-    export.verify_export(tables, database).show(truncate=False)
+    export.export_tables(tables, database).show(truncate=False)
 
 
 def _sql(spark: SparkSession, options: Namespace) -> None:

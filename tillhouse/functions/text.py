@@ -43,6 +43,11 @@ def clean_label(text: Column) -> Column:
     return F.when(text.rlike(_ALREADY_CLEAN), text).otherwise(title_case(strip(text)))
 
 
+def matches_label(text: Column, label: str, match_case: bool) -> Column:
+    """Whether a text is the given label, exactly or in any capitalisation."""
+    return text == label if match_case else F.upper(text) == label.upper()
+
+
 def unless_missing_token(name: str) -> Column:
     """The text column ``name``, with null in place of the tokens that mean a missing value."""
     tokens = ", ".join(f"'{token}'" for token in MISSING_TOKENS)

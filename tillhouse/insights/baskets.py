@@ -72,5 +72,8 @@ def affinity_groups(sales: DataFrame, min_orders: int = 3, min_percent: int = 5)
     ends = links.selectExpr("explode(array(left, right)) AS product_id", "1 AS link")
     products = union_all([members.selectExpr("item AS product_id"), ends]).groupBy("product_id")
     return products.agg(F.count("link").alias("link_count")).join(linked, "product_id", "left").selectExpr(
-        "product_id", "coalesce(group_id, product_id) AS group_id", "coalesce(group_size, 1) AS group_size", "link_count"
+        "product_id",
+        "coalesce(group_id, product_id) AS group_id",
+        "coalesce(group_size, 1) AS group_size",
+        "link_count",
     )

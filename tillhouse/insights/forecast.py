@@ -68,5 +68,5 @@ def _earned(days_back: int, days: int, only: Column | bool = True) -> Column:
 def _weekday_factors(revenues: list[float], days: int) -> list[float]:
     """Each weekday's mean revenue over that of all ``days``, counting weekdays back from the last day."""
     daily_mean = sum(revenues) / days
-    occurrences = (len(range(back, days, 7)) for back in range(7))
-    return [revenue / count / daily_mean if count and daily_mean else 1.0 for revenue, count in zip(revenues, occurrences)]
+    even_shares = (daily_mean * len(range(back, days, 7)) for back in range(7))
+    return [revenue / even if even else 1.0 for revenue, even in zip(revenues, even_shares)]

@@ -37,15 +37,17 @@ def recommend(sales: DataFrame, history_end: date, how_many: int = 10) -> DataFr
     result is the same as from scoring every product for every customer.
     """
     history = sales.where(F.col("sale_date") <= history_end)
+    purchases = history.groupBy("customer_id", "product_id").agg(F.count("*").alias("times"))
     bought, popular, companions = run_together(
         sales.sparkSession,
         [
-            lambda: materialize(history.groupBy("customer_id", "product_id").agg(F.count("*").alias("times")), "bought"),
+            lambda: materialize(purchases, "bought"),
             lambda: materialize(_popularity(history), "popularity"),
             lambda: materialize(_companions(history), "companions"),
         ],
     )
-    customers = bought.groupBy("customer_id").agg(F.count("*").alias("products"), F.sum("times").alias("purchases"))
+    totals = bought.groupBy("customer_id").agg(F.count("*").alias("products"), F.sum("times").alias("purchases"))
+    customers = materialize(totals, "customers")
 
     suggested = bought.join(companions, "product_id").selectExpr(
         "customer_id", "companion AS product_id", "times * weight AS affinity"
@@ -64,7 +66,8 @@ def recommend(sales: DataFrame, history_end: date, how_many: int = 10) -> DataFr
 
 
 def _popularity(history: DataFrame) -> DataFrame:
-    ranked = with_position(history.groupBy("product_id").count(), [], [F.desc("count"), "product_id"], "popularity_rank")
+    counts = history.groupBy("product_id").count()
+    ranked = with_position(counts, [], [F.desc("count"), "product_id"], "popularity_rank")
     share = F.col("count") / history.select(F.count("*")).scalar()
     return ranked.select("product_id", "popularity_rank", share.alias("share"))
 

@@ -11,7 +11,7 @@ from tillhouse.modelling.sale_lines import ARRIVAL
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.merge import collapse, earliest, latest
 from tillhouse.runtime import materialize
-from tillhouse.schemas import MONEY_TOTAL, SALE_KEY, SALES
+from tillhouse.schemas import CUSTOMERS, MONEY_TOTAL, PRODUCTS, SALE_KEY, SALES, Table
 
 _BEFORE_ANY_BATCH = -(2**63)
 
@@ -44,18 +44,27 @@ def repeated_sales(sales: DataFrame) -> DataFrame:
 
 
 def customer_moves(sales: DataFrame, stored_customers: DataFrame) -> DataFrame:
-    """Every change of a customer's location, with the delivery that brought it.
+    """Every change of a customer's location, with the delivery that brought it."""
+    return _change_log(sales, stored_customers, CUSTOMERS)
 
-    The window sees one row per customer and delivery, however many lines the customer has.
+
+def product_revisions(sales: DataFrame, stored_products: DataFrame) -> DataFrame:
+    """Every change of a product's name, category or price, with the delivery that brought it."""
+    return _change_log(sales.withColumnRenamed("unit_price", "original_price"), stored_products, PRODUCTS)
+
+
+def _change_log(sales: DataFrame, stored: DataFrame, dimension: Table) -> DataFrame:
+    """The old and new overwritten columns wherever a delivery's first line differs from what it finds.
+
+    The window sees one row per key and delivery, however many lines the key has.
     """
-    place = ["country", "region"]
-    offers = sales.groupBy("customer_id", "batch_no").agg(earliest(place, ["line_id"]).alias("new"))
-    offers = offers.withColumn("prior", F.lag("new").over(Window.partitionBy("customer_id").orderBy("batch_no")))
-    stored = stored_customers.select("customer_id", F.struct(*place).alias("stored"))
-    compared = offers.join(stored, "customer_id", "left").withColumn("old", F.coalesce("prior", "stored"))
-    return compared.where("old <> new").selectExpr(
-        "customer_id", "batch_no", *(f"{side}.{name} AS {side}_{name}" for side in ("old", "new") for name in place)
-    )
+    key, tracked = dimension.key, dimension.overwritten
+    offers = sales.groupBy(key, "batch_no").agg(earliest(tracked, ["line_id"]).alias("new"))
+    offers = offers.withColumn("prior", F.lag("new").over(Window.partitionBy(key).orderBy("batch_no")))
+    compared = offers.join(stored.select(key, F.struct(*tracked).alias("stored")), key, "left")
+    changed = compared.withColumn("old", F.coalesce("prior", "stored")).where("old <> new")
+    values = (f"{side}.{name} AS {side}_{name}" for side in ("old", "new") for name in tracked)
+    return changed.selectExpr(key, "batch_no", *values)
 
 
 def restate_months(sales: DataFrame, stored_sales: DataFrame) -> DataFrame:
@@ -97,6 +106,7 @@ def overview_by_batch(sales: DataFrame, stored_sales: DataFrame, batches: DataFr
         F.count("new_order").alias("sales"),
         *(total(name).alias(name) for name in ("orders", "units", "revenue", "discounts")),
     )
+    # The window sees one row per delivery.
     so_far = Window.orderBy("step")
     return per_step.select(
         "batch_no",

@@ -97,6 +97,11 @@ def customer_move_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.customer_moves(_sale_lines(spark, data_dir), read_table(spark, data_dir, "dim_customers"))
 
 
+def product_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes of name, category and price that overwriting the products loses."""
+    return changes.product_revisions(_sale_lines(spark, data_dir), read_table(spark, data_dir, "dim_products"))
+
+
 def monthly_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the deliveries change each month's reported revenue."""
     return changes.restate_months(_sale_lines(spark, data_dir), read_sales(spark, data_dir))

@@ -1,5 +1,6 @@
 SELECT date_actual, epoch(date_actual)::BIGINT AS epoch,
-       if(day(date_actual) BETWEEN 11 AND 13, 'th', coalesce(['st', 'nd', 'rd'][day(date_actual) % 10], 'th')) AS day_suffix,
+       if(day(date_actual) BETWEEN 11 AND 13, 'th', coalesce(['st', 'nd', 'rd'][day(date_actual) % 10], 'th'))
+           AS day_suffix,
        isodow(date_actual)::INT AS day_of_week, dayname(date_actual) AS day_name, day(date_actual)::INT AS day_of_month,
        dayofyear(date_actual)::INT AS day_of_year, week(date_actual)::INT AS week_of_year,
        month(date_actual)::INT AS month_actual, monthname(date_actual) AS month_name,

@@ -12,6 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.text import matches_label
 from tillhouse.modelling.sale_lines import ARRIVAL
 from tillhouse.operators.merge import collapse, earliest, latest
 from tillhouse.schemas import CUSTOMERS, DATES, PAYMENTS, PRODUCTS, SALES, SHIPPING, Table
@@ -130,7 +131,5 @@ def _newest_spelling(sales: DataFrame, key: str, spelling: list[str]) -> DataFra
 
 
 def _choose(label: Column, choices: Iterable[tuple[str, Column]], fallback: Column, rules: Rules) -> Column:
-    def matches(text: str) -> Column:
-        return label == text if rules.match_case else F.upper(label) == text.upper()
-
-    return F.coalesce(*(F.when(matches(text), choice) for text, choice in choices), fallback)
+    cases = (F.when(matches_label(label, text, rules.match_case), choice) for text, choice in choices)
+    return F.coalesce(*cases, fallback)

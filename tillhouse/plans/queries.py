@@ -95,6 +95,5 @@ def database_export(spark: SparkSession, data_dir: str, database: Database | Non
     """
     tables = read_tables(spark, data_dir, STORED)
     with nullcontext(database) if database else embedded_database(spark) as target:
-        export.export_tables(tables, target)
-        export.export_tables(tables, target)
-        return export.verify_export(tables, target)
+        export.write_tables(tables, target)
+        return export.export_tables(tables, target)

@@ -5,7 +5,8 @@ WITH merged AS (
            coalesce(offered.total_sale_amount, held.total_sale_amount) AS amount
     FROM fact_sales AS held FULL JOIN {{build_fact_sales}} AS offered USING (sale_id)
 ), located AS (
-    SELECT customer_id, coalesce(offered.country, held.country) AS country, coalesce(offered.region, held.region) AS region
+    SELECT customer_id, coalesce(offered.country, held.country) AS country,
+           coalesce(offered.region, held.region) AS region
     FROM dim_customers AS held FULL JOIN {{build_dim_customers}} AS offered USING (customer_id)
 )
 SELECT country, region, count(DISTINCT customer_id) AS active_customers, count(DISTINCT order_id) AS total_orders,

@@ -1,4 +1,4 @@
-"""What became of each delivery: repaired rejects, the gap between sent and loaded revenue, and lateness."""
+"""What became of each delivery: repaired rejects, revenue sent but not loaded, late and misrouted lines."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.keys import canonical_id
 from tillhouse.functions.numbers import money_total, to_cents
+from tillhouse.functions.text import matches_label, strip
 from tillhouse.modelling.sale_lines import ARRIVAL, sale_lines
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.merge import collapse
@@ -33,7 +34,8 @@ def follow_up_rejects(lines: DataFrame, rules: Rules) -> DataFrame:
     rejects = materialize(rejects, "rejects")
     is_traceable = F.isnotnull("order_id") & F.isnotnull("product_id")
 
-    repairs = sale_lines(lines, rules).join(rejects.select(item).dropna().distinct(), item, "semi")
+    sought = materialize(rejects.select(item).dropna().distinct(), "sought")
+    repairs = sale_lines(lines, rules).join(sought, item, "semi")
     repairs = repairs.select(*item, "line_id", F.struct("line_id", "batch_no").alias("offer"))
     traced = with_next(union_all([rejects.where(is_traceable), repairs]), item, "line_id", "offer", "repair")
 
@@ -82,8 +84,9 @@ def measure_lateness(lines: DataFrame, rules: Rules) -> DataFrame:
 
     A sale is late if it is dated before the day on which an earlier delivery had already arrived.
     """
-    earlier = Window.orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
     deliveries = lines.groupBy("batch_no").agg(F.max("received_at").cast("date").alias("received_on"))
+    # The window sees one row per delivery.
+    earlier = Window.orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
     cutoffs = deliveries.select("batch_no", F.max("received_on").over(earlier).alias("cutoff"))
 
     age = F.datediff(F.col("received_at").cast("date"), "sale_date").alias("age")
@@ -97,3 +100,32 @@ def measure_lateness(lines: DataFrame, rules: Rules) -> DataFrame:
         F.size(F.collect_set(month_start("sale_date"))).cast("bigint").alias("months_touched"),
         F.min("sale_date").alias("oldest_sale_date"),
     )
+
+
+def find_misrouted_spellings(lines: DataFrame, rules: Rules) -> DataFrame:
+    """Countries and payment modes that miss their carrier or provider only through case or padding.
+
+    Such lines pass validation and are silently ``assigned`` the fallback instead of the ``intended`` one.
+    """
+    carriers = {country: route.shipping_carrier for country, route in rules.routes}
+    choices = {
+        "country": (carriers, rules.fallback_route.shipping_carrier),
+        "payment_mode": (dict(rules.providers), rules.fallback_provider),
+    }
+    labels = sale_lines(lines, rules).unpivot("total_sale_amount", list(choices), "column_name", "spelling")
+    spellings = labels.groupBy("column_name", "spelling").agg(
+        F.count("*").alias("line_count"), money_total("total_sale_amount").alias("revenue")
+    )
+    spelling = F.col("spelling")
+    near_misses = (
+        F.when(
+            (F.col("column_name") == column)
+            & (F.upper(strip(spelling)) == label.upper())
+            & ~matches_label(spelling, label, rules.match_case),
+            F.struct(F.lit(fallback).alias("assigned"), F.lit(intended).alias("intended")),
+        )
+        for column, (by_label, fallback) in choices.items()
+        for label, intended in by_label.items()
+    )
+    missed = spellings.withColumn("miss", F.coalesce(*near_misses)).dropna(subset="miss")
+    return missed.select("column_name", "spelling", "miss.*", "line_count", "revenue")

@@ -10,7 +10,7 @@ from tillhouse.runtime import scratch_folder
 from tillhouse.schemas import DECLARED, RAW_IDS, SALES, STAGED, STORED
 from tillhouse.settings import PERIOD_RULES
 from tillhouse.sources.dataset import read_lines, read_sales, read_table, read_tables
-from tillhouse.sources.quarantine import save_rejects
+from tillhouse.sources.quarantine import read_rejects, save_rejects
 
 
 def validate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,9 +25,10 @@ def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Save the rejected lines in ``folder``, one delivery apart from the next, and list them with their reasons."""
-    lines = read_lines(spark, data_dir)
+    lines, folder = read_lines(spark, data_dir), folder or scratch_folder(spark, "quarantine")
     rejects = validation.rejected_lines(validation.with_verdict(lines, PERIOD_RULES), PERIOD_RULES)
-    saved = save_rejects(rejects, lines, folder or scratch_folder(spark, "quarantine"))
+    save_rejects(rejects, lines, folder)
+    saved = read_rejects(spark, folder, rejects.schema)
     return saved.select("line_id", "batch_no", *RAW_IDS, "sale_date_str", "sale_date", "failed_rules")
 
 
@@ -46,6 +47,11 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.measure_lateness(read_lines(spark, data_dir), PERIOD_RULES)
 
 
+def misrouted_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings that send loadable lines to the fallback carrier or provider, and the revenue affected."""
+    return deliveries.find_misrouted_spellings(read_lines(spark, data_dir), PERIOD_RULES)
+
+
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loadable lines whose price looks mistyped."""
     return prices.find_price_outliers(sale_lines(read_lines(spark, data_dir), PERIOD_RULES))

@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT unnest(generate_series(min(date_actual), max(date_actual), INTERVAL 1 DAY))::DATE AS date_actual FROM dim_dates
+    SELECT unnest(generate_series(min(date_actual), max(date_actual), INTERVAL 1 DAY))::DATE AS date_actual
+    FROM dim_dates
 ), absent AS (
     SELECT date_actual, date_actual - (row_number() OVER (ORDER BY date_actual))::INT AS run
     FROM days ANTI JOIN dim_dates USING (date_actual)

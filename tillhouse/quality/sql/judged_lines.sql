@@ -3,7 +3,8 @@ WITH derived AS (
     SELECT *,
            if(sale_year BETWEEN 1000 AND 9999, try(make_date(sale_year, sale_month, sale_day)), NULL) AS sale_date,
            list_transform([invoice_no, stock_code, customer_id], lambda id: if(
-               regexp_full_match(id, '[0-9]{1,18}(\.[0-9]+)?'), try_cast(split_part(id, '.', 1) AS BIGINT)::VARCHAR, NULL
+               regexp_full_match(id, '[0-9]{1,18}(\.[0-9]+)?'), try_cast(split_part(id, '.', 1) AS BIGINT)::VARCHAR,
+               NULL
            )) AS ids,
            list_transform([unit_price, discount, revenue],
                           lambda amount: round(try_cast(amount::VARCHAR AS DECIMAL(38, 22)), 2)) AS cents

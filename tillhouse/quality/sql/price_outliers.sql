@@ -5,8 +5,10 @@ WITH RECURSIVE passes AS (
            (n * cents - total) * (n * cents - total) > 9 * (n * squares - total * total)
                AND 4 * abs(n * cents - total) > total
     FROM (
-        SELECT *, count(*) FILTER (NOT removed) OVER product AS n, sum(cents) FILTER (NOT removed) OVER product AS total,
-               sum(cents * cents) FILTER (NOT removed) OVER product AS squares, bool_or(removed) OVER product AS unsettled
+        SELECT *, count(*) FILTER (NOT removed) OVER product AS n,
+               sum(cents) FILTER (NOT removed) OVER product AS total,
+               sum(cents * cents) FILTER (NOT removed) OVER product AS squares,
+               bool_or(removed) OVER product AS unsettled
         FROM (SELECT *, (unit_price * 100)::HUGEINT AS cents FROM passes)
         WINDOW product AS (PARTITION BY product_id)
     )

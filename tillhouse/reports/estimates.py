@@ -48,7 +48,8 @@ def rolling_active_customers(sales: DataFrame, widths: Sequence[int] = (7, 30, 3
         }
     )
     pieces = ends.selectExpr(
-        "width", "stack(2, sale_date, head, true, sale_date + (width - 1), tail, false) AS (activity_date, piece, is_day)"
+        "width",
+        "stack(2, sale_date, head, true, sale_date + (width - 1), tail, false) AS (activity_date, piece, is_day)",
     )
 
     def estimate(width: int) -> Column:

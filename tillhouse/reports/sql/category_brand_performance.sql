@@ -5,5 +5,6 @@ WITH brands AS (
     GROUP BY category, brand
 )
 SELECT * EXCLUDE (cents),
-       round(100000 * cents // nullif((SELECT sum(cents) FROM brands), 0) * 0.001, 2)::DECIMAL(20, 2) AS revenue_percentage
+       round(100000 * cents // nullif((SELECT sum(cents) FROM brands), 0) * 0.001, 2)::DECIMAL(20, 2)
+           AS revenue_percentage
 FROM brands

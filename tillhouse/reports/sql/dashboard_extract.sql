@@ -1,4 +1,5 @@
-SELECT sale_id, order_id, sale_date, quantity_ordered, total_sale_amount, total_sale_amount - discount_amount AS net_amount,
+SELECT sale_id, order_id, sale_date, quantity_ordered, total_sale_amount,
+       total_sale_amount - discount_amount AS net_amount,
        shipping_delay_days, country, region, product_name, category, brand, shipping_carrier, payment_method,
        day_name, week_of_year, quarter_actual, year_actual
 FROM fact_sales

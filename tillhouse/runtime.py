@@ -55,7 +55,8 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Write a frame to shared scratch space and read it back.
 
     The copy has no lineage and outlives any executor. Spark also knows its size on disk, so a join
-    broadcasts it only while it is below ``spark.sql.autoBroadcastJoinThreshold``.
+    broadcasts it only while it is below ``spark.sql.autoBroadcastJoinThreshold``, and beyond that can
+    split the other side's hot keys, which it cannot do when joining straight to an aggregation.
     """
     spark = frame.sparkSession
     path = scratch_folder(spark, label)

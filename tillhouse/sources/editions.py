@@ -71,6 +71,10 @@ class Edition:
             whole = whole.where(~_storage_month().isin(folders.superseded))
         return whole.unionByName(rows) if monthly else whole
 
+    def is_blank(self, name: str) -> bool:
+        """Whether a table has no folder at all."""
+        return self._tables.get(name, _Folders()) == _Folders()
+
     def link(self, name: str, path: str | None) -> None:
         """Stage existing Parquet data as a table, without copying or ever changing it; ``None`` is empty."""
         self._tables[name] = _Folders(whole=path and SharedPath(self.spark, path).qualified())
@@ -121,4 +125,6 @@ class Edition:
         return f"{self.root}/{folder}" if folder.startswith("tables/") else folder
 
     def _parquet(self, schema: StructType | str, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*map(self._located, folders))
+        rows = self.spark.read.schema(schema).parquet(*map(self._located, folders))
+        # Saying outright that there are no rows lets Catalyst drop the joins with them.
+        return rows if folders else rows.limit(0)

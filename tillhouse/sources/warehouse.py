@@ -98,10 +98,12 @@ class Warehouse(Edition):
 
     def merge(self, table: Table, offered: DataFrame) -> None:
         """Stage an upsert of rows with unique keys. Known rows change only in the ``overwritten`` columns."""
-        if table is SALES:
-            self._merge_sales(offered)
-        else:
+        if table is not SALES:
             self.write(table.name, upsert(self.table(table), offered, table.key, table.overwritten))
+        elif self.is_blank(SALES.name):
+            self.write_months(SALES.name, offered.select(SALES.columns))
+        else:
+            self._merge_sales(offered)
 
     def _merge_sales(self, offered: DataFrame) -> None:
         """Append new sales to their months, and rewrite only the months in which a sale really changes.
@@ -114,9 +116,6 @@ class Warehouse(Edition):
             # This also fills the cache, so the joins below know the batch's size and broadcast a small one.
             offered_months = months_in(offered)
             searched = self.table(SALES, offered_months if _CERTIFIED in self.flags else None)
-            if not searched.inputFiles():
-                self.write_months(SALES.name, offered.select(SALES.columns))
-                return
             stored = searched.select(key, "sale_date", values.alias("stored"))
             with cached(stored.join(offered.select(key, *SALES.overwritten), key)) as known:
                 corrections = known.where(values != F.col("stored"))

@@ -48,9 +48,10 @@ def keep_daily_revenue(lines: DataFrame, location: str, rules: Rules, interval:
 
     def with_new_orders(changes: DataFrame, ledger: DataFrame) -> DataFrame:
         order = ["sale_date", "order_id"]
-        offered = changes.where("sale_count = 1").select(order).distinct()
-        known = ledger.join(offered, order, "semi").select(order).distinct()
-        return union_all([changes, offered.join(known, order, "anti").withColumn("total_orders", F.lit(1))])
+        offered = changes.where("sale_count = 1").select(order)
+        known = ledger.join(offered, order, "semi").select(*order, F.lit(1).alias("known"))
+        orders = union_all([offered, known]).groupBy(order).agg(F.expr("int(count(known) = 0) AS total_orders"))
+        return union_all([changes, orders])
 
     return _keep(_DAILY, with_new_orders, lines, location, rules, interval)
 

@@ -1,6 +1,7 @@
 WITH days AS (
     SELECT received_at::DATE AS received_date, count(*) AS total_lines,
-           count(*) FILTER (NOT keys_present) AS missing_key, count(*) FILTER (NOT amounts_positive) AS non_positive_amount,
+           count(*) FILTER (NOT keys_present) AS missing_key,
+           count(*) FILTER (NOT amounts_positive) AS non_positive_amount,
            count(*) FILTER (NOT date_in_window) AS date_out_of_window, count(*) FILTER (NOT loadable) AS not_loadable
     FROM {{judged_lines}}
     GROUP BY ALL
