@@ -13,6 +13,7 @@ from tests.support import in_order, rows, table
 from tillhouse.operators import cooccurrence
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.frames import fill_calendar
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.merge import collapse, upsert
 from tillhouse.operators.ranking import SortedCounts, with_next, with_position
 
@@ -38,6 +39,24 @@ def test_upsert_overwrites_only_the_named_columns(spark):
     assert rows(upsert(stored, offered, "k", ["changed"])) == [(1, None, None), (2, "old", "old"), (3, "new", "new")]
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_lookup_equals_a_join_and_spreads_hot_and_null_keys(spark, configure, how):
+    """Adaptive execution is off, so the balance is the operator's own doing."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    sales = spark.range(9000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS customer")
+    customers = spark.range(0, 9000, 2).selectExpr("id AS customer", "-id AS region")
+    joined = lookup(sales, customers, "customer", how)
+    assert rows(joined) == rows(sales.join(customers, "customer", how))
+    sizes = Counter(rows(joined.select(F.spark_partition_id())))
+    assert max(sizes.values()) < sizes.total() / 3
+
+
+def test_lookup_leaves_a_small_table_to_a_broadcast(spark, capsys):
+    lookup(spark.range(9000).selectExpr("id % 2 AS id"), spark.range(2), "id").explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "_salt" not in plan
+
+
 def test_fill_calendar_adds_the_missing_months(spark):
     months = table(spark, "month date, n int", [(date(2023, 12, 1), 1), (date(2024, 3, 1), 2)])
     assert [n for _, n in sorted(rows(fill_calendar(months, "month", "month")))] == [1, None, None, 2]

@@ -1,21 +1,21 @@
 """Properties of the physical plans that decide whether the jobs hold up on a cluster."""
 
 import re
-from datetime import date
 from types import SimpleNamespace
 
 import pytest
 
 from tests.awkward import write_awkward_dataset
-from tests.support import assert_matches_sql, sale, write_dataset
+from tests.support import assert_matches_sql
 from tillhouse.catalog import dataset_queries
 from tillhouse.duckdb_sql import statement
-from tillhouse.reports import dashboard
+from tillhouse.quality.validation import rejected_lines, with_verdict
 from tillhouse.runtime import materialize, scratch_folder, spread
-from tillhouse.schemas import STORED
-from tillhouse.sources.dataset import read_tables
+from tillhouse.settings import PERIOD_RULES
+from tillhouse.sources.dataset import read_lines
 
 QUERIES = dataset_queries()
+SALTED = ["geographic_performance", "dashboard_extract", "csv_scan", "quarantine_followup", "staged_batch_merge"]
 
 # HotSpot never compiles a method longer than this.
 LONGEST_COMPILED_METHOD = 8000
@@ -31,11 +31,8 @@ def plan(capsys):
 
 
 @pytest.fixture(scope="module")
-def walk_in_heavy(tmp_path_factory):
-    """A dataset in which one customer holds a third of the sales."""
-    sales = [sale(no, no % 50, date(2023, 1, 1 + no % 28), customer_id=no if no % 3 else 0) for no in range(30_000)]
-    customers = [{"customer_id": str(no), "country": "UK", "region": str(no % 4)} for no in range(30_000)]
-    return write_dataset(tmp_path_factory.mktemp("skewed"), files=8, fact_sales=sales, dim_customers=customers)
+def awkward(tmp_path_factory):
+    return write_awkward_dataset(tmp_path_factory.mktemp("awkward"), seed=5)
 
 
 def test_reports_read_only_the_columns_they_use(spark, samples, plan):
@@ -55,45 +52,29 @@ def test_top_rows_are_cut_before_the_shuffle(spark, samples, plan, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan(QUERIES[name](spark, f"{samples}/sf0.001"), "simple"))
 
 
-@pytest.mark.parametrize("name", ["validate_lines", "validation_summary", "build_fact_sales", "load_reconciliation"])
-def test_generated_code_is_short_enough_to_be_compiled(spark, samples, plan, configure, name):
+def rejects(spark, data_dir):
+    return rejected_lines(with_verdict(read_lines(spark, data_dir), PERIOD_RULES), PERIOD_RULES)
+
+
+@pytest.mark.parametrize("job", [rejects, QUERIES["validate_lines"], QUERIES["build_fact_sales"]])
+def test_generated_code_is_short_enough_to_be_compiled(spark, samples, plan, configure, job):
     configure({"spark.sql.adaptive.enabled": "false"})
-    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan(QUERIES[name](spark, f"{samples}/sf0.001"), "codegen"))
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan(job(spark, f"{samples}/sf0.001"), "codegen"))
     assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD
 
 
-@pytest.mark.parametrize(
-    "report",
-    [
-        QUERIES["geographic_performance"],
-        QUERIES["geographic_rollup"],
-        QUERIES["approx_geographic_counts"],
-        pytest.param(lambda spark, folder: dashboard.flatten(read_tables(spark, folder, STORED)), id="flatten"),
-    ],
-)
-def test_the_hot_customer_is_split_once_customers_outgrow_a_broadcast(spark, walk_in_heavy, plan, configure, report):
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.shuffle.partitions": "32",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
-        }
-    )
-    result = report(spark, walk_in_heavy)
-    result.collect()
-    assert "skew=true" in plan(result, "simple")
+@pytest.mark.parametrize("name", SALTED)
+def test_results_are_the_same_once_tables_outgrow_a_broadcast(spark, awkward, configure, name):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert_matches_sql(QUERIES[name](spark, awkward), statement(name), awkward)
 
 
 @pytest.mark.parametrize(
     "name", ["build_dim_dates", "parse_invoice_dates", "late_arrivals", "monthly_customer_flow", "daily_sales_trend"]
 )
-def test_results_do_not_depend_on_time_zone_or_ansi_mode(spark, tmp_path, configure, name):
+def test_results_do_not_depend_on_time_zone_or_ansi_mode(spark, awkward, configure, name):
     configure({"spark.sql.session.timeZone": "America/Asuncion", "spark.sql.ansi.enabled": "false"})
-    dataset = write_awkward_dataset(tmp_path)
-    assert_matches_sql(QUERIES[name](spark, dataset), statement(name), dataset)
+    assert_matches_sql(QUERIES[name](spark, awkward), statement(name), awkward)
 
 
 def test_only_inputs_with_few_splits_are_spread(spark):

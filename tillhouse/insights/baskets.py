@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.cooccurrence import frequent_pairs
 from tillhouse.operators.frames import union_all
+from tillhouse.operators.lookup import lookup
 from tillhouse.runtime import materialize
 
 
@@ -32,7 +33,7 @@ def frequent_sets(sales: DataFrame, min_orders: int = 5, min_support: Fraction =
 
     pairs = frequent_pairs(members, lambda _baskets: F.lit(floor))
     level = materialize(pairs.selectExpr("array(left) AS stem", "right AS item", "together AS order_count"), "sets")
-    started = members.selectExpr("basket", "item AS first").join(level.withColumn("first", F.expr("stem[0]")), "first")
+    started = lookup(members.toDF("basket", "first"), level.withColumn("first", F.expr("stem[0]")), "first")
     occurrences = started.join(members, ["basket", "item"], "semi").select("basket", "stem", "item")
 
     levels = [level]

@@ -7,6 +7,7 @@ from datetime import date, timedelta
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,7 +62,8 @@ def predict_repeat_purchases(sales: DataFrame, history_end: date, horizon_days:
     probability = _rate_if_one_sided(examples, F.lit(1))
     if probability is None:
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-        learner = LogisticRegression(regParam=_PENALTY, tol=_TOLERANCE)
+        # With so few features, Newton's method needs a tenth of the passes that gradient steps do.
+        learner = GeneralizedLinearRegression(family="binomial", regParam=_PENALTY, tol=_TOLERANCE)
         model = learner.fit(assembler.transform(examples.withColumns(features)))
         # Rounding the coefficients hides the last digits, which vary with the order of summation.
         terms = (value * round(float(weight), 6) for value, weight in zip(features.values(), model.coefficients))

@@ -7,9 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.numbers import total
 from tillhouse.insights.baskets import order_members
 from tillhouse.operators.cooccurrence import frequent_pairs
 from tillhouse.operators.frames import union_all
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ranking import with_position
 from tillhouse.runtime import materialize, run_together
 
@@ -49,17 +51,19 @@ def recommend(sales: DataFrame, history_end: date, how_many: int = 10) -> DataFr
     totals = bought.groupBy("customer_id").agg(F.count("*").alias("products"), F.sum("times").alias("purchases"))
     customers = materialize(totals, "customers")
 
-    suggested = bought.join(companions, "product_id").selectExpr(
-        "customer_id", "companion AS product_id", "times * weight AS affinity"
+    linked = lookup(lookup(bought, customers, "customer_id"), companions, "product_id", like=bought)
+    suggested = linked.groupBy("customer_id", "purchases", F.col("companion").alias("product_id")).agg(
+        F.expr(f"sum(times * weight) / {_UNIT} / (purchases + {CUSTOMER_PRIOR})").alias("affinity")
     )
-    offers = union_all([suggested, _best_sellers(customers, popular, how_many), bought])
-    candidates = offers.groupBy("customer_id", "product_id").agg(
-        F.sum("affinity").alias("affinity"), F.count("times").alias("owned")
+    described = lookup(suggested, popular, "product_id", like=bought)
+    offers = union_all([described, _best_sellers(customers, popular, how_many), bought])
+    scored = offers.groupBy("customer_id", "product_id").agg(
+        (total("affinity") + POPULARITY_WEIGHT * F.max("share")).alias("score"),
+        F.max("popularity_rank").alias("popularity_rank"),
+        F.count("times").alias("owned"),
     )
-    score = f"coalesce(affinity, 0) / {_UNIT} / (purchases + {CUSTOMER_PRIOR}) + {POPULARITY_WEIGHT} * share"
-    scored = candidates.where("owned = 0").join(popular, "product_id").join(customers, "customer_id")
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "popularity_rank")
-    ranked = scored.withColumn("score", F.expr(score)).select(
+    ranked = scored.where("owned = 0").select(
         "customer_id", F.row_number().over(best_first).alias("recommendation_rank"), "product_id", "score"
     )
     return ranked.where(F.col("recommendation_rank") <= how_many)
@@ -96,4 +100,4 @@ def _best_sellers(customers: DataFrame, popular: DataFrame, how_many: int) -> Da
     ).repartition("customer_id", "first_rank")
     ranks = f"explode(sequence(first_rank, least(first_rank + {_RANKS_PER_ROW - 1}, last_rank))) AS popularity_rank"
     dealt = stretches.selectExpr("customer_id", ranks)
-    return dealt.join(popular, "popularity_rank").select("customer_id", "product_id")
+    return lookup(dealt, popular, "popularity_rank")

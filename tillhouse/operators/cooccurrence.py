@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.lookup import lookup
 from tillhouse.runtime import materialize
 
 # Up to this size, pairing a basket's items is cheaper than probing it.
@@ -29,10 +30,10 @@ def frequent_pairs(members: DataFrame, needed: Callable[[Column], Column]) -> Da
     """
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
     large = materialize(sizes.where(F.col("size") > SMALL_BASKET), "large-baskets")
-    sized = members.join(large, "basket", "left").fillna({"size": 0})
-    placed = sized.join(materialize(_item_plans(sized, needed), "items"), "item")
+    sized = lookup(members, large, "basket", "left").fillna({"size": 0})
+    items = materialize(_item_plans(sized, needed), "items")
 
-    paired = placed.where("cutoff IS NULL OR size < cutoff")
+    paired = lookup(sized, items, "item", like=members).where("cutoff IS NULL OR size < cutoff")
     sides = paired.select("basket", F.struct("baskets", "item", "needed", "cutoff", "aside"))
     seen = (
         sides.toDF("basket", "a")
@@ -55,8 +56,9 @@ def frequent_pairs(members: DataFrame, needed: Callable[[Column], Column]) -> Da
     probes = candidates.where("unseen > 0").selectExpr(
         "left", "right", "IF(probe_left, left, right) AS probed", "IF(probe_left, right, left) AS item"
     )
-    aside = placed.where("size >= cutoff").selectExpr("item AS probed", "basket")
-    hits = probes.join(aside, "probed").join(members.join(large, "basket"), ["basket", "item"], "semi")
+    in_large = sized.where("size > 0")
+    aside = in_large.join(items, "item").where("size >= cutoff").selectExpr("item AS probed", "basket")
+    hits = probes.join(aside, "probed").join(in_large, ["basket", "item"], "semi")
     totals = candidates.join(hits.groupBy("left", "right").count(), ["left", "right"], "left")
     pairs = totals.withColumn("together", F.expr("seen + coalesce(count, 0)")).where("together >= needed")
     return pairs.select("left", "right", "left_baskets", "right_baskets", "together")

@@ -10,6 +10,7 @@ from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators.lookup import lookup
 from tillhouse.plans import export, load, recovery, reporting, staged
 from tillhouse.runtime import scratch_folder
 from tillhouse.schemas import CUSTOMERS, PRODUCTS, SALES, STAGED, STORED
@@ -42,7 +43,8 @@ def warehouse_first_load(spark: SparkSession, data_dir: str, location: str | Non
     load.first_load(spark, table_path(data_dir, "invoice_lines"), location, PERIOD_RULES, one_batch=True)
     sales, customers, products = map(Warehouse.open(spark, location).table, (SALES, CUSTOMERS, PRODUCTS))
     own = ["sale_id", "customer_id", "product_id", "sale_date", *SALES.overwritten]
-    described = sales.join(customers, "customer_id", "left").join(products, "product_id", "left")
+    located = lookup(sales.select(own), customers, "customer_id", "left")
+    described = lookup(located, products, "product_id", "left", like=sales)
     return described.select(*own, "country", "region", "product_name", "category")
 
 

@@ -11,6 +11,7 @@ from tillhouse.functions.numbers import money_total, to_cents
 from tillhouse.functions.text import matches_label, strip
 from tillhouse.modelling.sale_lines import ARRIVAL, sale_lines
 from tillhouse.operators.frames import union_all
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.merge import collapse
 from tillhouse.operators.ranking import with_next
 from tillhouse.quality.validation import loadable_lines, with_verdict
@@ -25,21 +26,23 @@ def follow_up_rejects(lines: DataFrame, rules: Rules) -> DataFrame:
     product id it is ``untraceable``.
     """
     item = ["order_id", "product_id"]
-    rejects = with_verdict(lines, rules).where("NOT loadable").select(
-        "line_id",
-        "batch_no",
+    judged = with_verdict(lines, rules).select(
         canonical_id(F.col("invoice_no")).alias("order_id"),
         canonical_id(F.col("stock_code")).alias("product_id"),
+        "line_id",
+        "batch_no",
+        "loadable",
     )
-    rejects = materialize(rejects, "rejects")
+    judged = materialize(judged, "verdicts")
     is_traceable = F.isnotnull("order_id") & F.isnotnull("product_id")
+    traceable = judged.where(is_traceable)
 
-    sought = materialize(rejects.select(item).dropna().distinct(), "sought")
-    repairs = sale_lines(lines, rules).join(sought, item, "semi")
-    repairs = repairs.select(*item, "line_id", F.struct("line_id", "batch_no").alias("offer"))
-    traced = with_next(union_all([rejects.where(is_traceable), repairs]), item, "line_id", "offer", "repair")
+    sought = materialize(traceable.where("NOT loadable").select(item).distinct(), "sought")
+    offer = F.when(F.col("loadable"), F.struct("line_id", "batch_no"))
+    involved = lookup(traceable, sought, item, "semi").withColumn("offer", offer)
+    traced = with_next(involved, item, "line_id", "offer", "repair")
 
-    return union_all([traced.where(F.isnull("offer")), rejects.where(~is_traceable)]).select(
+    return union_all([traced.where("NOT loadable"), judged.where(~is_traceable)]).select(
         "line_id",
         "batch_no",
         F.when(~is_traceable, "untraceable").when(F.isnull("repair"), "open").otherwise("repaired").alias("status"),

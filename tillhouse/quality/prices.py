@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_all
+from tillhouse.operators.lookup import lookup
 from tillhouse.runtime import materialize
 
 
@@ -18,7 +19,8 @@ def find_price_outliers(sales: DataFrame) -> DataFrame:
     widens the deviation and hides smaller ones, so outliers are peeled off in passes until a pass
     finds none. Passes work on counts per product and price, and only on products not yet settled.
     """
-    remaining = materialize(sales.groupBy("product_id", "unit_price").agg(F.count("*").alias("lines")), "prices")
+    priced = materialize(sales.select("line_id", "product_id", "unit_price"), "priced-lines")
+    remaining = materialize(priced.groupBy("product_id", "unit_price").agg(F.count("*").alias("lines")), "prices")
     passes = []
     for number in count(1):
         judged = materialize(_judge(remaining), "price-pass")
@@ -30,7 +32,7 @@ def find_price_outliers(sales: DataFrame) -> DataFrame:
     history = union_all(passes)
     usual = history.where("settled").groupBy("product_id").agg(F.max("mean").alias("usual_price"))
     outliers = history.where("removed").select("product_id", "unit_price", "removed_in_round").join(usual, "product_id")
-    found = sales.join(materialize(outliers, "outliers"), ["product_id", "unit_price"])
+    found = lookup(priced, materialize(outliers, "outliers"), ["product_id", "unit_price"])
     return found.select("line_id", "product_id", "unit_price", "removed_in_round", "usual_price")
 
 

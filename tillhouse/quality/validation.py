@@ -98,11 +98,13 @@ def loadable_lines(lines: DataFrame, rules: Rules) -> DataFrame:
 
 def rejected_lines(judged: DataFrame, rules: Rules) -> DataFrame:
     """The lines that ``with_verdict`` turned down, as delivered, with their date and ``failed_rules``."""
+    # Spark does not fuse array_compact with the filter. Fused, the two outgrow what the JVM will compile.
+    reasons = F.array_compact(F.array(*(F.when(failed, name) for name, failed in failures(rules).items())))
     return judged.where("NOT loadable").select(
         *(name for name in judged.columns if name not in ("sale_date", "loadable")),
         date_text(F.col("sale_year"), F.col("sale_month"), F.col("sale_day")).alias("sale_date_str"),
         "sale_date",
-        F.concat_ws(",", *(F.when(failed, name) for name, failed in failures(rules).items())).alias("failed_rules"),
+        F.array_join(reasons, ",").alias("failed_rules"),
     )
 
 

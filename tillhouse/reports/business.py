@@ -1,8 +1,7 @@
 """The six business reports. Money and distinct counts are exact.
 
-No join carries a broadcast hint, since customers and products grow with the business. Spark
-broadcasts a dimension while its files are small, and beyond that shuffles the join and splits the
-partitions of hot keys, such as the walk-in account. Sales without a dimension row count nowhere.
+Customers and products grow with the business, so they are joined through ``lookup``, which copes with
+hot keys such as the walk-in account. Sales without a row in a report's dimension count nowhere in it.
 """
 
 from __future__ import annotations
@@ -12,9 +11,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import mean_money, percentage, rate
 from tillhouse.operators.frames import with_grand_total
+from tillhouse.operators.lookup import lookup
 from tillhouse.reports import customers as customer_reports
 from tillhouse.schemas import MONEY_TOTAL
 
+# The columns of a sale that ``sales_measures`` reads.
+MEASURED = ("order_id", "quantity_ordered", "total_sale_amount")
+
 
 def sales_measures() -> tuple[Column, ...]:
     """Aggregates: distinct orders, units and revenue."""
@@ -25,6 +28,11 @@ def sales_measures() -> tuple[Column, ...]:
     )
 
 
+def with_location(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """The sales of known customers, with the country and region that the customer now has."""
+    return lookup(sales, customers.select("customer_id", "country", "region"), "customer_id")
+
+
 def sales_overview(sales: DataFrame) -> DataFrame:
     """Orders, units, gross and net revenue and discounts in one row.
 
@@ -43,7 +51,9 @@ def sales_overview(sales: DataFrame) -> DataFrame:
 
 def category_brand_performance(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Orders, units, revenue and share of all revenue per category and brand, best first."""
-    brands = sales.join(products, "product_id").groupBy("category", "brand").agg(*sales_measures())
+    labels = products.select("product_id", "category", "brand")
+    sold = lookup(sales.select("product_id", *MEASURED), labels, "product_id")
+    brands = sold.groupBy("category", "brand").agg(*sales_measures())
     shared = with_grand_total(brands, "total_revenue", "all_revenue")
     share = percentage(F.col("total_revenue"), F.col("all_revenue")).alias("revenue_percentage")
     return shared.select(*brands.columns, share).orderBy(F.desc("total_revenue"), "category", "brand")
@@ -52,7 +62,7 @@ def category_brand_performance(sales: DataFrame, products: DataFrame) -> DataFra
 def geographic_performance(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Buyers, orders, units and revenue by where the customers now live, best first."""
     return (
-        sales.join(customers, "customer_id")
+        with_location(sales.select("customer_id", *MEASURED), customers)
         .groupBy("country", "region")
         .agg(F.count_distinct("customer_id").alias("active_customers"), *sales_measures())
         .orderBy(F.desc("total_revenue"), "country", "region")

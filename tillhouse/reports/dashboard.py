@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import percentage
-from tillhouse.reports.business import sales_measures
+from tillhouse.operators.lookup import lookup
+from tillhouse.reports.business import MEASURED, sales_measures, with_location
 from tillhouse.runtime import materialize
 from tillhouse.schemas import REFERENCES, SALES
 from tillhouse.sources.dataset import Tables
@@ -23,11 +24,11 @@ ATTRIBUTES = {
 
 def flatten(tables: Tables) -> DataFrame:
     """One wide row per sale. A sale whose dimension row is missing stays, with nulls in its place."""
-    wide = tables[SALES.name]
+    sales = wide = tables[SALES.name].drop("unit_price", "total_tax")
     for reference, attributes in ATTRIBUTES.items():
         dimension = REFERENCES[reference]
         described = tables[dimension.name].select(F.col(dimension.key).alias(reference), *attributes)
-        wide = wide.join(described, reference, "left")
+        wide = lookup(wide, described, reference, "left", like=sales)
     return wide.selectExpr(
         "sale_id",
         "order_id",
@@ -71,12 +72,13 @@ def geographic_rollup(sales: DataFrame, customers: DataFrame) -> DataFrame:
     Grouping sets copy every input row, so the sales are first reduced to one row per order and customer.
     """
     quarter = "sale_quarter"
-    orders = sales.groupBy(F.trunc("sale_date", "quarter").alias(quarter), "customer_id", "order_id").agg(
+    dated = sales.select(F.trunc("sale_date", "quarter").alias(quarter), "customer_id", *MEASURED)
+    orders = with_location(dated, customers).groupBy(quarter, "country", "region", "customer_id", "order_id").agg(
         F.sum("quantity_ordered").alias("quantity_ordered"), F.sum("total_sale_amount").alias("total_sale_amount")
     )
     grains = [[quarter, "country", "region"], [quarter, "country"], [quarter]]
     grain = F.when(F.grouping("country") == 1, "total").when(F.grouping("region") == 1, "country").otherwise("region")
-    rolled = orders.join(customers, "customer_id").groupingSets(grains, *grains[0]).agg(
+    rolled = orders.groupingSets(grains, *grains[0]).agg(
         grain.alias("grain"), F.count_distinct("customer_id").alias("active_customers"), *sales_measures()
     )
     return rolled.select(

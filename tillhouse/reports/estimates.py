@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import fill_calendar
+from tillhouse.reports.business import with_location
 
 # 2^14 registers give a standard error of 0.8%, which puts an error of 5% six deviations away.
 SKETCH_BITS = 14
@@ -20,7 +21,8 @@ def _sketch(column: str) -> Column:
 
 def geographic_counts(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Exact sales and revenue, and estimated buyers and orders, by the customers' country and region."""
-    return sales.join(customers, "customer_id").groupBy("country", "region").agg(
+    located = with_location(sales.select("customer_id", "order_id", "total_sale_amount"), customers)
+    return located.groupBy("country", "region").agg(
         F.count("*").alias("sale_count"),
         F.sum("total_sale_amount").alias("total_revenue"),
         F.hll_sketch_estimate(_sketch("customer_id")).alias("approx_customers"),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 SESSION_DEFAULTS = {
-    # Joins from sales to a dimension leave hot keys to adaptive execution, which splits their partitions.
+    # Adaptive execution sizes the shuffles and splits whatever skew the jobs do not salt themselves.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -76,6 +76,9 @@ def spread(frame: DataFrame, key: str) -> DataFrame:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame on the executors for one block of work. Lost parts are recomputed."""
+    if frame.is_cached:
+        yield frame
+        return
     try:
         yield frame.persist()
     finally:

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import DataStreamReader
 from tillhouse.functions.dates import wall_time
 from tillhouse.functions.numbers import parse_number
 from tillhouse.functions.text import csv_fields, unless_missing_token
+from tillhouse.operators.lookup import lookup
 from tillhouse.runtime import materialize
 from tillhouse.schemas import RAW_COLUMNS
 
@@ -78,7 +79,7 @@ def with_fields(rows: DataFrame, headers: DataFrame) -> DataFrame:
 
     ``is_record`` is false for headers and empty rows.
     """
-    split = rows.join(headers, "file_name").withColumn("fields", csv_fields(F.col("row_text")))
+    split = lookup(rows, headers, "file_name").withColumn("fields", csv_fields(F.col("row_text")))
     return split.selectExpr(
         "*", "size(fields) - size(header) AS surplus", "row_id <> header_id AND row_text <> '' AS is_record"
     )

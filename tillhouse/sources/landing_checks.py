@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import NUMBER, WHOLE_NUMBER
 from tillhouse.functions.text import unless_missing_token
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ranking import with_position
 from tillhouse.runtime import materialize
 from tillhouse.schemas import IGNORED_BY_LOADS, RAW_COLUMNS
@@ -47,7 +48,7 @@ def _copies(rows: DataFrame, files: DataFrame) -> DataFrame:
     """
     shared = files.groupBy("checksum").count().where("count > 1")
     suspects = files.join(shared, "checksum", "semi").select("file_name")
-    hashed = rows.join(suspects, "file_name").select("file_name", "row_id", F.sha2("row_text", 256).alias("hash"))
+    hashed = lookup(rows, suspects, "file_name").select("file_name", "row_id", F.sha2("row_text", 256).alias("hash"))
     numbered = with_position(hashed, ["file_name"], ["row_id"], "position")
     placed = numbered.withColumn("hash", F.sha2(F.concat_ws(":", "position", "hash"), 256))
     pieces = (F.bit_xor(F.conv(F.substring("hash", start, 15), 16, 10).cast("bigint")) for start in (1, 16, 31, 46))
