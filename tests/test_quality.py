@@ -40,6 +40,8 @@ BOUNDARIES = [
     ({"description": "x" * 256}, "load_limit"),
     ({"region": "x" * 39}, None),
     ({"region": "x" * 38 + "ß"}, "load_limit"),
+    ({"region": "ΐ" * 13}, None),
+    ({"region": "ΐ" * 14}, "load_limit"),
     ({"sale_hour": None}, "load_limit"),
     ({"sale_hour": None, "order_type": None}, None),
 ]
@@ -58,6 +60,12 @@ def test_without_a_fixed_day_the_window_ends_today(spark):
     assert rows(loadable_lines(lines, Rules()), "sale_date") == [(days[0],)]
 
 
+@pytest.mark.parametrize("setting", [{"launch_date": date(2019, 12, 31)}, {"tax_rate": Decimal(5)}])
+def test_rules_that_would_break_a_constraint_are_refused(setting):
+    with pytest.raises(ValueError):
+        Rules(**setting)
+
+
 def test_strict_parsing_fails_on_bad_text_but_not_on_none(spark):
     lines = [line(1, invoice_date="2025-01-15 10:00:00"), line(2)]
     assert parse_till_times(frame(spark, "invoice_lines", lines), strict=True).count() == 2

@@ -56,7 +56,7 @@ def rejects(spark, data_dir):
     return rejected_lines(with_verdict(read_lines(spark, data_dir), PERIOD_RULES), PERIOD_RULES)
 
 
-@pytest.mark.parametrize("job", [rejects, QUERIES["validate_lines"], QUERIES["build_fact_sales"]])
+@pytest.mark.parametrize("job", [rejects, QUERIES["csv_scan"], QUERIES["validate_lines"], QUERIES["build_fact_sales"]])
 def test_generated_code_is_short_enough_to_be_compiled(spark, samples, plan, configure, job):
     configure({"spark.sql.adaptive.enabled": "false"})
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan(job(spark, f"{samples}/sf0.001"), "codegen"))

@@ -88,6 +88,17 @@ def test_readers_see_an_edition_only_once_it_is_published(spark, tmp_path):
     assert Edition(spark, str(tmp_path)).scan("numbers", "id bigint").count() == 3
 
 
+def test_only_replaced_folders_are_obsolete(spark, tmp_path):
+    edition, sales = Edition(spark, str(tmp_path)), frame(spark, SALES.name, [sale(1)])
+    for _ in range(2):
+        edition.write("numbers", spark.range(3))
+        edition.write_months(SALES.name, sales)
+        edition.publish()
+    edition.write("numbers", spark.range(1))
+    replaced, _current, _unpublished = sorted((tmp_path / "tables" / "numbers").iterdir())
+    assert Edition(spark, str(tmp_path)).obsolete_folders() == [str(replaced)]
+
+
 def test_a_month_with_many_folders_is_folded_into_one(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(editions, "MAX_FOLDERS_PER_MONTH", 2)
     edition, folder_counts = Edition(spark, str(tmp_path)), []

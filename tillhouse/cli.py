@@ -93,6 +93,12 @@ def _certify(spark: SparkSession, options: Namespace) -> None:
         raise QualityError("Some sale ids do not match their rows")
 
 
+def _obsolete(spark: SparkSession, options: Namespace) -> None:
+    """List the table folders that the current edition no longer needs. Nothing is deleted."""
+    for folder in Warehouse.open(spark, options.warehouse).obsolete_folders():
+        print(folder)
+
+
 def _report(spark: SparkSession, options: Namespace) -> None:
     """Save the six reports and show their control totals."""
     reporting.control_totals(reporting.save_reports(spark, options.warehouse, options.output)).show(truncate=False)
@@ -150,6 +156,7 @@ _COMMANDS = {
     "merge-staged": (_merge_staged, "--dataset", "--warehouse"),
     "check": (_check, "--warehouse", "--today"),
     "certify": (_certify, "--warehouse"),
+    "obsolete": (_obsolete, "--warehouse"),
     "report": (_report, "--warehouse", "--output"),
     "extract": (_extract, "--warehouse", "--output"),
     "export": (_export, "--warehouse", "--url", "--user", "--password-variable"),

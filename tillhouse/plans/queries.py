@@ -16,8 +16,8 @@ from tillhouse.runtime import scratch_folder
 from tillhouse.schemas import CUSTOMERS, PRODUCTS, SALES, STAGED, STORED
 from tillhouse.settings import PERIOD_RULES
 from tillhouse.sources.database import Database, embedded_database
-from tillhouse.sources.dataset import read_lines, read_tables, table_path
-from tillhouse.sources.feeds import Feed
+from tillhouse.sources.dataset import read_tables, table_path
+from tillhouse.sources.feeds import Feed, read_feed
 from tillhouse.sources.files import require_input
 from tillhouse.sources.warehouse import Warehouse
 
@@ -73,9 +73,8 @@ def clean_load_and_report(spark: SparkSession, data_dir: str, location: str | No
 
 def warehouse_load_restart(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Break off, restart and replay a load into the stored warehouse, with what readers see at each stage."""
-    lines = read_lines(spark, data_dir)
-    copy = Warehouse.copy_of(spark, data_dir, location)
-    return recovery.restart_drill(lines, copy.root, PERIOD_RULES, one_batch=True)
+    source, copy = _lines_and_copy(spark, data_dir, location)
+    return recovery.restart_drill(read_feed(spark, source), copy, PERIOD_RULES, one_batch=True)
 
 
 def staged_batch_merge(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

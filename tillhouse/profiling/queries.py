@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.profiling import cleaning, exploration, profile
 from tillhouse.profiling.heavy_keys import heavy_keys
 from tillhouse.profiling.report import save_profile
-from tillhouse.runtime import scratch_folder
+from tillhouse.runtime import scratch_folder, spread
 from tillhouse.schemas import RAW_AMOUNTS, RAW_NAMES, RAW_NUMBERS
 from tillhouse.sources.dataset import read_lines
 
@@ -68,7 +68,8 @@ def label_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_raw_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Save the cleaned lines as CSV in ``folder``, and return them as saved."""
-    return cleaning.save_cleaned(read_lines(spark, data_dir), folder or scratch_folder(spark, "export"))
+    lines = spread(read_lines(spark, data_dir), "line_id")
+    return cleaning.save_cleaned(lines, folder or scratch_folder(spark, "export"))
 
 
 def revenue_exploration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ line never fails a load. All verdicts are row-local and need no shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import cache, reduce
 from operator import and_
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import keys
 from tillhouse.functions.dates import date_from_parts, date_text
 from tillhouse.functions.numbers import HALF_CENT, MONEY_CEILING, finite, rate
-from tillhouse.schemas import PAYMENTS, PRODUCTS, RAW_IDS, SHIPPING
+from tillhouse.schemas import PAYMENTS, PRODUCTS, RAW_IDS, SHIPPING, Table
 from tillhouse.settings import Rules
 
 BUSINESS_RULES = ("missing_key", "non_positive_amount", "date_out_of_window")
@@ -43,6 +43,12 @@ def _in_window(rules: Rules) -> Column:
     return F.col("sale_date").between(rules.launch_date, last_day(rules))
 
 
+def _key_fits(table: Table, key: Callable[[Column, Column], Column], label: Column, country: Column) -> Column:
+    """Upper-casing yields at most three characters per two bytes, so short labels fit without building the key."""
+    limit = table.max_length(table.key)
+    return (F.octet_length(label) + F.octet_length(country) <= limit // 2) | (F.length(key(label, country)) <= limit)
+
+
 @cache
 def _within_load_limits() -> Column:
     """Whether every value fits its warehouse column.
@@ -58,8 +64,8 @@ def _within_load_limits() -> Column:
             (discount > -HALF_CENT) & (discount < MONEY_CEILING),
             F.length("description") <= PRODUCTS.max_length("product_name"),
             F.length("product_category") <= PRODUCTS.max_length("category"),
-            F.length(keys.shipping_id(F.col("region"), country)) <= SHIPPING.max_length("shipping_id"),
-            F.length(keys.payment_id(F.col("payment_mode"), country)) <= PAYMENTS.max_length("payment_id"),
+            _key_fits(SHIPPING, keys.shipping_id, F.col("region"), country),
+            _key_fits(PAYMENTS, keys.payment_id, F.col("payment_mode"), country),
             F.col("sale_hour").isNotNull() | ~F.col("order_type").eqNullSafe("Online"),
         ]
     )

@@ -64,13 +64,13 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def spread(frame: DataFrame, key: str) -> DataFrame:
-    """Deal rows out by a unique key if they come in so few splits that most cores would sit idle.
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Deal a scan's rows out by a unique key if they come in so few splits that most cores would sit idle.
 
     That is the case for a small delivery or a few unsplittable files. Larger inputs are not shuffled.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores, key) if frame.rdd.getNumPartitions() * 3 <= cores else frame
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() * 3 <= cores else scan
 
 
 @contextmanager

@@ -7,6 +7,9 @@ from datetime import date
 from decimal import Decimal
 from typing import NamedTuple
 
+# The warehouse's calendar holds no earlier day.
+PLATFORM_LAUNCH = date(2020, 1, 1)
+
 
 class Route(NamedTuple):
     """How parcels reach one country."""
@@ -28,7 +31,7 @@ class Rules:
     """
 
     today: date | None = None
-    launch_date: date = date(2020, 1, 1)
+    launch_date: date = PLATFORM_LAUNCH
     tax_rate: Decimal = Decimal("0.05")
     # The carrier contracts, by destination country.
     routes: tuple[tuple[str, Route], ...] = (
@@ -42,6 +45,12 @@ class Rules:
     fallback_provider: str = "Cash_On_Delivery"
     match_case: bool = True
 
+    def __post_init__(self) -> None:
+        if self.launch_date < PLATFORM_LAUNCH:
+            raise ValueError(f"The warehouse cannot hold sales before {PLATFORM_LAUNCH}")
+        if not 0 <= self.tax_rate <= 1:
+            raise ValueError(f"The tax rate is a fraction from 0 to 1, not {self.tax_rate}")
+
     def pinned(self) -> Rules:
         """These rules with ``today`` fixed, so that all steps of a job agree even across midnight."""
         return replace(self, today=self.today or date.today())

@@ -97,7 +97,7 @@ class Edition:
         folder = self._new_folder(name)
         # Rebalancing gives each month few files, yet splits a large month over many tasks.
         by_month = rows.withColumn("month", _storage_month()).hint("rebalance", "month")
-        by_month.write.partitionBy("month").parquet(self._located(folder))
+        by_month.sortWithinPartitions("month", "sale_date").write.partitionBy("month").parquet(self._located(folder))
 
         written = (part for part in SharedPath(self.spark, self._located(folder)).names() if part.startswith("month="))
         monthly = {path: month for path, month in folders.monthly.items() if month not in replaced}
@@ -114,6 +114,24 @@ class Edition:
         self._listing(self.number + 1).create_text(json.dumps(listing, indent=2))
         self.number += 1
 
+    def obsolete_folders(self) -> list[str]:
+        """The folders that replaced editions and failed jobs left behind, for a retention job to expire.
+
+        Folders of a job that may still be running are left out. Readers of an older edition may need the others.
+        """
+        in_use = {
+            path.partition("/month=")[0]
+            for folders in self._tables.values()
+            for path in (folders.whole or "", *folders.monthly)
+        }
+        finished = (
+            f"tables/{table}/{name}"
+            for table in SharedPath(self.spark, f"{self.root}/tables").names()
+            for name in SharedPath(self.spark, f"{self.root}/tables/{table}").names()
+            if int(name.partition("-")[0]) <= self.number
+        )
+        return [self._located(folder) for folder in finished if folder not in in_use]
+
     def _listing(self, number: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.root}/editions/{number:010d}.json")
 

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.functions.dates import wall_time
 from tillhouse.functions.text import unless_missing_token
+from tillhouse.runtime import spread
 from tillhouse.schemas import CLEANED_COLUMNS, LANDED_ROWS_SCHEMA, LINES_SCHEMA, ddl
 from tillhouse.sources.csv_files import CSV_READING
 from tillhouse.sources.files import SharedPath, require_input
@@ -42,11 +43,11 @@ class Feed(Enum):
     def to_lines(self, scanned: DataFrame) -> DataFrame:
         """Invoice lines from a batch of scanned rows that holds whole deliveries."""
         if self is Feed.LINES:
-            return scanned
+            return spread(scanned, "line_id")
         if self is Feed.CLEANED:
             texts = {name: unless_missing_token(name) for name, kind in scanned.dtypes if kind == "string"}
-            return scanned.withColumns({**texts, "batch_no": F.lit(0), "received_at": wall_time()})
-        return landed_lines(scanned if self is Feed.LANDED_ROWS else number_records(scanned))
+            return spread(scanned, "line_id").withColumns({**texts, "batch_no": F.lit(0), "received_at": wall_time()})
+        return landed_lines(spread(scanned if self is Feed.LANDED_ROWS else number_records(scanned), "row_id"))
 
 
 def read_feed(spark: SparkSession, path: str, feed: Feed = Feed.LINES) -> DataFrame:

@@ -20,7 +20,7 @@ from tillhouse.functions.numbers import parse_number
 from tillhouse.functions.text import csv_fields, unless_missing_token
 from tillhouse.operators.lookup import lookup
 from tillhouse.runtime import materialize
-from tillhouse.schemas import RAW_COLUMNS
+from tillhouse.schemas import RAW_COLUMNS, RAW_NAMES
 
 # monotonically_increasing_id() counts the rows of a task in its lower 33 bits.
 _ROWS_PER_SPLIT = 1 << 33
@@ -64,14 +64,14 @@ def is_finished() -> Column:
 
 
 def file_headers(rows: DataFrame) -> DataFrame:
-    """Per file: its ``header_id``, its ``header`` names and the ``places`` of the raw columns in it."""
+    """Per file: ``header_id``, the ``header`` names, their ``width`` and the raw columns' ``places`` among them."""
     firsts = rows.groupBy("file_name").agg(
         F.min("row_id").alias("header_id"), F.min_by("row_text", "row_id").alias("header")
     )
     headers = firsts.withColumn("header", csv_fields(F.col("header")))
     known = F.lit([column.header for column in RAW_COLUMNS])
     places = F.transform(known, lambda name: (F.array_position("header", name) - 1).cast("int"))
-    return materialize(headers.withColumn("places", places), "headers")
+    return materialize(headers.withColumns({"width": F.size("header"), "places": places}), "headers")
 
 
 def with_fields(rows: DataFrame, headers: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def with_fields(rows: DataFrame, headers: DataFrame) -> DataFrame:
     """
     split = lookup(rows, headers, "file_name").withColumn("fields", csv_fields(F.col("row_text")))
     return split.selectExpr(
-        "*", "size(fields) - size(header) AS surplus", "row_id <> header_id AND row_text <> '' AS is_record"
+        "*", "size(fields) - width AS surplus", "row_id <> header_id AND row_text <> '' AS is_record"
     )
 
 
@@ -93,11 +93,10 @@ def typed_records(rows: DataFrame) -> DataFrame:
     """
     finished = rows.where(is_finished())
     records = with_fields(finished, file_headers(finished)).where("is_record")
-    picked = (
-        f"IF(surplus > 0, NULL, get(fields, places[{index}])) AS {column.name}"
-        for index, column in enumerate(RAW_COLUMNS)
-    )
-    texts = records.selectExpr("row_id", "file_name", "surplus > 0 AS malformed", *picked, "header_id", "row_text")
+    # Picking all fields in one expression keeps the generated code short enough for the JVM to compile.
+    bound = records.selectExpr("*", "IF(surplus > 0, NULL, transform(places, place -> get(fields, place))) AS cells")
+    named = (f"get(cells, {index}) AS {name}" for index, name in enumerate(RAW_NAMES))
+    texts = bound.selectExpr("row_id", "file_name", "surplus > 0 AS malformed", *named, "header_id", "row_text")
     return texts.withColumns(_typed_columns())
 
 

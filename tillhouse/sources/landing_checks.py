@@ -21,7 +21,8 @@ def check_files(rows: DataFrame) -> DataFrame:
 
     ``copy_of`` names the first file with the same rows in the same order, if that is another file.
     """
-    files = with_fields(rows, file_headers(rows)).groupBy("file_name", "header_id", "header").agg(
+    headers = file_headers(rows)
+    files = with_fields(rows, headers).groupBy("file_name").agg(
         F.count_if("is_record").alias("record_count"),
         F.expr("count_if(is_record AND surplus < 0) AS short_records"),
         F.expr("count_if(is_record AND surplus > 0) AS long_records"),
@@ -29,7 +30,7 @@ def check_files(rows: DataFrame) -> DataFrame:
     )
     files = materialize(files, "files")
     lacking = F.array_except(F.lit(NEEDED_HEADERS), "header")
-    return files.join(_copies(rows, files), "file_name", "left").select(
+    return files.join(headers, "file_name").join(_copies(rows, files), "file_name", "left").select(
         "file_name",
         "record_count",
         "short_records",
