@@ -43,8 +43,8 @@ def test_one_merge_equals_loading_delivery_by_delivery(spark, awkward, loaded_at
     assert contents(spark, warehouse.root) == contents(spark, loaded_at_once.root)
 
 
-def test_a_failed_load_shows_nothing_and_a_replay_changes_nothing(spark, awkward, loaded_at_once):
-    lines, warehouse = read_lines(spark, awkward), Warehouse.copy_of(spark, awkward)
+def test_a_failed_load_shows_nothing_and_a_replay_changes_nothing(spark, tmp_path, awkward, loaded_at_once):
+    lines, warehouse = read_lines(spark, awkward), Warehouse.copy_of(spark, awkward, str(tmp_path))
     stored = contents(spark, warehouse.root)
     with pytest.raises(LoadInterrupted):
         load_lines(lines, InterruptedWarehouse.open(spark, warehouse.root), PERIOD_RULES)

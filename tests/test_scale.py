@@ -10,7 +10,7 @@ from tests.support import assert_matches_sql
 from tillhouse.catalog import dataset_queries
 from tillhouse.duckdb_sql import statement
 from tillhouse.quality.validation import rejected_lines, with_verdict
-from tillhouse.runtime import materialize, scratch_folder, spread
+from tillhouse.runtime import scratch_folder, spread
 from tillhouse.settings import PERIOD_RULES
 from tillhouse.sources.dataset import read_lines
 
@@ -84,12 +84,16 @@ def test_only_inputs_with_few_splits_are_spread(spark):
     assert spread(spark.range(100, numPartitions=1), "id").rdd.getNumPartitions() == (cores if cores >= 3 else 1)
 
 
-def test_intermediate_results_go_to_the_shared_folder(spark):
-    files = materialize(spark.range(3), "numbers").inputFiles()
-    assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
+def cluster_session(settings):
+    context = SimpleNamespace(master="yarn", applicationId="app-1", getCheckpointDir=lambda: None)
+    return SimpleNamespace(sparkContext=context, conf=settings)
+
+
+def test_intermediate_results_go_to_the_shared_folder():
+    session = cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert scratch_folder(session, "ranges").startswith("hdfs:///shared/tillhouse-app-1/ranges-")
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "anything")
+        scratch_folder(cluster_session({}), "ranges")

@@ -30,7 +30,7 @@ def test_till_exports_bind_by_header_and_arrive_in_landing_order(spark, tmp_path
     drop(tmp_path, "m.csv", '"5,6"\n', "InvoiceNo\n")
     drop(tmp_path, "b.csv.tmp", "8\n", "InvoiceNo\n")
     lines = read_feed(spark, str(tmp_path), Feed.CSV).orderBy("batch_no", "line_id")
-    assert lines.select("file_name", "malformed", "invoice_no", "description", "sale_hour").collect() == [
+    assert lines.selectExpr("right(file_name, 5)", "malformed", "invoice_no", "description", "sale_hour").collect() == [
         ("z.csv", False, "1", 'a "b",\nc\\', 10),
         ("z.csv", False, "2", None, None),
         ("z.csv", True, None, None, None),

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.awkward import write_awkward_dataset
 from tests.support import assert_matches_sql, contents, line, rows, saved_rows, write_dataset, write_file
-from tests.till_exports import CORRECTED_SALE, CORRECTION, FIRST, drop
+from tests.till_exports import CORRECTED_SALE, CORRECTION, FIRST, HEADER, drop
 from tillhouse.duckdb_sql import statement
 from tillhouse.plans.load import load_lines
 from tillhouse.quality.validation import with_verdict
@@ -127,4 +127,23 @@ def test_watched_csv_files_are_taken_once_and_never_double_revenue(spark, tmp_pa
     warehouse = Warehouse.open(spark, location)
     assert warehouse.number == edition
     assert (CORRECTED_SALE, 5) in rows(warehouse.table(SALES), "sale_id", "quantity_ordered")
-    assert {row["file_name"] for row in saved_rows(location, "quarantine")} == {"monday.csv", "monday again.csv"}
+    rejected_from = {Path(row["file_name"]).name for row in saved_rows(location, "quarantine")}
+    assert rejected_from == {"monday.csv", "monday again.csv"}
+
+
+def test_files_of_one_name_in_different_folders_keep_their_own_headers(spark, tmp_path):
+    location = str(tmp_path / "warehouse")
+    Warehouse.empty(spark, location).publish()
+    drop(tmp_path / "landing" / "north", "export.csv", CORRECTION)
+    drop(tmp_path / "landing" / "south", "export.csv", "9,2" + CORRECTION, "TillNo," + HEADER)
+    watch_folder(spark, str(tmp_path / "landing"), location, PERIOD_RULES, Feed.CSV).awaitTermination()
+    assert rows(Warehouse.open(spark, location).table(SALES), "order_id") == [("1001",), ("21001",)]
+
+
+def test_a_straggling_file_does_not_replace_its_batchs_earlier_rejects(spark, tmp_path):
+    location = str(tmp_path / "warehouse")
+    Warehouse.empty(spark, location).publish()
+    for line_id in (1, 2):
+        write_file(tmp_path / "landing" / f"{line_id}.parquet", "invoice_lines", [line(line_id, quantity=0.0)])
+        watch_folder(spark, str(tmp_path / "landing"), location, PERIOD_RULES).awaitTermination()
+    assert [row["line_id"] for row in saved_rows(location, "quarantine")] == ["1", "2"]

@@ -58,11 +58,9 @@ def reconcile(lines: DataFrame, stored_sales: DataFrame, rules: Rules) -> DataFr
     line and so ``updated`` or ``inserted`` it. All loadable lines are first booked as superseded and
     the last ones then moved out, so only one row per sale is ever joined.
     """
-    booked = with_verdict(lines, rules).select(
-        "batch_no",
-        F.when(F.col("loadable"), "superseded").otherwise("quarantined").alias("outcome"),
-        F.lit(1).alias("line_count"),
-        to_cents(F.col("revenue")).alias("revenue"),
+    first_guess = F.when(F.col("loadable"), "superseded").otherwise("quarantined").alias("outcome")
+    booked = with_verdict(lines, rules).groupBy("batch_no", first_guess).agg(
+        F.count("*").alias("line_count"), F.sum(to_cents(F.col("revenue"))).alias("revenue")
     )
     last_lines = collapse(sale_lines(lines, rules), ["sale_id"], ARRIVAL, last=["batch_no", "total_sale_amount"])
     applied = (

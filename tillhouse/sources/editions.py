@@ -51,8 +51,8 @@ class Edition:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
-        published = [name for name in SharedPath(spark, f"{root}/editions").names() if name.endswith(".json")]
-        self.number = int(published[-1].removesuffix(".json")) if published else 0
+        published = SharedPath(spark, f"{root}/editions").last_name("*.json")
+        self.number = int(published.removesuffix(".json")) if published else 0
         listed = json.loads(self._listing(self.number).read_text()) if published else {}
         self._tables = {name: _Folders(**folders) for name, folders in listed.get("tables", {}).items()}
         self.flags = set(listed.get("flags", ()))

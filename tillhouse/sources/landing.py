@@ -40,19 +40,19 @@ def scan_records(reader: DataFrameReader | DataStreamReader, path: str, multi_li
     )
     quote = F.lit('"')
     requoted = F.concat(quote, F.replace("only_field", quote, F.lit('""')), quote)
-    split = F.struct("_metadata.file_modification_time", "_metadata.file_name", "_metadata.file_block_start")
+    split = F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.file_block_start")
     return records.select(split.alias("split"), F.coalesce("record", requoted, F.lit("")).alias("row_text"))
 
 
 def number_records(records: DataFrame) -> DataFrame:
-    """Turn scanned records into landed rows. Files arrive by modification time, then by name."""
+    """Turn scanned records into landed rows. Files go by their full path and arrive by modification time."""
     # One row per input split, which is no more than Spark's own file listing holds.
     splits = records.select("split").distinct().withColumn("split_no", F.row_number().over(Window.orderBy("split")))
     counted = records.withColumn("serial", F.monotonically_increasing_id() % _ROWS_PER_SPLIT)
     rows = counted.join(materialize(splits, "splits"), "split").select(
         (F.col("split_no") * _ROWS_PER_SPLIT + F.col("serial")).alias("row_id"),
-        # Spark gives the name as part of a URI, where a plus sign stands for itself.
-        F.expr("url_decode(replace(split.file_name, '+', '%2B'))").alias("file_name"),
+        # Spark gives the path as a URI, where a plus sign stands for itself.
+        F.expr("url_decode(replace(split.file_path, '+', '%2B'))").alias("file_name"),
         F.ltrim("row_text", F.lit("\N{BYTE ORDER MARK}")).alias("row_text"),
     )
     return materialize(rows, "landed-rows")

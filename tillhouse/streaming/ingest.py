@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.plans.load import load_lines
@@ -23,9 +24,10 @@ def watch_folder(
     nothing. Drop each delivery whole, by renaming it into the folder, and under a name of its own.
     """
 
-    def load(arrived: DataFrame, _trigger_no: int) -> None:
+    def load(arrived: DataFrame, trigger_no: int) -> None:
         session = arrived.sparkSession
-        load_lines(feed.to_lines(arrived), Warehouse.open(session, location), rules)
+        lines = feed.to_lines(arrived).withColumn("trigger_no", F.lit(trigger_no))
+        load_lines(lines, Warehouse.open(session, location), rules)
         save_reports(session, location)
 
     return start(stream_feed(spark, folder, feed).writeStream.foreachBatch(load), location, "ingest", interval)
