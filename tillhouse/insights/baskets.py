@@ -23,9 +23,9 @@ def order_members(sales: DataFrame) -> DataFrame:
 def frequent_sets(sales: DataFrame, min_orders: int = 5, min_support: Fraction = Fraction(1, 10_000)) -> DataFrame:
     """Every set of two or more products found in ``min_orders`` orders and ``min_support`` of all orders.
 
-    Sets grow one product at a time from the frequent pairs. Each step joins two occurrences of
-    frequent sets that differ in their last product only, so an order never yields more rows than
-    there are candidate sets, and is never gathered into one row.
+    Sets grow from the frequent pairs by pattern growth. A frequent ``stem`` is kept with the ``tail`` of
+    products that can still extend it in an order. Equal tails are merged, so a bundle in a third of all
+    orders is grown once, and a tail holds only frequent partners, however large its order was.
     """
     members = order_members(sales)
     order_total = members.select("basket").distinct().count()
@@ -34,17 +34,16 @@ def frequent_sets(sales: DataFrame, min_orders: int = 5, min_support: Fraction =
     pairs = frequent_pairs(members, lambda _baskets: F.lit(floor))
     level = materialize(pairs.selectExpr("array(left) AS stem", "right AS item", "together AS order_count"), "sets")
     started = lookup(members.toDF("basket", "first"), level.withColumn("first", F.expr("stem[0]")), "first")
-    occurrences = started.join(members, ["basket", "item"], "semi").select("basket", "stem", "item")
+    partners = started.join(members, ["basket", "item"], "semi").groupBy("basket", "stem")
+    tails = partners.agg(F.sort_array(F.collect_list("item")).alias("tail"), F.lit(1).alias("orders"))
 
     levels = [level]
-    while not level.isEmpty():
-        siblings = occurrences.withColumnRenamed("item", "earlier").join(occurrences, ["basket", "stem"])
-        grown = siblings.where("earlier < item").selectExpr("basket", "array_append(stem, earlier) AS stem", "item")
-        grown = materialize(grown, "occurrences")
-        counts = grown.groupBy("stem", "item").agg(F.count("*").alias("order_count"))
-        level = materialize(counts.where(F.col("order_count") >= floor), "sets")
-        levels.append(level)
-        occurrences = grown.join(level, ["stem", "item"], "semi")
+    while not (grown := materialize(_grow(tails), "tails")).isEmpty():
+        extended = grown.withColumn("item", F.explode("tail")).groupBy("stem", "item")
+        counts = extended.agg(F.sum("orders").alias("order_count"))
+        levels.append(materialize(counts.where(F.col("order_count") >= floor), "sets"))
+        viable = levels[-1].groupBy("stem").agg(F.collect_list("item").alias("viable"))
+        tails = grown.join(viable, "stem").withColumn("tail", F.array_intersect("tail", "viable"))
 
     products = F.sort_array(F.array_append("stem", F.col("item")))
     return union_all(levels).select(
@@ -55,6 +54,14 @@ def frequent_sets(sales: DataFrame, min_orders: int = 5, min_support: Fraction =
     )
 
 
+def _grow(tails: DataFrame) -> DataFrame:
+    """Move each product of a sorted tail into the stem in turn, keeping the later ones as the new tail."""
+    merged = tails.where(F.size("tail") > 1).groupBy("stem", "tail").agg(F.sum("orders").alias("orders"))
+    return merged.selectExpr("*", "explode(sequence(1, size(tail) - 1)) AS place").selectExpr(
+        "array_append(stem, element_at(tail, place)) AS stem", "slice(tail, place + 1, size(tail)) AS tail", "orders"
+    )
+
+
 def affinity_groups(sales: DataFrame, min_orders: int = 3, min_percent: int = 5) -> DataFrame:
     """Each sold product with the range of products it is linked to, directly or through others.
 
