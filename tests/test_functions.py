@@ -88,8 +88,7 @@ def test_means_and_percentages_are_rounded_once(evaluate):
 
 def test_only_plain_numbers_parse(evaluate):
     texts = ["10.9", "-.5e1", "+7.", "3000000000", "1e999", "two", "12,50", "0x10", "1d", "Infinity", "", "٣"]
-    assert evaluate(lambda value: numbers.parse_number(value, "int"), texts) == [10, -5, 7, *[None] * 9]
-    assert evaluate(lambda value: numbers.parse_number(value, "double"), texts) == [10.9, -5, 7, 3e9, *[None] * 8]
+    assert evaluate(numbers.parse_number, texts) == [10.9, -5, 7, 3e9, *[None] * 8]
 
 
 def test_impossible_dates_are_null(evaluate):

@@ -20,6 +20,7 @@ from tillhouse.sources.database import Database, embedded_database
 from tillhouse.sources.dataset import read_tables
 from tillhouse.sources.editions import Edition
 from tillhouse.sources.feeds import Feed, read_feed
+from tillhouse.sources.landing import typed_records
 from tillhouse.sources.quarantine import save_rejects
 from tillhouse.sources.queries import csv_scan
 
@@ -39,6 +40,13 @@ def test_till_exports_bind_by_header_and_arrive_in_landing_order(spark, tmp_path
     ]
 
 
+def test_int_columns_drop_a_fraction_and_refuse_what_does_not_fit(spark):
+    texts = ["10.9", "-.5e1", "+7.", "3000000000", "1e999", "two", '"12,50"', "0x10", "1d", "Infinity", '""', "٣"]
+    landed = [{"row_id": no, "file_name": "a.csv", "row_text": text} for no, text in enumerate(["Hour", *texts])]
+    typed = typed_records(frame(spark, "landed_csv_rows", landed))
+    assert [hour for _, hour in sorted(rows(typed, "row_id", "sale_hour"))] == [10, -5, 7, *[None] * 9]
+
+
 def test_a_split_file_keeps_its_line_order(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "4096"})
     path = drop(tmp_path, "large.csv", "".join(f"{number},1\n" for number in range(8000)), "InvoiceNo,Hour\n")

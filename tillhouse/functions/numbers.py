@@ -22,10 +22,9 @@ def finite(value: Column) -> Column:
     return F.when(F.abs(value) < float("inf"), value)
 
 
-def parse_number(text: Column, data_type: str) -> Column:
-    """Text as ``double`` or ``int``, dropping an int's fraction; null unless it is a number that fits."""
-    value = F.when(text.rlike(NUMBER), text).cast("double")
-    return finite(value) if data_type == "double" else value.try_cast(data_type)
+def parse_number(text: Column) -> Column:
+    """Text as a double; null unless it is plain digits, with an optional sign, point and exponent, and fits."""
+    return finite(F.when(text.rlike(NUMBER), text).cast("double"))
 
 
 def to_cents(value: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,10 +50,14 @@ def matches_label(text: Column, label: str, match_case: bool) -> Column:
     return text == label if match_case else F.upper(text) == label.upper()
 
 
-def unless_missing_token(name: str) -> Column:
-    """The text column ``name``, with null in place of the tokens that mean a missing value."""
-    tokens = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
-    return F.expr(f"CASE WHEN `{name}` NOT IN ({tokens}) THEN `{name}` END")
+def unless_missing_token(text: Column) -> Column:
+    """Text, with null in place of the tokens that mean a missing value."""
+    return F.when(~text.isin(*_token_literals()), text)
+
+
+@cache
+def _token_literals() -> tuple[Column, ...]:
+    return tuple(map(F.lit, MISSING_TOKENS))
 
 
 def csv_fields(record: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import total
-from tillhouse.operators.frames import null_non_finite, union_all, with_blank_rows
+from tillhouse.operators.frames import null_non_finite, with_blank_rows
 from tillhouse.operators.ranking import SortedCounts, with_position
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
@@ -31,15 +31,11 @@ def profile_columns(frame: DataFrame) -> DataFrame:
     cluster whether a column has three values or billions.
     """
     types = dict(frame.dtypes)
-    texts = [name for name, kind in types.items() if kind == "string"]
-    numbers = [name for name in types if name not in texts]
-    cells = union_all(
-        [
-            frame.sparkSession.sql("SELECT '' AS column_name, '' AS text, 0D AS number WHERE false"),
-            *([frame.unpivot([], texts, "column_name", "text")] if texts else []),
-            *([_number_cells(frame, numbers)] if numbers else []),
-        ]
+    slots = ", ".join(
+        f"'{name}', {name}, double(NULL)" if kind == "string" else f"'{name}', string(NULL), double({name})"
+        for name, kind in types.items()
     )
+    cells = null_non_finite(frame.selectExpr(f"stack({len(types)}, {slots}) AS (column_name, text, number)"))
     values = cells.groupBy("column_name", "text", "number").agg(F.count("*").alias("rows"))
 
     rows, is_present = F.col("rows"), F.isnotnull("text") | F.isnotnull("number")

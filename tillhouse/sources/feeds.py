@@ -45,7 +45,7 @@ class Feed(Enum):
         if self is Feed.LINES:
             return spread(scanned, "line_id")
         if self is Feed.CLEANED:
-            texts = {name: unless_missing_token(name) for name, kind in scanned.dtypes if kind == "string"}
+            texts = {name: unless_missing_token(F.col(name)) for name, kind in scanned.dtypes if kind == "string"}
             return spread(scanned, "line_id").withColumns({**texts, "batch_no": F.lit(0), "received_at": wall_time()})
         return landed_lines(spread(scanned if self is Feed.LANDED_ROWS else number_records(scanned), "row_id"))
 

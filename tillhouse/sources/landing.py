@@ -7,8 +7,8 @@ number of layouts by name in one scan.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +20,10 @@ from tillhouse.functions.numbers import parse_number
 from tillhouse.functions.text import csv_fields, unless_missing_token
 from tillhouse.operators.lookup import lookup
 from tillhouse.runtime import materialize
-from tillhouse.schemas import RAW_COLUMNS, RAW_NAMES
+from tillhouse.schemas import RAW_COLUMNS, RawColumn
+
+_TEXTS = [column for column in RAW_COLUMNS if column.type == "string"]
+_NUMBERS = [column for column in RAW_COLUMNS if column.type != "string"]
 
 # monotonically_increasing_id() counts the rows of a task in its lower 33 bits.
 _ROWS_PER_SPLIT = 1 << 33
@@ -64,14 +67,19 @@ def is_finished() -> Column:
 
 
 def file_headers(rows: DataFrame) -> DataFrame:
-    """Per file: ``header_id``, the ``header`` names, their ``width`` and the raw columns' ``places`` among them."""
+    """Per file: ``header_id``, the ``header`` names, their ``width``, and where the raw columns are among them."""
     firsts = rows.groupBy("file_name").agg(
         F.min("row_id").alias("header_id"), F.min_by("row_text", "row_id").alias("header")
     )
     headers = firsts.withColumn("header", csv_fields(F.col("header")))
-    known = F.lit([column.header for column in RAW_COLUMNS])
-    places = F.transform(known, lambda name: (F.array_position("header", name) - 1).cast("int"))
-    return materialize(headers.withColumns({"width": F.size("header"), "places": places}), "headers")
+    layout = {"width": F.size("header"), "text_places": _places(_TEXTS), "number_places": _places(_NUMBERS)}
+    return materialize(headers.withColumns(layout), "headers")
+
+
+def _places(columns: list[RawColumn]) -> Column:
+    """The index at which each column first appears in the header, or -1."""
+    names = F.lit([column.header for column in columns])
+    return F.transform(names, lambda name: (F.array_position("header", name) - 1).cast("int"))
 
 
 def with_fields(rows: DataFrame, headers: DataFrame) -> DataFrame:
@@ -93,19 +101,22 @@ def typed_records(rows: DataFrame) -> DataFrame:
     """
     finished = rows.where(is_finished())
     records = with_fields(finished, file_headers(finished)).where("is_record")
-    # Picking all fields in one expression keeps the generated code short enough for the JVM to compile.
-    bound = records.selectExpr("*", "IF(surplus > 0, NULL, transform(places, place -> get(fields, place))) AS cells")
-    named = (f"get(cells, {index}) AS {name}" for index, name in enumerate(RAW_NAMES))
-    texts = bound.selectExpr("row_id", "file_name", "surplus > 0 AS malformed", *named, "header_id", "row_text")
-    return texts.withColumns(_typed_columns())
-
-
-@cache
-def _typed_columns() -> dict[str, Column]:
-    return {
-        name: unless_missing_token(name) if kind == "string" else parse_number(F.col(name), kind)
-        for name, kind, _ in RAW_COLUMNS
+    # Typing the fields as two arrays keeps the generated code short enough for the JVM to compile.
+    bound = records.withColumns(
+        {"texts": _picked("text_places", unless_missing_token), "numbers": _picked("number_places", parse_number)}
+    )
+    typed = {
+        name: f"try_cast(get({values}, {index}) AS {kind}) AS {name}"
+        for values, columns in (("texts", _TEXTS), ("numbers", _NUMBERS))
+        for index, (name, kind, _) in enumerate(columns)
     }
+    in_order = (typed[column.name] for column in RAW_COLUMNS)
+    return bound.selectExpr("row_id", "file_name", "surplus > 0 AS malformed", *in_order, "header_id", "row_text")
+
+
+def _picked(places: str, read: Callable[[Column], Column]) -> Column:
+    fields = F.transform(places, lambda place: F.get("fields", place))
+    return F.when(F.col("surplus") <= 0, F.transform(fields, read))
 
 
 def landed_lines(rows: DataFrame, received_at: datetime | None = None) -> DataFrame:

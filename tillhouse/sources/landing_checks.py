@@ -67,11 +67,11 @@ def infer_column_types(rows: DataFrame) -> DataFrame:
     finished = rows.where(is_finished())
     headers = file_headers(finished)
     records = with_fields(finished, headers).where("is_record")
+    value = F.col("value")
     cells = records.selectExpr(
         "file_name",
         "posexplode(IF(surplus > 0, NULL, concat(fields, array_repeat('', -surplus)))) AS (place, value)",
-    ).withColumn("value", unless_missing_token("value"))
-    value = F.col("value")
+    ).withColumn("value", unless_missing_token(value))
     tallies = cells.groupBy("file_name", "place").agg(
         F.count("*").alias("examined"),
         F.count(value).alias("filled"),
