@@ -3,9 +3,10 @@
 import pytest
 
 from tests.support import sale, saved_rows, write_dataset
-from tests.till_exports import FIRST, drop
+from tests.till_exports import CORRECTION, FIRST, drop
 from tillhouse.cli import main
 from tillhouse.sources.database import embedded_database
+from tillhouse.sources.warehouse import Warehouse
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -36,6 +37,31 @@ def test_from_raw_csv_to_reports(spark, tmp_path, capsys):
     assert "30.62" in capsys.readouterr().out
 
 
+def test_catching_up_watching_and_housekeeping(spark, tmp_path, capsys):
+    warehouse, output = tmp_path / "warehouse", tmp_path / "output"
+    loading = {"warehouse": warehouse, "today": "2025-06-30"}
+    drop(tmp_path / "backlog", "monday.csv", FIRST)
+    drop(tmp_path / "backlog", "a correction.csv", CORRECTION)
+    assert run("init", warehouse=warehouse) == 0
+    assert run("backfill", input=tmp_path / "backlog", output=output, **loading) == 0
+    assert [row["gross_revenue"] for row in saved_rows(output, "overview_by_batch")] == ["612.50", "1012.50"]
+
+    # Sending the first file again undoes the correction.
+    drop(tmp_path / "landing", "monday.csv", FIRST)
+    assert run("certify", warehouse=warehouse) == 0
+    assert run("watch", input=tmp_path / "landing", **loading) == 0
+    assert run("merge-staged", dataset=write_dataset(tmp_path / "staged"), warehouse=warehouse) == 0
+    assert run("report", warehouse=warehouse, output=output) == 0
+    assert [row["gross_revenue"] for row in saved_rows(output, "sales_overview")] == ["612.50"]
+
+    capsys.readouterr()
+    assert run("obsolete", warehouse=warehouse) == 0
+    obsolete = capsys.readouterr().out.split()
+    tables = Warehouse.open(spark, str(warehouse)).tables()
+    in_use = [file for stored in tables.values() for file in stored.inputFiles()]
+    assert obsolete and not any(folder in file for folder in obsolete for file in in_use)
+
+
 def test_failures_end_with_status_one(tmp_path):
     dataset, warehouse = write_dataset(tmp_path / "data", fact_sales=[sale(1, sale_id="x")]), tmp_path / "warehouse"
     assert run("report", warehouse=warehouse, output=tmp_path) == 1

@@ -91,6 +91,7 @@ def test_a_certified_load_neither_reads_nor_rewrites_other_months(spark, tmp_pat
     assert warehouse.certify_ids()
     (january,) = Path(warehouse.root).rglob("month=202301/*.parquet")
     intact = january.read_bytes()
+    # Corrupted on purpose, so that any read of January would fail the load.
     january.write_bytes(b"unreadable for the length of the load")
     load_lines(frame(spark, "invoice_lines", [line(1, MARCH)]), Warehouse.open(spark, warehouse.root), PERIOD_RULES)
     january.write_bytes(intact)

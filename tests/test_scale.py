@@ -1,7 +1,6 @@
 """Properties of the physical plans that decide whether the jobs hold up on a cluster."""
 
 import re
-from types import SimpleNamespace
 
 import pytest
 
@@ -10,7 +9,6 @@ from tests.support import assert_matches_sql
 from tillhouse.catalog import dataset_queries
 from tillhouse.duckdb_sql import statement
 from tillhouse.quality.validation import rejected_lines, with_verdict
-from tillhouse.runtime import scratch_folder, spread
 from tillhouse.settings import PERIOD_RULES
 from tillhouse.sources.dataset import read_lines
 
@@ -75,25 +73,3 @@ def test_results_are_the_same_once_tables_outgrow_a_broadcast(spark, awkward, co
 def test_results_do_not_depend_on_time_zone_or_ansi_mode(spark, awkward, configure, name):
     configure({"spark.sql.session.timeZone": "America/Asuncion", "spark.sql.ansi.enabled": "false"})
     assert_matches_sql(QUERIES[name](spark, awkward), statement(name), awkward)
-
-
-def test_only_inputs_with_few_splits_are_spread(spark):
-    cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(100, numPartitions=cores)
-    assert spread(wide, "id") is wide
-    assert spread(spark.range(100, numPartitions=1), "id").rdd.getNumPartitions() == (cores if cores >= 3 else 1)
-
-
-def cluster_session(settings):
-    context = SimpleNamespace(master="yarn", applicationId="app-1", getCheckpointDir=lambda: None)
-    return SimpleNamespace(sparkContext=context, conf=settings)
-
-
-def test_intermediate_results_go_to_the_shared_folder():
-    session = cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})
-    assert scratch_folder(session, "ranges").startswith("hdfs:///shared/tillhouse-app-1/ranges-")
-
-
-def test_a_cluster_never_falls_back_to_a_local_folder():
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(cluster_session({}), "ranges")

@@ -12,6 +12,7 @@ from tests.support import frame, line, rows, sale, saved_rows, table, write_data
 from tests.till_exports import drop
 from tillhouse.plans.export import ExportError, export_tables
 from tillhouse.quality.validation import rejected_lines, with_verdict
+from tillhouse.reports.queries import dashboard_extract
 from tillhouse.schemas import RAW_NAMES, SALES, STAR, STORED
 from tillhouse.settings import PERIOD_RULES
 from tillhouse.sources import editions
@@ -85,6 +86,14 @@ def test_a_rerun_replaces_only_its_own_deliveries_rejects(spark, tmp_path):
     assert quarantine(line(4, batch_no=1, quantity=0.0), line(5, batch_no=2)) == [("1", "4"), ("3", "3")]
 
 
+def test_an_extract_replaces_the_previous_one_and_nothing_else(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("not ours")
+    for order in (1, 2):
+        dataset = write_dataset(tmp_path / f"data{order}", fact_sales=[sale(order)])
+        assert rows(dashboard_extract(spark, dataset, str(tmp_path)), "order_id", "country") == [(str(order), None)]
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_readers_see_an_edition_only_once_it_is_published(spark, tmp_path):
     writer, rival = Edition(spark, str(tmp_path)), Edition(spark, str(tmp_path))
     writer.write("numbers", spark.range(3))

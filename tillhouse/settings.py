@@ -33,7 +33,7 @@ class Rules:
     today: date | None = None
     launch_date: date = PLATFORM_LAUNCH
     tax_rate: Decimal = Decimal("0.05")
-    # The carrier contracts, by destination country.
+    # The carrier, service level and warehouse, by destination country.
     routes: tuple[tuple[str, Route], ...] = (
         ("India", Route("Blue Dart", "Express", "WH_Mumbai")),
         ("USA", Route("FedEx", "Next-Day", "WH_Chicago")),

@@ -21,7 +21,7 @@ def watch_folder(
 
     A trigger takes all waiting deliveries and merges them in their order, which gives the same tables
     as loading them one by one. A trigger that was cut short is run again, and a repeated merge changes
-    nothing. Drop each delivery whole, by renaming it into the folder, and under a name of its own.
+    nothing. Drop deliveries in order, each whole, by renaming it into the folder, and under a name of its own.
     """
 
     def load(arrived: DataFrame, trigger_no: int) -> None:
