@@ -5,29 +5,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.lookup import lookup
 from tillhouse.runtime import materialize
 
+# Stars and cliques collapse at once onto their smallest node, so the first passes go by the nodes' own order.
+ORDERED_PASSES = 2
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For each ``node`` of the edges ``(left, right)``, a ``component`` label shared by just those it can reach.
+    """For each ``node`` of the edges ``(left, right)``, the smallest node it can reach as its ``component``.
 
-    In each pass every node joins the neighbour, or itself, with the lowest hash, and the edges are
-    redrawn between the groups so formed. The graph shrinks by a constant factor per pass, so even a
-    chain takes logarithmically many, and a hub's neighbours are only ever aggregated, never gathered.
+    In each pass every node joins the neighbour, or itself, that comes first, and the edges are redrawn
+    between the groups so formed. Under a random order the graph shrinks by a constant factor per pass,
+    so even a chain takes logarithmically many. A hub's edges are aggregated or salted, never gathered.
     """
     passes: list[DataFrame] = []
     while not passes or not edges.isEmpty():
-        seed = F.lit(len(passes))
+        at_random = F.min_by("neighbour", F.xxhash64(F.lit(len(passes)), "neighbour"))
+        first = F.min("neighbour") if len(passes) < ORDERED_PASSES else at_random
         reach = edges.selectExpr("stack(4, left, left, left, right, right, left, right, right) AS (node, neighbour)")
-        leaders = reach.groupBy("node").agg(F.min_by("neighbour", F.xxhash64(seed, "neighbour")).alias("component"))
-        leaders = materialize(leaders, "leaders")
+        leaders = materialize(reach.groupBy("node").agg(first.alias("component")), "leaders")
         passes.append(leaders)
-        redrawn = edges.join(leaders.toDF("left", "one"), "left").join(leaders.toDF("right", "other"), "right")
+        redrawn = lookup(edges.select("left", "right"), leaders.toDF("left", "one"), "left")
+        redrawn = lookup(redrawn, leaders.toDF("right", "other"), "right", like=edges)
         between = redrawn.where("one <> other").selectExpr("least(one, other) AS left", "greatest(one, other) AS right")
         edges = materialize(between.distinct(), "edges")
 
-    labels = passes.pop()
-    for leaders in reversed(passes):
-        followed = leaders.join(labels.toDF("component", "final"), "component", "left")
+    labels = passes[-1]
+    for leaders in reversed(passes[:-1]):
+        followed = lookup(leaders, labels.toDF("component", "final"), "component", "left")
         labels = followed.select("node", F.coalesce("final", "component").alias("component"))
-    return materialize(labels, "components")
+    if len(passes) > 1:
+        labels = materialize(labels, "components")
+    if len(passes) <= ORDERED_PASSES:
+        return labels
+    smallest = labels.groupBy("component").agg(F.min("node").alias("smallest"))
+    return materialize(lookup(labels, smallest, "component").selectExpr("node", "smallest AS component"), "components")

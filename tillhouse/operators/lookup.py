@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Only this many of the commonest keys are salted, which covers every key with 1% of the rows.
-MAX_HOT_KEYS = 100
+# Keys are counted in so many hash cells per shuffle partition that a hot key shares its cell with few others.
+CELLS_PER_PARTITION = 64
 
 
 def lookup(
@@ -18,24 +17,32 @@ def lookup(
     """Join ``rows`` to a ``table`` with one or a few rows per key, as an inner, left, semi or anti join.
 
     A table below Spark's broadcast threshold is joined plainly. Otherwise one scan of the keys, in
-    ``like`` if that is cheaper to read, finds those that would overfill a partition. Their rows are
-    dealt out by a hash of all columns, so select the needed ones first, and each share meets its own
-    copy of the table's row. Adaptive execution alone goes by compressed size and can overlook them.
+    ``like`` if that is cheaper to read, finds all that would overfill a partition. The rows of each are
+    dealt into as many shares as it needs by a hash of all columns, so select the needed ones first, and
+    each share meets its own copy of the table's row. Adaptive execution alone goes by compressed size
+    and can overlook such keys.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    spark = rows.sparkSession
+    settings = spark._jsparkSession.sessionState().conf()
     if _size_in_bytes(table) <= settings.autoBroadcastJoinThreshold():
         return rows.join(table, keys, how)
 
     partitions = settings.numShufflePartitions()
-    shares = _commonest(rows if like is None else like, keys)
-    hot = {key: share for key, share in shares.items() if share * partitions > 0.5}
-    if not hot:
+    cell = F.pmod(F.xxhash64(*keys), F.lit(CELLS_PER_PARTITION * partitions))
+    shares = _shares_needed(rows if like is None else like, cell, partitions)
+    if not shares:
         return rows.join(table, keys, how)
 
-    is_hot, salts = F.xxhash64(*keys).isin(list(hot)), math.ceil(4 * partitions * max(hot.values()))
-    dealt = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(*rows.columns), salts)).otherwise(0))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    # Each of these cells holds over half a partition's rows, so there are fewer than two per partition.
+    hot = F.broadcast(spark.sql(f"VALUES {', '.join(map(str, shares))} AS hot (_cell, _shares)"))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, cell == F.col("_cell"), "left").withColumn("_salt", salt).drop("_cell", "_shares")
+
+    count = F.coalesce("_shares", F.lit(1))
+    dealt = salted(rows, F.pmod(F.hash(*rows.columns), count))
+    copied = salted(table, F.explode(F.sequence(F.lit(0), count - 1)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -44,8 +51,9 @@ def _size_in_bytes(table: DataFrame) -> int:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def _commonest(rows: DataFrame, keys: list[str]) -> dict[int, float]:
-    """The hashes of the commonest keys with their estimated share of the rows, from a sketch of fixed size."""
-    hashes = rows.select(F.xxhash64(*keys).alias("key"))
-    total, commonest = hashes.selectExpr("count(*)", f"approx_top_k(key, {MAX_HOT_KEYS})").first()
-    return {key: count / total for key, count in commonest}
+def _shares_needed(rows: DataFrame, cell: Column, partitions: int) -> list[tuple[int, int]]:
+    """The overfull cells, each with the number of shares that cuts it into quarters of a partition."""
+    counts = rows.groupBy(cell.alias("cell")).count()
+    fill = F.try_divide(F.col("count").cast("double") * partitions, counts.select(F.sum("count")).scalar())
+    overfull = counts.select("cell", F.ceil(4 * fill).alias("shares")).where("shares > 2")
+    return [tuple(row) for row in overfull.collect()]
