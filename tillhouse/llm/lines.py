@@ -4,10 +4,10 @@ A *variant* of a line has up to k holes, each where a character was deleted or w
 one more. Two lines are within k edits just if they share a variant (Bocek, Hunt and Stiller, 2007). All
 lines under one variant are thus near each other, and each is verified against the earliest alone.
 
-A long line has too many variants to list, so it is first *narrowed*. Of k + 1 segments of a line, a
-neighbour has one intact (Li, Deng, Wang and Feng, VLDB 2011). That segment is folded into a hashed
-``context``, and the ``rest`` is narrowed again until it is short. A context that only one line has is
-dropped, as none of its variants could match. No pair within the bound is lost.
+Under a bound of one edit, neighbours agree on their first half or their last, so most variants need not
+be listed. Lines are *narrowed*: the shared half is folded into a hashed ``context``, and the ``rest`` is
+halved again until it is short (after Karch, Luxen and Sanders, SPIRE 2010). A context that only one line
+has is dropped, as none of its variants could match. No pair within the bound is lost.
 """
 
 from __future__ import annotations
@@ -21,12 +21,12 @@ from tillhouse.llm.tables import spare_name, store
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.lookup import lookup
 
-# Separates lines, and so can mark holes and cuts inside one.
+# Separates lines, and so can mark a hole inside one.
 BREAK = "\n"
-# Segment lengths are multiples of this, so that lines of nearly the same length mostly agree on them.
-SEGMENT_STEP = 4
-# Narrowing ends when segments would be no longer than this.
-SHORTEST_SEGMENT = 12
+# Halves are rounded down to multiples of this, so that texts of nearly the same length mostly agree on them.
+HALF_STEP = 4
+# Narrowing ends at so many characters.
+SHORT = 24
 
 
 def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 10) -> DataFrame:
@@ -38,7 +38,8 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 10
     are one document and get the same result; different texts under one id are ordered by a hash.
 
     Every row is returned, with its former ``n_lines`` and its ``n_removed_lines``, which replace columns of
-    those names. The cost rises steeply with ``max_edits``; 1 and 2 are practical.
+    those names. With one edit the work is linear in the text. With k edits a line of n characters has
+    about (2 n) ** k variants, so larger bounds suit only corpora of short lines.
     """
     if max_edits < 0:
         raise ValueError("The edit bound cannot be negative")
@@ -71,8 +72,8 @@ def _repeated_places(texts: DataFrame, edits: int, min_chars: int) -> DataFrame:
     line, place = F.col("line"), F.struct("document", "number").alias("place")
     lines = texts.select("document", F.posexplode(F.split("text", BREAK)).alias("number", "line"))
     lines = lines.where(line.rlike(r"\S")).select(place, "line", F.length(line).alias("length"))
-    contexts = _for_each_cut(line, F.col("length"), F.lit(0), edits, lambda context, _: context)
-    contexts = F.when((F.col("length") >= min_chars) & F.lit(edits > 0), contexts).alias("contexts")
+    contexts = _for_each_half(line, F.col("length"), F.lit(0), lambda context, _: context)
+    contexts = F.when(F.col("length") >= min_chars, contexts).alias("contexts")
     digested = store(lines.select("place", F.unhex(F.md5(line)).alias("digest"), contexts), "lines")
 
     firsts = digested.groupBy("digest", "contexts").agg(F.min("place").alias("place"), F.count("*").alias("copies"))
@@ -82,36 +83,31 @@ def _repeated_places(texts: DataFrame, edits: int, min_chars: int) -> DataFrame:
     if not edits:
         return exact
 
-    suspects = store(_by_document(_shared(firsts.select("place", F.explode("contexts").alias("context")))), "suspects")
+    halves = firsts.select("place", F.explode("contexts").alias("context"))
+    suspects = store(_by_document(_shared(halves) if edits == 1 else halves), "suspects")
     listed = texts.join(suspects, "document").select("document", "numbers", F.split("text", BREAK).alias("lines"))
     picked = F.expr("transform(numbers, number -> named_struct('number', number, 'line', lines[number]))")
     candidates = store(listed.select("document", F.inline(picked)).select(place, "line"), "suspect-lines")
-    return union_all([exact, *_verified(_variants(_narrowed(candidates, edits), edits), candidates, edits)])
+    whole = candidates.selectExpr("place", "0L AS context", "line AS rest", "length(line) AS length")
+    variants = _variants(_narrowed(whole) if edits == 1 else whole, edits)
+    return union_all([exact, *_verified(variants, candidates, edits)])
 
 
-def _for_each_cut(
-    text: Column, length: Column, context: Column, edits: int, result: Callable[[Column, Column], Column]
-) -> Column:
-    """An array of ``result(context, rest)`` for each segment that a neighbour of ``text`` may share with it.
+def _for_each_half(text: Column, length: Column, context: Column, result: Callable[[Column, Column], Column]) -> Column:
+    """An array of ``result(context, rest)`` for each half that a text one edit away may share with ``text``.
 
-    Segments are as long as the shorter of the two texts decides. The first starts the text and the last
-    ends it; the one at index i between them may be shifted by up to i characters.
+    The shorter of the two decides how long a half is.
     """
 
-    def segment_length(shorter: Column) -> Column:
-        return (F.greatest(shorter, F.lit(0)) / (SEGMENT_STEP * (edits + 1))).cast("int") * SEGMENT_STEP
+    def half_of(shorter: Column) -> Column:
+        return (shorter / (2 * HALF_STEP)).cast("int") * HALF_STEP
 
-    def cut(index: int, start: Column, size: Column) -> Column:
-        rest = F.overlay(text, F.lit(BREAK if 0 < index < edits else ""), start + 1, size)
-        return result(F.xxhash64(context, F.lit(index), size, F.substring(text, start + 1, size)), rest)
+    def both_ends(size: Column) -> Column:
+        first = result(F.xxhash64(context, F.lit("first"), F.left(text, size)), F.right(text, length - size))
+        last = result(F.xxhash64(context, F.lit("last"), F.right(text, size)), F.left(text, length - size))
+        return F.array(first, last)
 
-    def cuts(size: Column) -> Column:
-        starts = [(index, index * size + shift) for index in range(edits) for shift in range(-index, index + 1)]
-        leading = (cut(index, F.greatest(start, F.lit(0)), size) for index, start in starts)
-        return F.array(*leading, cut(edits, length - size, size))
-
-    sizes = F.array_distinct(F.array(segment_length(length), segment_length(length - edits)))
-    return F.flatten(F.transform(sizes, cuts))
+    return F.flatten(F.transform(F.array_distinct(F.array(half_of(length), half_of(length - 1))), both_ends))
 
 
 def _shared(pieces: DataFrame) -> DataFrame:
@@ -121,19 +117,18 @@ def _shared(pieces: DataFrame) -> DataFrame:
     return pieces.join(store(owners.where("several").select("context"), "contexts"), "context", "semi")
 
 
-def _narrowed(lines: DataFrame, edits: int) -> DataFrame:
-    """Short pieces such that two neighbouring lines have one each with the same ``context`` and a near ``rest``."""
+def _narrowed(lines: DataFrame) -> DataFrame:
+    """Short pieces such that two lines one edit apart have one each with the same ``context`` and a near ``rest``."""
 
     def piece(context: Column, rest: Column) -> Column:
         return F.struct(context.alias("context"), rest.alias("rest"))
 
-    short, length = SHORTEST_SEGMENT * (edits + 1), F.col("length")
-    cuts = _for_each_cut(F.col("rest"), length, F.col("context"), edits, piece)
-    levels = [lines.selectExpr("place", "0L AS context", "line AS rest", "length(line) AS length")]
-    while not (long := levels[-1].where(length > short)).isEmpty():
-        pieces = long.select("place", F.inline(cuts)).withColumn("length", F.length("rest"))
+    length, levels = F.col("length"), [lines]
+    halves = _for_each_half(F.col("rest"), length, F.col("context"), piece)
+    while not (long := levels[-1].where(length > SHORT)).isEmpty():
+        pieces = long.select("place", F.inline(halves)).withColumn("length", F.length("rest"))
         levels.append(store(_shared(pieces), "pieces"))
-    return union_all(levels).where(length <= short + edits)
+    return union_all(levels).where(length <= SHORT + 1)
 
 
 def _variants(pieces: DataFrame, edits: int) -> DataFrame:
