@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.offsets import bucket_of, total_before, with_offsets
-from tillhouse.llm.tables import spare_name, store
+from tillhouse.llm.tables import probed_by_texts, spare_name, store
 from tillhouse.operators.lookup import lookup
 
 BISECTION_STEPS = 50
@@ -117,7 +117,7 @@ def _with_draws(docs: DataFrame, mixture: Mixture, tokens: Column | None, name:
     # Inside a struct, a null joins like any other value.
     draws = _draws(sized.where("n_tokens > 0").withColumn("source", F.struct("source")), mixture)
     draws = draws.select(F.struct(F.struct("doc_id", "source.source").alias("document"), *DRAW).alias(name))
-    return docs.join(store(draws, "draws"), F.struct("doc_id", "source") == F.col(name)["document"])
+    return docs.join(probed_by_texts(store(draws, "draws")), F.struct("doc_id", "source") == F.col(name)["document"])
 
 
 def _draws(sized: DataFrame, mixture: Mixture) -> DataFrame:

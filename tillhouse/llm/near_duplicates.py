@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import ragged, whole_text, with_computed
 from tillhouse.llm.hyperminhash import BUCKETS, band_keys, band_length, estimate_jaccard, sketch
-from tillhouse.llm.tables import store
+from tillhouse.llm.tables import probed_by_texts, store
 from tillhouse.llm.tiles import Tile, map_tiles, tiled
 from tillhouse.llm.words import Words
 from tillhouse.operators.components import connected_components
@@ -95,7 +95,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that ``near_duplicate_groups`` keeps, with all their columns: one document of each group."""
     losers = store(near_duplicate_groups(docs, similarity).where("NOT kept").select("doc_id"), "duplicates")
-    return docs.join(losers, docs["doc_id"] == losers["doc_id"], "anti")
+    return docs.join(probed_by_texts(losers), docs["doc_id"] == losers["doc_id"], "anti")
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -116,7 +116,7 @@ def _full_sets(texts: DataFrame, ids: DataFrame, similarity: Similarity) -> Data
         registers = sketch(sets)
         return [[one.tobytes() for one in sets], [row.tobytes() for row in registers], similarity.bands(registers)]
 
-    wanted = texts.toDF("id", "text").join(ids, "id", "semi").distinct()
+    wanted = texts.toDF("id", "text").join(probed_by_texts(ids), "id", "semi").distinct()
     schema = "shingles binary, registers binary, bands array<bigint>"
     return with_computed(wanted, whole_text(), schema, spell_out).drop("text")
 

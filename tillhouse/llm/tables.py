@@ -36,6 +36,14 @@ def store(frame: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def probed_by_texts(narrow: DataFrame) -> DataFrame:
+    """Mark the narrow side of a join with documents, so that their texts stream past it instead of being sorted.
+
+    That side grows with the corpus, so it is hashed partition by partition and never broadcast.
+    """
+    return narrow.hint("shuffle_hash")
+
+
 def spare_name(frame: DataFrame) -> str:
     """A name for a working column that none of the frame's own columns has."""
     taken = {name.lower() for name in frame.columns}
