@@ -28,6 +28,14 @@ from tillhouse.llm.perfect_hash import PerfectHash
 
 # The pre-tokens that the rank files were trained on: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The letters and digits added after Unicode 16. They split as other signs, as they do in the tiktoken library.
+LATER_ADDITIONS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8
+    16EBB-16ED3 16FF2-16FF3 16FF4-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2
+    1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5
+    1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
 # A worker remembers so many words, of up to so many bytes and ids.
@@ -106,7 +114,7 @@ class Codec:
         return pc.binary_join(spelled, b"")
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        pieces = list(map(regex.compile(SPLIT_PATTERN).findall, words.to_numpy(zero_copy_only=False)))
+        pieces = list(map(_splitter().findall, words.to_numpy(zero_copy_only=False)))
         piece_ids = self._look_up(pa.array(list(chain.from_iterable(pieces)), pa.binary()))
         return _concatenate_runs(piece_ids, np.cumsum([0, *map(len, pieces)]))
 
@@ -139,6 +147,12 @@ class Codec:
         return [self.ranks[piece[start:end]] for start, end in enumerate(after[:size]) if end is not None]
 
 
+def _splitter() -> regex.Pattern:
+    """The split pattern with its classes held to Unicode 16."""
+    later = regex.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), LATER_ADDITIONS)
+    return regex.compile(regex.sub(r"\\p\{[LN]\}", lambda kind: f"[{kind[0]}--[{later}]]", SPLIT_PATTERN), regex.V1)
+
+
 def _cut_into_words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
     """The texts cut into words without copying, and the first word of each text followed by the word count.
 
