@@ -142,7 +142,7 @@ def test_recommendations_equal_scoring_every_product(spark, many_partitions):
 
     def score(purchases, item):
         links = ((own, shared[frozenset((own, item))]) for own in purchases)
-        affinity = sum(count / (sold[own] + 5) for own, count in links if count >= 3)
+        affinity = sum(count / (sold[own] + 5) for own, count in links)
         return affinity / (len(purchases) + 2) + 2 * sold[item] / sold.total()
 
     expected = {}
@@ -160,3 +160,18 @@ def test_frequent_sets_of_any_size_include_their_subsets(spark):
     found = rows(baskets.frequent_sets(frame(spark, "fact_sales", bundle + bulk)))
     assert Counter(size for _, size, _, _ in found) == {size: math.comb(6, size) for size in range(2, 7)}
     assert ("10,11,12,7,8,9", 6, 5, 1.0) in found
+
+
+@pytest.mark.parametrize("bulk_orders, group_size", [(3, 1), (7, 20_000)])
+def test_bulk_orders_link_a_whole_catalogue_or_none_of_it_without_listing_pairs(spark, bulk_orders, group_size):
+    """Each product is also ordered alone forty times, so two products need five orders in common."""
+    sales = spark.range(20_000).selectExpr("string(id) AS product_id", "id", f"explode(sequence(-{bulk_orders}, 39))")
+    groups = baskets.affinity_groups(sales.selectExpr("product_id", "IF(col < 0, col, id * 40 + col) AS order_id"))
+    assert rows(groups.groupBy("group_size", "link_count").count()) == [(group_size, group_size - 1, 20_000)]
+
+
+def test_a_niche_product_that_sells_with_a_best_seller_recommends_it(spark):
+    best_sellers = [sale(order, 1 + order % 2, customer_id=order) for order in range(401)]
+    niche = [sale(500, 9, customer_id=500), sale(1, 9, customer_id=1)]
+    result = recommendations.recommend(frame(spark, "fact_sales", best_sellers + niche), HISTORY_END)
+    assert rows(result.where("customer_id = '500'"), "recommendation_rank", "product_id") == [(1, "2"), (2, "1")]

@@ -13,7 +13,7 @@ from tests.support import in_order, rows, table
 from tillhouse.operators import cooccurrence
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.frames import fill_calendar
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import _shares_needed, lookup
 from tillhouse.operators.merge import collapse, upsert
 from tillhouse.operators.ranking import SortedCounts, with_next, with_position
 
@@ -51,6 +51,12 @@ def test_lookup_equals_a_join_and_spreads_hot_and_null_keys(spark, configure, ho
     assert max(sizes.values()) < sizes.total() / 3
 
 
+def test_lookup_salts_every_overfull_key_by_its_own_share(spark):
+    sales = spark.range(30_000).selectExpr("IF(id < 15000, -1, id % 150) AS cell")
+    shares = dict(_shares_needed(sales, F.col("cell"), partitions=1000))
+    assert shares == {-1: 2000} | dict.fromkeys(range(150), 14)
+
+
 def test_lookup_leaves_a_small_table_to_a_broadcast(spark, capsys):
     lookup(spark.range(9000).selectExpr("id % 2 AS id"), spark.range(2), "id").explain()
     plan = capsys.readouterr().out
@@ -99,7 +105,7 @@ def test_components_follow_long_chains_hubs_and_cycles(spark):
     members = defaultdict(set)
     for node, component in rows(connected_components(table(spark, "left int, right int", edges))):
         members[component].add(node)
-    assert sorted(map(sorted, members.values())) == [list(chain), list(hub), cycle]
+    assert members == {group[0]: set(group) for group in (chain, hub, cycle)}
 
 
 @pytest.mark.parametrize("floor", [1, 3])
@@ -109,19 +115,19 @@ def test_frequent_pairs_count_large_baskets_in_full(spark, monkeypatch, floor):
     sizes = [60, 45, 45, 30, 20, 20, 20, 12, 9, 7, 5, *random.choices([1, 2, 3, 4], k=150)]
     baskets = [random.sample(range(60 if size > 4 else 25), size) for size in sizes]
     seen = Counter(item for basket in baskets for item in basket)
-    shared = Counter(
-        pair for basket in baskets for pair in combinations(sorted(basket, key=lambda item: (seen[item], item)), 2)
-    )
-    expected = [(a, b, seen[a], seen[b], n) for (a, b), n in shared.items() if n >= max(floor, seen[b] // 5)]
+    shared = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
+    expected = [(a, b, n) for (a, b), n in shared.items() if n >= max(floor, (seen[a] + seen[b]) // 10)]
 
     members = table(spark, "basket int, item int", [(no, item) for no, basket in enumerate(baskets) for item in basket])
-    pairs = cooccurrence.frequent_pairs(members, lambda count: F.greatest(F.lit(floor), F.floor(count / 5)))
-    assert rows(pairs) == in_order(expected)
+    pairs = cooccurrence.frequent_pairs(members, lambda a, b: F.greatest(F.lit(floor), F.floor((a + b) / 10)))
+    found = rows(pairs.spelled_out())
+    assert in_order((*sorted(pair), n) for *pair, n in found) == in_order(expected)
+    assert all(seen[left] <= seen[right] for left, right, _ in found)
 
 
 def test_a_basket_with_the_whole_catalogue_is_not_expanded(spark):
     """Its five billion pairs could not be spelled out in the time a test has."""
     catalogue = spark.range(100_000).selectExpr("id AS item", "explode(array(-1, 2 * id, 2 * id + 1)) AS basket")
     together = table(spark, "item bigint, basket bigint", [(7, -2), (8, -2), (7, -3), (8, -3)])
-    pairs = cooccurrence.frequent_pairs(catalogue.unionByName(together), lambda _count: F.lit(3))
-    assert rows(pairs) == [(7, 8, 5, 5, 3)]
+    pairs = cooccurrence.frequent_pairs(catalogue.unionByName(together), lambda _rarer, _commoner: F.lit(3))
+    assert rows(pairs.spelled_out()) == [(7, 8, 3)]

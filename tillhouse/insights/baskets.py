@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.components import connected_components
@@ -31,7 +31,7 @@ def frequent_sets(sales: DataFrame, min_orders: int = 5, min_support: Fraction =
     order_total = members.select("basket").distinct().count()
     floor = max(min_orders, math.ceil(order_total * min_support))
 
-    pairs = frequent_pairs(members, lambda _baskets: F.lit(floor))
+    pairs = frequent_pairs(members, lambda _rarer, _commoner: F.lit(floor)).spelled_out()
     level = materialize(pairs.selectExpr("array(left) AS stem", "right AS item", "together AS order_count"), "sets")
     started = lookup(members.toDF("basket", "first"), level.withColumn("first", F.expr("stem[0]")), "first")
     partners = started.join(members, ["basket", "item"], "semi").groupBy("basket", "stem")
@@ -43,7 +43,7 @@ def frequent_sets(sales: DataFrame, min_orders: int = 5, min_support: Fraction =
         counts = extended.agg(F.sum("orders").alias("order_count"))
         levels.append(materialize(counts.where(F.col("order_count") >= floor), "sets"))
         viable = levels[-1].groupBy("stem").agg(F.collect_list("item").alias("viable"))
-        tails = grown.join(viable, "stem").withColumn("tail", F.array_intersect("tail", "viable"))
+        tails = lookup(grown, viable, "stem").withColumn("tail", F.array_intersect("tail", "viable"))
 
     products = F.sort_array(F.array_append("stem", F.col("item")))
     return union_all(levels).select(
@@ -66,20 +66,30 @@ def affinity_groups(sales: DataFrame, min_orders: int = 3, min_percent: int = 5)
     """Each sold product with the range of products it is linked to, directly or through others.
 
     Two products are linked if ``min_orders`` orders hold both, and these are ``min_percent`` of the
-    orders that hold either. A range is named after its least product id.
+    orders that hold either. A range is named after its least product id. Products that bulk orders link
+    wholesale are counted and connected by kind, so their pairs are never listed.
     """
+
+    def needed(one: Column, other: Column) -> Column:
+        return F.greatest(F.lit(min_orders), F.ceil((one + other) * min_percent / (100 + min_percent)))
+
     members = order_members(sales)
-    pairs = frequent_pairs(members, lambda orders: F.greatest(F.lit(min_orders), F.ceil(orders * min_percent / 100)))
-    is_close = F.col("together") * 100 >= F.expr("left_baskets + right_baskets - together") * min_percent
-    links = materialize(pairs.where(is_close).select("left", "right"), "links")
+    kinds, kind_pairs, item_pairs = frequent_pairs(members, needed)
+    links = materialize(item_pairs.where("NOT in_bulk").select("left", "right"), "links")
+
+    heads = kinds.groupBy("kind").agg(F.min("item").alias("head"), F.count("*").alias("size"))
+    partners = kind_pairs.selectExpr("stack(2, left_kind, right_kind, right_kind, left_kind) AS (own, kind)").distinct()
+    partners = materialize(partners.join(heads, "kind"), "partner-kinds")
+    reach = partners.groupBy("own").agg(F.expr("sum(size - int(own = kind)) AS link"), F.min("head").alias("anchor"))
+    in_bulk = lookup(kinds.toDF("product_id", "own"), reach, "own")
+    bridges = partners.join(reach, "own").select("anchor", "head").union(in_bulk.select("anchor", "product_id"))
 
-    labels = connected_components(links).withColumnRenamed("node", "product_id")
-    ranges = labels.groupBy("component").agg(F.min("product_id").alias("group_id"), F.count("*").alias("group_size"))
-    linked = labels.join(materialize(ranges, "ranges"), "component")
+    labels = connected_components(links.union(bridges)).toDF("product_id", "group_id")
+    linked = lookup(labels, labels.groupBy("group_id").agg(F.count("*").alias("group_size")), "group_id")
 
     ends = links.selectExpr("explode(array(left, right)) AS product_id", "1 AS link")
-    products = union_all([members.selectExpr("item AS product_id"), ends]).groupBy("product_id")
-    return products.agg(F.count("link").alias("link_count")).join(linked, "product_id", "left").selectExpr(
+    products = union_all([members.selectExpr("item AS product_id", "0 AS link"), ends, in_bulk]).groupBy("product_id")
+    return products.agg(F.sum("link").alias("link_count")).join(linked, "product_id", "left").selectExpr(
         "product_id",
         "coalesce(group_id, product_id) AS group_id",
         "coalesce(group_size, 1) AS group_size",

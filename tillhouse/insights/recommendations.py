@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import total
 from tillhouse.insights.baskets import order_members
-from tillhouse.operators.cooccurrence import frequent_pairs
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ranking import with_position
 from tillhouse.runtime import materialize, run_together
 
-# Two products are companions if this many orders hold both, and one in so many of each one's orders.
-MIN_SHARED_ORDERS = 3
-SHARED_ONE_IN = 50
+# The model keeps so many nearest companions of every product, however rarely that product sells.
+COMPANIONS = 50
+# A bulk order says little about any two of its products, and counts as several orders of about this size.
+ORDER_SIZE = 64
 
 # Imagined extra orders and purchases that keep thin evidence from counting as certainty.
 PRODUCT_PRIOR = 5
@@ -78,14 +78,17 @@ def _popularity(history: DataFrame) -> DataFrame:
 
 def _companions(history: DataFrame) -> DataFrame:
     """For each product and companion, the ``weight``: how likely an order with the one holds the other."""
-    pairs = frequent_pairs(
-        order_members(history), lambda orders: F.greatest(F.lit(MIN_SHARED_ORDERS), F.ceil(orders / SHARED_ONE_IN))
-    )
-    both_ways = pairs.selectExpr(
-        "stack(2, left, right, left_baskets, right, left, right_baskets) AS (product_id, companion, orders)", "together"
-    )
+    members = order_members(history)
+    sizes = members.groupBy("basket").agg(F.ceil(F.count("*") / ORDER_SIZE).alias("shares"))
+    dealt = lookup(members, materialize(sizes.where("shares > 1"), "bulk-orders"), "basket", "left")
+    sides = dealt.selectExpr("basket", "pmod(xxhash64(basket, item), ifnull(shares, 1))", "item")
+    paired = sides.toDF("basket", "share", "product_id").join(sides.toDF("basket", "share", "companion"), ["basket", "share"])
+    counted = paired.where("product_id <> companion").groupBy("product_id", "companion").agg(F.count("*").alias("together"))
+    nearest = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("together"), "companion"))
+    orders = members.groupBy(F.col("item").alias("product_id")).agg(F.count("*").alias("orders"))
+    kept = counted.withColumn("nearest", nearest).where(F.col("nearest") <= COMPANIONS).join(orders, "product_id")
     weight = f"together * {_UNIT} div (orders + {PRODUCT_PRIOR}) AS weight"
-    return both_ways.selectExpr("product_id", "companion", weight)
+    return kept.selectExpr("product_id", "companion", weight)
 
 
 def _best_sellers(customers: DataFrame, popular: DataFrame, how_many: int) -> DataFrame:

@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 from tillhouse.reports.customers import recency_frequency_spend
 from tillhouse.runtime import materialize
 
-# Centres are fitted on counts per cell of a grid with this many steps per standard deviation.
-GRID_STEPS = 16
+# The fit ends once no centre moves by this many standard deviations.
+TOLERANCE = 0.01
 
 
 def segment_customers(sales: DataFrame, segments: int = 5, seed: int = 7) -> DataFrame:
     """Each customer's recency, orders and spend with a ``segment``, numbered from the lowest spenders up.
 
-    The three measures are compared as standardised logarithms. Every customer counts in the fit, but
-    through the grid, so its iterations do not grow with their number; each then joins the nearest centre.
+    The three measures are compared as standardised logarithms. Every customer counts in the fit, equal
+    points as one of greater weight; each then joins the nearest centre.
     """
     customers = recency_frequency_spend(sales)
     logs = [F.log1p(F.greatest(name, F.lit(0))) for name in ("recency_days", "order_count", "total_spend")]
@@ -29,8 +29,7 @@ def segment_customers(sales: DataFrame, segments: int = 5, seed: int = 7) -> Dat
         return customers.withColumn("segment", F.lit(0))
     point = [(value - mean) / (deviation or 1.0) for value, (mean, deviation) in zip(logs, moments)]
 
-    cell = F.array(*(F.rint(axis * GRID_STEPS) / GRID_STEPS for axis in point)).alias("cell")
-    centres = _fit_centres(customers.groupBy(cell).count(), segments, seed)
+    centres = _fit_centres(customers.groupBy(F.array(*point).alias("point")).count(), segments, seed)
 
     distances = F.array(
         *(
@@ -42,11 +41,11 @@ def segment_customers(sales: DataFrame, segments: int = 5, seed: int = 7) -> Dat
     return customers.withColumn("distances", distances).select(*customers.columns, nearest.alias("segment"))
 
 
-def _fit_centres(cells: DataFrame, how_many: int, seed: int) -> list[Sequence[float]]:
+def _fit_centres(points: DataFrame, how_many: int, seed: int) -> list[Sequence[float]]:
     # Sorting gives the seeded start the same rows in the same order on every run.
-    cells = materialize(cells.orderBy("cell"), "grid")
+    points = materialize(points.orderBy("point"), "points")
     # MLlib fails if its start finds too few different points. Each step of the start adds at least one.
-    if len(few := cells.take(how_many + 1)) <= how_many:
-        return [row.cell for row in few]
-    learner = KMeans(k=how_many, initSteps=how_many - 1, seed=seed, weightCol="count", tol=1 / GRID_STEPS / 4)
-    return learner.fit(cells.withColumn("features", array_to_vector("cell"))).clusterCenters()
+    if len(few := points.take(how_many + 1)) <= how_many:
+        return [row.point for row in few]
+    learner = KMeans(k=how_many, initSteps=how_many - 1, seed=seed, weightCol="count", tol=TOLERANCE)
+    return learner.fit(points.withColumn("features", array_to_vector("point"))).clusterCenters()

@@ -1,14 +1,19 @@
-"""Exact counts of the items that often share a basket, without spelling out the pairs of huge baskets.
+"""Exact counts of the items that often share a basket, without spelling out the pairs of large baskets.
 
-This is the prefix filter of set-similarity joins. If two items must share t baskets, the smallest of
-those is not among either item's t - 1 largest. So each item sets its largest baskets aside, pairs are
-formed only in what remains, and the baskets set aside are just probed for the pairs that could still
-reach t. Every basket counts in full, yet one that holds the whole catalogue costs a row per item.
+Small baskets are simply paired. For large ones, three things keep the work in proportion:
+
+- Items that are equally common and lie in the very same large baskets form one *kind*, and kinds are
+  paired in place of items. A catalogue that is only ever ordered whole is a single row.
+- The prefix filter of set-similarity joins: if a kind must share t baskets with any commoner one, the
+  smallest of those is not among its t - 1 largest. These are set aside, and only probed for the pairs that
+  could still reach t.
+- What remains of a basket is paired in blocks, so that no basket is one join key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,65 +21,91 @@ from pyspark.sql import functions as F
 from tillhouse.operators.lookup import lookup
 from tillhouse.runtime import materialize
 
-# Up to this size, pairing a basket's items is cheaper than probing it.
+# Up to this size a basket's items are paired directly. It is also the size of a larger basket's blocks.
 SMALL_BASKET = 64
 
+Needed = Callable[[Column, Column], Column]
+_KINDS = ["left_kind", "right_kind"]
+
 
-def frequent_pairs(members: DataFrame, needed: Callable[[Column], Column]) -> DataFrame:
-    """The pairs of items that share as many baskets as both of them need.
+class FrequentPairs(NamedTuple):
+    """All frequent pairs, in a form that stays small when bulk orders make whole ranges frequent.
 
-    ``members`` holds distinct ``(basket, item)`` rows and is scanned several times. ``needed`` maps
-    the number of baskets an item is in to the number it must share, which is at least 1. The result
-    has the rarer item as ``left``, the other as ``right``, their ``left_baskets`` and
-    ``right_baskets``, and the baskets they are in ``together``.
+    ``kinds`` gives each ``item`` its ``kind``. In ``kind_pairs``, every item of ``left_kind`` is frequent with
+    every other item of ``right_kind``, through the ``bulk`` of large baskets that they share. ``item_pairs``
+    has the frequent ``left`` and ``right`` that share a small basket, with the baskets they are in ``together``
+    and whether ``kind_pairs`` has them ``in_bulk`` too.
+    """
+
+    kinds: DataFrame
+    kind_pairs: DataFrame
+    item_pairs: DataFrame
+
+    def spelled_out(self) -> DataFrame:
+        """Every frequent pair once, with the rarer item as ``left``, the other as ``right``, and ``together``."""
+        lefts = self.kind_pairs.join(self.kinds.toDF("left", "left_kind"), "left_kind")
+        in_bulk = lefts.join(self.kinds.toDF("right", "right_kind"), "right_kind")
+        in_bulk = in_bulk.where("left_kind <> right_kind OR left < right").selectExpr("left", "right", "bulk AS together")
+        counted = self.item_pairs.select(in_bulk.columns)
+        return counted.union(in_bulk.join(counted, ["left", "right"], "anti"))
+
+
+def frequent_pairs(members: DataFrame, needed: Needed) -> FrequentPairs:
+    """The pairs of items that share as many baskets as they need.
+
+    ``members`` holds distinct ``(basket, item)`` rows and is scanned several times. ``needed`` maps the
+    numbers of baskets that the rarer and the commoner item are in to the number that they must share.
+    That is at least 1, and does not fall as either grows.
     """
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
     large = materialize(sizes.where(F.col("size") > SMALL_BASKET), "large-baskets")
-    sized = lookup(members, large, "basket", "left").fillna({"size": 0})
-    items = materialize(_item_plans(sized, needed), "items")
-
-    paired = lookup(sized, items, "item", like=members).where("cutoff IS NULL OR size < cutoff")
-    sides = paired.select("basket", F.struct("baskets", "item", "needed", "cutoff", "aside"))
-    seen = (
-        sides.toDF("basket", "a")
-        .join(sides.toDF("basket", "b"), "basket")
-        .where("a < b AND a.baskets >= b.needed")
-        .selectExpr(
-            "a.item AS left",
-            "b.item AS right",
-            "a.baskets AS left_baskets",
-            "b.baskets AS right_baskets",
-            "greatest(a.needed, b.needed) AS needed",
-            "coalesce(a.cutoff <= b.cutoff, b.cutoff IS NULL) AS probe_left",
-            "IF(probe_left, a.aside, b.aside) AS unseen",
-        )
-    )
-    counted = seen.groupBy(*seen.columns).agg(F.count("*").alias("seen"))
-    candidates = materialize(counted.where("seen + unseen >= needed"), "candidates")
+    sized = lookup(members, large, "basket", "left")
+    # Sums of hashes name an item's set of large baskets without gathering it.
+    names = (f"ifnull(bit_xor(xxhash64({seed}, basket)) FILTER (WHERE size > 0), 0) AS hash{seed}" for seed in (0, 1))
+    kind = F.struct(F.count("*").alias("baskets"), F.count("size").alias("large"), *map(F.expr, names))
+    kinds = sized.groupBy("item").agg(kind.alias("kind"))
+    kinds = materialize(kinds.where(F.col("kind.baskets") >= needed(F.lit(1), F.col("kind.baskets"))), "kinds")
+    placed = lookup(sized, kinds, "item", like=members)
+    required = needed(F.col("left_kind.baskets"), F.col("right_kind.baskets"))
+
+    small = placed.where("size IS NULL").select("basket", "kind", "item")
+    paired = small.toDF("basket", "left_kind", "left").join(small.toDF("basket", "right_kind", "right"), "basket")
+    paired = paired.where("left_kind < right_kind OR left_kind = right_kind AND left < right")
+    counted = paired.where(F.col("left_kind.baskets") >= required).groupBy("left", "right", *_KINDS).count()
+    candidates = materialize(counted.where(F.expr("count + least(left_kind.large, right_kind.large)") >= required), "pairs")
 
-    # Any shared basket that was not paired was set aside by the item with the lower cutoff.
-    probes = candidates.where("unseen > 0").selectExpr(
-        "left", "right", "IF(probe_left, left, right) AS probed", "IF(probe_left, right, left) AS item"
+    in_large = materialize(placed.where("size > 0").select("kind", "basket", "size").distinct(), "kinds-in-bulk")
+    shared = materialize(_shared_large_baskets(in_large, candidates, needed), "bulk")
+    totals = lookup(candidates, shared, _KINDS, "left").fillna({"bulk": 0})
+    item_pairs = totals.where(F.expr("count + bulk") >= required).select(
+        "left", "right", F.expr("count + bulk").alias("together"), (F.col("bulk") >= required).alias("in_bulk")
     )
-    in_large = sized.where("size > 0")
-    aside = in_large.join(items, "item").where("size >= cutoff").selectExpr("item AS probed", "basket")
-    hits = probes.join(aside, "probed").join(in_large, ["basket", "item"], "semi")
-    totals = candidates.join(hits.groupBy("left", "right").count(), ["left", "right"], "left")
-    pairs = totals.withColumn("together", F.expr("seen + coalesce(count, 0)")).where("together >= needed")
-    return pairs.select("left", "right", "left_baskets", "right_baskets", "together")
+    return FrequentPairs(kinds, shared.where(F.col("bulk") >= required), item_pairs)
 
 
-def _item_plans(sized: DataFrame, needed: Callable[[Column], Column]) -> DataFrame:
-    """Per item that can be in a pair: it sets ``aside`` so many baskets, those from size ``cutoff`` up.
+def _shared_large_baskets(in_large: DataFrame, candidates: DataFrame, needed: Needed) -> DataFrame:
+    """The exact ``bulk`` of each pair of kinds for which it could make some pair of items frequent."""
+    # The window sees one row per kind and size of basket, not one per basket.
+    as_large = F.sum("count").over(Window.partitionBy("kind").orderBy(F.desc("size")))
+    is_aside = as_large < needed(F.col("kind.baskets"), F.col("kind.baskets"))
+    plans = materialize(in_large.groupBy("kind", "size").count().withColumn("is_aside", is_aside), "plans")
+    marked = lookup(in_large, plans.drop("count"), ["kind", "size"]).withColumnRenamed("kind", "left_kind")
 
-    The windows see one row per item and size of large basket, not one per basket.
-    """
-    item = Window.partitionBy("item")
-    by_size = sized.groupBy("item", "size").count().withColumns(
-        {"baskets": F.sum("count").over(item), "as_large": F.sum("count").over(item.orderBy(F.desc("size")))}
-    )
-    viable = by_size.withColumn("needed", needed(F.col("baskets"))).where("baskets >= needed")
-    return viable.groupBy("item", "baskets", "needed").agg(
-        F.expr("min(size) FILTER (WHERE size > 0 AND as_large < needed)").alias("cutoff"),
-        F.expr("sum(IF(size > 0 AND as_large < needed, count, 0))").alias("aside"),
+    blocks = F.ceil(F.col("size") / SMALL_BASKET)
+    lefts = marked.where("NOT is_aside").select("left_kind", "basket", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    rights = in_large.select(F.col("kind").alias("right_kind"), "basket", F.pmod(F.xxhash64("kind"), blocks).alias("col"))
+    met = lefts.join(rights, ["basket", "col"]).where("left_kind <= right_kind").selectExpr(*_KINDS, "1 seen", "0 small")
+    evidence = met.union(candidates.selectExpr(*_KINDS, "0", "count")).groupBy(_KINDS)
+    aside = plans.where("is_aside").groupBy(F.col("kind").alias("left_kind")).agg(F.sum("count").alias("aside"))
+    bounded = lookup(
+        materialize(evidence.agg(F.sum("seen").alias("seen"), F.max("small").alias("small")), "evidence"),
+        aside,
+        "left_kind",
+        "left",
     )
+    required = needed(F.col("left_kind.baskets"), F.col("right_kind.baskets"))
+    viable = bounded.where(F.expr("seen + small + ifnull(aside, 0)") >= required).select(*_KINDS, "seen")
+
+    probes = lookup(viable.select(_KINDS), marked.where("is_aside").select("left_kind", "basket"), "left_kind")
+    hits = probes.join(in_large.withColumnRenamed("kind", "right_kind"), ["right_kind", "basket"], "semi")
+    return viable.union(hits.selectExpr(*_KINDS, "1")).groupBy(_KINDS).agg(F.sum("seen").alias("bulk"))
