@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tillhouse.sources.dataset import SCHEMAS
+from tillhouse.sources.files import REPLACED
 from tillhouse.sources.warehouse import Warehouse
 
 ARROW_TYPES = {
@@ -127,9 +128,9 @@ def contents(spark, location):
 
 
 def saved_rows(*folder):
-    """The records of all CSV files below a folder, in file order, as Python's own reader sees them."""
+    """The records of all current CSV files below a folder, in file order, as Python's own reader sees them."""
     records = []
-    for path in sorted(Path(*folder).rglob("part-*.csv")):
+    for path in sorted(path for path in Path(*folder).rglob("part-*.csv") if REPLACED not in path.parts):
         with path.open(encoding="utf-8", newline="") as file:
             records.extend(csv.DictReader(file))
     return records

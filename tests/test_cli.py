@@ -35,6 +35,21 @@ def test_from_raw_csv_to_reports(spark, tmp_path, capsys):
     capsys.readouterr()
     assert run("sql", "SELECT sum(total_tax) FROM fact_sales", warehouse=warehouse) == 0
     assert "30.62" in capsys.readouterr().out
+    assert run("sql", "SELECT * FROM range(500)", warehouse=warehouse) == 0
+    assert run("sql", "SELECT * FROM range(500)", warehouse=warehouse, output=output) == 0
+    assert len(capsys.readouterr().out.split()) - 1 == len(saved_rows(output, "result")) == 500
+
+
+def test_taking_a_file_in_and_back_out(spark, tmp_path):
+    loading = {"warehouse": tmp_path / "warehouse", "today": "2025-06-30"}
+    path = drop(tmp_path / "inbox", "wrong.csv", FIRST)
+    with embedded_database(spark) as database:
+        assert run("load-database", input=path, output=tmp_path / "rejects", url=database.url) == 0
+    assert run("init", warehouse=loading["warehouse"]) == 0
+    assert run("replay", **loading) == 0
+    assert run("intake", input=tmp_path / "inbox", **loading) == 0
+    assert run("withdraw", files="wrong.csv", **loading) == 0
+    assert all(stored.isEmpty() for stored in Warehouse.open(spark, str(loading["warehouse"])).tables().values())
 
 
 def test_catching_up_watching_and_housekeeping(spark, tmp_path, capsys):
@@ -48,7 +63,7 @@ def test_catching_up_watching_and_housekeeping(spark, tmp_path, capsys):
 
     # Sending the first file again undoes the correction.
     drop(tmp_path / "landing", "monday.csv", FIRST)
-    assert run("certify", warehouse=warehouse) == 0
+    assert run("settle", warehouse=warehouse) == 0
     assert run("watch", input=tmp_path / "landing", **loading) == 0
     assert run("merge-staged", dataset=write_dataset(tmp_path / "staged"), warehouse=warehouse) == 0
     assert run("report", warehouse=warehouse, output=output) == 0
@@ -68,7 +83,7 @@ def test_failures_end_with_status_one(tmp_path):
     assert run("init", warehouse=warehouse, from_dataset=dataset) == 0
     assert run("load", input=tmp_path / "absent.csv", warehouse=warehouse) == 1
     assert run("check", warehouse=warehouse) == 1
-    assert run("certify", warehouse=warehouse) == 1
+    assert run("intake", input=tmp_path / "absent", warehouse=warehouse) == 1
 
 
 def test_a_dataset_query_is_saved_under_its_name(samples, tmp_path):

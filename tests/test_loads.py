@@ -13,12 +13,16 @@ from tillhouse.modelling.sale_lines import sale_lines
 from tillhouse.plans.load import first_load, load_lines
 from tillhouse.plans.recovery import InterruptedWarehouse, LoadInterrupted
 from tillhouse.plans.reporting import daily_run
+from tillhouse.plans.revisions import replay_quarantine, withdraw_deliveries
 from tillhouse.plans.staged import merge_staged
+from tillhouse.profiling.cleaning import save_cleaned
+from tillhouse.quality.audits import count_orphans
 from tillhouse.quality.constraints import count_violations
+from tillhouse.quality.suite import require_quality
 from tillhouse.schemas import CUSTOMERS, PRODUCTS, SALES, STAGED
 from tillhouse.settings import PERIOD_RULES, Rules
 from tillhouse.sources.dataset import read_lines, read_tables
-from tillhouse.sources.feeds import Feed
+from tillhouse.sources.feeds import Feed, read_feed
 from tillhouse.sources.warehouse import Warehouse
 
 JANUARY, MARCH = date(2023, 1, 15), date(2023, 3, 15)
@@ -85,25 +89,74 @@ def test_reports_run_only_after_a_successful_load(spark, tmp_path):
     assert not Path(warehouse.reports_folder).exists()
 
 
-def test_a_certified_load_neither_reads_nor_rewrites_other_months(spark, tmp_path):
-    dataset = write_dataset(tmp_path / "data", fact_sales=[sale(1001, day=JANUARY), sale(1001, day=MARCH)])
-    warehouse = Warehouse.imported(spark, dataset, str(tmp_path / "warehouse"))
-    assert warehouse.certify_ids()
-    (january,) = Path(warehouse.root).rglob("month=202301/*.parquet")
+def test_a_one_line_load_reads_and_rewrites_one_month_and_no_unchanged_dimension(spark, tmp_path):
+    warehouse = Warehouse.empty(spark, str(tmp_path))
+    load_lines(frame(spark, "invoice_lines", [line(1, JANUARY), line(2, MARCH)]), warehouse, PERIOD_RULES)
+    written = set(tmp_path.glob("tables/**/*.parquet"))
+    (january,) = tmp_path.rglob("month=202301/*.parquet")
     intact = january.read_bytes()
     # Corrupted on purpose, so that any read of January would fail the load.
     january.write_bytes(b"unreadable for the length of the load")
-    load_lines(frame(spark, "invoice_lines", [line(1, MARCH)]), Warehouse.open(spark, warehouse.root), PERIOD_RULES)
+    correction = frame(spark, "invoice_lines", [line(3, MARCH, revenue=5.0)])
+    load_lines(correction, Warehouse.open(spark, warehouse.root), PERIOD_RULES)
     january.write_bytes(intact)
 
-    sales = Warehouse.open(spark, warehouse.root).table(SALES)
-    assert rows(sales, "sale_date", "total_sale_amount") == [(JANUARY, 10), (MARCH, 200)]
-    assert list(Path(warehouse.root).rglob("month=202301/*.parquet")) == [january]
+    published = Warehouse.open(spark, warehouse.root)
+    assert rows(published.table(SALES), "sale_date", "total_sale_amount") == [(JANUARY, 200), (MARCH, 5)]
+    added = {file.relative_to(tmp_path).parts[1] for file in set(tmp_path.glob("tables/**/*.parquet")) - written}
+    assert added == {SALES.name, "journal"}
+    require_quality(published.tables(), PERIOD_RULES)
+
+
+def test_a_stored_id_that_belongs_to_another_month_is_still_found(spark, tmp_path):
+    dataset = write_dataset(tmp_path / "data", fact_sales=[sale(1001, day=JANUARY, sale_date=MARCH)])
+    warehouse = Warehouse.imported(spark, dataset, str(tmp_path / "warehouse"))
+    load_lines(frame(spark, "invoice_lines", [line(1, JANUARY)]), warehouse, PERIOD_RULES)
+    assert rows(warehouse.table(SALES), "sale_date", "total_sale_amount") == [(MARCH, 200)]
 
 
-def test_ids_that_belong_to_another_day_are_not_certified(spark, tmp_path):
-    dataset = write_dataset(tmp_path, fact_sales=[sale(1001, day=JANUARY, sale_date=MARCH)])
-    assert not Warehouse.copy_of(spark, dataset).certify_ids()
+def test_each_cleaned_delivery_and_each_staged_batch_keeps_its_own_rejects(spark, tmp_path):
+    warehouse = Warehouse.empty(spark, str(tmp_path / "warehouse"))
+    for day in (1, 2):
+        save_cleaned(frame(spark, "invoice_lines", [line(day, quantity=0.0)]), str(tmp_path))
+        load_lines(read_feed(spark, f"{tmp_path}/cleaned_lines", Feed.CLEANED), warehouse, PERIOD_RULES)
+        dataset = write_dataset(tmp_path / f"staged{day}", staged_products=[{"row_id": day}])
+        merge_staged(read_tables(spark, dataset, STAGED), warehouse)
+    assert sorted(row["line_id"] for row in saved_rows(warehouse.quarantine_folder, "rejected_lines")) == ["1", "2"]
+    assert sorted(row["row_id"] for row in saved_rows(warehouse.quarantine_folder, "staged_products")) == ["1", "2"]
+
+
+def test_withdrawing_deliveries_equals_never_loading_them(spark, awkward):
+    lines, warehouse, without = read_lines(spark, awkward), *(Warehouse.copy_of(spark, awkward) for _ in range(2))
+    unwanted = [batch_no for (batch_no,) in sorted(rows(lines.select("batch_no").distinct()))][::2]
+    load_lines(lines, warehouse, PERIOD_RULES)
+    load_lines(lines.where(~F.col("batch_no").isin(unwanted)), without, PERIOD_RULES)
+    assert not withdraw_deliveries(warehouse, PERIOD_RULES, unwanted).isEmpty()
+    assert contents(spark, warehouse.root) == contents(spark, without.root)
+
+    edition = warehouse.number
+    assert withdraw_deliveries(warehouse, PERIOD_RULES, unwanted).isEmpty() and warehouse.number == edition
+
+
+def test_a_replay_recovers_lines_without_undoing_later_corrections(spark, tmp_path):
+    warehouse = Warehouse.empty(spark, str(tmp_path))
+    monday = [
+        line(1, invoice_no="1", revenue=10.0),
+        line(2, invoice_no="1", revenue=11.0, discount=None),
+        line(3, invoice_no="2", revenue=20.0, discount=None),
+        line(4, invoice_no="3", revenue=30.0, sale_day=32, invoice_date="2025-02-03 10:00:00", customer_id="8"),
+        line(5, invoice_no="4", quantity=0.0, discount=None),
+    ]
+    for lines in (monday, [line(1, invoice_no="2", revenue=21.0, batch_no=0)]):
+        load_lines(frame(spark, "invoice_lines", lines), warehouse, PERIOD_RULES)
+    replayed = replay_quarantine(warehouse, PERIOD_RULES)
+    assert rows(replayed, "total_sale_amount", "outcome") == [(11, "updated"), (21, "superseded"), (30, "inserted")]
+    assert set(rows(count_orphans(warehouse.tables()), "orphan_rows")) == {(0,)}
+    (left,) = saved_rows(warehouse.quarantine_folder)
+    assert (left["line_id"], left["discount"], left["failed_rules"]) == ("5", "", "non_positive_amount,load_limit")
+
+    edition = warehouse.number
+    assert replay_quarantine(warehouse, PERIOD_RULES).isEmpty() and warehouse.number == edition
 
 
 def test_carriers_and_providers_can_ignore_case(spark):
@@ -131,11 +184,9 @@ def test_staged_dimensions_change_only_their_overwritten_columns(spark, tmp_path
         staged_facts=[{"row_id": 1, "customer_id": "2", "product_id": "9", "unit_price": 0.004}],
     )
     warehouse, loaded_at = Warehouse.copy_of(spark, dataset), datetime(2025, 1, 2, 3, 4, 5)
-    assert warehouse.certify_ids()
     merge_staged(read_tables(spark, dataset, STAGED), warehouse, loaded_at)
 
     published = Warehouse.open(spark, warehouse.root)
-    assert not published.flags
     assert rows(published.table(CUSTOMERS), "customer_id", "first_name", "country", "created_at") == [
         ("1", "Old", "Peru", None),
         ("2", "First", "Chile", loaded_at),

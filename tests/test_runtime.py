@@ -5,7 +5,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from tillhouse.runtime import cached, run_together, scratch_folder, spread
+from tillhouse.runtime import cached, materialize, run_together, scratch_folder, scratch_scope, spread
+from tillhouse.sources.files import SharedPath
 
 
 def test_only_inputs_with_few_splits_are_spread(spark):
@@ -30,6 +31,14 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         scratch_folder(cluster_session({}), "ranges")
 
 
+def test_a_scope_releases_just_the_scratch_made_inside_it(spark):
+    outside = materialize(spark.range(1), "outside")
+    with scratch_scope(spark):
+        (inside,) = run_together(spark, [lambda: materialize(spark.range(1), "inside")])
+    assert [SharedPath(spark, frame.inputFiles()[0]).exists() for frame in (outside, inside)] == [True, False]
+    assert spark.sparkContext.getCheckpointDir() is None or spark.conf.get("spark.checkpoint.dir", None)
+
+
 def test_the_outermost_block_releases_a_cache_even_after_a_failure(spark):
     numbers = spark.range(3)
     with pytest.raises(KeyError), cached(numbers):

@@ -50,6 +50,20 @@ def test_top_rows_are_cut_before_the_shuffle(spark, samples, plan, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan(QUERIES[name](spark, f"{samples}/sf0.001"), "simple"))
 
 
+@pytest.mark.parametrize("name", ["category_brand_performance", "payment_revenue_share", "geographic_performance"])
+def test_reports_need_no_scratch_space_and_copy_no_row_for_a_distinct_count(spark, samples, plan, monkeypatch, name):
+    monkeypatch.delattr("tillhouse.runtime.scratch_folder")
+    assert "Expand" not in plan(QUERIES[name](spark, f"{samples}/sf0.001"))
+
+
+def test_the_rollup_copies_rows_only_for_its_grouping_sets(spark, samples, plan):
+    assert "gid" not in plan(QUERIES["geographic_rollup"](spark, f"{samples}/sf0.001"))
+
+
+def test_the_revenue_exploration_takes_one_scan(spark, samples, plan):
+    assert len(re.findall(r"\) Scan parquet", plan(QUERIES["revenue_exploration"](spark, f"{samples}/sf0.001")))) == 1
+
+
 def rejects(spark, data_dir):
     return rejected_lines(with_verdict(read_lines(spark, data_dir), PERIOD_RULES), PERIOD_RULES)
 

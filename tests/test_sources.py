@@ -1,23 +1,27 @@
 """Reading till exports, and writing CSV, the quarantine, editions and databases."""
 
+import csv
+import io
 import math
 from datetime import date
 from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import TEXTS, write_awkward_dataset
-from tests.support import frame, line, rows, sale, saved_rows, table, write_dataset
-from tests.till_exports import drop
-from tillhouse.plans.export import ExportError, export_tables
+from tests.support import frame, line, rows, sale, saved_rows, table, write_dataset, write_file
+from tests.till_exports import CORRECTION, drop
+from tillhouse.plans.export import export_tables, load_database
+from tillhouse.plans.load import first_load
 from tillhouse.quality.validation import rejected_lines, with_verdict
 from tillhouse.reports.queries import dashboard_extract
-from tillhouse.schemas import RAW_NAMES, SALES, STAR, STORED
+from tillhouse.schemas import CUSTOMERS, RAW_NAMES, SALES, SHIPPING, STAR, STORED
 from tillhouse.settings import PERIOD_RULES
-from tillhouse.sources import editions
+from tillhouse.sources import editions, records
 from tillhouse.sources.csv_files import save_csv
-from tillhouse.sources.database import Database, embedded_database
+from tillhouse.sources.database import Database, ExportError, embedded_database
 from tillhouse.sources.dataset import read_tables
 from tillhouse.sources.editions import Edition
 from tillhouse.sources.feeds import Feed, read_feed
@@ -51,11 +55,52 @@ def test_int_columns_drop_a_fraction_and_refuse_what_does_not_fit(spark):
 def test_a_split_file_keeps_its_line_order(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "4096"})
     path = drop(tmp_path, "large.csv", "".join(f"{number},1\n" for number in range(8000)), "InvoiceNo,Hour\n")
-    assert Feed.SPLITTABLE_CSV.scan(spark.read, path).select("split").distinct().count() > 10
-    lines = read_feed(spark, path, Feed.SPLITTABLE_CSV).orderBy("line_id")
+    assert Feed.CSV.scan(spark.read, path).select("split").distinct().count() > 10
+    lines = read_feed(spark, path, Feed.CSV).orderBy("line_id")
     assert [int(row.invoice_no) for row in lines.select("invoice_no").collect()] == list(range(8000))
 
 
+def test_quoted_line_breaks_survive_being_read_by_many_tasks(spark, tmp_path, configure, monkeypatch):
+    configure({"spark.sql.files.maxPartitionBytes": "4096"})
+    monkeypatch.setattr(records, "BLOCK_LINES", 7)
+    random, content = Random(8), io.StringIO()
+    texts = [tuple("".join(random.choices('a,"\n\n\r灯', k=random.randint(1, 7))) for _ in range(2)) for _ in range(3000)]
+    csv.writer(content).writerows(texts)
+    path = drop(tmp_path, "large.csv", content.getvalue(), "Description,Country\r\n")
+    assert Feed.CSV.scan(spark.read, path).select("split").distinct().count() > 10
+    assert read_feed(spark, path, Feed.CSV).orderBy("line_id").select("description", "country").collect() == texts
+
+
+@pytest.mark.parametrize("later", [CORRECTION, CORRECTION.replace("Trackball", '"Track,\nball"')])
+def test_a_record_cut_short_inside_quotes_takes_no_other_with_it(spark, tmp_path, later):
+    # The second record is damaged on purpose.
+    drop(tmp_path / "landing" / "till", "a.csv", f'{CORRECTION}1002,501,"Mouse, wirel\n{CORRECTION * 999}{later}')
+    counts = first_load(spark, str(tmp_path / "landing"), str(tmp_path / "warehouse"), PERIOD_RULES, Feed.CSV)
+    assert counts == (1002, 1001)
+    assert [row["row_text"] for row in saved_rows(tmp_path, "warehouse", "quarantine")] == ['1002,501,"Mouse, wirel']
+
+
+def test_real_files_give_the_same_lines_as_their_landed_rows(spark, tmp_path, samples):
+    source, files = f"{samples}/sf0.01/landed_csv_rows.parquet", {}
+    for row in pq.read_table(source).sort_by("row_id").to_pylist():
+        files.setdefault(row["file_name"], []).append(row["row_text"])
+    for name, texts in files.items():
+        drop(tmp_path, name, "\r\n".join(texts), header="")
+
+    def in_files(lines):
+        ordered = lines.orderBy("file_name", "line_id")
+        return ordered.selectExpr("substring_index(file_name, '/', -1)", "row_text", *RAW_NAMES).collect()
+
+    assert in_files(read_feed(spark, str(tmp_path), Feed.CSV)) == in_files(read_feed(spark, source, Feed.LANDED_ROWS))
+
+
+def test_a_failed_save_leaves_the_previous_output(spark, tmp_path):
+    save_csv(spark.range(1), str(tmp_path), "report")
+    with pytest.raises(Exception, match="disk full"):
+        save_csv(spark.range(1).selectExpr("string(raise_error('disk full')) AS id"), str(tmp_path), "report")
+    assert saved_rows(tmp_path) == [{"id": "0"}]
+
+
 def test_a_scan_of_absent_input_fails_at_once(spark, tmp_path):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         csv_scan(spark, str(tmp_path))
@@ -109,7 +154,7 @@ def test_only_replaced_folders_are_obsolete(spark, tmp_path):
     edition, sales = Edition(spark, str(tmp_path)), frame(spark, SALES.name, [sale(1)])
     for _ in range(2):
         edition.write("numbers", spark.range(3))
-        edition.write_months(SALES.name, sales)
+        edition.write_parts(SALES.name, sales)
         edition.publish()
     edition.write("numbers", spark.range(1))
     replaced, _current, _unpublished = sorted((tmp_path / "tables" / "numbers").iterdir())
@@ -117,10 +162,10 @@ def test_only_replaced_folders_are_obsolete(spark, tmp_path):
 
 
 def test_a_month_with_many_folders_is_folded_into_one(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(editions, "MAX_FOLDERS_PER_MONTH", 2)
+    monkeypatch.setattr(editions, "MAX_FOLDERS_PER_PART", 2)
     edition, folder_counts = Edition(spark, str(tmp_path)), []
     for order in range(4):
-        edition.write_months(SALES.name, frame(spark, SALES.name, [sale(order, day=date(2023, 5, 1))]))
+        edition.write_parts(SALES.name, frame(spark, SALES.name, [sale(order, day=date(2023, 5, 1))]))
         folder_counts.append(len({Path(file).parent for file in edition.scan(SALES.name, SALES.schema).inputFiles()}))
     assert folder_counts == [1, 2, 1, 2]
     assert rows(edition.scan(SALES.name, SALES.schema, [202305]), "order_id") == [("0",), ("1",), ("2",), ("3",)]
@@ -138,18 +183,51 @@ def test_an_export_round_trips_every_value_and_type(spark, tmp_path):
         assert database.read(spark, SALES, like=tables[SALES.name]).rdd.getNumPartitions() == 3
 
 
-def test_rows_sent_twice_by_a_retried_task_are_noticed_and_repaired(spark, tmp_path, monkeypatch):
+def catalogued(spark, database, listing, stored, *columns):
+    """Some columns of what the database's own catalogue lists about a table."""
+    with database.connect(spark) as connection:
+        patterns = [None] * (listing == "getColumns")
+        found, entries = [], getattr(connection.getMetaData(), listing)(None, None, stored.name.upper(), *patterns)
+        while entries.next():
+            found.append(tuple(entries.getString(column).lower() for column in columns))
+        return found
+
+
+def test_rows_sent_twice_are_repaired_and_a_failed_export_leaves_the_previous_rows(spark, tmp_path, monkeypatch):
     tables = read_tables(spark, write_dataset(tmp_path, fact_sales=[sale(1)]), STORED)
-    write, mishaps = Database.write, []
+    append, mishaps = Database.append, []
 
-    def write_twice_at_first(database, stored, sent):
-        if stored is SALES and len(mishaps) < 2:
-            mishaps.append(stored)
+    def send_twice_at_first(database, name, sent):
+        if name.startswith(SALES.name) and len(mishaps) < 2:
+            mishaps.append(name)
             sent = sent.union(sent)
-        write(database, stored, sent)
+        append(database, name, sent)
 
-    monkeypatch.setattr(Database, "write", write_twice_at_first)
+    monkeypatch.setattr(Database, "append", send_twice_at_first)
     with embedded_database(spark) as database:
         with pytest.raises(ExportError, match=SALES.name):
-            export_tables(tables, database, attempts=1)
+            export_tables(tables, Database(database.url, attempts=1))
         assert (SALES.name, 1) in rows(export_tables(tables, database), "table_name", "row_count")
+        with pytest.raises(ExportError, match="duplicate key"):
+            export_tables(tables | {SALES.name: frame(spark, SALES.name, [sale(2), sale(2)])}, database)
+        assert rows(database.read(spark, SALES), "order_id") == [("1",)]
+        assert ("phone", "varchar") in catalogued(spark, database, "getColumns", CUSTOMERS, "COLUMN_NAME", "TYPE_NAME")
+
+
+def test_a_keyed_database_takes_a_load_whole_or_not_at_all(spark, tmp_path):
+    def load(*lines):
+        load_database(spark, write_file(tmp_path / "lines", "invoice_lines", lines), database, str(tmp_path), PERIOD_RULES)
+        return {stored: rows(database.read(spark, stored)) for stored in STAR}
+
+    lines = [line(1), line(2, invoice_no="2", country="India ", description="🙂" * 255, stock_code="2"), line(3, revenue=0.0)]
+    with embedded_database(spark) as database:
+        loaded = load(*lines)
+        assert len(loaded[SALES]) == len(loaded[SHIPPING]) == 2 and len(saved_rows(tmp_path)) == 1
+        assert ("sale_id",) in catalogued(spark, database, "getPrimaryKeys", SALES, "COLUMN_NAME")
+        parents = catalogued(spark, database, "getImportedKeys", SALES, "PKTABLE_NAME")
+        assert {name for (name,) in parents} == set(STORED) - {SALES.name}
+
+        database.transact(spark, ["ALTER TABLE fact_sales ADD CONSTRAINT modest CHECK (quantity_ordered < 9)"])
+        with pytest.raises(ExportError, match="MODEST"):
+            load(line(4, customer_id="8", quantity=9.0))
+        assert load(*lines) == loaded

@@ -1,25 +1,29 @@
 """Streams give the batch answer however they are cut, ordered, stopped or made to repeat a trigger."""
 
 from pathlib import Path
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import write_awkward_dataset
-from tests.support import assert_matches_sql, contents, line, rows, saved_rows, write_dataset, write_file
+from tests.support import assert_matches_sql, contents, line, rows, sale, saved_rows, write_dataset, write_file
 from tests.till_exports import CORRECTED_SALE, CORRECTION, FIRST, HEADER, drop
 from tillhouse.duckdb_sql import statement
 from tillhouse.plans.load import load_lines
 from tillhouse.quality.validation import with_verdict
+from tillhouse.runtime import scratch_folder
 from tillhouse.schemas import SALES
 from tillhouse.settings import PERIOD_RULES
 from tillhouse.sources.dataset import read_lines
 from tillhouse.sources.editions import Edition
 from tillhouse.sources.feeds import Feed, stream_feed
+from tillhouse.sources.files import SharedPath
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import queries
 from tillhouse.streaming.ingest import watch_folder
+from tillhouse.streaming.intake import drop_log, take_drops
 from tillhouse.streaming.revenue import daily_revenue, keep_daily_revenue
 
 STREAMS = ["stream_validation_counts", "stream_daily_revenue", "stream_category_revenue", "stream_cohort_activity"]
@@ -106,6 +110,77 @@ def test_a_watched_folder_ends_like_one_batch_load(spark, tmp_path, awkward, cra
     assert len(saved_rows(location, "quarantine")) == counts.total - counts.retained
 
 
+@pytest.mark.parametrize("shuffled", [False, True], ids=["reversed", "random"])
+def test_a_watched_folder_ends_the_same_in_any_order_and_keeps_no_scratch(spark, tmp_path, awkward, shuffled):
+    lines, location = stored_rows(awkward, "invoice_lines"), Warehouse.copy_of(spark, awkward).root
+    at_once = Warehouse.copy_of(spark, awkward)
+    load_lines(read_lines(spark, awkward), at_once, PERIOD_RULES)
+    scratch = SharedPath(spark, scratch_folder(spark, "probe").rpartition("/")[0])
+    before = scratch.names()
+
+    batches = sorted({row["batch_no"] for row in lines}, reverse=True)
+    for batch_no in Random(1).sample(batches, len(batches)) if shuffled else batches:
+        write_file(tmp_path / f"{batch_no}.parquet", "invoice_lines", [row for row in lines if row["batch_no"] == batch_no])
+        watch_folder(spark, str(tmp_path), location, PERIOD_RULES).awaitTermination()
+    assert contents(spark, location) == contents(spark, at_once.root)
+    assert scratch.names() == before
+
+
+def test_a_csv_file_that_is_moved_in_late_keeps_its_place(spark, tmp_path):
+    landing, location = tmp_path / "landing", str(tmp_path / "warehouse")
+    Warehouse.empty(spark, location).publish()
+    landing.mkdir()
+    for path in reversed([drop(tmp_path / "outbox", "b.csv", FIRST), drop(tmp_path / "outbox", "a.csv", CORRECTION)]):
+        Path(path).rename(landing / Path(path).name)
+        watch_folder(spark, str(landing), location, PERIOD_RULES, Feed.CSV).awaitTermination()
+    sales = Warehouse.open(spark, location).table(SALES)
+    assert (CORRECTED_SALE, 5, 100) in rows(sales, "sale_id", "quantity_ordered", "unit_price")
+
+
+def test_the_intake_takes_a_reused_name_once_despite_stops(spark, tmp_path, monkeypatch, crash_after_next_publication):
+    inbox, location = tmp_path / "inbox", str(tmp_path / "warehouse")
+    Warehouse.empty(spark, location).publish()
+    drop(inbox, "sales.csv", FIRST)
+    drop(inbox, "sales.csv.tmp", CORRECTION)
+    crash_after_next_publication()
+    with pytest.raises(RuntimeError, match="power cut"):
+        take_drops(spark, str(inbox), location, PERIOD_RULES)
+
+    drop(inbox, "sales.csv", FIRST + CORRECTION)
+    with monkeypatch.context() as stop_after_the_move, pytest.raises(ZeroDivisionError):
+        stop_after_the_move.setattr("tillhouse.streaming.intake.read_feed", lambda *_: 1 / 0)
+        take_drops(spark, str(inbox), location, PERIOD_RULES)
+    assert [take_drops(spark, str(inbox), location, PERIOD_RULES) for _ in range(2)] == [1, 0]
+
+    assert rows(drop_log(Warehouse.open(spark, location))) == [
+        (1, "sales.csv", False, 12, 6, 6, 0, 612.5),
+        (2, "sales.csv", True, 13, 7, 0, 1, 400),
+    ]
+    assert len(saved_rows(location, "quarantine")) == 12 and [file.name for file in inbox.iterdir()] == ["sales.csv.tmp"]
+
+
+def test_a_cohort_trigger_reads_only_its_customers_state(spark, tmp_path):
+    history = [sale(number, customer_id=number) for number in (12345, *range(20))]
+    dataset, location = write_dataset(tmp_path / "data", fact_sales=history), tmp_path / "stream"
+    queries.stream_cohort_activity(spark, dataset, str(location))
+    for file in location.rglob("bucket=*/*.parquet"):
+        if "12345" not in pq.read_table(file)["customer_id"].to_pylist():
+            # Corrupted on purpose, so that reading another bucket would fail the trigger.
+            file.write_bytes(b"unreadable")
+    write_file(f"{dataset}/invoice_lines.parquet/late.parquet", "invoice_lines", [line(1)])
+    result = queries.stream_cohort_activity(spark, dataset, str(location))
+    assert rows(result) == [("2023-01", 0, 21, 21), ("2023-01", 24, 21, 1)]
+
+
+def test_superseded_lines_leave_the_ledger(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillhouse.sources.editions.MAX_FOLDERS_PER_PART", 2)
+    dataset, location = write_dataset(tmp_path / "data"), str(tmp_path / "stream")
+    for line_id in (1, 2, 3):
+        write_file(f"{dataset}/invoice_lines.parquet/{line_id}.parquet", "invoice_lines", [line(line_id, revenue=line_id)])
+        assert rows(queries.stream_daily_revenue(spark, dataset, location), "revenue") == [(line_id,)]
+    assert rows(Edition(spark, f"{location}/daily_revenue").scan("ledger", "line_id bigint")) == [(2,), (3,)]
+
+
 def test_watched_csv_files_are_taken_once_and_never_double_revenue(spark, tmp_path):
     landing, location = tmp_path / "landing", str(tmp_path / "warehouse")
     Warehouse.empty(spark, location).publish()

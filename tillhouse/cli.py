@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import csv
 import logging
 import os
+import sys
+import time
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.catalog import dataset_queries
-from tillhouse.plans import export, load, reporting, staged
+from tillhouse.plans import export, load, reporting, revisions, staged
 from tillhouse.profiling.cleaning import save_cleaned
 from tillhouse.profiling.report import save_profile
 from tillhouse.quality.suite import QualityError, require_quality
@@ -20,24 +23,36 @@ from tillhouse.runtime import start_session
 from tillhouse.schemas import STAGED
 from tillhouse.settings import Rules
 from tillhouse.sources.csv_files import save_csv
-from tillhouse.sources.database import Database
+from tillhouse.sources.database import Database, ExportError
 from tillhouse.sources.dataset import read_tables
 from tillhouse.sources.feeds import Feed, read_feed
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.ingest import watch_folder
+from tillhouse.streaming.intake import take_drops
 
 log = logging.getLogger("tillhouse")
 
-SHOWN_ROWS = 50
-
 
 def _rules(options: Namespace) -> Rules:
     return Rules(today=options.today, match_case=not options.ignore_case)
 
 
+def _database(options: Namespace) -> Database:
+    password = options.password_variable and os.environ[options.password_variable]
+    login = {name: value for name, value in (("user", options.user), ("password", password)) if value}
+    return Database(options.url, login)
+
+
+def _print(result: DataFrame) -> None:
+    """Write every row to standard output as CSV, one partition at a time."""
+    output = csv.writer(sys.stdout, lineterminator="\n")
+    output.writerow(result.columns)
+    output.writerows(result.toLocalIterator())
+
+
 def _profile(spark: SparkSession, options: Namespace) -> None:
     """Save a profile of raw lines."""
-    save_profile(read_feed(spark, options.input, options.feed), options.output)["columns"].show(SHOWN_ROWS)
+    _print(save_profile(read_feed(spark, options.input, options.feed), options.output)["columns"])
 
 
 def _clean(spark: SparkSession, options: Namespace) -> None:
@@ -75,6 +90,28 @@ def _watch(spark: SparkSession, options: Namespace) -> None:
     stream.awaitTermination()
 
 
+def _intake(spark: SparkSession, options: Namespace) -> None:
+    """Move each CSV file out of an inbox and load it, even under a name that was used before."""
+    while True:
+        log.info("Took %d files", take_drops(spark, options.input, options.warehouse, _rules(options)))
+        if options.poll_seconds is None:
+            return
+        time.sleep(options.poll_seconds)
+
+
+def _replay(spark: SparkSession, options: Namespace) -> None:
+    """Repair the quarantined lines and load those that now pass."""
+    replayed = revisions.replay_quarantine(Warehouse.open(spark, options.warehouse), _rules(options), options.quarantine)
+    replayed.groupBy("outcome").count().show()
+
+
+def _withdraw(spark: SparkSession, options: Namespace) -> None:
+    """Take deliveries back out of the warehouse."""
+    warehouse = Warehouse.open(spark, options.warehouse)
+    withdrawn = revisions.withdraw_deliveries(warehouse, _rules(options), options.batches, options.files)
+    withdrawn.groupBy("outcome").count().show()
+
+
 def _merge_staged(spark: SparkSession, options: Namespace) -> None:
     """Merge the sound rows of a dataset's staged batch."""
     merged = staged.merge_staged(read_tables(spark, options.dataset, STAGED), Warehouse.open(spark, options.warehouse))
@@ -87,10 +124,11 @@ def _check(spark: SparkSession, options: Namespace) -> None:
     log.info("All quality checks passed")
 
 
-def _certify(spark: SparkSession, options: Namespace) -> None:
-    """Check that all sale ids match their rows, so that later loads read only the months they touch."""
-    if not Warehouse.open(spark, options.warehouse).certify_ids():
-        raise QualityError("Some sale ids do not match their rows")
+def _settle(spark: SparkSession, options: Namespace) -> None:
+    """Make all loaded deliveries final, so that their journal becomes obsolete."""
+    warehouse = Warehouse.open(spark, options.warehouse)
+    warehouse.settle()
+    warehouse.publish()
 
 
 def _obsolete(spark: SparkSession, options: Namespace) -> None:
@@ -111,21 +149,27 @@ def _extract(spark: SparkSession, options: Namespace) -> None:
 
 def _export(spark: SparkSession, options: Namespace) -> None:
     """Copy the six tables to a relational database and verify them."""
-    password = options.password_variable and os.environ[options.password_variable]
-    login = {name: value for name, value in (("user", options.user), ("password", password)) if value}
-    tables, database = Warehouse.open(spark, options.warehouse).tables(), Database(options.url, login)
-    export.export_tables(tables, database).show(truncate=False)
+    export.export_tables(Warehouse.open(spark, options.warehouse).tables(), _database(options)).show(truncate=False)
+
+
+def _load_database(spark: SparkSession, options: Namespace) -> None:
+    """Validate lines and merge them into a relational database with enforced keys; rejects go to --output."""
+    export.load_database(spark, options.input, _database(options), options.output, _rules(options), options.feed)
 
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
-    """Show the result of a Spark SQL statement on the six tables."""
+    """Print the whole result of a Spark SQL statement on the six tables, or save it under --output."""
     Warehouse.open(spark, options.warehouse).create_views()
-    spark.sql(options.statement).show(SHOWN_ROWS, truncate=False)
+    if options.output:
+        save_csv(spark.sql(options.statement), options.output, "result")
+    else:
+        _print(spark.sql(options.statement))
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a dataset query and save its result."""
-    save_csv(dataset_queries()[options.name](spark, options.dataset), options.output, options.name).show(SHOWN_ROWS)
+    save_csv(dataset_queries()[options.name](spark, options.dataset), options.output, options.name)
+    log.info("Saved %s/%s", options.output, options.name)
 
 
 _OPTIONS = {
@@ -138,6 +182,10 @@ _OPTIONS = {
     "--today": {"type": date.fromisoformat, "help": "last acceptable sale date (default: the current date)"},
     "--ignore-case": {"action": "store_true", "help": "match carriers and providers in any capitalisation"},
     "--every": {"help": "keep watching at an interval such as '1 minute', instead of ending once caught up"},
+    "--poll-seconds": {"type": float, "help": "keep looking for files at this interval, instead of ending"},
+    "--quarantine": {"help": "folder of rejected lines (default: the warehouse's own)"},
+    "--batches": {"type": int, "nargs": "+", "default": (), "help": "batch numbers of typed lines"},
+    "--files": {"nargs": "+", "default": (), "help": "names of CSV files"},
     "--url": {"required": True, "help": "JDBC URL of the database"},
     "--user": {"help": "database user"},
     "--password-variable": {"help": "name of the environment variable that holds the password"},
@@ -145,6 +193,8 @@ _OPTIONS = {
     "name": {"choices": sorted(dataset_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
 }
 _LOADING = ("--input", "--feed", "--warehouse", "--today", "--ignore-case")
+_CONNECTING = ("--url", "--user", "--password-variable")
+# Brackets make an option that other commands require optional.
 _COMMANDS = {
     "profile": (_profile, "--input", "--feed", "--output"),
     "clean": (_clean, "--input", "--feed", "--output"),
@@ -153,14 +203,18 @@ _COMMANDS = {
     "backfill": (_backfill, *_LOADING, "--output"),
     "daily": (_daily, *_LOADING),
     "watch": (_watch, *_LOADING, "--every"),
+    "intake": (_intake, "--input", "--warehouse", "--today", "--ignore-case", "--poll-seconds"),
+    "replay": (_replay, "--warehouse", "--quarantine", "--today", "--ignore-case"),
+    "withdraw": (_withdraw, "--warehouse", "--batches", "--files", "--today", "--ignore-case"),
     "merge-staged": (_merge_staged, "--dataset", "--warehouse"),
     "check": (_check, "--warehouse", "--today"),
-    "certify": (_certify, "--warehouse"),
+    "settle": (_settle, "--warehouse"),
     "obsolete": (_obsolete, "--warehouse"),
     "report": (_report, "--warehouse", "--output"),
     "extract": (_extract, "--warehouse", "--output"),
-    "export": (_export, "--warehouse", "--url", "--user", "--password-variable"),
-    "sql": (_sql, "--warehouse", "statement"),
+    "export": (_export, "--warehouse", *_CONNECTING),
+    "load-database": (_load_database, "--input", "--feed", "--output", "--today", "--ignore-case", *_CONNECTING),
+    "sql": (_sql, "--warehouse", "[--output]", "statement"),
     "query": (_query, "name", "--dataset", "--output"),
 }
 
@@ -172,7 +226,8 @@ def _parser() -> ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for flag in flags:
-            command.add_argument(flag, **_OPTIONS[flag])
+            bare = flag.strip("[]")
+            command.add_argument(bare, **_OPTIONS[bare] | ({} if bare == flag else {"required": False}))
     return parser
 
 
@@ -183,7 +238,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         options.run(start_session(), options)
-    except (FileNotFoundError, FileExistsError, QualityError, export.ExportError) as failure:
+    except (FileNotFoundError, FileExistsError, QualityError, ExportError) as failure:
         log.error("%s: %s", type(failure).__name__, failure)
         return 1
     return 0

@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TILL_TIME = r"\A[1-9][0-9]{3}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+TILL_FORMAT = "yyyy-MM-dd HH:mm:ss"
+
+# The parts that a time format may have, from the largest down, and the digits that each accepts.
+_TIME_PARTS = {
+    "yyyy": "[1-9][0-9]{3}",
+    "MM": "[0-9]{2}",
+    "dd": "[0-9]{2}",
+    "HH": "(?:[01][0-9]|2[0-3])",
+    "mm": "[0-5][0-9]",
+    "ss": "[0-5][0-9]",
+}
 
 
 def date_from_parts(year: Column, month: Column, day: Column) -> Column:
@@ -23,9 +34,19 @@ def date_text(year: Column, month: Column, day: Column) -> Column:
     return F.when(complete, F.format_string("%d-%02d-%02d", year, month, day))
 
 
-def till_time(text: Column) -> Column:
-    """Text of exactly the form ``yyyy-MM-dd HH:mm:ss`` as a time without zone; otherwise null."""
-    return F.when(text.rlike(_TILL_TIME), text).try_cast("timestamp_ntz")
+def till_time(text: Column, time_format: str = TILL_FORMAT) -> Column:
+    """Text of exactly the given form, one digit per letter, as a time without zone; otherwise null.
+
+    A format has ``yyyy``, ``MM`` and ``dd``, and may have ``HH``, ``mm`` and ``ss``, which are otherwise 0.
+    Anything else in it stands for itself.
+    """
+    pieces = re.split(f"({'|'.join(_TIME_PARTS)})", time_format)
+    if not {"yyyy", "MM", "dd"} <= set(pieces) or len(set(pieces[1::2])) < len(pieces[1::2]):
+        raise ValueError(f"A time format needs yyyy, MM and dd, and no part twice: {time_format!r}")
+    shape = "".join(_TIME_PARTS.get(piece) or re.escape(piece) for piece in pieces)
+    parts = [F.substring(text, time_format.index(one) + 1, len(one)) if one in pieces else F.lit("00") for one in _TIME_PARTS]
+    standard = F.concat_ws(" ", F.concat_ws("-", *parts[:3]), F.concat_ws(":", *parts[3:]))
+    return F.when(text.rlike(rf"\A{shape}\z"), standard).try_cast("timestamp_ntz")
 
 
 def wall_time(moment: datetime | None = None) -> Column:

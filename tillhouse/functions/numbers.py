@@ -65,6 +65,13 @@ def mean_money(amount: Column, count: Column) -> Column:
     return F.round(_quotient(amount, count), 2).cast(MONEY_TOTAL)
 
 
+def exact_quotient(amount: Column, divisor: Column) -> Column:
+    """An amount of any size over a positive whole number, rounded once to two places, halves away from zero."""
+    doubled_cents = (F.abs(amount.cast("decimal(33,2)")) * 200).cast("decimal(36,0)")
+    cents = F.call_function("div", doubled_cents + divisor, 2 * divisor)
+    return (F.when(amount < 0, -cents).otherwise(cents) * Decimal("0.01")).cast(MONEY_TOTAL)
+
+
 def percentage(part: Column, whole: Column, data_type: str = "decimal(20,2)") -> Column:
     """100 times ``part`` over ``whole`` to two places, halves away from zero; null if ``whole`` is 0."""
     return (F.round(_quotient(part, whole), 4) * 100).cast(data_type)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -23,9 +24,9 @@ def sale_lines(lines: DataFrame, rules: Rules) -> DataFrame:
     return restate(loadable_lines(lines, rules), rules)
 
 
-def restate(loadable: DataFrame, rules: Rules) -> DataFrame:
+def restate(loadable: DataFrame, rules: Rules, carried: Sequence[str] = ()) -> DataFrame:
     """Lines already known to be loadable, with every column of a sale and what the dimensions need."""
-    return loadable.select(*ARRIVAL, *_KEPT, *_derived_columns(rules))
+    return loadable.select(*ARRIVAL, *_KEPT, *carried, *_derived_columns(rules))
 
 
 def as_one_batch(sales: DataFrame) -> DataFrame:

@@ -19,16 +19,11 @@ from tillhouse.schemas import CUSTOMERS, DATES, PAYMENTS, PRODUCTS, SALES, SHIPP
 from tillhouse.settings import Route, Rules
 
 
-def model_star(sales: DataFrame, rules: Rules) -> dict[Table, DataFrame]:
-    """The offered rows of all six tables, each with unique keys."""
-    return {
-        CUSTOMERS: customers(sales),
-        PRODUCTS: products(sales),
-        SHIPPING: shipping(sales, rules),
-        PAYMENTS: payments(sales, rules),
-        DATES: calendar(sales),
-        SALES: facts(sales),
-    }
+def model_table(sales: DataFrame, table: Table, rules: Rules) -> DataFrame:
+    """The rows offered to one of the six tables, with unique keys."""
+    if table in (SHIPPING, PAYMENTS):
+        return (shipping if table is SHIPPING else payments)(sales, rules)
+    return {CUSTOMERS: customers, PRODUCTS: products, DATES: calendar, SALES: facts}[table](sales)
 
 
 def customers(sales: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import finite
-from tillhouse.runtime import materialize
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -30,7 +29,6 @@ def with_blank_rows(frame: DataFrame, column: str, labels: Sequence[str]) -> Dat
 
 def with_grand_total(groups: DataFrame, column: str, name: str) -> DataFrame:
     """Add the sum of ``column`` over all rows, without gathering them in one task as ``OVER ()`` would."""
-    groups = materialize(groups, "groups")
     return groups.withColumn(name, groups.select(F.sum(column)).scalar())
 
 

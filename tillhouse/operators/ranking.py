@@ -39,6 +39,14 @@ def with_position(frame: DataFrame, groups: Sequence[str], order: Sequence[Colum
     return placed.select(*frame.columns, F.expr("_before + _serial - _start + 1").alias(name))
 
 
+def with_total_before(frame: DataFrame, order: Sequence[Column | str], weight: str, name: str, whole: str) -> DataFrame:
+    """Add the summed ``weight`` of all earlier rows as ``name``, and that of all rows as ``whole``."""
+    ranged = _in_ranges(frame, order)
+    nearby = F.sum(weight).over(Window.partitionBy("_range").orderBy("_serial")) - F.col(weight)
+    placed = ranged.join(_range_sizes(ranged, [], F.col(weight)), "_range")
+    return placed.select(*frame.columns, (F.col("_before") + nearby).alias(name), F.col("_total").alias(whole))
+
+
 class SortedCounts:
     """A table of how often each value occurs in each group, ready to yield exact order statistics."""
 

@@ -6,13 +6,14 @@ in shared scratch space, that starts empty or as a copy of the dataset's stored
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.lookup import lookup
-from tillhouse.plans import export, load, recovery, reporting, staged
-from tillhouse.runtime import scratch_folder
+from tillhouse.plans import export, load, recovery, reporting, revisions, staged
+from tillhouse.runtime import materialize, scratch_folder
 from tillhouse.schemas import CUSTOMERS, PRODUCTS, SALES, STAGED, STORED
 from tillhouse.settings import PERIOD_RULES
 from tillhouse.sources.database import Database, embedded_database
@@ -77,6 +78,22 @@ def warehouse_load_restart(spark: SparkSession, data_dir: str, location: str | N
     return recovery.restart_drill(read_feed(spark, source), copy, PERIOD_RULES, one_batch=True)
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Load all lines, then repair and replay the quarantine, and list the sales that had lines recovered."""
+    source, copy = _lines_and_copy(spark, data_dir, location)
+    load.load_lines(read_feed(spark, source), Warehouse.open(spark, copy), PERIOD_RULES, one_batch=True)
+    return revisions.replay_quarantine(Warehouse.open(spark, copy), PERIOD_RULES)
+
+
+def delivery_withdrawal(
+    spark: SparkSession, data_dir: str, location: str | None = None, batches: Collection[int] = (4, 6)
+) -> DataFrame:
+    """Load the deliveries in order, take some of them back, and list what that does to their sales."""
+    source, copy = _lines_and_copy(spark, data_dir, location)
+    load.load_lines(read_feed(spark, source), Warehouse.open(spark, copy), PERIOD_RULES)
+    return revisions.withdraw_deliveries(Warehouse.open(spark, copy), PERIOD_RULES, batches)
+
+
 def staged_batch_merge(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Merge the sound rows of the staged batch into the stored warehouse, and list what became of each sale."""
     merged = staged.merge_staged(read_tables(spark, data_dir, STAGED), Warehouse.copy_of(spark, data_dir, location))
@@ -98,3 +115,25 @@ def database_export(spark: SparkSession, data_dir: str, database: Database | Non
     with nullcontext(database) if database else embedded_database(spark) as target:
         export.write_tables(tables, target)
         return export.export_tables(tables, target)
+
+
+def keyed_database_load(
+    spark: SparkSession, data_dir: str, database: Database | None = None, quarantine: str | None = None
+) -> DataFrame:
+    """Merge all lines as one batch into a database that holds the stored warehouse under keys, and list its sales.
+
+    Without a ``database`` this uses one embedded in the job's own process, which needs local mode.
+    """
+    tables, source = read_tables(spark, data_dir, STORED), table_path(data_dir, "invoice_lines")
+    quarantine = quarantine or scratch_folder(spark, "quarantine")
+    with nullcontext(database) if database else embedded_database(spark) as target:
+        export.deploy_keyed(tables, target, quarantine)
+        export.load_database(spark, source, target, quarantine, PERIOD_RULES, one_batch=True)
+        own = ["sale_id", "customer_id", "product_id", "sale_date", *SALES.overwritten]
+        wanted = {SALES: own, CUSTOMERS: ["customer_id", "country"], PRODUCTS: ["product_id", "category"]}
+        sales, customers, products = (
+            materialize(target.read(spark, table, like=tables[table.name]).select(columns), table.name)
+            for table, columns in wanted.items()
+        )
+    described = lookup(lookup(sales, customers, "customer_id"), products, "product_id", like=sales)
+    return described.select(*own, "country", "category")

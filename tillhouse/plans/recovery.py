@@ -12,7 +12,7 @@ from tillhouse.operators.frames import union_all, with_blank_rows
 from tillhouse.plans.load import load_lines
 from tillhouse.schemas import CUSTOMERS, PRODUCTS, SALES, Table
 from tillhouse.settings import Rules
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Merged, Warehouse
 
 
 class LoadInterrupted(Exception):
@@ -22,10 +22,10 @@ class LoadInterrupted(Exception):
 class InterruptedWarehouse(Warehouse):
     """A warehouse whose loads write their dimensions but fail before writing any sale."""
 
-    def merge(self, table: Table, offered: DataFrame) -> None:
+    def merge(self, table: Table, offered: DataFrame, foreign_ids: bool = False) -> Merged:
         if table is SALES:
             raise LoadInterrupted(f"Stopped before writing {table.name}")
-        super().merge(table, offered)
+        return super().merge(table, offered, foreign_ids)
 
 
 def restart_drill(lines: DataFrame, location: str, rules: Rules, one_batch: bool = False) -> DataFrame:

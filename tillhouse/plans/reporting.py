@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import money_total
 from tillhouse.operators.frames import union_all
 from tillhouse.plans.load import load_lines
-from tillhouse.profiling.cleaning import save_cleaned
+from tillhouse.profiling.cleaning import CLEANED_LINES, save_cleaned
 from tillhouse.reports import business
+from tillhouse.runtime import scratch_scope
 from tillhouse.schemas import CUSTOMERS, PAYMENTS, PRODUCTS, SALES, SHIPPING, Table
 from tillhouse.settings import Rules
 from tillhouse.sources.csv_files import save_all_csv
@@ -72,7 +73,8 @@ def daily_run(
 
     Any failure raises and leaves the later steps undone. A retry gives the same tables and reports.
     """
-    load_lines(read_feed(spark, source, feed), Warehouse.open(spark, location), rules, one_batch)
+    with scratch_scope(spark):
+        load_lines(read_feed(spark, source, feed), Warehouse.open(spark, location), rules, one_batch)
     return save_reports(spark, location)
 
 
@@ -80,6 +82,6 @@ def clean_run(
     spark: SparkSession, source: str, location: str, rules: Rules, feed: Feed = Feed.LINES
 ) -> dict[str, DataFrame]:
     """From raw lines to reports: save the cleaned lines, load that file into a new warehouse and report on it."""
-    cleaned = save_cleaned(read_feed(spark, source, feed), location)
-    load_lines(Feed.CLEANED.to_lines(cleaned), Warehouse.empty(spark, location), rules)
+    save_cleaned(read_feed(spark, source, feed), location)
+    load_lines(read_feed(spark, f"{location}/{CLEANED_LINES}", Feed.CLEANED), Warehouse.empty(spark, location), rules)
     return save_reports(spark, location)

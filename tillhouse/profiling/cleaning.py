@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import till_time
+from tillhouse.functions.dates import TILL_FORMAT, till_time
 from tillhouse.functions.text import clean_label
 from tillhouse.operators.frames import null_non_finite
 from tillhouse.quality.validation import sale_date
@@ -17,6 +19,8 @@ LABELS = ("description", "country", "product_category", "region", "weekday", "or
 
 REVENUE_TOLERANCE = 0.01
 
+CLEANED_LINES = "cleaned_lines"
+
 
 def _gross() -> Column:
     return F.col("quantity") * F.col("unit_price")
@@ -35,27 +39,43 @@ def clean_lines(lines: DataFrame) -> DataFrame:
 
 def save_cleaned(lines: DataFrame, folder: str) -> DataFrame:
     """Save the cleaned lines as ``<folder>/cleaned_lines``, ready to be loaded, and scan what was saved."""
-    return save_csv(clean_lines(lines).select(*(column.name for column in CLEANED_COLUMNS)), folder, "cleaned_lines")
+    return save_csv(clean_lines(lines).select(*(column.name for column in CLEANED_COLUMNS)), folder, CLEANED_LINES)
 
 
-def parse_till_times(lines: DataFrame, strict: bool = False) -> DataFrame:
-    """Each line's till time as a timestamp, whether it parsed, and whether it falls on the sale date.
+def parse_till_times(lines: DataFrame, strict: bool = False, formats: Sequence[str] = (TILL_FORMAT,)) -> DataFrame:
+    """Each line's till time by the first format that fits, whether one did, and whether it falls on the sale date.
 
     With ``strict``, raises ``ValueError`` if any text does not parse.
     """
-    parsed = lines.withColumn("invoice_ts", till_time(F.col("invoice_date"))).select(
-        "line_id",
-        "invoice_date",
-        "invoice_ts",
-        F.when(F.isnull("invoice_date"), "missing")
-        .when(F.isnull("invoice_ts"), "unparsed")
-        .otherwise("parsed")
-        .alias("status"),
-        (F.col("invoice_ts").cast("date") == sale_date()).alias("matches_sale_date"),
+    status = F.when(F.isnull("invoice_ts"), F.col("time_format")).otherwise("parsed").alias("status")
+    timed = _with_till_times(lines, formats, strict)
+    return timed.select("line_id", "invoice_date", "invoice_ts", status, "matches_sale_date")
+
+
+def till_time_formats(lines: DataFrame, formats: Sequence[str], strict: bool = False) -> DataFrame:
+    """Per delivery and format, or ``missing`` or ``unparsed``: its lines, their times, and those on their sale date."""
+    return _with_till_times(lines, formats, strict).groupBy("batch_no", "time_format").agg(
+        F.count("*").alias("line_count"),
+        F.count_distinct("invoice_ts").alias("distinct_times"),
+        F.count_if("matches_sale_date").alias("agreeing_lines"),
+        F.min("invoice_ts").alias("earliest_time"),
+        F.max("invoice_ts").alias("latest_time"),
     )
-    if strict and (example := parsed.where("status = 'unparsed'").first()):
+
+
+def _with_till_times(lines: DataFrame, formats: Sequence[str], strict: bool) -> DataFrame:
+    text = F.col("invoice_date")
+
+    def reading(name: Column, time: Column) -> Column:
+        return F.struct(name.alias("time_format"), time.cast("timestamp_ntz").alias("invoice_ts"))
+
+    times = {name: till_time(text, name) for name in formats}
+    fitting = (F.when(time.isNotNull(), reading(F.lit(name), time)) for name, time in times.items())
+    unread = reading(F.when(text.isNull(), "missing").otherwise("unparsed"), F.lit(None))
+    timed = lines.withColumn("reading", F.coalesce(*fitting, unread)).select(*lines.columns, "reading.*")
+    if strict and (example := timed.where("invoice_date IS NOT NULL AND invoice_ts IS NULL").first()):
         raise ValueError(f"Line {example.line_id} has an invoice_date that does not parse: {example.invoice_date!r}")
-    return parsed
+    return timed.withColumn("matches_sale_date", F.col("invoice_ts").cast("date") == sale_date())
 
 
 def revenue_mismatches(lines: DataFrame) -> DataFrame:

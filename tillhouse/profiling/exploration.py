@@ -11,21 +11,21 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import finite, rate, total
 from tillhouse.functions.text import clean_label
-from tillhouse.operators.frames import with_grand_total
+from tillhouse.operators.frames import with_blank_rows, with_grand_total
 
 SECTIONS = ("product_category", "country", "payment_mode", "return_flag")
 
 
 def revenue_breakdown(lines: DataFrame) -> DataFrame:
     """Lines, total and mean revenue: overall, and by category, country, payment mode and return flag."""
-    amounts = lines.withColumn("revenue", finite(F.col("revenue")))
+    amounts = lines.withColumns({"revenue": finite(F.col("revenue")), "total": F.lit("all")})
     sums = (F.count("*").alias("lines"), F.count("revenue").alias("priced"), F.sum("revenue").alias("revenue"))
-    overall = amounts.select(F.lit("total").alias("section"), F.lit("all").alias("label"), *sums)
-    labelled = amounts.unpivot("revenue", list(SECTIONS), "section", "label").dropna(subset="label")
-    label = F.when(F.col("section") == "return_flag", F.col("label")).otherwise(clean_label(F.col("label")))
-    by_spelling = labelled.groupBy("section", "label").agg(*sums).withColumn("label", label)
-    return overall.unionByName(by_spelling).groupBy("section", "label").agg(
-        F.sum("lines").alias("line_count"),
+    labelled = amounts.unpivot("revenue", ["total", *SECTIONS], "section", "label").dropna(subset="label")
+    by_spelling = with_blank_rows(labelled.groupBy("section", "label").agg(*sums), "section", ["total"])
+    section, spelling = F.col("section"), F.col("label")
+    label = F.when(section == "total", "all").when(section == "return_flag", spelling).otherwise(clean_label(spelling))
+    return by_spelling.groupBy("section", label.alias("label")).agg(
+        total("lines").alias("line_count"),
         total("revenue").alias("total_revenue"),
         F.try_divide(F.sum("revenue"), F.sum("priced")).alias("mean_revenue"),
     )

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.keys import canonical_id
 from tillhouse.schemas import RAW_IDS
 
+# The sketches of the input tasks are first merged in so many groups, so that no task merges them all.
+MERGE_GROUPS = 256
+
 
 def heavy_keys(lines: DataFrame, share: float = 0.01) -> DataFrame:
     """Every invoice, product and customer on at least ``share`` of the lines with a well-formed id.
@@ -20,8 +23,14 @@ def heavy_keys(lines: DataFrame, share: float = 0.01) -> DataFrame:
     """
     tracked, reported = math.ceil(40 / share), math.ceil(2 / share) + 1
     ids = lines.select(*(canonical_id(F.col(name)).cast("bigint").alias(name) for name in RAW_IDS))
-    sketches = ", ".join(f"'{name}', count({name}), approx_top_k({name}, {reported}, {tracked})" for name in RAW_IDS)
-    columns = ids.selectExpr(f"stack({len(RAW_IDS)}, {sketches}) AS (column_name, total_values, commonest)")
+    groups = ids.groupBy(F.spark_partition_id() % MERGE_GROUPS).agg(
+        *(F.count(name).alias(f"{name}_count") for name in RAW_IDS),
+        *(F.expr(f"approx_top_k_accumulate({name}, {tracked})").alias(name) for name in RAW_IDS),
+    )
+    sketches = ", ".join(f"'{name}', {name}_count, {name}" for name in RAW_IDS)
+    stacked = groups.selectExpr(f"stack({len(RAW_IDS)}, {sketches}) AS (column_name, size, sketch)")
+    merged = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})")
+    columns = stacked.groupBy("column_name").agg(F.sum("size").alias("total_values"), merged.alias("commonest"))
     items = columns.selectExpr("column_name", "total_values", "inline(commonest) AS (id, approx_lines)")
     heavy = items.where(F.isnotnull("id") & (F.col("approx_lines") >= F.col("total_values") * (0.75 * share)))
     return heavy.selectExpr("column_name", "string(id) AS canonical_id", "approx_lines", "total_values")

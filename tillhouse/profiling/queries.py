@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.profiling import cleaning, exploration, profile
@@ -13,6 +15,9 @@ from tillhouse.sources.dataset import read_lines
 
 INSPECTED_TEXTS = ["country", "invoice_date", "product_category", "payment_mode", "return_flag"]
 
+# The ways in which tills write times. A text that fits several is read by the first.
+TILL_FORMATS = ("yyyy-MM-dd HH:mm:ss", "dd/MM/yyyy HH:mm", "MM/dd/yyyy HH:mm", "yyyy-MM-dd")
+
 
 def raw_profile_report(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Save a six-part profile of the raw lines as CSV in ``folder``, and return its part on the columns."""
@@ -56,6 +61,13 @@ def parse_invoice_dates(spark: SparkSession, data_dir: str, strict: bool = False
     return cleaning.parse_till_times(read_lines(spark, data_dir), strict)
 
 
+def till_time_formats(
+    spark: SparkSession, data_dir: str, formats: Sequence[str] = TILL_FORMATS, strict: bool = False
+) -> DataFrame:
+    """Which time formats each delivery uses, and whether those times agree with the sale dates."""
+    return cleaning.till_time_formats(read_lines(spark, data_dir), formats, strict)
+
+
 def revenue_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines whose revenue disagrees with their quantity, price and discount."""
     return cleaning.revenue_mismatches(read_lines(spark, data_dir))

@@ -6,11 +6,13 @@ hot keys such as the walk-in account. Sales without a row in a report's dimensio
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import mean_money, percentage, rate
-from tillhouse.operators.frames import with_grand_total
+from tillhouse.operators.frames import union_all, with_grand_total
 from tillhouse.operators.lookup import lookup
 from tillhouse.reports import customers as customer_reports
 from tillhouse.schemas import MONEY_TOTAL
@@ -33,6 +35,16 @@ def with_location(sales: DataFrame, customers: DataFrame) -> DataFrame:
     return lookup(sales, customers.select("customer_id", "country", "region"), "customer_id")
 
 
+def buyers_and_sales(located: DataFrame, summarise: Callable[..., DataFrame]) -> DataFrame:
+    """Distinct buyers beside the ``sales_measures``, in the groups that ``summarise(rows, *aggregates)`` forms.
+
+    Two distinct counts in one aggregation would triple its input, so each has its own and the results meet.
+    """
+    buyers = summarise(located, F.count_distinct("customer_id").alias("active_customers"))
+    both, keys = union_all([buyers, summarise(located, *sales_measures())]), buyers.columns[:-1]
+    return both.groupBy(keys).agg(*(F.max(name).alias(name) for name in both.columns[len(keys) :]))
+
+
 def sales_overview(sales: DataFrame) -> DataFrame:
     """Orders, units, gross and net revenue and discounts in one row.
 
@@ -61,12 +73,9 @@ def category_brand_performance(sales: DataFrame, products: DataFrame) -> DataFra
 
 def geographic_performance(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Buyers, orders, units and revenue by where the customers now live, best first."""
-    return (
-        with_location(sales.select("customer_id", *MEASURED), customers)
-        .groupBy("country", "region")
-        .agg(F.count_distinct("customer_id").alias("active_customers"), *sales_measures())
-        .orderBy(F.desc("total_revenue"), "country", "region")
-    )
+    located = with_location(sales.select("customer_id", *MEASURED), customers)
+    regions = buyers_and_sales(located, lambda rows, *measures: rows.groupBy("country", "region").agg(*measures))
+    return regions.orderBy(F.desc("total_revenue"), "country", "region")
 
 
 def cohort_retention(sales: DataFrame) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import percentage
 from tillhouse.operators.lookup import lookup
-from tillhouse.reports.business import MEASURED, sales_measures, with_location
+from tillhouse.reports.business import MEASURED, buyers_and_sales, with_location
 from tillhouse.runtime import materialize
 from tillhouse.schemas import REFERENCES, SALES
 from tillhouse.sources.dataset import Tables
+from tillhouse.sources.files import replace_output
 
 # The attributes that the extract takes from the dimension behind each reference.
 ATTRIBUTES = {
@@ -43,8 +44,8 @@ def flatten(tables: Tables) -> DataFrame:
 
 def save_extract(tables: Tables, folder: str) -> DataFrame:
     """Write the wide table as Parquet to ``<folder>/dashboard_extract``, in place of the last one, and scan it."""
-    wide, path = flatten(tables), f"{folder}/dashboard_extract"
-    wide.write.parquet(path, mode="overwrite")
+    wide = flatten(tables)
+    path = replace_output(wide.sparkSession, folder, "dashboard_extract", wide.write.parquet)
     return wide.sparkSession.read.schema(wide.schema).parquet(path)
 
 
@@ -78,8 +79,8 @@ def geographic_rollup(sales: DataFrame, customers: DataFrame) -> DataFrame:
     )
     grains = [[quarter, "country", "region"], [quarter, "country"], [quarter]]
     grain = F.when(F.grouping("country") == 1, "total").when(F.grouping("region") == 1, "country").otherwise("region")
-    rolled = orders.groupingSets(grains, *grains[0]).agg(
-        grain.alias("grain"), F.count_distinct("customer_id").alias("active_customers"), *sales_measures()
+    rolled = buyers_and_sales(
+        orders, lambda rows, *measures: rows.groupingSets(grains, *grains[0]).agg(grain.alias("grain"), *measures)
     )
     return rolled.select(
         quarter, "grain", "country", "region", "active_customers", "total_orders", "units_sold", "total_revenue"

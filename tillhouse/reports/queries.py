@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.reports import business, customers, dashboard, estimates, trends
+from tillhouse.reports import business, customers, dashboard, estimates, products, trends
 from tillhouse.runtime import scratch_folder
 from tillhouse.schemas import STORED
 from tillhouse.sources.dataset import read_sales, read_table, read_tables
@@ -94,6 +94,16 @@ def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.top_products(*_sales_and("dim_products", spark, data_dir))
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's change in revenue on the year before, by volume, price, and products gained and lost."""
+    return products.revenue_bridge(*_sales_and("dim_products", spark, data_dir))
+
+
+def inventory_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product's class by revenue and the days its stock lasts, to find shortages and dead stock."""
+    return products.inventory_review(*_sales_and("dim_products", spark, data_dir))
+
+
 def geographic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly sales per region, with country subtotals and a total."""
     return dashboard.geographic_rollup(*_sales_and("dim_customers", spark, data_dir))

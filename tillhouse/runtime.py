@@ -7,11 +7,15 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.sources.files import SharedPath
+
 T = TypeVar("T")
 
 SESSION_DEFAULTS = {
@@ -24,12 +28,13 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # A load reads its cached batch only a few times, and compressing it doubles the cost of filling the cache.
-    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
 
+# The scratch paths handed out inside the innermost ``scratch_scope``.
+_SCOPED: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
+
 
 def start_session(name: str = "tillhouse", config: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Every job also runs on a session of your own."""
@@ -49,9 +54,29 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     if not shared:
         if not is_single_process(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/tillhouse-{context.applicationId}/{label}-{uuid.uuid4().hex}"
+        shared = _single_process_folder()
+    path = f"{shared.rstrip('/')}/tillhouse-{context.applicationId}/{label}-{uuid.uuid4().hex}"
+    if (scoped := _SCOPED.get()) is not None:
+        scoped.append(path)
+    return path
+
+
+@cache
+def _single_process_folder() -> str:
+    return tempfile.mkdtemp(prefix="tillhouse-")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release the scratch folders that a block of work made when it ends, so long-running jobs keep none."""
+    made: list[str] = []
+    token = _SCOPED.set(made)
+    try:
+        yield
+    finally:
+        _SCOPED.reset(token)
+        for path in made:
+            SharedPath(spark, path).remove()
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
@@ -95,5 +120,5 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     """
     actions = list(actions)
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [job.result() for job in running]

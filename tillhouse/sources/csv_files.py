@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.runtime import run_together
+from tillhouse.sources.files import replace_output
 
 CSV_DIALECT = {
     "header": "true",
@@ -40,10 +41,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 def save_csv(frame: DataFrame, folder: str, name: str) -> DataFrame:
     """Save a frame as ``<folder>/<name>``, in place of its previous edition, and scan what was saved.
 
-    Part files follow the frame's order. Nothing else in ``folder`` is touched.
+    Part files follow the frame's order. The previous edition stays in place until the new one is complete.
     """
-    path = f"{folder}/{name}"
-    frame.write.options(**CSV_DIALECT).csv(path, mode="overwrite")
+    path = replace_output(frame.sparkSession, folder, name, frame.write.options(**CSV_DIALECT).csv)
     return read_csv(frame.sparkSession, path, frame.schema)
 
 

@@ -4,49 +4,68 @@ Jobs only ever write new folders. A small JSON file, the *edition*, lists the fo
 each table, and publishing is the creation of the next such file. Readers open the highest one, so
 they never see half a load, and a failed job leaves nothing to clean up before it runs again.
 
-Large tables are kept by month of ``sale_date``: a job writes the months it changes, and the next
-edition points to the existing folders for all others.
+Large tables are kept in numbered parts, by default the months of ``sale_date``: a job writes the parts
+it changes, and the next edition points to the existing folders for all others.
 """
 
 from __future__ import annotations
 
+import calendar
 import json
 import uuid
-from collections.abc import Collection
-from dataclasses import asdict, dataclass, field
+from collections import Counter
+from collections.abc import Callable, Collection
+from dataclasses import asdict, dataclass, field, replace
+from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.sources.files import SharedPath
 
-# A month that has gathered this many folders is rewritten as one, which keeps listings short.
-MAX_FOLDERS_PER_MONTH = 16
+# A part that has gathered this many folders is rewritten as one, which keeps listings short.
+MAX_FOLDERS_PER_PART = 16
 
 
-def _storage_month() -> Column:
-    return F.expr("year(sale_date) * 100 + month(sale_date)")
+class Partitioning(NamedTuple):
+    """What a table's parts are called, the SQL that gives a row's part, and the column each part is sorted by."""
 
+    name: str
+    number: str
+    order: str
 
-def months_in(frame: DataFrame) -> set[int]:
-    """The months, as ``yyyymm``, in which a frame has a ``sale_date``. The calendar bounds their number."""
-    return {row[0] for row in frame.select(_storage_month()).distinct().collect()}
+    def parts_in(self, frame: DataFrame) -> set[int]:
+        return {row[0] for row in frame.selectExpr(self.number).distinct().collect()}
 
 
-@dataclass
+# Months are numbered as ``yyyymm``. The calendar bounds how many there are.
+MONTHS = Partitioning("month", "year(sale_date) * 100 + month(sale_date)", "sale_date")
+
+
+def in_months(rows: DataFrame, months: Collection[int]) -> DataFrame:
+    """The rows dated in some months. The range of days lets Parquet skip row groups."""
+    if not months:
+        return rows.limit(0)
+    first, last = divmod(min(months), 100), divmod(max(months), 100)
+    in_range = F.col("sale_date").between(date(*first, 1), date(*last, calendar.monthrange(*last)[1]))
+    return rows.where(in_range & F.expr(MONTHS.number).isin(sorted(months)))
+
+
+@dataclass(frozen=True)
 class _Folders:
-    """Where a table's rows are: a ``whole`` folder less its ``superseded`` months, plus ``monthly`` ones."""
+    """Where a table's rows are: a ``whole`` folder, or only its ``remaining`` months, plus the folders of ``parts``."""
 
     whole: str | None = None
-    superseded: list[int] = field(default_factory=list)
-    monthly: dict[str, int] = field(default_factory=dict)
+    remaining: list[int] | None = None
+    parts: dict[str, int] = field(default_factory=dict)
 
 
 class Edition:
     """The tables under ``root`` as last published, and the changes staged for the next publication.
 
-    ``flags`` name facts about the tables, and are published with them.
+    ``notes`` hold small facts about the tables, and are published with them.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -55,21 +74,21 @@ class Edition:
         self.number = int(published.removesuffix(".json")) if published else 0
         listed = json.loads(self._listing(self.number).read_text()) if published else {}
         self._tables = {name: _Folders(**folders) for name, folders in listed.get("tables", {}).items()}
-        self.flags = set(listed.get("flags", ()))
+        self.notes = listed.get("notes", {})
 
-    def scan(self, name: str, schema: StructType | str, months: Collection[int] | None = None) -> DataFrame:
-        """A table, or only the given months of it. A table that was never written is empty."""
+    def scan(self, name: str, schema: StructType | str, parts: Collection[int] | None = None) -> DataFrame:
+        """A table, or only the given parts of it. A table that was never written is empty."""
         folders = self._tables.get(name, _Folders())
-        monthly = [path for path, month in folders.monthly.items() if months is None or month in months]
-        rows = self._parquet(schema, monthly)
-        if folders.whole is None or (months is not None and set(months) <= set(folders.superseded)):
+        paths = [path for path, part in folders.parts.items() if parts is None or part in parts]
+        rows = self._parquet(schema, paths)
+        if folders.whole is None:
             return rows
         whole = self._parquet(schema, [folders.whole])
-        if months is not None:
-            whole = whole.where(_storage_month().isin(sorted(set(months) - set(folders.superseded))))
-        elif folders.superseded:
-            whole = whole.where(~_storage_month().isin(folders.superseded))
-        return whole.unionByName(rows) if monthly else whole
+        if folders.remaining:
+            whole = in_months(whole, [month for month in folders.remaining if parts is None or month in parts])
+        elif parts is not None:
+            whole = in_months(whole, parts)
+        return whole.unionByName(rows) if paths else whole
 
     def is_blank(self, name: str) -> bool:
         """Whether a table has no folder at all."""
@@ -79,39 +98,56 @@ class Edition:
         """Stage existing Parquet data as a table, without copying or ever changing it; ``None`` is empty."""
         self._tables[name] = _Folders(whole=path and SharedPath(self.spark, path).qualified())
 
+    def keep_as(self, name: str, other: str) -> None:
+        """Stage a table's present rows as the table ``other`` too, without copying them."""
+        self._tables[other] = self._tables.get(name, _Folders())
+
     def write(self, name: str, rows: DataFrame) -> None:
         """Stage ``rows`` as the whole table."""
         folder = self._new_folder(name)
         rows.write.parquet(self._located(folder))
         self._tables[name] = _Folders(whole=folder)
 
-    def write_months(self, name: str, rows: DataFrame, replaced: Collection[int] = ()) -> None:
-        """Stage ``rows`` as the whole of the ``replaced`` months, and as additions to any other month."""
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Stage ``rows``, without a shuffle, as a further part numbered like the next edition, and scan them."""
+        folders, folder = self._tables.get(name, _Folders()), self._new_folder(name)
+        rows.write.parquet(self._located(folder))
+        self._tables[name] = replace(folders, parts=folders.parts | {folder: self.number + 1})
+        return self._parquet(rows.schema, [folder])
+
+    def write_parts(
+        self,
+        name: str,
+        rows: DataFrame,
+        replaced: Collection[int] = (),
+        by: Partitioning = MONTHS,
+        compact: Callable[[DataFrame], DataFrame] = lambda held: held,
+    ) -> None:
+        """Stage ``rows`` as the whole of the ``replaced`` parts, and as additions to any other part.
+
+        When a part's many folders are folded into one, ``compact`` may drop the rows it no longer needs.
+        """
         folders = self._tables.get(name, _Folders())
-        held = list(folders.monthly.values())
-        crowded = {month for month in held if held.count(month) >= MAX_FOLDERS_PER_MONTH} - set(replaced)
+        held = Counter(folders.parts.values())
+        crowded = {part for part, count in held.items() if count >= MAX_FOLDERS_PER_PART} - set(replaced)
         if crowded:
-            rows = rows.unionByName(self.scan(name, rows.schema, crowded))
+            rows = rows.unionByName(compact(self.scan(name, rows.schema, crowded)))
         replaced = crowded | set(replaced)
 
         folder = self._new_folder(name)
-        # Rebalancing gives each month few files, yet splits a large month over many tasks.
-        by_month = rows.withColumn("month", _storage_month()).hint("rebalance", "month")
-        by_month.sortWithinPartitions("month", "sale_date").write.partitionBy("month").parquet(self._located(folder))
-
-        written = (part for part in SharedPath(self.spark, self._located(folder)).names() if part.startswith("month="))
-        monthly = {path: month for path, month in folders.monthly.items() if month not in replaced}
-        monthly |= {f"{folder}/{part}": int(part.removeprefix("month=")) for part in written}
-        whole, superseded = folders.whole, {*folders.superseded, *replaced}
-        if whole and replaced and months_in(self._parquet(rows.schema, [whole])) <= superseded:
-            whole = None
-        self._tables[name] = _Folders(whole, sorted(superseded) if whole else [], monthly)
+        # Rebalancing gives each part few files, yet splits a large part over many tasks.
+        dealt = rows.withColumn(by.name, F.expr(by.number)).hint("rebalance", by.name)
+        dealt.sortWithinPartitions(by.name, by.order).write.partitionBy(by.name).parquet(self._located(folder))
+
+        written = (entry for entry in SharedPath(self.spark, self._located(folder)).names() if "=" in entry)
+        parts = {path: part for path, part in folders.parts.items() if part not in replaced}
+        parts |= {f"{folder}/{entry}": int(entry.partition("=")[2]) for entry in written}
+        self._tables[name] = replace(self._superseding(folders, replaced), parts=parts)
 
     def publish(self) -> None:
         """Show all staged changes at once. Raises ``FileExistsError`` if another job published first."""
         tables = {name: asdict(folders) for name, folders in sorted(self._tables.items())}
-        listing = {"tables": tables, "flags": sorted(self.flags)}
-        self._listing(self.number + 1).create_text(json.dumps(listing, indent=2))
+        self._listing(self.number + 1).create_text(json.dumps({"tables": tables, "notes": self.notes}, indent=2))
         self.number += 1
 
     def obsolete_folders(self) -> list[str]:
@@ -120,9 +156,9 @@ class Edition:
         Folders of a job that may still be running are left out. Readers of an older edition may need the others.
         """
         in_use = {
-            path.partition("/month=")[0]
+            "/".join(path.split("/")[:3])
             for folders in self._tables.values()
-            for path in (folders.whole or "", *folders.monthly)
+            for path in (folders.whole or "", *folders.parts)
         }
         finished = (
             f"tables/{table}/{name}"
@@ -132,6 +168,14 @@ class Edition:
         )
         return [self._located(folder) for folder in finished if folder not in in_use]
 
+    def _superseding(self, folders: _Folders, months: set[int]) -> _Folders:
+        """Stop reading some months from the whole folder. Only the first time does that look at its dates."""
+        if not folders.whole or not months:
+            return folders
+        held = folders.remaining or MONTHS.parts_in(self._parquet("sale_date date", [folders.whole]))
+        remaining = sorted(set(held) - months)
+        return _Folders(folders.whole, remaining) if remaining else _Folders()
+
     def _listing(self, number: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.root}/editions/{number:010d}.json")
 

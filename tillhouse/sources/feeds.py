@@ -15,7 +15,11 @@ from tillhouse.runtime import spread
 from tillhouse.schemas import CLEANED_COLUMNS, LANDED_ROWS_SCHEMA, LINES_SCHEMA, ddl
 from tillhouse.sources.csv_files import CSV_READING
 from tillhouse.sources.files import SharedPath, require_input
-from tillhouse.sources.landing import landed_lines, number_records, scan_records
+from tillhouse.sources.landing import landed_lines
+from tillhouse.sources.records import landed_rows, scan_text
+
+# Bounds the work that a failure can undo when a stream starts on a long backlog.
+FILES_PER_TRIGGER = 2_000
 
 
 class Feed(Enum):
@@ -25,8 +29,6 @@ class Feed(Enum):
     """Parquet files of typed lines, numbered by ``batch_no`` and ``line_id``."""
     CSV = "csv"
     """Till exports with a header, each file being one delivery."""
-    SPLITTABLE_CSV = "splittable-csv"
-    """Till exports without line breaks inside fields, so that many tasks can share a file."""
     LANDED_ROWS = "landed-rows"
     """Parquet files holding the unparsed records of till exports."""
     CLEANED = "cleaned"
@@ -34,10 +36,12 @@ class Feed(Enum):
 
     def scan(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
         """The files' rows under this feed's declared schema."""
-        if self in (Feed.CSV, Feed.SPLITTABLE_CSV):
-            return scan_records(reader, path, multi_line=self is Feed.CSV)
+        if self is Feed.CSV:
+            return scan_text(reader, path)
         if self is Feed.CLEANED:
-            return reader.schema(ddl(CLEANED_COLUMNS)).options(**CSV_READING).csv(path)
+            # The part files of one save differ only in their numbers; the rest of the name tells saves apart.
+            save = F.regexp_replace("_metadata.file_path", r"part-\d+-(.*)-c\d+\.csv$", "$1").alias("file_name")
+            return reader.schema(ddl(CLEANED_COLUMNS)).options(**CSV_READING).csv(path).select("*", save)
         return reader.schema(LINES_SCHEMA if self is Feed.LINES else LANDED_ROWS_SCHEMA).parquet(path)
 
     def to_lines(self, scanned: DataFrame) -> DataFrame:
@@ -47,13 +51,13 @@ class Feed(Enum):
         if self is Feed.CLEANED:
             texts = {name: unless_missing_token(F.col(name)) for name, kind in scanned.dtypes if kind == "string"}
             return spread(scanned, "line_id").withColumns({**texts, "batch_no": F.lit(0), "received_at": wall_time()})
-        return landed_lines(spread(scanned if self is Feed.LANDED_ROWS else number_records(scanned), "row_id"))
+        return landed_lines(spread(scanned if self is Feed.LANDED_ROWS else landed_rows(scanned), "row_id"))
 
 
 def read_feed(spark: SparkSession, path: str, feed: Feed = Feed.LINES) -> DataFrame:
-    """All invoice lines at ``path``. Raises ``FileNotFoundError`` at once if nothing is there."""
+    """All invoice lines at or below ``path``. Raises ``FileNotFoundError`` at once if nothing is there."""
     require_input(spark, path)
-    scanned = feed.scan(spark.read, path)
+    scanned = feed.scan(spark.read.option("recursiveFileLookup", True), path)
     if not scanned.inputFiles():
         raise FileNotFoundError(f"No finished file has landed in {path}")
     return feed.to_lines(scanned)

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
+# Beside saved outputs, the folder that holds their drafts and earlier versions until a retention job expires them.
+REPLACED = "_replaced"
+
 
 class SharedPath:
     """A path on the cluster's storage, reached through Hadoop's file system interface."""
@@ -36,6 +40,23 @@ class SharedPath:
         matches = self._files.globStatus(self._path.suffix(f"/{pattern}"))
         return matches[-1].getPath().getName() if matches else None
 
+    def files_by_age(self, suffix: str) -> list[str]:
+        """The names of this folder's visible files with a suffix, oldest first."""
+        entries = (entry for entry in self._files.listStatus(self._path) if entry.isFile())
+        dated = sorted((entry.getModificationTime(), entry.getPath().getName()) for entry in entries)
+        return [name for _, name in dated if name.endswith(suffix) and not name.startswith(("_", "."))]
+
+    def move_to(self, path: str) -> None:
+        """Rename this file or folder to an unused path on the same file system."""
+        target = SharedPath(self._spark, path)
+        self._files.mkdirs(target._path.getParent())
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise FileExistsError(path)
+
+    def remove(self) -> None:
+        """Delete a scratch folder that this run has made."""
+        self._files.delete(self._path, True)
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:
@@ -55,6 +76,22 @@ class SharedPath:
             raise FileExistsError(self._path.toString())
 
 
+def replace_output(spark: SparkSession, folder: str, name: str, write: Callable[[str], None]) -> str:
+    """Have ``write`` fill a draft, then switch it in as ``<folder>/<name>``. A failed write leaves the old output."""
+    path = f"{folder}/{name}"
+    draft = f"{folder}/{REPLACED}/{name}-{uuid.uuid4().hex}"
+    write(draft)
+    set_aside(spark, folder, name)
+    SharedPath(spark, draft).move_to(path)
+    return path
+
+
+def set_aside(spark: SparkSession, folder: str, name: str) -> None:
+    """Take ``<folder>/<name>``, if there is one, out of readers' sight. It is kept, not deleted."""
+    if (old := SharedPath(spark, f"{folder}/{name}")).exists():
+        old.move_to(f"{folder}/{REPLACED}/{name}-{uuid.uuid4().hex}")
+
+
 def require_input(spark: SparkSession, path: str) -> None:
     """Raise ``FileNotFoundError`` unless something has landed at ``path``."""
     if not SharedPath(spark, path).exists():

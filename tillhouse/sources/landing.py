@@ -10,10 +10,8 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.readwriter import DataFrameReader
-from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.functions.dates import wall_time
 from tillhouse.functions.numbers import parse_number
@@ -25,41 +23,6 @@ from tillhouse.schemas import RAW_COLUMNS, RawColumn
 _TEXTS = [column for column in RAW_COLUMNS if column.type == "string"]
 _NUMBERS = [column for column in RAW_COLUMNS if column.type != "string"]
 
-# monotonically_increasing_id() counts the rows of a task in its lower 33 bits.
-_ROWS_PER_SPLIT = 1 << 33
-
-
-def scan_records(reader: DataFrameReader | DataStreamReader, path: str, multi_line: bool = True) -> DataFrame:
-    """The text of each record in the ``*.csv`` files at ``path``, with the ``split`` it came from.
-
-    Spark's reader finds where records end. Declaring a single field makes it hand over every wider
-    record whole. Line breaks inside quotes need ``multi_line``, which reads each file in one task;
-    turn it off to split very large files that have none.
-    """
-    records = (
-        reader.schema("only_field string, record string")
-        .options(columnNameOfCorruptRecord="record", escape='"', multiLine=multi_line, pathGlobFilter="*.csv")
-        .csv(path)
-    )
-    quote = F.lit('"')
-    requoted = F.concat(quote, F.replace("only_field", quote, F.lit('""')), quote)
-    split = F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.file_block_start")
-    return records.select(split.alias("split"), F.coalesce("record", requoted, F.lit("")).alias("row_text"))
-
-
-def number_records(records: DataFrame) -> DataFrame:
-    """Turn scanned records into landed rows. Files go by their full path and arrive by modification time."""
-    # One row per input split, which is no more than Spark's own file listing holds.
-    splits = records.select("split").distinct().withColumn("split_no", F.row_number().over(Window.orderBy("split")))
-    counted = records.withColumn("serial", F.monotonically_increasing_id() % _ROWS_PER_SPLIT)
-    rows = counted.join(materialize(splits, "splits"), "split").select(
-        (F.col("split_no") * _ROWS_PER_SPLIT + F.col("serial")).alias("row_id"),
-        # Spark gives the path as a URI, where a plus sign stands for itself.
-        F.expr("url_decode(replace(split.file_path, '+', '%2B'))").alias("file_name"),
-        F.ltrim("row_text", F.lit("\N{BYTE ORDER MARK}")).alias("row_text"),
-    )
-    return materialize(rows, "landed-rows")
-
 
 def is_finished() -> Column:
     """Whether a row's file has been uploaded completely."""
@@ -111,7 +74,8 @@ def typed_records(rows: DataFrame) -> DataFrame:
         for index, (name, kind, _) in enumerate(columns)
     }
     in_order = (typed[column.name] for column in RAW_COLUMNS)
-    return bound.selectExpr("row_id", "file_name", "surplus > 0 AS malformed", *in_order, "header_id", "row_text")
+    carried = (name for name in rows.columns if name not in ("row_id", "file_name"))
+    return bound.selectExpr("row_id", "file_name", "surplus > 0 AS malformed", *in_order, "header_id", *carried)
 
 
 def _picked(places: str, read: Callable[[Column], Column]) -> Column:

@@ -1,20 +1,39 @@
-"""The star-schema warehouse: six tables, a quarantine and saved reports under one location."""
+"""The star-schema warehouse: six tables, a quarantine and saved reports under one location.
+
+Two kinds of side table travel with the six. The *journal* holds the sale lines loaded since a *baseline*
+of the tables, so that deliveries can be put in order or taken back afterwards. The *strays* are the few
+sales whose id is not the hash of their row. Every other id tells its month, so a load reads only the months
+it offers. Two sales of different months whose 64-bit ids collide both stay, for the audit of sale ids to report.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Collection
+from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import sale_id
 from tillhouse.operators.merge import update, upsert
-from tillhouse.runtime import cached, scratch_folder
+from tillhouse.runtime import cached, run_together, scratch_folder
 from tillhouse.schemas import DIMENSIONS, SALE_KEY, SALES, STAR, Table
 from tillhouse.sources.dataset import read_table, table_path
-from tillhouse.sources.editions import Edition, months_in
+from tillhouse.sources.editions import MONTHS, Edition
+
+JOURNAL = "journal"
+
+_STRAYS, _STRAYS_SCHEMA = "stray_sales", "sale_id string, sale_date date"
+
+
+class Merged(NamedTuple):
+    """What a merge found: offered keys that were stored or new, stored rows that change, and the revenue added."""
 
-_CERTIFIED = "sale ids match their rows"
+    matched: int
+    inserted: int
+    corrected: int
+    revenue_change: Decimal = Decimal(0)
 
 
 class Warehouse(Edition):
@@ -34,7 +53,9 @@ class Warehouse(Edition):
         warehouse = cls(spark, location)
         for table in STAR:
             warehouse.link(table.name, None)
-        warehouse.revoke_certificate()
+        warehouse.link(_STRAYS, None)
+        warehouse.notes = {_STRAYS: "listed"}
+        warehouse.settle()
         return warehouse
 
     @classmethod
@@ -46,6 +67,8 @@ class Warehouse(Edition):
         warehouse = cls.empty(spark, location or scratch_folder(spark, "warehouse"))
         for table in STAR:
             warehouse.link(table.name, table_path(data_dir, table.name))
+        del warehouse.notes[_STRAYS]
+        warehouse.settle()
         warehouse.publish()
         return warehouse
 
@@ -55,7 +78,9 @@ class Warehouse(Edition):
         warehouse = cls.empty(spark, location)
         for table in DIMENSIONS:
             warehouse.write(table.name, read_table(spark, data_dir, table.name))
-        warehouse.write_months(SALES.name, read_table(spark, data_dir, SALES.name))
+        warehouse.write_parts(SALES.name, read_table(spark, data_dir, SALES.name))
+        warehouse._list_strays()
+        warehouse.settle()
         warehouse.publish()
         return warehouse
 
@@ -80,45 +105,85 @@ class Warehouse(Edition):
         for name, frame in self.tables().items():
             frame.createOrReplaceTempView(name)
 
-    def certify_ids(self) -> bool:
-        """Check that every sale id is the hash of its row, and if so let later loads rely on it.
+    def baseline(self, table: Table, months: Collection[int] | None = None) -> DataFrame:
+        """Scan a table as it was before the journal's first line."""
+        return self.scan(f"baseline_{table.name}", table.schema, months)
 
-        An id then tells its month, so a load reads only the months it offers. The price is that two
-        sales of different months whose 64-bit ids collide both stay, for the audit of sale ids to report.
-        """
-        is_sound = self.table(SALES).where(F.col(SALES.key) != sale_id(*map(F.col, SALE_KEY))).isEmpty()
-        if is_sound:
-            self.flags.add(_CERTIFIED)
-            self.publish()
-        return is_sound
-
-    def revoke_certificate(self) -> None:
-        """Stage the end of ``certify_ids``, before merging sales whose ids are taken on trust."""
-        self.flags.discard(_CERTIFIED)
-
-    def merge(self, table: Table, offered: DataFrame) -> None:
-        """Stage an upsert of rows with unique keys. Known rows change only in the ``overwritten`` columns."""
-        if table is not SALES:
-            self.write(table.name, upsert(self.table(table), offered, table.key, table.overwritten))
-        elif self.is_blank(SALES.name):
-            self.write_months(SALES.name, offered.select(SALES.columns))
-        else:
-            self._merge_sales(offered)
-
-    def _merge_sales(self, offered: DataFrame) -> None:
-        """Append new sales to their months, and rewrite only the months in which a sale really changes.
-
-        Unless the ids are certified, known sales are looked up in four columns of all months: a stored
-        id need not agree with its row's date, and must still stay unique.
+    def settle(self) -> None:
+        """Stage the present tables as the baseline, with an empty journal. What they hold is then final."""
+        for table in STAR:
+            self.keep_as(table.name, f"baseline_{table.name}")
+        self.link(JOURNAL, None)
+
+    def months_holding(self, sales: DataFrame) -> set[int]:
+        """The months in which the ids of some sales, derived from their rows, can be stored."""
+        months, _ = run_together(self.spark, [lambda: MONTHS.parts_in(sales), self._require_strays])
+        if self.is_blank(_STRAYS):
+            return months
+        return months | MONTHS.parts_in(self.scan(_STRAYS, _STRAYS_SCHEMA).join(sales.select(SALES.key), SALES.key))
+
+    def merge(self, table: Table, offered: DataFrame, foreign_ids: bool = False) -> Merged:
+        """Stage an upsert of rows with unique keys. Known rows change only in the ``overwritten`` columns.
+
+        Nothing is written unless something changes. Set ``foreign_ids`` for sales whose ids are taken on trust.
         """
-        key, values = SALES.key, F.struct(*SALES.overwritten)
         with cached(offered):
-            # This also fills the cache, so the joins below know the batch's size and broadcast a small one.
-            offered_months = months_in(offered)
-            searched = self.table(SALES, offered_months if _CERTIFIED in self.flags else None)
-            stored = searched.select(key, "sale_date", values.alias("stored"))
-            with cached(stored.join(offered.select(key, *SALES.overwritten), key)) as known:
-                corrections = known.where(values != F.col("stored"))
-                months = months_in(corrections)
-                corrected = update(self.table(SALES, months), corrections, [key, "sale_date"], SALES.overwritten)
-                self.write_months(SALES.name, corrected.unionByName(offered.join(known, key, "anti")), months)
+            return self._merge_sales(offered, foreign_ids) if table is SALES else self._merge_dimension(table, offered)
+
+    def _merge_dimension(self, table: Table, offered: DataFrame) -> Merged:
+        stored = self.table(table)
+        found = Merged(*_compared(table, offered, stored).selectExpr(*_TALLIES).first())
+        if found.inserted or found.corrected:
+            self.write(table.name, upsert(stored, offered, table.key, table.overwritten))
+        return found
+
+    def _merge_sales(self, offered: DataFrame, foreign_ids: bool) -> Merged:
+        """Append new sales to their months, and rewrite only the months in which a sale really changes."""
+        if self.is_blank(SALES.name):
+            count, revenue = offered.selectExpr("count(*)", "ifnull(sum(total_sale_amount), 0)").first()
+            self.write_parts(SALES.name, offered.select(SALES.columns))
+            if foreign_ids:
+                self._list_strays()
+            return Merged(0, count, 0, revenue)
+
+        has_strays = foreign_ids and not _strays_among(offered).isEmpty()
+        searched = self.table(SALES, None if has_strays else self.months_holding(offered))
+        with cached(_compared(SALES, offered, searched, "sale_date")) as compared:
+            *counts, months = compared.withColumn("sale_date", F.col("stored.sale_date")).selectExpr(
+                *_TALLIES,
+                "ifnull(sum(total_sale_amount - ifnull(stored.total_sale_amount, 0)), 0)",
+                f"collect_set({MONTHS.number}) FILTER (WHERE differs)",
+            ).first()
+            found = Merged(*counts)
+            if found.inserted or found.corrected:
+                corrections = compared.where("differs").select(SALES.key, "stored.sale_date", *SALES.overwritten)
+                corrected = update(self.table(SALES, months), corrections, [SALES.key, "sale_date"], SALES.overwritten)
+                new = compared.where("stored IS NULL").select(SALES.columns)
+                self.write_parts(SALES.name, corrected.unionByName(new), months)
+        if has_strays:
+            self._list_strays()
+        return found
+
+    def _require_strays(self) -> None:
+        if _STRAYS not in self.notes:
+            self._list_strays()
+
+    def _list_strays(self) -> None:
+        self.write(_STRAYS, _strays_among(self.table(SALES)))
+        if self.scan(_STRAYS, _STRAYS_SCHEMA).isEmpty():
+            self.link(_STRAYS, None)
+        self.notes[_STRAYS] = "listed"
+
+
+_TALLIES = ("count(stored)", "count(*) - count(stored)", "count_if(differs)")
+
+
+def _compared(table: Table, offered: DataFrame, stored: DataFrame, *also: str) -> DataFrame:
+    """The offered rows, each with what is ``stored`` under its key and whether that ``differs`` from it."""
+    known = stored.select(table.key, F.struct(table.key, *table.overwritten, *also).alias("stored"))
+    changes = " OR ".join(["false", *(f"stored.{name} IS DISTINCT FROM {name}" for name in table.overwritten)])
+    return offered.join(known, table.key, "left").withColumn("differs", F.expr(f"stored IS NOT NULL AND ({changes})"))
+
+
+def _strays_among(sales: DataFrame) -> DataFrame:
+    return sales.where(F.col(SALES.key) != sale_id(*map(F.col, SALE_KEY))).select(SALES.key, "sale_date")

@@ -3,6 +3,7 @@
 The state is the set of months in which each customer bought. A trigger adds the months that are new,
 takes the customers they belong to out of the counts and puts them back in with their full history.
 A late sale thus moves its customer to an earlier cohort, and a repeated trigger changes nothing.
+The state is kept in buckets by a hash of the customer, and a trigger reads only its customers' buckets.
 """
 
 from __future__ import annotations
@@ -16,11 +17,11 @@ from tillhouse.reports.customers import active_months, retention_counts, with_co
 from tillhouse.runtime import cached, run_together
 from tillhouse.schemas import Field
 from tillhouse.settings import Rules
-from tillhouse.sources.editions import Edition
+from tillhouse.sources.editions import Edition, Partitioning
 from tillhouse.streaming.running import Totals, start
 
 _ACTIVITY = "activity"
-_ACTIVITY_SCHEMA = "customer_id string, sale_date date"
+_ACTIVITY_SCHEMA = "customer_id string, activity_month date"
 _RETENTION = Totals(
     "cohort_activity",
     keys=(Field("cohort", "string"), Field("retention_period_month", "int")),
@@ -29,15 +30,22 @@ _RETENTION = Totals(
 
 
 def keep_cohort_activity(
-    lines: DataFrame, history: DataFrame, location: str, rules: Rules, interval: str | None = None
+    lines: DataFrame, history: DataFrame, location: str, rules: Rules, interval: str | None = None, buckets: int = 32
 ) -> StreamingQuery:
-    """Keep the active customers per cohort and month current, starting from the stored sales in ``history``."""
+    """Keep the active customers per cohort and month current, starting from the stored sales in ``history``.
+
+    The first start fixes the number of ``buckets``. Choose one for each few hundred megabytes of expected state.
+    """
     root = f"{location}/{_RETENTION.name}"
-    if not Edition(history.sparkSession, root).number:
-        _add_activity(history, root)
+    if not (first := Edition(history.sparkSession, root)).number:
+        first.notes["buckets"] = buckets
+        _add_activity(history, first)
+
+    def add(arrived: DataFrame, _trigger_no: int) -> None:
+        _add_activity(arrived, Edition(arrived.sparkSession, root))
+
     purchases = sale_lines(lines, rules).select("customer_id", "sale_date")
-    writer = purchases.writeStream.foreachBatch(lambda arrived, _trigger_no: _add_activity(arrived, root))
-    return start(writer, location, _RETENTION.name, interval)
+    return start(purchases.writeStream.foreachBatch(add), location, _RETENTION.name, interval)
 
 
 def cohort_activity(spark: SparkSession, location: str) -> DataFrame:
@@ -46,17 +54,17 @@ def cohort_activity(spark: SparkSession, location: str) -> DataFrame:
     return sized.select("cohort", "retention_period_month", "cohort_size", "active_customer_count")
 
 
-def _add_activity(purchases: DataFrame, root: str) -> None:
-    edition = Edition(purchases.sparkSession, root)
-    known = edition.scan(_ACTIVITY, _ACTIVITY_SCHEMA).withColumnRenamed("sale_date", "activity_month")
-    with (
-        cached(active_months(purchases)) as offered,
-        cached(known.join(offered, "customer_id", "semi")) as before,
-    ):
+def _add_activity(purchases: DataFrame, edition: Edition) -> None:
+    buckets = Partitioning("bucket", f"pmod(hash(customer_id), {edition.notes['buckets']})", "customer_id")
+
+    def history_of(offered: DataFrame) -> DataFrame:
+        return edition.scan(_ACTIVITY, _ACTIVITY_SCHEMA, buckets.parts_in(offered)).join(offered, "customer_id", "semi")
+
+    with cached(active_months(purchases)) as offered, cached(history_of(offered)) as before:
         added = offered.join(before, offered.columns, "anti")
         withdrawn = retention_counts(before).withColumn("active_customer_count", -F.col("active_customer_count"))
         steps = [
-            lambda: edition.write_months(_ACTIVITY, added.withColumnRenamed("activity_month", "sale_date")),
+            lambda: edition.write_parts(_ACTIVITY, added, by=buckets),
             lambda: _RETENTION.add(edition, retention_counts(before.unionByName(added)).unionByName(withdrawn)),
         ]
         run_together(edition.spark, steps)

@@ -2,32 +2,61 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.plans.load import load_lines
+from tillhouse.plans.journal import rebuild
+from tillhouse.plans.load import Load
 from tillhouse.plans.reporting import save_reports
+from tillhouse.runtime import scratch_scope
 from tillhouse.settings import Rules
-from tillhouse.sources.feeds import Feed, stream_feed
+from tillhouse.sources.feeds import FILES_PER_TRIGGER, Feed, stream_feed
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.running import start
 
 
 def watch_folder(
-    spark: SparkSession, folder: str, location: str, rules: Rules, feed: Feed = Feed.LINES, interval: str | None = None
+    spark: SparkSession,
+    folder: str,
+    location: str,
+    rules: Rules,
+    feed: Feed = Feed.LINES,
+    interval: str | None = None,
+    files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> StreamingQuery:
     """Load each file dropped in ``folder`` into the warehouse at ``location`` once, then refresh the reports.
 
-    A trigger takes all waiting deliveries and merges them in their order, which gives the same tables
-    as loading them one by one. A trigger that was cut short is run again, and a repeated merge changes
-    nothing. Drop deliveries in order, each whole, by renaming it into the folder, and under a name of its own.
+    The tables end as after one ordered load, however the deliveries are dropped and wherever the watcher
+    stops. A trigger that was cut short is run again, which changes nothing. Drop each file by renaming it
+    into the folder. A name is taken only once; for senders that reuse names there is ``intake.take_drops``.
     """
 
-    def load(arrived: DataFrame, trigger_no: int) -> None:
+    def take(arrived: DataFrame, trigger_no: int) -> None:
         session = arrived.sparkSession
-        lines = feed.to_lines(arrived).withColumn("trigger_no", F.lit(trigger_no))
-        load_lines(lines, Warehouse.open(session, location), rules)
-        save_reports(session, location)
+        with scratch_scope(session):
+            lines = feed.to_lines(arrived).withColumn("trigger_no", F.lit(trigger_no))
+            _load_in_order(lines, Warehouse.open(session, location), rules)
+            save_reports(session, location)
+
+    files = stream_feed(spark, folder, feed, files_per_trigger)
+    return start(files.writeStream.foreachBatch(take), location, "ingest", interval)
+
 
-    return start(stream_feed(spark, folder, feed).writeStream.foreachBatch(load), location, "ingest", interval)
+def _load_in_order(lines: DataFrame, warehouse: Warehouse, rules: Rules) -> None:
+    """Merge deliveries that follow all earlier ones, and rebuild the rows of any that come late.
+
+    All triggers count as one load until another job publishes between them.
+    """
+    progress = warehouse.notes.get("watcher", {})
+    if progress.get("edition") != warehouse.number:
+        progress = {"load_no": warehouse.number + 1, "newest": []}
+    load = Load.begin(lines, warehouse, rules, load_no=progress["load_no"])
+
+    delivery = F.struct("delivery_no", "delivery_file")
+    oldest, newest = (list(one or ()) for one in load.sales.select(F.min(delivery), F.max(delivery)).first())
+    is_late = bool(oldest) and oldest <= progress["newest"]
+    warehouse.notes["watcher"] = progress | {"edition": warehouse.number + 1, "newest": max(newest, progress["newest"])}
+    load.publish(partial(rebuild, warehouse, load.sales, load.rules) if is_late else load.merge)

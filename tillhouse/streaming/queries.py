@@ -10,12 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.runtime import run_together, scratch_folder
 from tillhouse.settings import PERIOD_RULES
 from tillhouse.sources.dataset import read_sales, read_table, table_path
-from tillhouse.sources.feeds import stream_feed
+from tillhouse.sources.feeds import FILES_PER_TRIGGER, stream_feed
 from tillhouse.streaming import cohorts, revenue, validation
 
-# Bounds the work that a failure can undo when a stream starts on a long backlog.
-FILES_PER_TRIGGER = 2_000
-
 
 def _arriving_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_feed(spark, table_path(data_dir, "invoice_lines"), files_per_trigger=FILES_PER_TRIGGER)

@@ -4,6 +4,7 @@ A *ledger* holds every line that was the last of its sale when it arrived. A tri
 up there, appends those that are later, and adds the difference they make to the totals; nothing is
 summed twice. Ledger and totals are published together, so a repeated trigger finds nothing later and
 adds nothing. The outcome is the same however the lines are cut into files, and in whatever order.
+Superseded lines leave the ledger whenever a month's folders are folded into one.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from tillhouse.operators.merge import collapse, latest
 from tillhouse.runtime import cached, run_together
 from tillhouse.schemas import MONEY, MONEY_TOTAL, SALE_KEY, SALES, Field
 from tillhouse.settings import Rules
-from tillhouse.sources.editions import Edition, months_in
+from tillhouse.sources.editions import MONTHS, Edition
 from tillhouse.streaming.running import Totals, start
 
 _LEDGER = "ledger"
@@ -95,11 +96,11 @@ def _keep(
 ) -> StreamingQuery:
     def apply(arrived: DataFrame, _trigger_no: int) -> None:
         edition = Edition(arrived.sparkSession, f"{location}/{totals.name}")
-        with cached(collapse(arrived, SALE_KEY, ARRIVAL, last=_VERSION)) as offered:
-            ledger = edition.scan(_LEDGER, _LEDGER_SCHEMA, months_in(offered))
+        with cached(_last_lines(arrived)) as offered:
+            ledger = edition.scan(_LEDGER, _LEDGER_SCHEMA, MONTHS.parts_in(offered))
             with cached(_changes(offered, ledger)) as changes:
                 steps = [
-                    lambda: edition.write_months(_LEDGER, changes.select(ledger.columns)),
+                    lambda: edition.write_parts(_LEDGER, changes.select(ledger.columns), compact=_last_lines),
                     lambda: totals.add(edition, to_differences(changes, ledger)),
                 ]
                 run_together(edition.spark, steps)
@@ -109,6 +110,10 @@ def _keep(
     return start(versions.writeStream.foreachBatch(apply), location, totals.name, interval)
 
 
+def _last_lines(versions: DataFrame) -> DataFrame:
+    return collapse(versions, SALE_KEY, ARRIVAL, last=_VERSION)
+
+
 def _changes(offered: DataFrame, ledger: DataFrame) -> DataFrame:
     """The offered lines that are later than the ledger's, with what each adds to the sums."""
     key = list(SALE_KEY)
