@@ -27,7 +27,8 @@ def test_every_pair_with_an_inner_row_meets_in_exactly_one_tile(spark):
         met = [(ids[row], other) for row in range(tile.left) for other in ids[tile.first_partner(row) :]]
         return [[min(pair) for pair in met], [max(pair) for pair in met]]
 
-    members = spark.range(60).selectExpr("id", "0 AS group", "id < 25 AS inner", "3 AS inner_blocks", "4 AS outer_blocks")
+    blocks = ["3 AS inner_blocks", "4 AS outer_blocks"]
+    members = spark.range(60).selectExpr("id", "0 AS group", "id < 25 AS inner", *blocks)
     met = rows(map_tiles(tiled(members, F.col("id")), "one bigint, other bigint", meetings))
     assert met == in_order(pair for pair in combinations(range(60), 2) if pair[0] < 25)
 

@@ -84,5 +84,6 @@ def test_without_training_texts_everything_is_undetermined(spark):
 
 def test_held_out_sample_documents_are_identified(spark, samples):
     truth = spark.read.parquet(f"{samples}/sf0.01/documents.parquet")
-    found = rows(document_languages(spark, f"{samples}/sf0.01").where("held_out").join(truth, "doc_id"), "lang", "lang_pred")
+    held_out = document_languages(spark, f"{samples}/sf0.01").where("held_out")
+    found = rows(held_out.join(truth, "doc_id"), "lang", "lang_pred")
     assert len(found) > 200 and np.mean([lang == predicted for lang, predicted in found]) > 0.98

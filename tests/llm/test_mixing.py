@@ -69,7 +69,8 @@ def test_every_stretch_has_the_weights_and_every_epoch_its_own_order(drawn):
 
 
 def test_draws_depend_on_the_seed_but_not_on_partitioning(spark, drawn, many_partitions):
-    docs, expected = documents(spark, SKEWED[::-1]).repartition(5), in_order((row.doc_id, row.position) for row in drawn)
+    docs = documents(spark, SKEWED[::-1]).repartition(5)
+    expected = in_order((row.doc_id, row.position) for row in drawn)
     assert rows(mix_sources(docs, MIXTURE), "doc_id", "position") == expected
     assert rows(mix_sources(docs, Mixture(0.95, 8, block_tokens=100, seed=1)), "doc_id", "position") != expected
 

@@ -81,7 +81,7 @@ def test_groups_equal_those_of_all_pairs(spark, percent, block_shingles):
 
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     text = prose(1)
-    docs = [(5, text), (5, text), (7, f"{text} more"), (8, text), (8, text), (None, text), (9, None, None, None), (10, "")]
+    docs = [*[(5, text), (8, text)] * 2, (7, f"{text} more"), (None, text), (9, None, None, None), (10, "")]
     docs = with_clashes(documents(spark, docs), "kept", "component_id", "digest")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -41,7 +41,8 @@ def labelled_urls(seed, count):
         host = random.sample(["free", "news", "shop", "casino", "blog", "wiki", "mail"], 2)
         path = random.sample(["download", "about", "post", "help"], 2)
         blocked = "casino" in host or ("free" in host and "download" in path)
-        labelled.append((f"http://{'-'.join(host)}.example/{'/'.join(path)}/{number}", blocked != (random.random() < 0.02)))
+        url = f"http://{'-'.join(host)}.example/{'/'.join(path)}/{number}"
+        labelled.append((url, blocked != (random.random() < 0.02)))
     return labelled
 
 
@@ -56,7 +57,8 @@ def pages(spark, pairs):
 @pytest.fixture(scope="module")
 def mined(spark):
     repeated = [("http://wiki.example/help", True)] * 500
-    table = with_clashes(labels(spark, [*labelled_urls(1, 1000), *repeated, (None, True), ("http://x/", None)]), "tokens")
+    unusable = [(None, True), ("http://x/", None)]
+    table = with_clashes(labels(spark, [*labelled_urls(1, 1000), *repeated, *unusable]), "tokens")
     return mine_rules(table, Mining(min_count=10, min_confidence=0.9))
 
 

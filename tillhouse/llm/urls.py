@@ -110,7 +110,7 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     rows with a null URL or label are ignored, as are other columns. Without blocked URLs there are no rules.
     """
     urls = labelled.select("url", F.col("blocked").cast("boolean")).dropna().distinct()
-    urls = store(urls.select(F.array_sort(tokens_of(F.col("url"))).alias("present"), "blocked"), "labelled")
+    urls = store(urls.withColumn("present", F.array_sort(tokens_of(F.col("url")))), "labelled")
     baskets = store(urls.groupBy("present", "blocked").agg(F.count("*").alias("urls")), "baskets")
     blocked = urls.where("blocked").count()
     needed = max(mining.min_count, math.ceil(mining.min_support * blocked), 1)
@@ -137,7 +137,7 @@ def _frequent_combinations(
     rated = lookup(occurrences.select("present", "token"), tokens.select("token", "confidence"), "token")
     most_telling = F.sort_array(F.collect_list(F.struct("confidence", "token")), asc=False)["token"]
     items = rated.groupBy("present").agg(F.slice(most_telling, 1, mining.basket_tokens).alias("items"))
-    transactions = store(urls.where("blocked").join(store(items, "items"), "present").select("items"), "transactions")
+    transactions = store(lookup(urls.where("blocked"), store(items, "items"), "present").select("items"), "blocked")
     total = transactions.count()
     if total < needed:
         return transactions.limit(0).toDF("tokens")
