@@ -21,7 +21,8 @@ def lines(*changes):
 
 def landed(files):
     texts = [(name, text.strip("\n")) for name, own in files.items() for text in own]
-    return {"landed_csv_rows": [{"row_id": n, "file_name": name, "row_text": text} for n, (name, text) in enumerate(texts)]}
+    numbered = [{"row_id": no, "file_name": name, "row_text": text} for no, (name, text) in enumerate(texts)]
+    return {"landed_csv_rows": numbered}
 
 
 def toys(*stocks):
@@ -48,7 +49,11 @@ CASES = {
     "csv_schema_inference": (
         landed({"a.csv": ["A,B,C", "1,2,3.5", "-4,NA,two", "9,9,9,9"]}),
         "true",
-        [("a.csv", 1, "A", "bigint", 0, 2, 0), ("a.csv", 2, "B", "double", 1, 1, 0), ("a.csv", 3, "C", "string", 0, 1, 1)],
+        [
+            ("a.csv", 1, "A", "bigint", 0, 2, 0),
+            ("a.csv", 2, "B", "double", 1, 1, 0),
+            ("a.csv", 3, "C", "string", 0, 1, 1),
+        ],
     ),
     "duplicate_count": (
         lines({"revenue": None}, {"revenue": math.nan}, {"revenue": None, "invoice_date": "noon"}, {}),
@@ -91,12 +96,13 @@ CASES = {
         ],
     ),
     "load_reconciliation": (
-        lines({}, {"revenue": 1.005}, {"invoice_no": "2"}, {"revenue": -5.0}) | {"fact_sales": [sale(1001, day=LINE_DAY)]},
+        lines({}, {"revenue": 1.005}, {"invoice_no": "2"}, {"revenue": -5.0})
+        | {"fact_sales": [sale(1001, day=LINE_DAY)]},
         "true",
         [(1, "inserted", 1, 200), (1, "quarantined", 1, -5), (1, "superseded", 1, 200), (1, "updated", 1, 1.01)],
     ),
     "late_arrivals": (
-        lines({"day": date(2025, 5, 30)}, {"batch_no": 2, "day": date(2025, 5, 27)}, {"batch_no": 2, "day": date(2025, 6, 1)}),
+        lines(*({"batch_no": no, "day": date(2025, *day)} for no, *day in ((1, 5, 30), (2, 5, 27), (2, 6, 1)))),
         "true",
         [(1, 1, 0, 2, 2, 1, date(2025, 5, 30)), (2, 2, 1, 2.5, 5, 2, date(2025, 5, 27))],
     ),
@@ -129,7 +135,10 @@ CASES = {
         [(JAN, 4, 2, 2, 0.0055 - 0.3)],
     ),
     "audit_calendar_gaps": (
-        {"dim_dates": [{"date_actual": date(2023, 1, day)} for day in (10, 11, 16, 18)], "fact_sales": [sale(1), sale(2)]},
+        {
+            "dim_dates": [{"date_actual": date(2023, 1, day)} for day in (10, 11, 16, 18)],
+            "fact_sales": [sale(1), sale(2)],
+        },
         "true",
         [(date(2023, 1, 12), date(2023, 1, 15), 4, 2, 0), (date(2023, 1, 17), date(2023, 1, 17), 1, 0, 0)],
     ),
@@ -165,7 +174,12 @@ CASES = {
         [(JAN, 1, 1, 0, 0, 0), (FEB, 2, 1, 1, 0, 0), (MAR, 0, 0, 0, 0, 2), (APR, 1, 0, 0, 1, 0)],
     ),
     "customer_rfm_scores": (
-        {"fact_sales": [sale(1, 1, JAN, "a"), sale(2, 1, FEB, "a"), sale(3, 1, FEB, "b", "5.00"), sale(4, 1, JAN, "c")]},
+        {
+            "fact_sales": [
+                sale(order, 1, *rest)
+                for order, rest in enumerate([(JAN, "a"), (FEB, "a"), (FEB, "b", "5.00"), (JAN, "c")])
+            ]
+        },
         "true",
         [("a", 0, 2, 20, 2, 4, 4), ("b", 0, 1, 5, 2, 1, 1), ("c", 31, 1, 10, 1, 1, 2)],
     ),
@@ -175,7 +189,11 @@ CASES = {
             "fact_sales": [sale(1, 1, JAN, amount="30.00"), sale(2, 1, FEB), sale(3, 1, NEXT_JAN, amount="45.00")],
         },
         "true",
-        [("Toys", JAN, 30, *[None] * 4), ("Toys", FEB, 10, 30, None, -66.67, None), ("Toys", NEXT_JAN, 45, None, 30, None, 50)],
+        [
+            ("Toys", JAN, 30, None, None, None, None),
+            ("Toys", FEB, 10, 30, None, -66.67, None),
+            ("Toys", NEXT_JAN, 45, None, 30, None, 50),
+        ],
     ),
     "shipping_delay_trend": (
         {
@@ -193,7 +211,7 @@ CASES = {
     "geographic_rollup": (
         {
             "dim_customers": [{"customer_id": who, "country": "UK", "region": who.upper()} for who in "ns"],
-            "fact_sales": [sale(1, 1, customer_id="n"), sale(1, 2, customer_id="s"), sale(2, 1, customer_id="s"), sale(3)],
+            "fact_sales": [sale(1, 1, JAN, "n"), sale(1, 2, JAN, "s"), sale(2, 1, FEB, "s"), sale(3)],
         },
         "true",
         [
@@ -233,7 +251,10 @@ CASES = {
 
 
 def comparable(result):
-    return in_order(tuple(repr(round(float(v), 9)) if isinstance(v, (int, float, Decimal)) else v for v in row) for row in result)
+    def plain(value):
+        return repr(round(float(value), 9)) if isinstance(value, (int, float, Decimal)) else value
+
+    return in_order(tuple(map(plain, row)) for row in result)
 
 
 @pytest.fixture(scope="module")

@@ -143,7 +143,7 @@ def test_recommendations_equal_scoring_every_product(spark, many_partitions):
     def score(purchases, item):
         links = ((own, shared[frozenset((own, item))]) for own in purchases)
         affinity = sum(count / (sold[own] + 5) for own, count in links)
-        return affinity / (len(purchases) + 2) + 2 * sold[item] / sold.total()
+        return affinity / (len(purchases) + 2) + sold[item] / sold.total()
 
     expected = {}
     for customer in {buyer for buyer, _ in orders}:

@@ -64,7 +64,8 @@ def test_quoted_line_breaks_survive_being_read_by_many_tasks(spark, tmp_path, co
     configure({"spark.sql.files.maxPartitionBytes": "4096"})
     monkeypatch.setattr(records, "BLOCK_LINES", 7)
     random, content = Random(8), io.StringIO()
-    texts = [tuple("".join(random.choices('a,"\n\n\r灯', k=random.randint(1, 7))) for _ in range(2)) for _ in range(3000)]
+    fields = ["".join(random.choices('a,"\n\n\r灯', k=random.randint(1, 7))) for _ in range(6000)]
+    texts = list(zip(fields[::2], fields[1::2]))
     csv.writer(content).writerows(texts)
     path = drop(tmp_path, "large.csv", content.getvalue(), "Description,Country\r\n")
     assert Feed.CSV.scan(spark.read, path).select("split").distinct().count() > 10
@@ -216,10 +217,12 @@ def test_rows_sent_twice_are_repaired_and_a_failed_export_leaves_the_previous_ro
 
 def test_a_keyed_database_takes_a_load_whole_or_not_at_all(spark, tmp_path):
     def load(*lines):
-        load_database(spark, write_file(tmp_path / "lines", "invoice_lines", lines), database, str(tmp_path), PERIOD_RULES)
+        source = write_file(tmp_path / "lines", "invoice_lines", lines)
+        load_database(spark, source, database, str(tmp_path), PERIOD_RULES)
         return {stored: rows(database.read(spark, stored)) for stored in STAR}
 
-    lines = [line(1), line(2, invoice_no="2", country="India ", description="🙂" * 255, stock_code="2"), line(3, revenue=0.0)]
+    padded = line(2, invoice_no="2", country="India ", description="🙂" * 255, stock_code="2")
+    lines = [line(1), padded, line(3, revenue=0.0)]
     with embedded_database(spark) as database:
         loaded = load(*lines)
         assert len(loaded[SALES]) == len(loaded[SHIPPING]) == 2 and len(saved_rows(tmp_path)) == 1

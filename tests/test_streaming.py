@@ -22,7 +22,7 @@ from tillhouse.sources.feeds import Feed, stream_feed
 from tillhouse.sources.files import SharedPath
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import queries
-from tillhouse.streaming.ingest import watch_folder
+from tillhouse.streaming.ingest import rewritten_files, watch_folder
 from tillhouse.streaming.intake import drop_log, take_drops
 from tillhouse.streaming.revenue import daily_revenue, keep_daily_revenue
 
@@ -120,13 +120,14 @@ def test_a_watched_folder_ends_the_same_in_any_order_and_keeps_no_scratch(spark,
 
     batches = sorted({row["batch_no"] for row in lines}, reverse=True)
     for batch_no in Random(1).sample(batches, len(batches)) if shuffled else batches:
-        write_file(tmp_path / f"{batch_no}.parquet", "invoice_lines", [row for row in lines if row["batch_no"] == batch_no])
+        delivery = [row for row in lines if row["batch_no"] == batch_no]
+        write_file(tmp_path / f"{batch_no}.parquet", "invoice_lines", delivery)
         watch_folder(spark, str(tmp_path), location, PERIOD_RULES).awaitTermination()
     assert contents(spark, location) == contents(spark, at_once.root)
     assert scratch.names() == before
 
 
-def test_a_csv_file_that_is_moved_in_late_keeps_its_place(spark, tmp_path):
+def test_a_csv_file_that_is_moved_in_late_keeps_its_place_and_a_rewritten_one_is_reported(spark, tmp_path):
     landing, location = tmp_path / "landing", str(tmp_path / "warehouse")
     Warehouse.empty(spark, location).publish()
     landing.mkdir()
@@ -136,6 +137,10 @@ def test_a_csv_file_that_is_moved_in_late_keeps_its_place(spark, tmp_path):
     sales = Warehouse.open(spark, location).table(SALES)
     assert (CORRECTED_SALE, 5, 100) in rows(sales, "sale_id", "quantity_ordered", "unit_price")
 
+    assert rewritten_files(Warehouse.open(spark, location), str(landing)).isEmpty()
+    (landing / "a.csv").touch()
+    assert rows(rewritten_files(Warehouse.open(spark, location), str(landing))) == [(f"file:{landing}/a.csv",)]
+
 
 def test_the_intake_takes_a_reused_name_once_despite_stops(spark, tmp_path, monkeypatch, crash_after_next_publication):
     inbox, location = tmp_path / "inbox", str(tmp_path / "warehouse")
@@ -156,7 +161,8 @@ def test_the_intake_takes_a_reused_name_once_despite_stops(spark, tmp_path, monk
         (1, "sales.csv", False, 12, 6, 6, 0, 612.5),
         (2, "sales.csv", True, 13, 7, 0, 1, 400),
     ]
-    assert len(saved_rows(location, "quarantine")) == 12 and [file.name for file in inbox.iterdir()] == ["sales.csv.tmp"]
+    assert len(saved_rows(location, "quarantine")) == 12
+    assert [file.name for file in inbox.iterdir()] == ["sales.csv.tmp"]
 
 
 def test_a_cohort_trigger_reads_only_its_customers_state(spark, tmp_path):
@@ -176,7 +182,8 @@ def test_superseded_lines_leave_the_ledger(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("tillhouse.sources.editions.MAX_FOLDERS_PER_PART", 2)
     dataset, location = write_dataset(tmp_path / "data"), str(tmp_path / "stream")
     for line_id in (1, 2, 3):
-        write_file(f"{dataset}/invoice_lines.parquet/{line_id}.parquet", "invoice_lines", [line(line_id, revenue=line_id)])
+        correction = line(line_id, revenue=line_id)
+        write_file(f"{dataset}/invoice_lines.parquet/{line_id}.parquet", "invoice_lines", [correction])
         assert rows(queries.stream_daily_revenue(spark, dataset, location), "revenue") == [(line_id,)]
     assert rows(Edition(spark, f"{location}/daily_revenue").scan("ledger", "line_id bigint")) == [(2,), (3,)]
 

@@ -101,7 +101,8 @@ def _intake(spark: SparkSession, options: Namespace) -> None:
 
 def _replay(spark: SparkSession, options: Namespace) -> None:
     """Repair the quarantined lines and load those that now pass."""
-    replayed = revisions.replay_quarantine(Warehouse.open(spark, options.warehouse), _rules(options), options.quarantine)
+    warehouse = Warehouse.open(spark, options.warehouse)
+    replayed = revisions.replay_quarantine(warehouse, _rules(options), options.quarantine)
     replayed.groupBy("outcome").count().show()
 
 

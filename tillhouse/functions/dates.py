@@ -44,7 +44,8 @@ def till_time(text: Column, time_format: str = TILL_FORMAT) -> Column:
     if not {"yyyy", "MM", "dd"} <= set(pieces) or len(set(pieces[1::2])) < len(pieces[1::2]):
         raise ValueError(f"A time format needs yyyy, MM and dd, and no part twice: {time_format!r}")
     shape = "".join(_TIME_PARTS.get(piece) or re.escape(piece) for piece in pieces)
-    parts = [F.substring(text, time_format.index(one) + 1, len(one)) if one in pieces else F.lit("00") for one in _TIME_PARTS]
+    given = {one: F.substring(text, time_format.index(one) + 1, len(one)) for one in pieces[1::2]}
+    parts = [given.get(one, F.lit("00")) for one in _TIME_PARTS]
     standard = F.concat_ws(" ", F.concat_ws("-", *parts[:3]), F.concat_ws(":", *parts[3:]))
     return F.when(text.rlike(rf"\A{shape}\z"), standard).try_cast("timestamp_ntz")
 

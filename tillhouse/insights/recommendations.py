@@ -23,7 +23,7 @@ ORDER_SIZE = 64
 PRODUCT_PRIOR = 5
 CUSTOMER_PRIOR = 2
 
-POPULARITY_WEIGHT = 2
+POPULARITY_WEIGHT = 1
 
 # Weights are whole millionths, so their sums do not depend on the order in which tasks add them.
 _UNIT = 1_000_000
@@ -82,8 +82,10 @@ def _companions(history: DataFrame) -> DataFrame:
     sizes = members.groupBy("basket").agg(F.ceil(F.count("*") / ORDER_SIZE).alias("shares"))
     dealt = lookup(members, materialize(sizes.where("shares > 1"), "bulk-orders"), "basket", "left")
     sides = dealt.selectExpr("basket", "pmod(xxhash64(basket, item), ifnull(shares, 1))", "item")
-    paired = sides.toDF("basket", "share", "product_id").join(sides.toDF("basket", "share", "companion"), ["basket", "share"])
-    counted = paired.where("product_id <> companion").groupBy("product_id", "companion").agg(F.count("*").alias("together"))
+    order = ["basket", "share"]
+    paired = sides.toDF(*order, "product_id").join(sides.toDF(*order, "companion"), order)
+    pairs = paired.where("product_id <> companion").groupBy("product_id", "companion")
+    counted = pairs.agg(F.count("*").alias("together"))
     nearest = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("together"), "companion"))
     orders = members.groupBy(F.col("item").alias("product_id")).agg(F.count("*").alias("orders"))
     kept = counted.withColumn("nearest", nearest).where(F.col("nearest") <= COMPANIONS).join(orders, "product_id")

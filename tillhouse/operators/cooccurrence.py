@@ -45,8 +45,8 @@ class FrequentPairs(NamedTuple):
         """Every frequent pair once, with the rarer item as ``left``, the other as ``right``, and ``together``."""
         lefts = self.kind_pairs.join(self.kinds.toDF("left", "left_kind"), "left_kind")
         in_bulk = lefts.join(self.kinds.toDF("right", "right_kind"), "right_kind")
-        in_bulk = in_bulk.where("left_kind <> right_kind OR left < right").selectExpr("left", "right", "bulk AS together")
-        counted = self.item_pairs.select(in_bulk.columns)
+        in_bulk = in_bulk.where("left_kind <> right_kind OR left < right").select("left", "right", "bulk")
+        counted = self.item_pairs.select("left", "right", "together")
         return counted.union(in_bulk.join(counted, ["left", "right"], "anti"))
 
 
@@ -72,7 +72,8 @@ def frequent_pairs(members: DataFrame, needed: Needed) -> FrequentPairs:
     paired = small.toDF("basket", "left_kind", "left").join(small.toDF("basket", "right_kind", "right"), "basket")
     paired = paired.where("left_kind < right_kind OR left_kind = right_kind AND left < right")
     counted = paired.where(F.col("left_kind.baskets") >= required).groupBy("left", "right", *_KINDS).count()
-    candidates = materialize(counted.where(F.expr("count + least(left_kind.large, right_kind.large)") >= required), "pairs")
+    at_most = F.expr("count + least(left_kind.large, right_kind.large)")
+    candidates = materialize(counted.where(at_most >= required), "pairs")
 
     in_large = materialize(placed.where("size > 0").select("kind", "basket", "size").distinct(), "kinds-in-bulk")
     shared = materialize(_shared_large_baskets(in_large, candidates, needed), "bulk")
@@ -92,10 +93,11 @@ def _shared_large_baskets(in_large: DataFrame, candidates: DataFrame, needed: Ne
     marked = lookup(in_large, plans.drop("count"), ["kind", "size"]).withColumnRenamed("kind", "left_kind")
 
     blocks = F.ceil(F.col("size") / SMALL_BASKET)
-    lefts = marked.where("NOT is_aside").select("left_kind", "basket", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    rights = in_large.select(F.col("kind").alias("right_kind"), "basket", F.pmod(F.xxhash64("kind"), blocks).alias("col"))
-    met = lefts.join(rights, ["basket", "col"]).where("left_kind <= right_kind").selectExpr(*_KINDS, "1 seen", "0 small")
-    evidence = met.union(candidates.selectExpr(*_KINDS, "0", "count")).groupBy(_KINDS)
+    lefts = marked.where("NOT is_aside").withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    rights = in_large.withColumn("block", F.pmod(F.xxhash64("kind"), blocks)).withColumnRenamed("kind", "right_kind")
+    met = lefts.join(rights, ["basket", "block"]).where("left_kind <= right_kind")
+    in_small = candidates.selectExpr(*_KINDS, "0 AS seen", "count AS small")
+    evidence = in_small.union(met.selectExpr(*_KINDS, "1", "0")).groupBy(_KINDS)
     aside = plans.where("is_aside").groupBy(F.col("kind").alias("left_kind")).agg(F.sum("count").alias("aside"))
     bounded = lookup(
         materialize(evidence.agg(F.sum("seen").alias("seen"), F.max("small").alias("small")), "evidence"),

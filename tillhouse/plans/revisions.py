@@ -43,9 +43,10 @@ def replay_quarantine(warehouse: Warehouse, rules: Rules, folder: str | None = N
     is simply run again. Returns each sale with recovered lines as ``inserted``, ``updated`` or ``superseded``.
     """
     spark, rules, folder = warehouse.spark, rules.pinned(), folder or warehouse.quarantine_folder
-    has_rejects = SharedPath(spark, f"{folder}/{REJECTED_LINES}").exists()
-    rejects = read_rejects(spark, folder, _REJECTS_SCHEMA) if has_rejects else spark.createDataFrame([], _REJECTS_SCHEMA)
-    rejects = materialize(rejects, "rejects")
+    if SharedPath(spark, f"{folder}/{REJECTED_LINES}").exists():
+        rejects = materialize(read_rejects(spark, folder, _REJECTS_SCHEMA), "rejects")
+    else:
+        rejects = spark.createDataFrame([], _REJECTS_SCHEMA)
     loaded = journal.journal(warehouse)
     recovered = journal.record(warehouse, restate(loadable_lines(repair(rejects), rules), rules, _DELIVERY))
 

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import keys
@@ -16,22 +16,30 @@ from tillhouse.schemas import DECLARED, REFERENCES, SALE_KEY, SALES, STAGED, Tab
 from tillhouse.settings import Rules
 from tillhouse.sources.dataset import Tables
 
+# An aggregate function, and the value of each fact that it is applied to.
+Measure = tuple[Callable[[str], Column], Column]
+
 
 def by_scope(tables: Tables, table: Table) -> dict[str, DataFrame]:
     """Those of ``tables`` that hold rows of ``table``, under ``"stored"`` and ``"staged"``."""
     return {"staged" if name in STAGED else "stored": rows for name, rows in tables.items() if DECLARED[name] is table}
 
 
-def _key_usage(tables: Tables, references: Iterable[str]) -> DataFrame:
+def key_usage(tables: Tables, references: Iterable[str], measures: Mapping[str, Measure] | None = None) -> DataFrame:
     """Per reference and value: the facts that use it and the parents that hold it, in each scope.
 
     Facts and parents meet in one aggregation rather than a join per reference. Each fact table is
     scanned once, and a value on a third of its rows is reduced to one row per task before the shuffle.
+    Further ``measures`` of the facts ride along, each as ``<scope>_<name>``.
     """
-    references = list(references)
+    references, measures = list(references), measures or {}
     values = ", ".join(f"'{name}', string({name})" for name in references)
     facts = (
-        rows.selectExpr(f"stack({len(references)}, {values}) AS (column_name, key_value)", f"1 AS {scope}_facts")
+        null_non_finite(rows).select(
+            F.expr(f"stack({len(references)}, {values}) AS (column_name, key_value)"),
+            F.lit(1).alias(f"{scope}_facts"),
+            *(value.alias(f"{scope}_{name}") for name, (_, value) in measures.items()),
+        )
         for scope, rows in by_scope(tables, SALES).items()
     )
     parents = (
@@ -42,7 +50,10 @@ def _key_usage(tables: Tables, references: Iterable[str]) -> DataFrame:
         for scope, rows in by_scope(tables, REFERENCES[name]).items()
     )
     uses = union_all([*facts, *parents])
-    return uses.groupBy("column_name", "key_value").agg(*(F.count(name).alias(name) for name in uses.columns[2:]))
+    aggregates = {name: aggregate for name, (aggregate, _) in measures.items()}
+    return uses.groupBy("column_name", "key_value").agg(
+        *(aggregates.get(name.partition("_")[2], F.count)(name).alias(name) for name in uses.columns[2:])
+    )
 
 
 def count_orphans(tables: Tables, references: Iterable[str] = tuple(REFERENCES)) -> DataFrame:
@@ -51,7 +62,7 @@ def count_orphans(tables: Tables, references: Iterable[str] = tuple(REFERENCES))
     A stored fact needs a stored parent. A staged fact may have a stored or a staged one.
     """
     references = list(references)
-    usage = _key_usage(tables, references)
+    usage = key_usage(tables, references)
     any_parents = " + ".join(name for name in usage.columns if name.endswith("_parents"))
     figures = []
     for scope in by_scope(tables, SALES):
@@ -74,7 +85,7 @@ def count_orphans(tables: Tables, references: Iterable[str] = tuple(REFERENCES))
 def unused_rows(tables: Tables) -> DataFrame:
     """The stored dimension rows that no stored sale refers to, and so the only ones safe to delete."""
     owner = F.create_map(*(F.lit(text) for name, table in REFERENCES.items() for text in (name, table.name)))
-    unused = _key_usage(tables, REFERENCES).where("stored_parents > 0 AND stored_facts = 0")
+    unused = key_usage(tables, REFERENCES).where("stored_parents > 0 AND stored_facts = 0")
     return unused.select(owner[F.col("column_name")].alias("table_name"), "key_value")
 
 

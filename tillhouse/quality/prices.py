@@ -52,7 +52,7 @@ def _judge(prices: DataFrame) -> DataFrame:
         "total % n AS rest",
         "squares - centre * (total + rest) AS spread",
     )
-    return in_cents.join(moments, "product_id").selectExpr(
+    return lookup(in_cents, moments, "product_id").selectExpr(
         *prices.columns,
         f"{_is_far('cents')} AS removed",
         f"NOT ({_is_far('lowest')} OR {_is_far('highest')}) AS settled",

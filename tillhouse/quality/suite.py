@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import null_non_finite, union_all
-from tillhouse.quality.audits import by_scope, count_orphans
+from tillhouse.functions.numbers import total
+from tillhouse.quality.audits import by_scope, key_usage
 from tillhouse.quality.validation import last_day
-from tillhouse.schemas import CUSTOMERS, PRODUCTS, SALES
+from tillhouse.schemas import REFERENCES, SALES
 from tillhouse.settings import Rules
 from tillhouse.sources.dataset import Tables
 
@@ -20,35 +20,46 @@ class QualityError(Exception):
 def run_checks(tables: Tables, rules: Rules) -> DataFrame:
     """Check amounts, keys, references and date bounds of the stored tables and of any staged ones given.
 
-    Each date check also reports the sale date that reaches furthest in its direction.
+    Every table is scanned once. Each date check also reports the sale date that reaches furthest in its direction.
     """
-    day = F.col("sale_date")
-    row_checks = {
-        CUSTOMERS: [_check("customer_key", F.isnull("customer_id"))],
-        PRODUCTS: [_check("product_key", F.isnull("product_id"))],
-        SALES: [
-            _check("positive_amounts", F.expr("quantity_ordered <= 0 OR unit_price <= 0 OR total_sale_amount <= 0")),
-            _check("sale_key", F.isnull("sale_id")),
-            _check("before_launch", day < rules.launch_date, F.min(day)),
-            _check("after_today", day > last_day(rules), F.max(day)),
-        ],
+    day, references = F.col("sale_date"), {"customer": "customer_id", "product": "product_id"}
+    violated = {
+        "positive_amounts": F.expr("quantity_ordered <= 0 OR unit_price <= 0 OR total_sale_amount <= 0"),
+        "sale_key": F.isnull("sale_id"),
+        "before_launch": day < rules.launch_date,
+        "after_today": day > last_day(rules),
     }
-    counted = (
-        null_non_finite(rows).select(F.lit(scope).alias("scope"), F.inline(F.array(*checks)))
-        for table, checks in row_checks.items()
-        for scope, rows in by_scope(tables, table).items()
-    )
-    orphans = count_orphans(tables, ["customer_id", "product_id"]).selectExpr(
-        "scope", "replace(column_name, '_id', '_orphans') AS check_name", "null_rows + orphan_rows AS violations"
-    )
-    results = union_all([*counted, orphans])
-    return results.selectExpr("scope", "check_name", "violations", "violations = 0 AS passed", "extreme_date")
+    extremes = {"before_launch": F.min, "after_today": F.max}
+    measures = {name: (F.count_if, condition) for name, condition in violated.items()}
+    measures |= {f"{name}_date": (extreme, day) for name, extreme in extremes.items()}
+    usage = key_usage(tables, references.values(), measures)
+
+    def summed(column: str, reference: str = "customer_id", where: str = "true") -> Column:
+        return total(F.when(F.expr(f"column_name = '{reference}' AND ({where})"), F.col(column)))
+
+    checks = [
+        _check(scope, f"{noun}_key", summed(f"{scope}_parents", reference, "key_value IS NULL"))
+        for noun, reference in references.items()
+        for scope in by_scope(tables, REFERENCES[reference])
+    ]
+    for scope in by_scope(tables, SALES):
+        for name in violated:
+            extreme = extremes[name](f"{scope}_{name}_date") if name in extremes else None
+            checks.append(_check(scope, name, summed(f"{scope}_{name}"), extreme))
+        # A stored fact needs a stored parent. A staged fact may have a stored or a staged one.
+        parents = " + ".join(name for name in ("stored_parents", f"{scope}_parents") if name in usage.columns)
+        for noun, reference in references.items():
+            orphans = summed(f"{scope}_facts", reference, f"key_value IS NULL OR {parents} = 0")
+            checks.append(_check(scope, f"{noun}_orphans", orphans))
+    return usage.select(F.inline(F.array(*checks)))
 
 
-def _check(name: str, is_violation: Column, extreme_date: Column | None = None) -> Column:
+def _check(scope: str, name: str, violations: Column, extreme_date: Column | None = None) -> Column:
     return F.struct(
+        F.lit(scope).alias("scope"),
         F.lit(name).alias("check_name"),
-        F.count_if(is_violation).alias("violations"),
+        violations.alias("violations"),
+        (violations == 0).alias("passed"),
         F.lit(extreme_date).cast("date").alias("extreme_date"),
     )
 

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.runtime import run_together
 from tillhouse.sources.files import SharedPath
 
 # A part that has gathered this many folders is rewritten as one, which keeps listings short.
@@ -55,7 +56,7 @@ def in_months(rows: DataFrame, months: Collection[int]) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Folders:
-    """Where a table's rows are: a ``whole`` folder, or only its ``remaining`` months, plus the folders of ``parts``."""
+    """A table's rows: a ``whole`` folder, or only its ``remaining`` months, plus the folders of its ``parts``."""
 
     whole: str | None = None
     remaining: list[int] | None = None
@@ -137,12 +138,14 @@ class Edition:
         folder = self._new_folder(name)
         # Rebalancing gives each part few files, yet splits a large part over many tasks.
         dealt = rows.withColumn(by.name, F.expr(by.number)).hint("rebalance", by.name)
-        dealt.sortWithinPartitions(by.name, by.order).write.partitionBy(by.name).parquet(self._located(folder))
+        writer = dealt.sortWithinPartitions(by.name, by.order).write.partitionBy(by.name)
+        steps = [lambda: writer.parquet(self._located(folder)), lambda: self._superseding(folders, replaced)]
+        _, rest_of_whole = run_together(self.spark, steps)
 
         written = (entry for entry in SharedPath(self.spark, self._located(folder)).names() if "=" in entry)
         parts = {path: part for path, part in folders.parts.items() if part not in replaced}
         parts |= {f"{folder}/{entry}": int(entry.partition("=")[2]) for entry in written}
-        self._tables[name] = replace(self._superseding(folders, replaced), parts=parts)
+        self._tables[name] = replace(rest_of_whole, parts=parts)
 
     def publish(self) -> None:
         """Show all staged changes at once. Raises ``FileExistsError`` if another job published first."""

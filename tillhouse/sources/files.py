@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
-# Beside saved outputs, the folder that holds their drafts and earlier versions until a retention job expires them.
+# Beside saved outputs, the folder that holds their earlier versions until a retention job expires them.
 REPLACED = "_replaced"
 
 
@@ -78,8 +78,7 @@ class SharedPath:
 
 def replace_output(spark: SparkSession, folder: str, name: str, write: Callable[[str], None]) -> str:
     """Have ``write`` fill a draft, then switch it in as ``<folder>/<name>``. A failed write leaves the old output."""
-    path = f"{folder}/{name}"
-    draft = f"{folder}/{REPLACED}/{name}-{uuid.uuid4().hex}"
+    path, draft = f"{folder}/{name}", f"{folder}/_draft-{uuid.uuid4().hex}"
     write(draft)
     set_aside(spark, folder, name)
     SharedPath(spark, draft).move_to(path)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
@@ -37,13 +37,19 @@ def landed_rows(scanned: DataFrame) -> DataFrame:
     lines = _numbered(scanned)
     if not lines.where("opens").isEmpty():
         lines = _join_spans(lines)
-    return lines.select(
-        "row_id",
-        # Spark gives the path as a URI, where a plus sign stands for itself.
-        F.expr("url_decode(replace(split.file_path, '+', '%2B'))").alias("file_name"),
-        F.regexp_replace("value", r"\r\z", "").alias("row_text"),
-        F.unix_micros("split.file_modification_time").alias("landed_at"),
-    )
+    return lines.select("row_id", *_file_of("split"), F.regexp_replace("value", r"\r\z", "").alias("row_text"))
+
+
+def landed_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name`` and ``landed_at`` of the ``*.csv`` files at or below ``path``, without reading them."""
+    listing = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.csv")
+    return listing.load(path).select(*_file_of("_metadata"))
+
+
+def _file_of(metadata: str) -> tuple[Column, Column]:
+    # Spark gives the path as a URI, where a plus sign stands for itself.
+    name = F.expr(f"url_decode(replace({metadata}.file_path, '+', '%2B'))")
+    return name.alias("file_name"), F.unix_micros(f"{metadata}.file_modification_time").alias("landed_at")
 
 
 def _numbered(scanned: DataFrame) -> DataFrame:
@@ -76,7 +82,8 @@ def _join_spans(lines: DataFrame) -> DataFrame:
     continues = F.expr("fits AND (coalesce(near, far).state + flips) % 2 = 1")
     states = materialize(_with_earlier(counted, F.max, setting).select("*", continues.alias("continues")), "quotes")
     closing = _with_earlier(states, F.max, F.expr("IF(continues, NULL, row_id)")).where("continues AND NOT keeps_open")
-    spans = closing.selectExpr("coalesce(near, far) AS start", "explode(sequence(coalesce(near, far), row_id)) AS row_id")
+    start = F.coalesce("near", "far")
+    spans = closing.select(start.alias("start"), F.explode(F.sequence(start, "row_id")).alias("row_id"))
     spans = materialize(spans, "spans")
 
     parts = F.sort_array(F.collect_list(F.struct("row_id", "value")))["value"]

@@ -12,7 +12,7 @@ from collections.abc import Collection
 from decimal import Decimal
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import sale_id
@@ -21,6 +21,7 @@ from tillhouse.runtime import cached, run_together, scratch_folder
 from tillhouse.schemas import DIMENSIONS, SALE_KEY, SALES, STAR, Table
 from tillhouse.sources.dataset import read_table, table_path
 from tillhouse.sources.editions import MONTHS, Edition
+from tillhouse.sources.files import REPLACED, SharedPath
 
 JOURNAL = "journal"
 
@@ -105,6 +106,11 @@ class Warehouse(Edition):
         for name, frame in self.tables().items():
             frame.createOrReplaceTempView(name)
 
+    def obsolete_folders(self) -> list[str]:
+        """The obsolete table folders, and those that hold replaced reports and rejects."""
+        replaced = (f"{folder}/{REPLACED}" for folder in (self.root, self.reports_folder, self.quarantine_folder))
+        return super().obsolete_folders() + [path for path in replaced if SharedPath(self.spark, path).exists()]
+
     def baseline(self, table: Table, months: Collection[int] | None = None) -> DataFrame:
         """Scan a table as it was before the journal's first line."""
         return self.scan(f"baseline_{table.name}", table.schema, months)
@@ -125,11 +131,21 @@ class Warehouse(Edition):
     def merge(self, table: Table, offered: DataFrame, foreign_ids: bool = False) -> Merged:
         """Stage an upsert of rows with unique keys. Known rows change only in the ``overwritten`` columns.
 
-        Nothing is written unless something changes. Set ``foreign_ids`` for sales whose ids are taken on trust.
+        A table is rewritten only if it changes. Set ``foreign_ids`` for sales whose ids are taken on trust.
         """
+        if self.is_blank(table.name) and not foreign_ids:
+            return self._fill(table, offered)
         with cached(offered):
             return self._merge_sales(offered, foreign_ids) if table is SALES else self._merge_dimension(table, offered)
 
+    def _fill(self, table: Table, offered: DataFrame) -> Merged:
+        seen, amount = Observation(), "total_sale_amount" if table is SALES else "0.00"
+        rows = offered.select(table.columns).observe(seen, F.expr("count(*) AS n"), F.expr(f"sum({amount}) AS amount"))
+        (self.write_parts if table is SALES else self.write)(table.name, rows)
+        if self.is_blank(table.name):
+            return Merged(0, 0, 0)
+        return Merged(0, seen.get["n"], 0, seen.get["amount"] or Decimal(0))
+
     def _merge_dimension(self, table: Table, offered: DataFrame) -> Merged:
         stored = self.table(table)
         found = Merged(*_compared(table, offered, stored).selectExpr(*_TALLIES).first())
@@ -139,13 +155,6 @@ class Warehouse(Edition):
 
     def _merge_sales(self, offered: DataFrame, foreign_ids: bool) -> Merged:
         """Append new sales to their months, and rewrite only the months in which a sale really changes."""
-        if self.is_blank(SALES.name):
-            count, revenue = offered.selectExpr("count(*)", "ifnull(sum(total_sale_amount), 0)").first()
-            self.write_parts(SALES.name, offered.select(SALES.columns))
-            if foreign_ids:
-                self._list_strays()
-            return Merged(0, count, 0, revenue)
-
         has_strays = foreign_ids and not _strays_among(offered).isEmpty()
         searched = self.table(SALES, None if has_strays else self.months_holding(offered))
         with cached(_compared(SALES, offered, searched, "sale_date")) as compared:

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.plans.journal import rebuild
+from tillhouse.plans.journal import journal, rebuild
 from tillhouse.plans.load import Load
 from tillhouse.plans.reporting import save_reports
 from tillhouse.runtime import scratch_scope
 from tillhouse.settings import Rules
 from tillhouse.sources.feeds import FILES_PER_TRIGGER, Feed, stream_feed
+from tillhouse.sources.records import landed_files
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.running import start
 
+log = logging.getLogger(__name__)
+
 
 def watch_folder(
     spark: SparkSession,
@@ -31,7 +35,8 @@ def watch_folder(
 
     The tables end as after one ordered load, however the deliveries are dropped and wherever the watcher
     stops. A trigger that was cut short is run again, which changes nothing. Drop each file by renaming it
-    into the folder. A name is taken only once; for senders that reuse names there is ``intake.take_drops``.
+    into the folder. A name is taken only once, and each start warns of CSV files that have changed since.
+    For senders that reuse names there is ``intake.take_drops``.
     """
 
     def take(arrived: DataFrame, trigger_no: int) -> None:
@@ -42,9 +47,18 @@ def watch_folder(
             save_reports(session, location)
 
     files = stream_feed(spark, folder, feed, files_per_trigger)
+    if feed is Feed.CSV:
+        for row in rewritten_files(Warehouse.open(spark, location), folder).toLocalIterator():
+            log.warning("%s has changed since it was loaded, and is not loaded again", row.file_name)
     return start(files.writeStream.foreachBatch(take), location, "ingest", interval)
 
 
+def rewritten_files(warehouse: Warehouse, folder: str) -> DataFrame:
+    """The CSV files in ``folder`` that are newer than their lines in the warehouse's journal."""
+    taken = journal(warehouse).groupBy("delivery_file").max("delivery_no").toDF("file_name", "as_of")
+    return landed_files(warehouse.spark, folder).join(taken, "file_name").where("landed_at > as_of").select("file_name")
+
+
 def _load_in_order(lines: DataFrame, warehouse: Warehouse, rules: Rules) -> None:
     """Merge deliveries that follow all earlier ones, and rebuild the rows of any that come late.
 
