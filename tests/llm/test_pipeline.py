@@ -10,7 +10,8 @@ from tests.support import in_order, rows
 from tillhouse.llm.tables import store
 
 FOOTER = "Ka no wa ni sutari pomine, lokata no ka."
-ODD_ROWS = [*enumerate(ODD_TEXTS), (None, prose(1), None, None), (20, prose(2)), (20, prose(2))]
+# None of these has a language or a source, so mixing has no source to thin.
+ODD_ROWS = [(*row, None, None) for row in [*enumerate(ODD_TEXTS), (None, prose(1)), (20, prose(2)), (20, prose(2))]]
 
 
 def test_every_stage_acts_on_what_the_last_one_kept(spark, expected_ids):
