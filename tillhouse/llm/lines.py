@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.tables import spare_name, store
+from tillhouse.llm.tables import probed_by_texts, spare_name, store
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.lookup import lookup
 
@@ -49,7 +49,8 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 10
 
     name = spare_name(docs)
     found, lines = F.col(name), F.col(name)["lines"]
-    marked = docs.join(removed.select(F.struct("*").alias(name)), document == found["document"], "left")
+    findings = probed_by_texts(removed.select(F.struct("*").alias(name)))
+    marked = docs.join(findings, document == found["document"], "left")
     marked = marked.withColumn(name, F.struct(found["numbers"].alias("numbers"), F.split("text", BREAK).alias("lines")))
     staying = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), found["numbers"])
     shortened = F.array_join(F.transform(staying, lambda number: lines[number]), BREAK)
@@ -85,7 +86,7 @@ def _repeated_places(texts: DataFrame, edits: int, min_chars: int) -> DataFrame:
 
     halves = firsts.select("place", F.explode("contexts").alias("context"))
     suspects = store(_by_document(_shared(halves) if edits == 1 else halves), "suspects")
-    listed = texts.join(suspects, "document").select("document", "numbers", F.split("text", BREAK).alias("lines"))
+    listed = texts.join(probed_by_texts(suspects), "document").withColumn("lines", F.split("text", BREAK))
     picked = F.expr("transform(numbers, number -> named_struct('number', number, 'line', lines[number]))")
     candidates = store(listed.select("document", F.inline(picked)).select(place, "line"), "suspect-lines")
     whole = candidates.selectExpr("place", "0L AS context", "line AS rest", "length(line) AS length")
