@@ -37,10 +37,10 @@ def test_the_permutation_scatters_neighbours_and_depends_on_its_key():
 
 def test_undoing_the_permutation_restores_every_document(spark, written, expected_ids):
     folder, layout = written
-    sequences = sorted(rows(read_training_order(spark, str(folder)), "sequence_no", "slot", "token_ids"))
-    numbers, slots, ids = zip(*sequences)
+    sequences = sorted(rows(read_training_order(spark, str(folder)), "sequence_no", "slot", "tokens"))
+    numbers, slots, packed = zip(*sequences)
     assert list(slots) == list(FeistelPermutation(layout.sequences, 9)(np.arange(layout.sequences))) != list(numbers)
-    stream = [token for sequence in ids for token in sequence]
+    stream = np.frombuffer(b"".join(packed), layout.token).tolist()
     index = rows(spark.read.parquet(f"{folder}/documents"))
     assert sum(size for *_, size in index) == len(stream) == layout.total_tokens
     restored = in_order((doc_id, stream[start : start + size]) for doc_id, start, size in index)
@@ -49,8 +49,8 @@ def test_undoing_the_permutation_restores_every_document(spark, written, expecte
 
 def test_a_trainer_resumes_at_any_slot(spark, written):
     folder, layout = written
-    in_slots = sorted(rows(read_training_order(spark, str(folder)), "slot", "token_ids"))
-    padded = [ids + [layout.end_of_text] * (100 - len(ids)) for _, ids in in_slots]
+    in_slots = sorted(rows(read_training_order(spark, str(folder)), "slot", "n_tokens", "tokens"))
+    padded = [[*np.frombuffer(ids, layout.token), *[layout.end_of_text] * (100 - count)] for _, count, ids in in_slots]
     for slot in (0, 127, 128, 300, layout.sequences, layout.sequences + 500):
         assert [list(ids) for ids in sequences_from(str(folder), slot)] == padded[slot:]
     assert sum(map(len, shard_bytes(folder).values())) == layout.sequences * layout.record.itemsize

@@ -8,10 +8,10 @@ O(n log n). Each slice of texts is first reduced to its distinct words, and a wo
 from __future__ import annotations
 
 import base64
-import heapq
 import os
 from collections.abc import Callable, Sequence
 from functools import cached_property
+from heapq import heapify, heappop, heappush
 from itertools import chain
 from pathlib import Path
 
@@ -74,6 +74,7 @@ class Codec:
         self.ranks = {token: rank for rank, token in enumerate(tokens)}
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary must hold every single byte")
+        self._byte_ids = [self.ranks[bytes([byte])] for byte in range(256)]
         self.tokens = pa.array(tokens, pa.binary())
         hashes = hash_bytes(tokens)
         self._index = PerfectHash(hashes)
@@ -93,12 +94,22 @@ class Codec:
         return len(self.tokens)
 
     def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "_memo"}
+        return {name: value for name, value in vars(self).items() if name not in ("_memo", "_joined")}
 
     @cached_property
     def _memo(self) -> _Memo:
         return _Memo(np.min_scalar_type(len(self)))
 
+    @cached_property
+    def _joined(self) -> list[dict[int, int]]:
+        """By the ids of a left and a right token, the token that they spell. The id -1 joins nothing."""
+        joined: list[dict[int, int]] = [{} for _ in range(len(self) + 1)]
+        for token, rank in self.ranks.items():
+            for cut in range(1, len(token)):
+                if token[:cut] in self.ranks and token[cut:] in self.ranks:
+                    joined[self.ranks[token[:cut]]][self.ranks[token[cut:]]] = rank
+        return joined
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Texts must not be null."""
         words, text_bounds = _cut_into_words(texts.cast(pa.string()))
@@ -114,8 +125,10 @@ class Codec:
         return pc.binary_join(spelled, b"")
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        pieces = list(map(_splitter().findall, words.to_numpy(zero_copy_only=False)))
-        piece_ids = self._look_up(pa.array(list(chain.from_iterable(pieces)), pa.binary()))
+        pieces = list(map(_splitter(words).findall, words.to_numpy(zero_copy_only=False)))
+        distinct = pa.array(list(chain.from_iterable(pieces)), pa.binary()).dictionary_encode()
+        # A pre-token on its own is a word of one piece, so the two share the memo.
+        piece_ids = self._memo.encode(distinct.dictionary, self._look_up).take(distinct.indices)
         return _concatenate_runs(piece_ids, np.cumsum([0, *map(len, pieces)]))
 
     def _look_up(self, pieces: pa.Array) -> pa.ListArray:
@@ -129,27 +142,35 @@ class Codec:
     def _merge(self, piece: bytes) -> list[int]:
         """Join neighbouring parts, lowest rank and then leftmost first, until no two form a token.
 
-        A part is known by its first byte and linked to the parts ``before`` and ``after`` it.
+        A part is known by its first byte and linked to the parts ``before`` and ``after`` it. A heap entry
+        packs a rank and a place into one integer; it is stale if the parts there no longer spell that token.
         """
-        size, rank_of = len(piece), self.ranks.get
-        after, before = list(range(1, size + 2)), list(range(-1, size))
-        heap = [(rank, at, at + 2) for at in range(size - 1) if (rank := rank_of(piece[at : at + 2])) is not None]
-        heapq.heapify(heap)
+        size, joined, byte_ids = len(piece), self._joined, self._byte_ids
+        ids = [byte_ids[byte] for byte in piece]
+        heap = [joined[ids[at]][ids[at + 1]] * size + at for at in range(size - 1) if ids[at + 1] in joined[ids[at]]]
+        heapify(heap)
+        ids.append(-1)
+        after, before = [*range(1, size + 1)], [*range(-1, size)]
         while heap:
-            _, start, end = heapq.heappop(heap)
-            middle = after[start]
-            if middle is None or after[middle] != end:
+            rank, at = divmod(heappop(heap), size)
+            absorbed = after[at]
+            if joined[ids[at]].get(ids[absorbed]) != rank:
                 continue
-            after[start], after[middle], before[end] = end, None, start
-            for left, right in ((before[start], end), (start, after[end])):
-                if left >= 0 and right <= size and (rank := rank_of(piece[left:right])) is not None:
-                    heapq.heappush(heap, (rank, left, right))
-        return [self.ranks[piece[start:end]] for start, end in enumerate(after[:size]) if end is not None]
-
-
-def _splitter() -> regex.Pattern:
-    """The split pattern with its classes held to Unicode 16."""
+            left, right = before[at], after[absorbed]
+            ids[at], ids[absorbed] = rank, -1
+            after[at], before[right] = right, at
+            if rank in joined[ids[left]]:
+                heappush(heap, joined[ids[left]][rank] * size + left)
+            if ids[right] in joined[rank]:
+                heappush(heap, joined[rank][ids[right]] * size + at)
+        return [one for one in ids if one >= 0]
+
+
+def _splitter(words: pa.Array) -> regex.Pattern:
+    """The split pattern, with its classes held to Unicode 16 if that matters for these words. It is slower then."""
     later = regex.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), LATER_ADDITIONS)
+    if not pc.match_substring_regex(words, f"[{later}]").true_count:
+        return regex.compile(SPLIT_PATTERN)
     return regex.compile(regex.sub(r"\\p\{[LN]\}", lambda kind: f"[{kind[0]}--[{later}]]", SPLIT_PATTERN), regex.V1)
 
 

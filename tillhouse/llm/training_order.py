@@ -18,7 +18,7 @@ import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import ragged, share, whole_text, with_computed
+from tillhouse.llm.batches import share, whole_text, with_computed
 from tillhouse.llm.bpe import Codec
 from tillhouse.llm.offsets import bucket_of, total_before
 from tillhouse.llm.permutation import FeistelPermutation
@@ -161,9 +161,9 @@ def _big_endian(number: Column, size: int) -> Column:
 
 
 def read_training_order(spark: SparkSession, folder: str) -> DataFrame:
-    """Every written sequence: ``slot``, ``shard``, ``byte_offset``, ``sequence_no`` and unpadded ``token_ids``."""
+    """Every written sequence: its place, its ``sequence_no`` in the stream, and its unpadded ``tokens`` as on disk."""
     layout = Layout(**json.loads(SharedPath(spark, f"{folder}/{MANIFEST}").read_text()))
-    schema = "slot bigint, shard int, byte_offset bigint, sequence_no bigint, token_ids array<int>"
+    schema = "slot bigint, shard int, byte_offset bigint, sequence_no bigint, n_tokens int, tokens binary"
     if not layout.shards:
         return spark.createDataFrame([], schema)
 
@@ -180,14 +180,14 @@ def _parse_shard(layout: Layout, shard: int, records: np.ndarray) -> Iterator[pa
     for first in range(0, len(records), RECORDS_PER_BATCH):
         part = records[first : first + RECORDS_PER_BATCH]
         places = first + np.arange(len(part))
-        real = np.arange(layout.sequence_length) < part["n_tokens"][:, None]
         yield pa.record_batch(
             {
                 "slot": shard * layout.shard_sequences + places,
                 "shard": np.full(len(part), shard, np.int32),
                 "byte_offset": places * layout.record.itemsize,
                 "sequence_no": part["sequence_no"].astype(np.int64),
-                "token_ids": ragged(real.sum(axis=1), part["tokens"][real].astype(np.int32)),
+                "n_tokens": part["n_tokens"].astype(np.int32),
+                "tokens": [tokens[:count].tobytes() for tokens, count in zip(part["tokens"], part["n_tokens"])],
             }
         )
 
