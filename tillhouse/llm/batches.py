@@ -71,6 +71,7 @@ def with_computed(
             for part in slices(batch, slice_size):
                 columns = [pa.array(column, field.type) for column, field in zip(compute(part), fields, strict=True)]
                 yield pa.StructArray.from_arrays(columns, fields=fields)
+        pa.default_memory_pool().release_unused()
 
     # The flag only keeps the optimiser from copying the call into each filter on its result.
     function = F.arrow_udf(run, struct).asNondeterministic()

@@ -39,7 +39,7 @@ LATER_ADDITIONS = """
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
 # A worker remembers so many words, of up to so many bytes and ids.
-MEMO_SLOTS, MEMO_BYTES, MEMO_IDS = 1 << 21, 22, 10
+MEMO_SLOTS, MEMO_BYTES, MEMO_IDS = 1 << 20, 22, 10
 
 
 class _Memo:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import share, whole_text, with_computed
 from tillhouse.llm.bpe import Codec
-from tillhouse.llm.offsets import bucket_of, total_before
+from tillhouse.llm.offsets import bucket_of, total_before, with_offsets
 from tillhouse.llm.permutation import FeistelPermutation
 from tillhouse.llm.tables import releasing_shuffles, store
 from tillhouse.sources.files import SharedPath
@@ -29,7 +29,6 @@ MANIFEST = "manifest.json"
 RECORD_END = "END\n"
 # Token offsets are carried across so many ranges of documents, which bounds the table of their starts.
 DOCUMENT_BUCKETS = 1 << 16
-RECORDS_PER_BATCH = 256
 
 
 @dataclass(frozen=True)
@@ -121,8 +120,9 @@ def _placed_documents(docs: DataFrame, codec: Codec, key: int) -> DataFrame:
     nearby = total_before(F.col("n_tokens"), ["bucket"], ["rank", "doc_id"])
     stored = store(dealt.withColumn("nearby", nearby).drop("rank"), "tokens")
 
-    sizes = stored.groupBy("bucket").agg(F.sum("n_tokens").alias("size"))
-    starts = store(sizes.select("bucket", total_before(F.col("size"), [], ["bucket"]).alias("start")), "starts")
+    sizes = stored.groupBy(F.col("bucket").alias("own")).agg(F.sum("n_tokens").alias("size"))
+    starts = with_offsets(sizes.withColumn("bucket", F.shiftright("own", 8)), [], ["own"], {"start": F.col("size")})
+    starts = store(starts.selectExpr("own AS bucket", "start"), "starts")
     placed = stored.join(F.broadcast(starts), "bucket")
     return placed.selectExpr("doc_id", "start + nearby AS token_offset", "n_tokens", "tokens")
 
@@ -163,33 +163,25 @@ def _big_endian(number: Column, size: int) -> Column:
 def read_training_order(spark: SparkSession, folder: str) -> DataFrame:
     """Every written sequence: its place, its ``sequence_no`` in the stream, and its unpadded ``tokens`` as on disk."""
     layout = Layout(**json.loads(SharedPath(spark, f"{folder}/{MANIFEST}").read_text()))
-    schema = "slot bigint, shard int, byte_offset bigint, sequence_no bigint, n_tokens int, tokens binary"
-    if not layout.shards:
-        return spark.createDataFrame([], schema)
+    if layout.shards:
+        files = spark.read.format("binaryFile").load(f"{folder}/shards")
+    else:
+        files = spark.createDataFrame([], "shard int, content binary")
+    record = layout.record
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for shard, content in zip(batch["shard"].to_pylist(), batch["content"]):
-                yield from _parse_shard(layout, shard, np.frombuffer(content.as_buffer(), layout.record))
-
-    files = spark.read.format("binaryFile").load(f"{folder}/shards")
-    return files.select(F.col("shard").cast("int"), "content").mapInArrow(parse, schema)
-
-
-def _parse_shard(layout: Layout, shard: int, records: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for first in range(0, len(records), RECORDS_PER_BATCH):
-        part = records[first : first + RECORDS_PER_BATCH]
-        places = first + np.arange(len(part))
-        yield pa.record_batch(
-            {
-                "slot": shard * layout.shard_sequences + places,
-                "shard": np.full(len(part), shard, np.int32),
-                "byte_offset": places * layout.record.itemsize,
-                "sequence_no": part["sequence_no"].astype(np.int64),
-                "n_tokens": part["n_tokens"].astype(np.int32),
-                "tokens": [tokens[:count].tobytes() for tokens, count in zip(part["tokens"], part["n_tokens"])],
-            }
-        )
+    def part(name: str, size: str | None = None) -> str:
+        kind, offset = record.fields[name]
+        return f"substring(content, byte_offset + {offset + 1}, {size or kind.itemsize})"
+
+    offsets = f"explode(sequence(0L, length(content) - 1L, {record.itemsize}L)) AS byte_offset"
+    return files.selectExpr("int(shard) AS shard", "content", offsets).selectExpr(
+        f"shard * {layout.shard_sequences}L + byte_offset DIV {record.itemsize} AS slot",
+        "shard",
+        "byte_offset",
+        f"bigint(conv(hex({part('sequence_no')}), 16, 10)) AS sequence_no",
+        f"int(conv(hex({part('n_tokens')}), 16, 10)) AS n_tokens",
+        part("tokens", f"n_tokens * {layout.token.itemsize}") + " AS tokens",
+    )
 
 
 def sequences_from(folder: str, slot: int = 0) -> Iterator[np.ndarray]:
