@@ -31,6 +31,8 @@ from tillhouse.operators.lookup import lookup
 
 # A pair is verified unless its estimate lies so many standard errors below the threshold.
 ESTIMATE_MARGIN = 5.5
+# A block that meets only a few rows is up to so many times smaller than a full one.
+FINER_CUT = 32
 
 
 @dataclass(frozen=True)
@@ -63,6 +65,11 @@ class Similarity:
     def blocks(self, weight: Column) -> Column:
         return F.ceil(weight / self.block_shingles)
 
+    def outer_blocks(self, weight: Column, inner_weight: Column) -> Column:
+        """Few inner rows are cheap to copy, so their partners are cut finer and spread over more tasks."""
+        finest = F.lit(self.block_shingles / FINER_CUT)
+        return F.ceil(weight / F.least(F.greatest(inner_weight, finest), F.lit(self.block_shingles)))
+
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, the smallest id it can reach as ``component_id``, and ``kept``.
@@ -133,7 +140,7 @@ def _leader_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Tiles in which each leader meets the other members of its buckets."""
     followers = members.where("id <> leader").selectExpr("leader AS group", "id", "weight").distinct()
     followers = store(followers, "followers")
-    sizes = followers.groupBy("group").agg(similarity.blocks(F.sum("weight")).alias("outer_blocks"))
+    sizes = followers.groupBy("group").agg(similarity.outer_blocks(F.sum("weight"), F.lit(0)).alias("outer_blocks"))
     leaders = sizes.withColumn("id", F.col("group"))
     rows = lookup(followers.drop("weight"), sizes, "group").unionByName(leaders)
     rows = rows.selectExpr("*", "id = group AS inner", "1 AS inner_blocks", "id AS component", "0 AS band")
@@ -149,11 +156,12 @@ def _remaining_tiles(members: DataFrame, components: DataFrame, similarity: Simi
     totals = shares.groupBy("group").agg(
         F.sum("weight").alias("total"), F.max(F.struct("weight", "component")).alias("heaviest")
     )
-    sizes = totals.where("total > heaviest.weight").select(
+    others = F.col("total") - F.col("heaviest.weight")
+    sizes = totals.where(others > 0).select(
         "group",
         F.col("heaviest.component").alias("heaviest"),
-        similarity.blocks(F.col("total") - F.col("heaviest.weight")).alias("inner_blocks"),
-        similarity.blocks(F.col("heaviest.weight")).alias("outer_blocks"),
+        similarity.blocks(others).alias("inner_blocks"),
+        similarity.outer_blocks(F.col("heaviest.weight"), others).alias("outer_blocks"),
     )
     rows = lookup(followers.drop("weight"), store(sizes, "open-buckets"), "group")
     return tiled(rows.withColumn("inner", F.expr("component <> heaviest")).drop("heaviest"), F.col("id"))
