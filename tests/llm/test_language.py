@@ -6,10 +6,10 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, prose, with_clashes
-from tests.support import rows
+from tests.support import in_order, rows
 from tillhouse.llm.batches import code_points
 from tillhouse.llm.kneser_ney import ALPHABET, CharacterModel, Suffixes, text_grams
-from tillhouse.llm.language import fit_languages, identify_languages
+from tillhouse.llm.language import _commonest, fit_languages, identify_languages
 from tillhouse.llm.queries import document_languages
 
 
@@ -76,6 +76,15 @@ def test_a_tie_goes_to_the_first_name_and_the_model_keeps_its_bounds(spark):
     assert set(rows(identify_languages(twins, small), "lang_pred", "score")) == {("xx", 0.5)}
 
 
+@pytest.mark.parametrize("quota", [1, 4, 6, 12, 50])
+def test_the_commonest_grams_equal_those_of_a_full_sort(spark, quota):
+    uneven = [("xx", f"g{number:02}", 1 + number % 3) for number in range(12)]
+    all_tied = [("yy", f"g{number:02}", 7) for number in range(5)]
+    counts = spark.createDataFrame(uneven + all_tied, "lang string, gram string, seen long")
+    expected = [row for own in (uneven, all_tied) for row in sorted(own, key=lambda row: (-row[2], row[1]))[:quota]]
+    assert rows(_commonest(counts, quota)) == in_order(expected)
+
+
 def test_without_training_texts_everything_is_undetermined(spark):
     nothing = fit_languages(documents(spark, []))
     assert rows(identify_languages(documents(spark, [(1, "text")]), nothing), "lang_pred") == [("und",)]

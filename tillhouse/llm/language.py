@@ -127,14 +127,16 @@ def _tallies(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.Recor
 
 
 def _commonest(counts: DataFrame, quota: int) -> DataFrame:
-    """Each language's ``quota`` commonest n-grams. Those seen too rarely to be among them are never sorted."""
+    """Each language's ``quota`` commonest n-grams. Only those that tie for its last places are sorted."""
     language = Window.partitionBy("lang")
     commoner = F.sum("count").over(language.orderBy(F.desc("seen"))) - F.col("count")
-    spectrum = counts.groupBy("lang", "seen").count().withColumn("commoner", commoner)
-    floors = spectrum.where(F.col("commoner") < quota).groupBy("lang").agg(F.min("seen").alias("floor"))
+    spectrum = counts.groupBy("lang", "seen").count().withColumn("room", quota - commoner)
+    lowest = F.min(F.struct(F.col("seen").alias("floor"), F.col("count").alias("ties"), "room"))
+    floors = spectrum.where("room > 0").groupBy("lang").agg(lowest.alias("lowest")).select("lang", "lowest.*")
     contenders = counts.join(F.broadcast(floors), "lang").where("seen >= floor")
-    rank = F.row_number().over(language.orderBy(F.desc("seen"), "gram"))
-    return contenders.withColumn("rank", rank).where(F.col("rank") <= quota).select(*counts.columns)
+    contested = F.expr("seen = floor AND ties > room")
+    ranked = contenders.where(contested).withColumn("rank", F.row_number().over(language.orderBy("gram")))
+    return contenders.where(~contested).union(ranked.where("rank <= room").drop("rank")).select(*counts.columns)
 
 
 def _models(counts: pa.Table, langs: list[str], column: str, order: int) -> dict[str, CharacterModel]:
