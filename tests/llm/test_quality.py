@@ -77,6 +77,11 @@ def test_clean_rows_stay_unchanged_even_if_a_third_of_the_corpus_is_one_junk_tex
     assert kept.columns == expected.columns and rows(kept) == rows(expected)
 
 
+def test_one_long_repetitive_text_does_not_outweigh_its_language(spark):
+    kept = drop_low_quality(documents(spark, [*CLEAN, (1000, "buy this now " * 50_000)]))
+    assert rows(kept, "doc_id") == rows(documents(spark, CLEAN), "doc_id")
+
+
 def test_without_references_only_the_base_rules_apply(spark):
     assert fit_references(documents(spark, [])) == [] and drop_low_quality(documents(spark, [])).isEmpty()
     assert rows(judge_quality(documents(spark, [(1, prose(1).upper()), (2, "")]), []), "doc_id", "kept") == [

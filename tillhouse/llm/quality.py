@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import code_points, slices, whole_text, with_computed
+from tillhouse.llm.batches import code_points, ragged, slices, whole_text, with_computed
 from tillhouse.llm.tables import columns_of, store
 from tillhouse.llm.words import WHITE_SPACE, Words
 
@@ -45,6 +45,10 @@ class QualityRules:
     min_histogram_words: int = 50
     max_word_distance: float = 0.35
 
+    def base_failed(self, n_words: np.ndarray, n_repeated: np.ndarray) -> np.ndarray:
+        """Which texts are too short or too repetitive."""
+        return (n_words < self.min_words) | (100 * n_repeated > self.max_repeat_percent * n_words)
+
 
 @dataclass(frozen=True)
 class Reference:
@@ -67,18 +71,19 @@ def jensen_shannon(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
 
 
 def fit_references(
-    docs: DataFrame, *, common_words: int = 32, min_words: int = 50, max_languages: int = 256
+    docs: DataFrame, rules: QualityRules = QualityRules(), *, common_words: int = 32, max_languages: int = 256
 ) -> list[Reference]:
-    """A reference for each ``lang``, from every ``text`` that has ``min_words`` words, in one pass.
+    """A reference for each ``lang``, from every ``text`` that passes the base ``rules``, in one pass.
 
-    Class shares are medians over the documents, so junk cannot move them far while it is a minority.
+    A long text that repeats one phrase thus cannot make that phrase its language's common words. Class
+    shares are medians over the distinct histograms, so all the copies of one junk text have a single vote.
     A null language counts as one of its own. Only the ``max_languages`` with the most words get a
     reference, which bounds the model; ties go by name, as do those between words.
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)), whole_text())
-    schema = "lang string, word string, char_class bigint, permille bigint, count bigint"
-    tallies = texts.toDF("lang", "text").mapInArrow(lambda batches: _tallies(batches, min_words), schema)
-    tallies = tallies.groupBy("lang", "word", "char_class", "permille").agg(F.sum("count").alias("count"))
+    schema = "lang string, word string, count bigint, classes array<bigint>"
+    tallies = texts.toDF("lang", "text").mapInArrow(lambda batches: _tallies(batches, rules), schema)
+    tallies = tallies.groupBy("lang", "word", "classes").agg(F.sum("count").alias("count"))
     tallies = store(tallies, "tallies")
 
     words = tallies.where("word IS NOT NULL")
@@ -90,8 +95,9 @@ def fit_references(
     common: dict[str, dict[str, int]] = defaultdict(dict)
     for row in sorted(ranked.withColumn("rank", rank).where(F.col("rank") <= common_words).collect()):
         common[row.lang][row.word] = row["count"]
-    classes = tallies.where(chosen & F.col("word").isNull()).groupBy("lang", "char_class")
-    medians = {row[:2]: row[2] for row in classes.agg(F.percentile("permille", 0.5, F.col("count"))).collect()}
+    permille = F.expr("transform(classes, own -> 1000 * own DIV aggregate(classes, 0L, (total, one) -> total + one))")
+    classes = tallies.where(chosen).select("lang", F.posexplode(permille).alias("char_class", "permille"))
+    medians = {row[:2]: row[2] for row in classes.groupBy("lang", "char_class").agg(F.median("permille")).collect()}
 
     def reference(lang: str) -> Reference:
         shares = np.array([medians[lang, number] for number in range(len(CLASSES))]) + 1e-9
@@ -120,14 +126,14 @@ def judge_quality(docs: DataFrame, references: Sequence[Reference], rules: Quali
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows, unchanged, that ``judge_quality`` keeps against the corpus's own references."""
     rows = docs.select(F.struct(*columns_of(docs)).alias("row"), "text")
-    return judge_quality(rows, fit_references(docs), rules).where("kept").select("row.*")
+    return judge_quality(rows, fit_references(docs, rules), rules).where("kept").select("row.*")
 
 
 def _judge(texts: pa.Array, references: Sequence[Reference], rules: QualityRules) -> list:
     strings, words = texts.to_pylist(), Words(texts)
     classes = _class_counts(strings)
     chars, repeated = classes.sum(axis=1), _repeated_words(words)
-    base_failed = (words.counts < rules.min_words) | (100 * repeated > rules.max_repeat_percent * words.counts)
+    base_failed = rules.base_failed(words.counts, repeated)
 
     plain = _plain(words.vocabulary)
     excess = np.full(len(texts), np.inf if references else 0.0)
@@ -169,25 +175,22 @@ def _compare(
     return np.where(long_enough, distances, np.nan), np.where(long_enough, distances / allowed, 0)
 
 
-def _tallies(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    """Per batch and language: how often each word occurs, and how many documents have each share of each class."""
+def _tallies(batches: Iterator[pa.RecordBatch], rules: QualityRules) -> Iterator[pa.RecordBatch]:
+    """Per batch and language: how often each word occurs, and each document's histogram of character classes."""
     for batch in batches:
         langs, texts = batch.columns
         for lang in langs.unique():
-            found = []
+            found, histograms = [], []
             for part in slices(texts.filter(pc.equal(langs, lang))):
                 words = Words(part)
-                counted = words.counts >= max(min_words, 1)
+                counted = (words.counts > 0) & ~rules.base_failed(words.counts, _repeated_words(words))
                 counts = np.bincount(words.codes[counted[words.owners]], minlength=len(words.vocabulary))
                 found.append(pa.table({"word": _plain(words.vocabulary), "count": counts}).filter(counts > 0))
                 classes = _class_counts(part.to_pylist())[counted]
-                permille = (1000 * classes // classes.sum(axis=1, keepdims=True)).ravel()
-                numbers = np.arange(len(permille)) % len(CLASSES)
-                found.append(pa.table({"char_class": numbers, "permille": permille, "count": np.ones_like(numbers)}))
-            keys = ["word", "char_class", "permille"]
-            grouped = pa.concat_tables(found, promote_options="default").group_by(keys, use_threads=False)
-            summed = grouped.aggregate([("count", "sum")]).rename_columns([*keys, "count"])
-            yield from summed.add_column(0, "lang", pa.repeat(lang, len(summed))).to_batches()
+                histograms.append(pa.table({"classes": ragged(np.full(len(classes), len(CLASSES)), classes.ravel())}))
+            summed = pa.concat_tables(found).group_by("word", use_threads=False).aggregate([("count", "sum")])
+            both = pa.concat_tables([summed.rename_columns(["word", "count"]), *histograms], promote_options="default")
+            yield from both.add_column(0, "lang", pa.repeat(lang, len(both))).to_batches()
 
 
 def _plain(vocabulary: pa.Array) -> pa.Array:
