@@ -82,6 +82,16 @@ def test_one_long_repetitive_text_does_not_outweigh_its_language(spark):
     assert rows(kept, "doc_id") == rows(documents(spark, CLEAN), "doc_id")
 
 
+@pytest.mark.parametrize("ending", ["", " offer{}"], ids=["exact", "near"])
+def test_copies_of_a_keyword_list_do_not_become_their_languages_common_words(spark, ending):
+    # Made-up keyword stuffing, shuffled so that it passes the base rules. It holds most of its language's words.
+    keywords = [first + second for first in ("cheap", "best", "free", "top", "hot") for second in "abcdef"]
+    stuffing = " ".join(Random(3).choices(keywords, k=600))
+    copies = [(1000 + number, stuffing + ending.format(number)) for number in range(45)]
+    kept = drop_low_quality(documents(spark, CLEAN + copies))
+    assert rows(kept, "doc_id") == rows(documents(spark, CLEAN), "doc_id")
+
+
 def test_without_references_only_the_base_rules_apply(spark):
     assert fit_references(documents(spark, [])) == [] and drop_low_quality(documents(spark, [])).isEmpty()
     assert rows(judge_quality(documents(spark, [(1, prose(1).upper()), (2, "")]), []), "doc_id", "kept") == [

@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import code_points, ragged, slices, whole_text, with_computed
@@ -32,6 +32,8 @@ REPEAT_WINDOW = 3
 # Longer strings are not taken for common words, which bounds the size of a reference.
 LONGEST_COMMON_WORD = 64
 UNKNOWN_LANGUAGE = "und"
+# Words are counted apart in these panels of texts. Their median withstands three large groups of copies.
+PANELS = tuple(f"panel{number}" for number in range(7))
 
 
 @dataclass(frozen=True)
@@ -75,36 +77,50 @@ def fit_references(
 ) -> list[Reference]:
     """A reference for each ``lang``, from every ``text`` that passes the base ``rules``, in one pass.
 
-    A long text that repeats one phrase thus cannot make that phrase its language's common words. Class
-    shares are medians over the distinct histograms, so all the copies of one junk text have a single vote.
-    A null language counts as one of its own. Only the ``max_languages`` with the most words get a
-    reference, which bounds the model; ties go by name, as do those between words.
+    Copies cannot shape it, however many they are. A min-hash deals the texts into panels, so that exact and
+    most near copies fall into the same one, and a word's share is its median over the panels. Class shares
+    are medians over each panel's distinct histograms, and then over the panels. A null language counts as
+    one of its own. Only the ``max_languages`` with the most words get a reference, which bounds the model;
+    ties go by name, as do those between words.
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)), whole_text())
-    schema = "lang string, word string, count bigint, classes array<bigint>"
+    counters = ", ".join(f"{panel} bigint" for panel in PANELS)
+    schema = f"lang string, word string, {counters}, panel bigint, classes array<bigint>"
     tallies = texts.toDF("lang", "text").mapInArrow(lambda batches: _tallies(batches, rules), schema)
-    tallies = tallies.groupBy("lang", "word", "classes").agg(F.sum("count").alias("count"))
-    tallies = store(tallies, "tallies")
+    sums = [F.sum(panel).alias(panel) for panel in PANELS]
+    tallies = store(tallies.groupBy("lang", "word", "panel", "classes").agg(*sums), "tallies")
 
     words = tallies.where("word IS NOT NULL")
-    sizes = words.groupBy("lang").agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "lang")
-    totals = dict(sizes.limit(max_languages).collect())
-    chosen = F.col("lang").isin(list(totals))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    ranked = words.where(chosen & F.col("word").rlike(r"\p{L}") & (F.length("word") <= LONGEST_COMMON_WORD))
-    common: dict[str, dict[str, int]] = defaultdict(dict)
-    for row in sorted(ranked.withColumn("rank", rank).where(F.col("rank") <= common_words).collect()):
-        common[row.lang][row.word] = row["count"]
+    sizes = words.groupBy("lang").agg(*sums).orderBy(sum(map(F.col, PANELS)).desc(), "lang").limit(max_languages)
+    sizes = store(sizes.select("lang", F.struct(*PANELS).alias("totals")), "languages")
+    langs = sorted(row.lang for row in sizes.collect())
+    eligible = words.where(F.col("word").rlike(r"\p{L}") & (F.length("word") <= LONGEST_COMMON_WORD))
+    share = _median_of([F.try_divide(F.col(panel), F.col("totals")[panel]) for panel in PANELS])
+    rated = eligible.join(F.broadcast(sizes), "lang").select("lang", "word", share.alias("share"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("share"), "word"))
+    common: dict[str, dict[str, float]] = defaultdict(dict)
+    for row in sorted(rated.withColumn("rank", rank).where(F.col("rank") <= common_words).collect()):
+        if row.share:
+            common[row.lang][row.word] = row.share
     permille = F.expr("transform(classes, own -> 1000 * own DIV aggregate(classes, 0L, (total, one) -> total + one))")
-    classes = tallies.where(chosen).select("lang", F.posexplode(permille).alias("char_class", "permille"))
-    medians = {row[:2]: row[2] for row in classes.groupBy("lang", "char_class").agg(F.median("permille")).collect()}
+    histograms = tallies.where(F.col("lang").isin(langs))
+    classes = histograms.select("lang", "panel", F.posexplode(permille).alias("char_class", "permille"))
+    typical = classes.groupBy("lang", "char_class", "panel").agg(F.median("permille").alias("permille"))
+    medians = {row[:2]: row[2] for row in typical.groupBy("lang", "char_class").agg(F.median("permille")).collect()}
 
     def reference(lang: str) -> Reference:
-        shares = np.array([medians[lang, number] for number in range(len(CLASSES))]) + 1e-9
-        counts = [*common[lang].values(), totals[lang] - sum(common[lang].values())]
-        return Reference(lang, shares / shares.sum(), tuple(common[lang]), np.array(counts) / totals[lang])
+        by_class = np.array([medians[lang, number] for number in range(len(CLASSES))]) + 1e-9
+        by_word = np.array([*common[lang].values(), max(1 - sum(common[lang].values()), 0)])
+        return Reference(lang, by_class / by_class.sum(), tuple(common[lang]), by_word / by_word.sum())
 
-    return [reference(lang) for lang in sorted(totals)]
+    return [reference(lang) for lang in langs]
+
+
+def _median_of(values: Sequence[Column]) -> Column:
+    """The median of a row's values that are not null."""
+    present = sum(value.isNotNull().cast("int") for value in values)
+    descending = F.sort_array(F.array(*values), asc=False)
+    return (F.get(descending, F.shiftright(present - 1, 1)) + F.get(descending, F.shiftright(present, 1))) / 2
 
 
 def judge_quality(docs: DataFrame, references: Sequence[Reference], rules: QualityRules = QualityRules()) -> DataFrame:
@@ -132,7 +148,7 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
 def _judge(texts: pa.Array, references: Sequence[Reference], rules: QualityRules) -> list:
     strings, words = texts.to_pylist(), Words(texts)
     classes = _class_counts(strings)
-    chars, repeated = classes.sum(axis=1), _repeated_words(words)
+    chars, repeated = classes.sum(axis=1), _repeated_words(words, words.window_hashes(REPEAT_WINDOW))
     base_failed = rules.base_failed(words.counts, repeated)
 
     plain = _plain(words.vocabulary)
@@ -176,23 +192,34 @@ def _compare(
 
 
 def _tallies(batches: Iterator[pa.RecordBatch], rules: QualityRules) -> Iterator[pa.RecordBatch]:
-    """Per batch and language: how often each word occurs, and each document's histogram of character classes."""
+    """Per batch and language: how often each word occurs in each panel, and each text's histogram of classes."""
     for batch in batches:
         langs, texts = batch.columns
         for lang in langs.unique():
-            found, histograms = [], []
-            for part in slices(texts.filter(pc.equal(langs, lang))):
-                words = Words(part)
-                counted = (words.counts > 0) & ~rules.base_failed(words.counts, _repeated_words(words))
-                counts = np.bincount(words.codes[counted[words.owners]], minlength=len(words.vocabulary))
-                found.append(pa.table({"word": _plain(words.vocabulary), "count": counts}).filter(counts > 0))
-                classes = _class_counts(part.to_pylist())[counted]
-                histograms.append(pa.table({"classes": ragged(np.full(len(classes), len(CLASSES)), classes.ravel())}))
-            summed = pa.concat_tables(found).group_by("word", use_threads=False).aggregate([("count", "sum")])
-            both = pa.concat_tables([summed.rename_columns(["word", "count"]), *histograms], promote_options="default")
+            found, histograms = zip(*(_tally(part, rules) for part in slices(texts.filter(pc.equal(langs, lang)))))
+            by_word = pa.concat_tables(found).group_by("word", use_threads=False)
+            summed = by_word.aggregate([(panel, "sum") for panel in PANELS]).rename_columns(["word", *PANELS])
+            both = pa.concat_tables([summed, *histograms], promote_options="default")
             yield from both.add_column(0, "lang", pa.repeat(lang, len(both))).to_batches()
 
 
+def _tally(texts: pa.Array, rules: QualityRules) -> tuple[pa.Table, pa.Table]:
+    """The word counts and the class histograms of the texts that pass the base rules."""
+    words = Words(texts)
+    windows = words.window_hashes(REPEAT_WINDOW)
+    counted = (words.counts > 0) & ~rules.base_failed(words.counts, _repeated_words(words, windows))
+    min_hashes = np.full(len(texts), np.iinfo(np.uint64).max, np.uint64)
+    np.minimum.at(min_hashes, words.owners, windows)
+    panels = (min_hashes % len(PANELS)).astype(np.int64)
+
+    cells = (panels[words.owners] * len(words.vocabulary) + words.codes)[counted[words.owners]]
+    counts = np.bincount(cells, minlength=len(PANELS) * len(words.vocabulary)).reshape(len(PANELS), -1)
+    found = pa.table({"word": _plain(words.vocabulary), **dict(zip(PANELS, counts))}).filter(counts.any(axis=0))
+    classes = _class_counts(texts.to_pylist())[counted]
+    histograms = ragged(np.full(len(classes), len(CLASSES)), classes.ravel())
+    return found, pa.table({"panel": panels[counted], "classes": histograms})
+
+
 def _plain(vocabulary: pa.Array) -> pa.Array:
     """Words without their case and the punctuation around them."""
     return pc.utf8_lower(pc.ascii_trim(vocabulary, SENTENCE_MARKS))
@@ -229,9 +256,9 @@ def _duplicate_lines(text: str) -> int:
     return len(lines) - len(set(lines))
 
 
-def _repeated_words(words: Words) -> np.ndarray:
+def _repeated_words(words: Words, windows: np.ndarray) -> np.ndarray:
     starts = np.flatnonzero(words.starts_window(REPEAT_WINDOW))
-    in_own_text = words.window_hashes(REPEAT_WINDOW)[starts] + words.owners[starts].astype(np.uint64)
+    in_own_text = windows[starts] + words.owners[starts].astype(np.uint64)
     starts = starts[pd.Series(in_own_text).duplicated(keep=False).to_numpy()]
     covered = np.zeros(len(words.codes), bool)
     for step in range(REPEAT_WINDOW):
