@@ -62,19 +62,38 @@ def mined(spark):
     return mine_rules(table, Mining(min_count=10, min_confidence=0.9))
 
 
-def test_rules_equal_the_minimal_strong_combinations(mined):
+def minimal_rules(labelled, min_count, min_confidence):
+    """The tokens, support and confidence of every strong combination that contains no other."""
     seen, blocked = Counter(), Counter()
-    for url, is_blocked in [*labelled_urls(1, 1000), ("http://wiki.example/help", True)]:
+    for url, is_blocked in labelled:
         subsets = [subset for size in (1, 2, 3) for subset in combinations(sorted(tokens(url)), size)]
         seen.update(subsets)
         blocked.update(subsets * is_blocked)
-    strong = [subset for subset, count in blocked.items() if count >= 10 and count / seen[subset] >= 0.9]
+    strong = [one for one, count in blocked.items() if count >= min_count and count / seen[one] >= min_confidence]
     minimal = [rule for rule in strong if not any(set(other) < set(rule) for other in strong)]
-    assert sorted(minimal) == [("host:casino",), ("host:free", "path:download")]
-    expected = [(list(rule), blocked[rule], blocked[rule] / seen[rule]) for rule in minimal]
+    return [(list(rule), blocked[rule], blocked[rule] / seen[rule]) for rule in sorted(minimal)]
+
+
+def test_rules_equal_the_minimal_strong_combinations(mined):
+    expected = minimal_rules([*labelled_urls(1, 1000), ("http://wiki.example/help", True)], 10, 0.9)
+    assert [rule for rule, *_ in expected] == [["host:casino"], ["host:free", "path:download"]]
     assert rows(mined, "tokens", "support", "confidence") == in_order(expected)
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_urls_longer_than_a_basket_lose_no_rule(spark, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    random, labelled = Random(4), []
+    for number in range(400):
+        path = random.sample("abcdefghijklmnopqrst", random.randint(2, 18))
+        blocked = {*"akt"} <= {*path} or {*"bc"} <= {*path} or random.random() < 0.1
+        labelled.append((f"http://site.example/{'/'.join(path)}/{number}", blocked))
+    expected = minimal_rules(labelled, 10, 0.9)
+    assert ["path:a", "path:k", "path:t"] in [rule for rule, *_ in expected]
+    found = mine_rules(labels(spark, labelled), Mining(min_count=10, min_confidence=0.9, basket_tokens=6))
+    assert rows(found, "tokens", "support", "confidence") == in_order(expected)
+
+
 def test_mined_rules_judge_unseen_urls_unless_the_list_does(spark, mined):
     urls = [url for url, _ in labelled_urls(2, 200)]
     rules = [set(row.tokens) for row in mined.collect()]
@@ -91,7 +110,7 @@ def test_hosts_paths_and_the_longest_list_rule(spark, mined):
 
 def test_a_common_url_with_many_tokens_does_not_explode(spark):
     path = "/".join(first + second for first in "abcdefgh" for second in "abcdefgh")
-    assert mine_rules(labels(spark, [(f"http://a.example/{path}/{n}", True) for n in range(9)])).count() == 10
+    assert mine_rules(labels(spark, [(f"http://a.example/{path}/{n}", True) for n in range(9)])).count() == 2 + 64
     with pytest.raises(ValueError, match="support"):
         Mining(min_support=1e-6)
 

@@ -18,10 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.tables import store
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.lookup import lookup
 
 ALLOW, BLOCK = "allow", "block"
-# Rules are broadcast, so settings under which more than so many could be frequent are refused.
+# Settings are refused if even URLs that fit into one basket could yield more rules than this.
 MAX_RULES = 500_000
 
 
@@ -39,8 +40,8 @@ class Mining:
 
     It has ``max_rule_tokens`` tokens at most, occurs in ``min_support`` of the blocked URLs and in
     ``min_count`` of them, and ``min_confidence`` of the labelled URLs that have it are blocked. FP-growth
-    lists every subset of a common URL, so it sees each URL's ``basket_tokens`` most telling tokens.
-    Counting and matching use all tokens.
+    lists every subset of a common basket, so a URL with over ``basket_tokens`` tokens is shown to it in
+    overlapping pieces of that size. This changes no rule.
     """
 
     min_support: float = 0.002
@@ -50,6 +51,8 @@ class Mining:
     basket_tokens: int = 10
 
     def __post_init__(self) -> None:
+        if not 1 <= self.max_rule_tokens <= self.basket_tokens:
+            raise ValueError("A rule has at least one token, and must fit into a basket")
         subsets = sum(math.comb(self.basket_tokens, size) for size in range(1, self.max_rule_tokens + 1))
         if subsets > self.min_support * MAX_RULES:
             raise ValueError(f"These settings could yield over {MAX_RULES} rules; raise the support")
@@ -124,8 +127,9 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     anchored = lookup(combinations.withColumn("token", F.explode("tokens")), tokens, "token")
     candidates = anchored.groupBy("tokens").agg(F.min_by("token", F.struct("seen", "token")).alias("anchor"))
 
-    measured = _matches(baskets, candidates).groupBy("tokens", "anchor").agg(*counts)
-    strong = store(measured.where(F.col("confidence") >= mining.min_confidence), "strong-rules")
+    measured = _matches(baskets, store(candidates, "candidates")).groupBy("tokens", "anchor").agg(*counts)
+    holds = (F.col("support") >= needed) & (F.col("confidence") >= mining.min_confidence)
+    strong = store(measured.where(holds), "strong-rules")
     containing = _matches(strong.select(F.col("tokens").alias("present")), strong).where("present <> tokens")
     return store(strong.join(containing.select(F.col("present").alias("tokens")), "tokens", "anti"), "url-rules")
 
@@ -133,10 +137,16 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
 def _frequent_combinations(
     urls: DataFrame, occurrences: DataFrame, tokens: DataFrame, needed: int, mining: Mining
 ) -> DataFrame:
-    """The sorted ``tokens`` of each small combination that FP-growth finds in ``needed`` blocked URLs."""
+    """The sorted ``tokens`` of the small combinations that FP-growth proposes, every possible rule among them.
+
+    A token that is a rule by itself is in no larger one, so it gets a basket of its own.
+    """
     rated = lookup(occurrences.select("present", "token"), tokens.select("token", "confidence"), "token")
-    most_telling = F.sort_array(F.collect_list(F.struct("confidence", "token")), asc=False)["token"]
-    items = rated.groupBy("present").agg(F.slice(most_telling, 1, mining.basket_tokens).alias("items"))
+    decisive = F.col("confidence") >= mining.min_confidence
+    alone = rated.where(decisive).select("present", F.array("token").alias("items"))
+    others = rated.where(~decisive).groupBy("present").agg(F.sort_array(F.collect_list("token")).alias("items"))
+    fits = F.size("items") <= mining.basket_tokens
+    items = union_all([alone, others.where(fits), _pieces(others.where(~fits), mining)])
     transactions = store(lookup(urls.where("blocked"), store(items, "items"), "present").select("items"), "blocked")
     total = transactions.count()
     if total < needed:
@@ -147,10 +157,25 @@ def _frequent_combinations(
     return store(small.select(F.array_sort("items").alias("tokens")), "combinations")
 
 
+def _pieces(baskets: DataFrame, mining: Mining) -> DataFrame:
+    """Long lists of ``items`` as short ones, such that any combination as small as a rule lies whole in one.
+
+    A list is cut into runs, and a piece is a choice of as many runs as a rule has tokens. Pieces overlap, so
+    they can overstate a combination's support but never understate it.
+    """
+    width = mining.basket_tokens // mining.max_rule_tokens
+    runs = F.ceil(F.size("items") / width).cast("int")
+    pieces = baskets.withColumns({"run": F.lit(-1), "piece": F.slice("items", 1, 0)})
+    for to_choose in range(mining.max_rule_tokens, 0, -1):
+        chosen = pieces.withColumn("run", F.explode(F.sequence(F.col("run") + 1, runs - to_choose)))
+        pieces = chosen.withColumn("piece", F.concat("piece", F.slice("items", F.col("run") * width + 1, width)))
+    return pieces.select("present", F.col("piece").alias("items"))
+
+
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row once for every rule whose tokens are all ``present`` in it. Only rules anchored in it are tried."""
     probes = rows.withColumn("anchor", F.explode("present"))
-    return probes.join(F.broadcast(rules), "anchor").where(F.size(F.array_except("tokens", "present")) == 0)
+    return lookup(probes, rules, "anchor").where(F.size(F.array_except("tokens", "present")) == 0)
 
 
 def filter_urls(pages: DataFrame, list_rules: Sequence[ListRule], mined: DataFrame) -> DataFrame:
