@@ -153,6 +153,20 @@ def test_recommendations_equal_scoring_every_product(spark, many_partitions):
     assert {(customer, rank): value for customer, rank, _, value in rows(result)} == pytest.approx(expected, abs=1e-5)
 
 
+@pytest.mark.parametrize("size", [65, 200])
+def test_a_bulk_order_counts_for_every_pair_of_its_products(spark, size):
+    orders = [range(size), range(20), range(10)]
+    sales = [sale(no, item) for no, items in enumerate(orders) for item in items]
+    links = rows(recommendations._companions(frame(spark, "fact_sales", sales)))
+    weights = {(int(product), int(companion)): weight for product, companion, weight in links}
+
+    def holding(*products):
+        return sum(all(product in items for product in products) for items in orders)
+
+    assert set(combinations(range(20), 2)) <= set(weights)
+    assert weights == {(one, other): holding(one, other) * 1_000_000 // (holding(one) + 5) for one, other in weights}
+
+
 def test_frequent_sets_of_any_size_include_their_subsets(spark):
     """Only a bulk order of the whole catalogue lifts the bundle to the five orders it needs."""
     bundle = [sale(order, product) for order in range(4) for product in range(7, 13)]

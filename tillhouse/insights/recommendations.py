@@ -16,7 +16,7 @@ from tillhouse.runtime import materialize, run_together
 
 # The model keeps so many nearest companions of every product, however rarely that product sells.
 COMPANIONS = 50
-# A bulk order says little about any two of its products, and counts as several orders of about this size.
+# A bulk order is paired in shares of about this size, so that no order is one join key.
 ORDER_SIZE = 64
 
 # Imagined extra orders and purchases that keep thin evidence from counting as certainty.
@@ -81,9 +81,10 @@ def _companions(history: DataFrame) -> DataFrame:
     members = order_members(history)
     sizes = members.groupBy("basket").agg(F.ceil(F.count("*") / ORDER_SIZE).alias("shares"))
     dealt = lookup(members, materialize(sizes.where("shares > 1"), "bulk-orders"), "basket", "left")
-    sides = dealt.selectExpr("basket", "pmod(xxhash64(basket, item), ifnull(shares, 1))", "item")
-    order = ["basket", "share"]
-    paired = sides.toDF(*order, "product_id").join(sides.toDF(*order, "companion"), order)
+    # A companion lies in one share and a product is copied to all of them, so each pair meets exactly once.
+    products = dealt.selectExpr("basket", "explode(sequence(0L, ifnull(shares, 1) - 1)) AS share", "item AS product_id")
+    partners = dealt.selectExpr("basket", "pmod(xxhash64(item), ifnull(shares, 1)) AS share", "item AS companion")
+    paired = products.join(partners, ["basket", "share"])
     pairs = paired.where("product_id <> companion").groupBy("product_id", "companion")
     counted = pairs.agg(F.count("*").alias("together"))
     nearest = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("together"), "companion"))
