@@ -163,10 +163,23 @@ def test_a_bulk_order_counts_for_every_pair_of_its_products(spark, size):
     def holding(*products):
         return sum(all(product in items for product in products) for items in orders)
 
-    assert set(combinations(range(20), 2)) <= set(weights)
+    assert len(links) == len(weights) == size * (size - 1)
     assert weights == {(one, other): holding(one, other) * 1_000_000 // (holding(one) + 5) for one, other in weights}
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_weak_companion_of_many_purchases_outranks_the_strong_ones_of_each(spark, configure, broadcast_limit):
+    """Product 9 shares one order with each of three purchases, which each share two with 55 other products."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    purchases = [1, 2, 3]
+    orders = [[own, *range(100 * own, 100 * own + 55)] for own in purchases] * 2 + [[own, 9] for own in purchases]
+    sales = [sale(no, item, customer_id=no) for no, items in enumerate(orders) for item in items]
+    sales += [sale(100 + own, own, customer_id=500) for own in purchases]
+    result = recommendations.recommend(frame(spark, "fact_sales", sales), HISTORY_END)
+    ((product, score),) = rows(result.where("customer_id = '500' AND recommendation_rank = 1"), "product_id", "score")
+    assert product == "9" and score == pytest.approx(3 / (4 + 5) / (3 + 2) + 3 / len(sales), abs=1e-5)
+
+
 def test_frequent_sets_of_any_size_include_their_subsets(spark):
     """Only a bulk order of the whole catalogue lifts the bundle to the five orders it needs."""
     bundle = [sale(order, product) for order in range(4) for product in range(7, 13)]

@@ -7,15 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import total
 from tillhouse.insights.baskets import order_members
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ranking import with_position
 from tillhouse.runtime import materialize, run_together
 
-# The model keeps so many nearest companions of every product, however rarely that product sells.
-COMPANIONS = 50
 # A bulk order is paired in shares of about this size, so that no order is one join key.
 ORDER_SIZE = 64
 
@@ -51,21 +48,44 @@ def recommend(sales: DataFrame, history_end: date, how_many: int = 10) -> DataFr
     totals = bought.groupBy("customer_id").agg(F.count("*").alias("products"), F.sum("times").alias("purchases"))
     customers = materialize(totals, "customers")
 
-    linked = lookup(lookup(bought, customers, "customer_id"), companions, "product_id", like=bought)
-    suggested = linked.groupBy("customer_id", "purchases", F.col("companion").alias("product_id")).agg(
-        F.expr(f"sum(times * weight) / {_UNIT} / (purchases + {CUSTOMER_PRIOR})").alias("affinity")
+    ranked = bought.join(popular, "product_id")
+    described = lookup(_affinities(bought, customers, companions, popular), popular, "popularity_rank", like=ranked)
+    sellers = _best_sellers(customers, popular, how_many).join(bought, ["customer_id", "product_id"], "anti")
+    score = F.col("affinity") + POPULARITY_WEIGHT * F.col("share")
+    # A product that is not among a customer's best companions cannot overtake them on its popularity alone.
+    kinds = described, sellers.withColumn("affinity", F.lit(0.0))
+    offers = union_all(_best(kind.withColumn("score", score), how_many) for kind in kinds)
+    scored = offers.groupBy("customer_id", "product_id", "popularity_rank").agg(F.max("score").alias("score"))
+    return _best(scored, how_many).select("customer_id", "recommendation_rank", "product_id", "score")
+
+
+def _affinities(bought: DataFrame, customers: DataFrame, companions: DataFrame, popular: DataFrame) -> DataFrame:
+    """Each customer's ``affinity`` to every unbought companion of their purchases, named by its ``popularity_rank``.
+
+    Companions travel to their customers packed by stretches of ranks, and are unpacked only where they are summed.
+    """
+    ranks = popular.select("product_id", "popularity_rank")
+    # A product's link to itself has no weight, and marks it as owned.
+    links = union_all([lookup(companions, ranks.toDF("companion", "popularity_rank"), "companion"), ranks])
+    stretches = links.groupBy("product_id", F.expr(f"popularity_rank div {_RANKS_PER_ROW}").alias("stretch"))
+    packed = stretches.agg(F.expr("collect_list(struct(popularity_rank, int(weight) AS weight)) AS links"))
+    packed = materialize(packed.select("product_id", "stretch", "links.popularity_rank", "links.weight"), "links")
+
+    linked = lookup(lookup(bought, customers, "customer_id"), packed, "product_id", like=bought)
+    unpacked = linked.repartition("customer_id", "stretch").selectExpr(
+        "customer_id", "stretch", "purchases", "times", "inline(arrays_zip(popularity_rank, weight))"
     )
-    described = lookup(suggested, popular, "product_id", like=bought)
-    offers = union_all([described, _best_sellers(customers, popular, how_many), bought])
-    scored = offers.groupBy("customer_id", "product_id").agg(
-        (total("affinity") + POPULARITY_WEIGHT * F.max("share")).alias("score"),
-        F.max("popularity_rank").alias("popularity_rank"),
-        F.count("times").alias("owned"),
+    summed = unpacked.groupBy("customer_id", "stretch", "purchases", "popularity_rank").agg(
+        F.expr(f"sum(times * weight) / {_UNIT} / (purchases + {CUSTOMER_PRIOR})").alias("affinity"),
+        F.expr("bool_or(weight IS NULL)").alias("owned"),
     )
+    return summed.where("NOT owned").select("customer_id", "popularity_rank", "affinity")
+
+
+def _best(scored: DataFrame, how_many: int) -> DataFrame:
+    """Each customer's highest scores. Spark narrows them in each task before it brings a customer's together."""
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "popularity_rank")
-    ranked = scored.where("owned = 0").select(
-        "customer_id", F.row_number().over(best_first).alias("recommendation_rank"), "product_id", "score"
-    )
+    ranked = scored.withColumn("recommendation_rank", F.row_number().over(best_first))
     return ranked.where(F.col("recommendation_rank") <= how_many)
 
 
@@ -86,12 +106,10 @@ def _companions(history: DataFrame) -> DataFrame:
     partners = dealt.selectExpr("basket", "pmod(xxhash64(item), ifnull(shares, 1)) AS share", "item AS companion")
     paired = products.join(partners, ["basket", "share"])
     pairs = paired.where("product_id <> companion").groupBy("product_id", "companion")
-    counted = pairs.agg(F.count("*").alias("together"))
-    nearest = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("together"), "companion"))
+    counted = materialize(pairs.agg(F.count("*").alias("together")), "pairs")
     orders = members.groupBy(F.col("item").alias("product_id")).agg(F.count("*").alias("orders"))
-    kept = counted.withColumn("nearest", nearest).where(F.col("nearest") <= COMPANIONS).join(orders, "product_id")
     weight = f"together * {_UNIT} div (orders + {PRODUCT_PRIOR}) AS weight"
-    return kept.selectExpr("product_id", "companion", weight)
+    return lookup(counted, orders, "product_id").selectExpr("product_id", "companion", weight)
 
 
 def _best_sellers(customers: DataFrame, popular: DataFrame, how_many: int) -> DataFrame:
