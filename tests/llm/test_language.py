@@ -71,11 +71,29 @@ def test_odd_texts_are_undetermined_or_rejected(spark, models):
 
 def test_a_tie_goes_to_the_first_name_and_the_model_keeps_its_bounds(spark):
     twins = documents(spark, [(1, prose(1), "yy"), (1, prose(1), "xx"), (2, "rare", "zz")])
-    small = fit_languages(twins, max_grams=100, max_languages=2)
+    with pytest.raises(ValueError, match="3 languages"):
+        fit_languages(twins, max_grams=100, max_languages=2)
+    small = fit_languages(twins.where("lang <> 'zz'"), max_grams=100, max_languages=2)
     assert [len(model.orders[-1][0].keys) for model in small.models.values()] == [50, 50]
     assert set(rows(identify_languages(twins, small), "lang_pred", "score")) == {("xx", 0.5)}
 
 
+def test_a_pruned_model_is_smoothed_like_the_whole_one_and_loses_no_probability(spark):
+    texts = [prose(seed, 40) for seed in range(8)]
+    docs = documents(spark, [*enumerate(texts), (99, "rare", "zz")])
+    pruned = fit_languages(docs, order=3, max_grams=40).models["aa"]
+    whole = trigram_model([text.lower() for text in texts])
+    for (kept, _), (every, _) in zip(pruned.orders, whole.orders, strict=True):
+        assert kept.values == pytest.approx(every.get(kept.keys, 0))
+    assert len(pruned.orders[-1][0].keys) == 40 - len("rare")
+
+    characters = sorted(set("".join(texts).lower()))
+    for context in ("ka", "a ", "zz"):
+        grams = np.array([code_points(context + char) for char in [*characters, "?"]])
+        *seen, unseen = pruned.probabilities(Suffixes(grams))
+        assert sum(seen) + unseen * (ALPHABET - len(seen)) == pytest.approx(1)
+
+
 @pytest.mark.parametrize("quota", [1, 4, 6, 12, 50])
 def test_the_commonest_grams_equal_those_of_a_full_sort(spark, quota):
     uneven = [("xx", f"g{number:02}", 1 + number % 3) for number in range(12)]

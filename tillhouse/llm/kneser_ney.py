@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -64,6 +65,32 @@ class Suffixes:
             grams = grams[first, 1:]
 
 
+class KeptGrams(NamedTuple):
+    """Some grams of one order. The ``totals`` of their contexts, ``once`` and ``twice`` count the others too."""
+
+    grams: np.ndarray
+    counts: np.ndarray
+    totals: np.ndarray
+    once: int
+    twice: int
+
+
+def _smoothed(
+    keys: np.ndarray, contexts: np.ndarray, seen: np.ndarray, once: int, twice: int, whole: np.ndarray | None = None
+) -> tuple[_Table, _Table]:
+    """Each gram's discounted probability, and the mass that each context passes down.
+
+    Given the ``whole`` total of each gram's context, that mass includes all of the grams that are absent.
+    """
+    discount = np.clip(once / max(once + 2 * twice, 1), 0.1, 0.9)
+    context_keys, first, context = np.unique(contexts, return_index=True, return_inverse=True)
+    present = np.bincount(context, seen)
+    totals = present if whole is None else whole[first]
+    discounted = (seen - discount) / totals[context]
+    passed_down = (discount * np.bincount(context) + (totals - present)) / totals
+    return _Table(keys, discounted.astype(np.float32)), _Table(context_keys, passed_down.astype(np.float32))
+
+
 class CharacterModel:
     """The probability of a character after its context, from the ``counts`` of at least one n-gram.
 
@@ -76,12 +103,18 @@ class CharacterModel:
         for keys, contexts, longer in reversed(Suffixes(grams).levels):
             seen = np.bincount(longer, None if self.orders else counts)
             once, twice = np.count_nonzero(seen == 1), np.count_nonzero(seen == 2)
-            discount = np.clip(once / max(once + 2 * twice, 1), 0.1, 0.9)
-            context_keys, context = np.unique(contexts, return_inverse=True)
-            totals = np.bincount(context, seen)
-            discounted = _Table(keys, ((seen - discount) / totals[context]).astype(np.float32))
-            passed_down = _Table(context_keys, (discount * np.bincount(context) / totals).astype(np.float32))
-            self.orders.insert(0, (discounted, passed_down))
+            self.orders.insert(0, _smoothed(keys, contexts, seen, once, twice))
+
+    @classmethod
+    def pruned(cls, orders: Iterable[KeptGrams]) -> CharacterModel:
+        """A model of some grams of each order, shortest first. These are smoothed just as in the whole model."""
+        model = cls.__new__(cls)
+        model.orders = []
+        for grams, counts, totals, once, twice in orders:
+            keys, first = np.unique(_hash_rows(grams), return_index=True)
+            contexts = _hash_rows(grams[first, :-1])
+            model.orders.append(_smoothed(keys, contexts, counts[first], once, twice, totals[first]))
+        return model
 
     def probabilities(self, suffixes: Suffixes) -> np.ndarray:
         """For each n-gram, the probability of its last character after the others."""

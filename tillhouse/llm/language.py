@@ -7,7 +7,7 @@ is, and above which cross-entropy a text is unlike the language altogether and i
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import ragged, share, slices, whole_text, with_computed
-from tillhouse.llm.kneser_ney import CharacterModel, Suffixes, text_grams
+from tillhouse.llm.kneser_ney import CharacterModel, KeptGrams, Suffixes, text_grams
 from tillhouse.llm.tables import store
 
 UNDETERMINED = "und"
@@ -25,6 +25,8 @@ CALIBRATION_FOLDS = 10
 # The factors tried for turning differences in cross-entropy into probabilities.
 SHARPNESS_CHOICES = (0.25, 0.5, 1.0, 2.0, 4.0, 8.0)
 SLICE_BYTES = 1 << 20
+# N-grams are counted without the held-back texts, and in all texts.
+_COUNTS = ("fitted", "seen")
 
 
 @dataclass(frozen=True)
@@ -51,13 +53,22 @@ class LanguageModels:
 
 
 def fit_languages(
-    labelled: DataFrame, *, order: int = 4, max_grams: int = 2_000_000, max_languages: int = 512, reject: float = 0.005
+    labelled: DataFrame,
+    *,
+    order: int = 4,
+    max_grams: int = 2_000_000,
+    max_languages: int | None = None,
+    reject: float = 0.005,
 ) -> LanguageModels:
     """Learn from the whole ``text`` of every row that has a ``lang`` and a letter. Repeated rows count again.
 
-    To bound the model, the ``max_languages`` with the most text share ``max_grams`` n-grams equally, and
-    each keeps its commonest; ties go by value. A language's ceiling is the cross-entropy that all but
-    the share ``reject`` of its calibration texts stay under. With too few of them it has none.
+    Every language gets a model; more than ``max_languages``, if that is given, raise ``ValueError``. The models
+    share ``max_grams`` grams of each length, and what a small language does not need goes to the others. One
+    with more keeps its commonest; ties go by value. Smoothing always rests on all grams, and the probability
+    of those that are not kept goes to the next shorter context.
+
+    A language's ceiling is the cross-entropy that all but the share ``reject`` of its calibration texts stay
+    under. With too few of them it has none.
     """
     held_back = F.pmod(F.xxhash64("text"), CALIBRATION_FOLDS) == 0
     texts = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -66,15 +77,19 @@ def fit_languages(
     tallies = texts.mapInArrow(lambda rows: _tallies(rows, order), "lang string, gram binary, seen long, fitted long")
     counts = tallies.groupBy("lang", "gram").agg(F.sum("seen").alias("seen"), F.sum("fitted").alias("fitted"))
     counts = store(counts, "grams")
-    sizes = counts.groupBy("lang").agg(F.sum("seen").alias("size")).orderBy(F.desc("size"), "lang")
-    langs = sorted(row.lang for row in sizes.limit(max_languages).collect())
-    if not langs:
+    sizes = dict(counts.groupBy("lang").count().collect())
+    if max_languages is not None and len(sizes) > max_languages:
+        raise ValueError(f"The texts have {len(sizes)} languages, but max_languages is {max_languages}")
+    if not sizes:
         return LanguageModels(order, {})
 
-    commonest = _commonest(counts.where(F.col("lang").isin(langs)), max(max_grams // len(langs), 1)).toArrow()
-    provisional = LanguageModels(order, _models(commonest, langs, "fitted", order))
-    sharpness, ceilings = _calibrate(texts.where("held_back"), provisional, reject)
-    return LanguageModels(order, _models(commonest, langs, "seen", order), sharpness, ceilings)
+    if sum(sizes.values()) <= max_grams:
+        whole = counts.toArrow()
+        provisional, final = (_models(whole, sorted(sizes), column, order) for column in _COUNTS)
+    else:
+        provisional, final = _pruned_models(counts, order, max_grams)
+    sharpness, ceilings = _calibrate(texts.where("held_back"), LanguageModels(order, provisional), reject)
+    return LanguageModels(order, final, sharpness, ceilings)
 
 
 def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
@@ -139,13 +154,56 @@ def _commonest(counts: DataFrame, quota: int) -> DataFrame:
     return contenders.where(~contested).union(ranked.where("rank <= room").drop("rank")).select(*counts.columns)
 
 
-def _models(counts: pa.Table, langs: list[str], column: str, order: int) -> dict[str, CharacterModel]:
-    models = {}
+def _quota(sizes: Collection[int], room: int) -> int:
+    """The most grams that any language may keep, if those with fewer keep all of theirs."""
+    for done, size in enumerate(sorted(sizes)):
+        if size > (even := room // (len(sizes) - done)):
+            return max(even, 1)
+        room -= size
+    return max(sizes)
+
+
+def _by_language(
+    counts: pa.Table, langs: list[str], column: str, length: int
+) -> Iterator[tuple[str, np.ndarray, pa.Table]]:
+    """Each language that has counts in a column, with those grams as code points and their rows."""
     for lang in langs:
         if len(own := counts.filter((pc.field("lang") == lang) & (pc.field(column) > 0))):
-            grams = np.frombuffer(b"".join(own["gram"].to_numpy()), np.uint32).reshape(-1, order)
-            models[lang] = CharacterModel(grams, own[column].to_numpy())
-    return models
+            yield lang, np.frombuffer(b"".join(own["gram"].to_numpy()), np.uint32).reshape(-1, length), own
+
+
+def _models(counts: pa.Table, langs: list[str], column: str, order: int) -> dict[str, CharacterModel]:
+    found = _by_language(counts, langs, column, order)
+    return {lang: CharacterModel(grams, own[column].to_numpy()) for lang, grams, own in found}
+
+
+def _pruned_models(counts: DataFrame, order: int, max_grams: int) -> Iterator[dict[str, CharacterModel]]:
+    """The models of both counts, for a table too large to hold. Spark derives each order from all of the one above."""
+    levels = [_kept_grams(counts, order, max_grams)]
+    for length in range(order - 1, 0, -1):
+        suffixes = counts.groupBy("lang", F.substring("gram", 5, 4 * length).alias("gram"))
+        counts = store(suffixes.agg(*(F.count_if(F.col(name) > 0).alias(name) for name in _COUNTS)), "continuations")
+        levels.insert(0, _kept_grams(counts, length, max_grams))
+    for name in _COUNTS:
+        langs = set.intersection(*(set(level[name]) for level in levels))
+        yield {lang: CharacterModel.pruned(level[name][lang] for level in levels) for lang in sorted(langs)}
+
+
+def _kept_grams(counts: DataFrame, length: int, max_grams: int) -> dict[str, dict[str, KeptGrams]]:
+    """For both counts and each language: the commonest grams of one length, with the statistics of all."""
+    rare = (F.count_if(F.col(name) == times).alias(f"{name}{times}") for name in _COUNTS for times in (1, 2))
+    spectra = {row.lang: row for row in counts.groupBy("lang").agg(F.count("*").alias("size"), *rare).collect()}
+    counts = counts.withColumn("context", F.substring("gram", 1, 4 * (length - 1)))
+    totals = counts.groupBy("lang", "context").agg(*(F.sum(name).alias(f"{name}_total") for name in _COUNTS))
+    quota = _quota([row.size for row in spectra.values()], max_grams)
+    kept = _commonest(counts, quota).join(totals, ["lang", "context"]).toArrow()
+
+    def described(name: str) -> Iterator[tuple[str, KeptGrams]]:
+        for lang, grams, own in _by_language(kept, sorted(spectra), name, length):
+            once, twice = (spectra[lang][f"{name}{times}"] for times in (1, 2))
+            yield lang, KeptGrams(grams, own[name].to_numpy(), own[f"{name}_total"].to_numpy(), once, twice)
+
+    return {name: dict(described(name)) for name in _COUNTS}
 
 
 def _calibrate(texts: DataFrame, fitted: LanguageModels, reject: float) -> tuple[float, dict[str, float]]:
