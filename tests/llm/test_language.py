@@ -69,13 +69,28 @@ def test_odd_texts_are_undetermined_or_rejected(spark, models):
     assert {row[2:] for row in found} == {(0.0, True, "extra")}
 
 
+@pytest.mark.parametrize("common, rare", [(600, 60), (30, 30), (2, 2)], ids=["pooled", "small_pool", "hardly_any"])
+def test_languages_with_few_calibration_texts_reject_junk_and_keep_prose(spark, common, rare):
+    langs = ["aa"] * common + ["bb"] * rare
+    training = [(seed, prose(seed, 80, lang), lang) for seed, lang in enumerate(langs)]
+    fitted = fit_languages(documents(spark, training), reject=0.04)
+    # Made-up junk: the rare language's own letters, in an order that it never uses.
+    junk = (0, "zgbv hcwz bvgd czhb gvzd " * 10)
+    unseen = [(seed, prose(seed, 80, "bb")) for seed in range(5000, 5100)]
+    found = identify_languages(documents(spark, [junk, *unseen]), fitted)
+    verdict, *others = rows(found, "doc_id", "lang_pred", "score", "rejected")
+    assert verdict == (0, "bb", 0.0, True) and sorted(fitted.ceilings) == ["aa", "bb"]
+    assert sum(rejected for *_, rejected in others) < 0.12 * len(others)
+
+
 def test_a_tie_goes_to_the_first_name_and_the_model_keeps_its_bounds(spark):
     twins = documents(spark, [(1, prose(1), "yy"), (1, prose(1), "xx"), (2, "rare", "zz")])
     with pytest.raises(ValueError, match="3 languages"):
         fit_languages(twins, max_grams=100, max_languages=2)
     small = fit_languages(twins.where("lang <> 'zz'"), max_grams=100, max_languages=2)
     assert [len(model.orders[-1][0].keys) for model in small.models.values()] == [50, 50]
-    assert set(rows(identify_languages(twins, small), "lang_pred", "score")) == {("xx", 0.5)}
+    found = rows(identify_languages(twins, small), "doc_id", "lang_pred", "score", "rejected")
+    assert found == [(1, "xx", 0.5, False), (1, "xx", 0.5, False), (2, "xx", 0.0, True)]
 
 
 def test_a_pruned_model_is_smoothed_like_the_whole_one_and_loses_no_probability(spark):

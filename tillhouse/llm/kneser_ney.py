@@ -116,6 +116,13 @@ class CharacterModel:
             model.orders.append(_smoothed(keys, contexts, counts[first], once, twice, totals[first]))
         return model
 
+    def context_free_entropy(self) -> float:
+        """The bits per character of the lowest order, which knows the alphabet but nothing of spelling."""
+        discounted, passed_down = self.orders[0]
+        unseen = float(passed_down.values[0]) / ALPHABET
+        seen = discounted.values.astype(np.float64) + unseen
+        return float(-(seen * np.log2(seen)).sum() - (ALPHABET - len(seen)) * unseen * np.log2(unseen))
+
     def probabilities(self, suffixes: Suffixes) -> np.ndarray:
         """For each n-gram, the probability of its last character after the others."""
         lower = 1 / ALPHABET

@@ -7,6 +7,7 @@ is, and above which cross-entropy a text is unlike the language altogether and i
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 
@@ -68,7 +69,8 @@ def fit_languages(
     of those that are not kept goes to the next shorter context.
 
     A language's ceiling is the cross-entropy that all but the share ``reject`` of its calibration texts stay
-    under. With too few of them it has none.
+    under. With too few of them it is their median plus a margin pooled over all languages. With none, or too
+    few in the pool as well, it is at least the entropy of the language's characters without any context.
     """
     held_back = F.pmod(F.xxhash64("text"), CALIBRATION_FOLDS) == 0
     texts = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -88,8 +90,8 @@ def fit_languages(
         provisional, final = (_models(whole, sorted(sizes), column, order) for column in _COUNTS)
     else:
         provisional, final = _pruned_models(counts, order, max_grams)
-    sharpness, ceilings = _calibrate(texts.where("held_back"), LanguageModels(order, provisional), reject)
-    return LanguageModels(order, final, sharpness, ceilings)
+    sharpness, histograms = _calibrate(texts.where("held_back"), LanguageModels(order, provisional))
+    return LanguageModels(order, final, sharpness, _ceilings(histograms, final, reject) if reject else {})
 
 
 def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
@@ -206,8 +208,8 @@ def _kept_grams(counts: DataFrame, length: int, max_grams: int) -> dict[str, dic
     return {name: dict(described(name)) for name in _COUNTS}
 
 
-def _calibrate(texts: DataFrame, fitted: LanguageModels, reject: float) -> tuple[float, dict[str, float]]:
-    """The sharpness with the lowest log loss on texts that the models have not seen, and each language's ceiling."""
+def _calibrate(texts: DataFrame, fitted: LanguageModels) -> tuple[float, dict[str, Counter]]:
+    """On unseen texts: the sharpness with the lowest log loss, and each language's histogram of cross-entropies."""
     if not fitted.models:
         return fitted.sharpness, {}
     shared, langs = share(texts.sparkSession, fitted), list(fitted.models)
@@ -224,9 +226,40 @@ def _calibrate(texts: DataFrame, fitted: LanguageModels, reject: float) -> tuple
         F.expr(f"sum(ln(aggregate(bits, 0D, (odds, b) -> odds + exp(least({factor} * sqrt(length) * (own - b), 10)))))")
         for factor in SHARPNESS_CHOICES
     )
-    ceiling = F.percentile(F.ceil(F.col("own") * 100), 1 - reject) / 100
-    results = scored.groupBy("lang").agg(F.count("*"), ceiling, F.array(*losses)).collect()
+    bins = scored.groupBy("lang", F.ceil(F.col("own") * 100) / 100)
+    results = sorted(bins.agg(F.count("*"), F.array(*losses)).collect())
     if not results:
         return fitted.sharpness, {}
-    loss = np.sum([row[3] for row in sorted(results)], axis=0).round(6)
-    return SHARPNESS_CHOICES[loss.argmin()], {lang: top for lang, count, top, _ in results if count * reject >= 1}
+    histograms: dict[str, Counter] = defaultdict(Counter)
+    for lang, bits, count, _ in results:
+        histograms[lang][bits] = count
+    loss = np.sum([row[3] for row in results], axis=0).round(6)
+    return SHARPNESS_CHOICES[loss.argmin()], histograms
+
+
+def _ceilings(histograms: dict[str, Counter], models: dict[str, CharacterModel], reject: float) -> dict[str, float]:
+    """A ceiling for every language, from the best evidence that there is for it."""
+    medians = {lang: _percentile(own, 0.5) for lang, own in histograms.items()}
+    pooled: Counter = Counter()
+    for lang, own in histograms.items():
+        pooled.update({bits - medians[lang]: count for bits, count in own.items()})
+    margin = _percentile(pooled, 1 - reject) if pooled else 0.0
+
+    def ceiling(lang: str) -> float:
+        if not (own := histograms.get(lang)):
+            return models[lang].context_free_entropy() + margin
+        if own.total() * reject >= 1:
+            return _percentile(own, 1 - reject)
+        # The median of few texts is itself uncertain, which widens the margin.
+        borrowed = medians[lang] + margin * (1 + 1 / own.total()) ** 0.5
+        return borrowed if pooled.total() * reject >= 1 else max(borrowed, models[lang].context_free_entropy())
+
+    return {lang: ceiling(lang) for lang in models}
+
+
+def _percentile(histogram: Counter, fraction: float) -> float:
+    """The value that a fraction of the counted ones stay under, interpolated between its two neighbours."""
+    values, counts = zip(*sorted(histogram.items()))
+    place = fraction * (histogram.total() - 1)
+    below, above = np.searchsorted(np.cumsum(counts), [np.floor(place), np.ceil(place)], side="right")
+    return values[below] + (values[above] - values[below]) * (place % 1)
