@@ -77,6 +77,12 @@ def test_clean_rows_stay_unchanged_even_if_a_third_of_the_corpus_is_one_junk_tex
     assert kept.columns == expected.columns and rows(kept) == rows(expected)
 
 
+def test_the_smallest_of_hundreds_of_languages_keeps_its_clean_documents(spark):
+    larger = [(number, prose(number, 200), f"aa{number}") for number in range(300)]
+    docs = documents(spark, [*larger, (300, prose(300, 150, "bb"), "bb")])
+    assert rows(drop_low_quality(docs), "doc_id") == rows(docs, "doc_id")
+
+
 def test_one_long_repetitive_text_does_not_outweigh_its_language(spark):
     kept = drop_low_quality(documents(spark, [*CLEAN, (1000, "buy this now " * 50_000)]))
     assert rows(kept, "doc_id") == rows(documents(spark, CLEAN), "doc_id")

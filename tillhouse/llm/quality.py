@@ -72,16 +72,13 @@ def jensen_shannon(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip(entropy((own + shares) / 2) - (entropy(own) + entropy(shares)) / 2, 0, 1))
 
 
-def fit_references(
-    docs: DataFrame, rules: QualityRules = QualityRules(), *, common_words: int = 32, max_languages: int = 256
-) -> list[Reference]:
+def fit_references(docs: DataFrame, rules: QualityRules = QualityRules(), *, common_words: int = 32) -> list[Reference]:
     """A reference for each ``lang``, from every ``text`` that passes the base ``rules``, in one pass.
 
     Copies cannot shape it, however many they are. A min-hash deals the texts into panels, so that exact and
     most near copies fall into the same one, and a word's share is its median over the panels. Class shares
     are medians over each panel's distinct histograms, and then over the panels. A null language counts as
-    one of its own. Only the ``max_languages`` with the most words get a reference, which bounds the model;
-    ties go by name, as do those between words.
+    one of its own. Even the smallest language gets a reference. Ties between words go by name.
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)), whole_text())
     counters = ", ".join(f"{panel} bigint" for panel in PANELS)
@@ -91,7 +88,7 @@ def fit_references(
     tallies = store(tallies.groupBy("lang", "word", "panel", "classes").agg(*sums), "tallies")
 
     words = tallies.where("word IS NOT NULL")
-    sizes = words.groupBy("lang").agg(*sums).orderBy(sum(map(F.col, PANELS)).desc(), "lang").limit(max_languages)
+    sizes = words.groupBy("lang").agg(*sums)
     sizes = store(sizes.select("lang", F.struct(*PANELS).alias("totals")), "languages")
     langs = sorted(row.lang for row in sizes.collect())
     eligible = words.where(F.col("word").rlike(r"\p{L}") & (F.length("word") <= LONGEST_COMMON_WORD))
@@ -103,7 +100,7 @@ def fit_references(
         if row.share:
             common[row.lang][row.word] = row.share
     permille = F.expr("transform(classes, own -> 1000 * own DIV aggregate(classes, 0L, (total, one) -> total + one))")
-    histograms = tallies.where(F.col("lang").isin(langs))
+    histograms = tallies.where("classes IS NOT NULL")
     classes = histograms.select("lang", "panel", F.posexplode(permille).alias("char_class", "permille"))
     typical = classes.groupBy("lang", "char_class", "panel").agg(F.median("permille").alias("permille"))
     medians = {row[:2]: row[2] for row in typical.groupBy("lang", "char_class").agg(F.median("permille")).collect()}
