@@ -13,7 +13,7 @@ from tests import accuracy
 from tests.awkward import write_awkward_dataset
 from tests.support import frame, line, rows, sale, write_dataset
 from tillhouse.catalog import dataset_queries
-from tillhouse.insights import baskets, forecast, predictions, recommendations, segments
+from tillhouse.insights import baskets, forecast, link_sums, predictions, recommendations, segments
 from tillhouse.insights.queries import HISTORY_END, QUARTER_DAYS, RETURNS_SCORED_FROM
 from tillhouse.modelling.sale_lines import sale_lines
 from tillhouse.runtime import run_together
@@ -180,6 +180,27 @@ def test_a_weak_companion_of_many_purchases_outranks_the_strong_ones_of_each(spa
     assert product == "9" and score == pytest.approx(3 / (4 + 5) / (3 + 2) + 3 / len(sales), abs=1e-5)
 
 
+def test_small_tiles_and_short_heads_change_no_recommendation_and_only_the_best_leave_a_tile(spark, monkeypatch):
+    random = Random(8)
+    orders = [(random.randrange(40), {int(60 * random.random() ** 2) for _ in range(4)}) for _ in range(120)]
+    orders += [(99, set(range(50))), (98, {70})]
+    sales = [sale(no, item, customer_id=buyer) for no, (buyer, items) in enumerate(orders) for item in items]
+    affinities, summed = recommendations._affinities, []
+
+    def recording(*tables):
+        summed.append(affinities(*tables))
+        return summed[-1]
+
+    monkeypatch.setattr(recommendations, "_affinities", recording)
+    in_one_tile = rows(recommendations.recommend(frame(spark, "fact_sales", sales), HISTORY_END))
+    assert max(Counter(rows(summed[0], "customer_id")).values()) == 10
+
+    monkeypatch.setattr(link_sums, "TILE_LINKS", 400)
+    monkeypatch.setattr(recommendations, "LONG_LIST", 50)
+    monkeypatch.setattr(recommendations, "HEAD", 12)
+    assert rows(recommendations.recommend(frame(spark, "fact_sales", sales), HISTORY_END)) == in_one_tile
+
+
 def test_frequent_sets_of_any_size_include_their_subsets(spark):
     """Only a bulk order of the whole catalogue lifts the bundle to the five orders it needs."""
     bundle = [sale(order, product) for order in range(4) for product in range(7, 13)]

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.insights.baskets import order_members
+from tillhouse.insights.link_sums import UNIT, affinity, best_totals
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ranking import with_position
@@ -16,14 +18,16 @@ from tillhouse.runtime import materialize, run_together
 # A bulk order is paired in shares of about this size, so that no order is one join key.
 ORDER_SIZE = 64
 
-# Imagined extra orders and purchases that keep thin evidence from counting as certainty.
+# Imagined extra orders that keep thin evidence from counting as certainty.
 PRODUCT_PRIOR = 5
-CUSTOMER_PRIOR = 2
 
 POPULARITY_WEIGHT = 1
 
-# Weights are whole millionths, so their sums do not depend on the order in which tasks add them.
-_UNIT = 1_000_000
+# A best seller is linked to much of the catalogue. Of a product with over LONG_LIST links, the HEAD heaviest
+# and those to the HEAD best sellers are summed first. The others follow wherever they could change a result.
+LONG_LIST = 1_024
+HEAD = 256
+
 _RANKS_PER_ROW = 1_000
 
 
@@ -48,8 +52,8 @@ def recommend(sales: DataFrame, history_end: date, how_many: int = 10) -> DataFr
     totals = bought.groupBy("customer_id").agg(F.count("*").alias("products"), F.sum("times").alias("purchases"))
     customers = materialize(totals, "customers")
 
-    ranked = bought.join(popular, "product_id")
-    described = lookup(_affinities(bought, customers, companions, popular), popular, "popularity_rank", like=ranked)
+    affinities = materialize(_affinities(bought, customers, companions, popular, how_many), "affinities")
+    described = lookup(affinities, popular, "popularity_rank")
     sellers = _best_sellers(customers, popular, how_many).join(bought, ["customer_id", "product_id"], "anti")
     score = F.col("affinity") + POPULARITY_WEIGHT * F.col("share")
     # A product that is not among a customer's best companions cannot overtake them on its popularity alone.
@@ -59,27 +63,50 @@ def recommend(sales: DataFrame, history_end: date, how_many: int = 10) -> DataFr
     return _best(scored, how_many).select("customer_id", "recommendation_rank", "product_id", "score")
 
 
-def _affinities(bought: DataFrame, customers: DataFrame, companions: DataFrame, popular: DataFrame) -> DataFrame:
-    """Each customer's ``affinity`` to every unbought companion of their purchases, named by its ``popularity_rank``.
+def _affinities(
+    bought: DataFrame, customers: DataFrame, companions: DataFrame, popular: DataFrame, how_many: int
+) -> DataFrame:
+    """Each customer's exact ``affinity`` to the unbought companions that can be among their ``how_many`` best.
 
-    Companions travel to their customers packed by stretches of ranks, and are unpacked only where they are summed.
+    The heads of the links find the contenders, which then get their weights from the tails. Customers for whom
+    the tails alone could lift another product to the top are scored from all their links instead.
     """
-    ranks = popular.select("product_id", "popularity_rank")
-    # A product's link to itself has no weight, and marks it as owned.
-    links = union_all([lookup(companions, ranks.toDF("companion", "popularity_rank"), "companion"), ranks])
-    stretches = links.groupBy("product_id", F.expr(f"popularity_rank div {_RANKS_PER_ROW}").alias("stretch"))
-    packed = stretches.agg(F.expr("collect_list(struct(popularity_rank, int(weight) AS weight)) AS links"))
-    packed = materialize(packed.select("product_id", "stretch", "links.popularity_rank", "links.weight"), "links")
-
-    linked = lookup(lookup(bought, customers, "customer_id"), packed, "product_id", like=bought)
-    unpacked = linked.repartition("customer_id", "stretch").selectExpr(
-        "customer_id", "stretch", "purchases", "times", "inline(arrays_zip(popularity_rank, weight))"
-    )
-    summed = unpacked.groupBy("customer_id", "stretch", "purchases", "popularity_rank").agg(
-        F.expr(f"sum(times * weight) / {_UNIT} / (purchases + {CUSTOMER_PRIOR})").alias("affinity"),
-        F.expr("bool_or(weight IS NULL)").alias("owned"),
-    )
-    return summed.where("NOT owned").select("customer_id", "popularity_rank", "affinity")
+    ranks = popular.selectExpr("product_id", "int(popularity_rank) AS rank")
+    named = lookup(companions, ranks.toDF("companion", "rank"), "companion")
+    # A product's link to itself has a negative weight, and marks it as owned.
+    links = named.selectExpr("product_id", "rank", "int(weight) AS weight").union(ranks.selectExpr("*", "-1"))
+    links = materialize(links, "links")
+    sizes = materialize(links.groupBy("product_id").agg(F.count("*").alias("links")), "sizes")
+    ceilings = materialize(_tail_ceilings(links, sizes), "ceilings")
+    bounded = lookup(links, ceilings, "product_id", "left")
+    in_tail = F.expr(f"ifnull(weight BETWEEN 0 AND ceiling AND rank > {HEAD}, false)")
+
+    reach = materialize(sizes.join(ceilings, "product_id", "left"), "reach")
+    purchases = lookup(lookup(bought, reach, "product_id"), customers.drop("products"), "customer_id", like=bought)
+    purchases = materialize(purchases, "purchases")
+    # Products that sold equally often share a step, so n sales give at most the square root of 2n steps.
+    steps = sorted(popular.groupBy("share").agg(F.min("popularity_rank").alias("rank")).collect(), reverse=True)
+    sums = partial(best_totals, bonuses=[(rank, POPULARITY_WEIGHT * share) for share, rank in steps], how_many=how_many)
+
+    in_heads = purchases.withColumn("links", F.expr(f"IF(ceiling IS NULL, links, {2 * HEAD + 1})"))
+    found = sums(in_heads.fillna(0, "ceiling"), bounded.where(~in_tail).drop("ceiling"), first_tail_rank=HEAD + 1)
+    unsettled = materialize(found.where("rank IS NULL").select("customer_id").distinct(), "unsettled")
+    contenders = found.join(unsettled, "customer_id", "anti")
+    asked = contenders.join(purchases.where("ceiling > 0").select("customer_id", "product_id", "times"), "customer_id")
+    tails = asked.join(bounded.where(in_tail), ["product_id", "rank"]).withColumn("total", F.expr("times * weight"))
+    totals = [contenders, tails.select(found.columns)]
+    if not unsettled.isEmpty():
+        totals.append(sums(purchases.join(unsettled, "customer_id", "semi").withColumn("ceiling", F.lit(0)), links))
+    summed = union_all(totals).groupBy("customer_id", "purchases", "rank").agg(F.sum("total").alias("total"))
+    exact = affinity(F.col("total"), F.col("purchases")).alias("affinity")
+    return summed.select("customer_id", F.expr("bigint(rank) AS popularity_rank"), exact)
+
+
+def _tail_ceilings(links: DataFrame, sizes: DataFrame) -> DataFrame:
+    """For each product with a long list of links, the heaviest weight after the head."""
+    long = lookup(links, materialize(sizes.where(F.col("links") > LONG_LIST), "long-lists"), "product_id", "semi")
+    place = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("weight")))
+    return long.withColumn("place", place).where(f"place = {HEAD + 1}").selectExpr("product_id", "weight AS ceiling")
 
 
 def _best(scored: DataFrame, how_many: int) -> DataFrame:
@@ -108,7 +135,7 @@ def _companions(history: DataFrame) -> DataFrame:
     pairs = paired.where("product_id <> companion").groupBy("product_id", "companion")
     counted = materialize(pairs.agg(F.count("*").alias("together")), "pairs")
     orders = members.groupBy(F.col("item").alias("product_id")).agg(F.count("*").alias("orders"))
-    weight = f"together * {_UNIT} div (orders + {PRODUCT_PRIOR}) AS weight"
+    weight = f"together * {UNIT} div (orders + {PRODUCT_PRIOR}) AS weight"
     return lookup(counted, orders, "product_id").selectExpr("product_id", "companion", weight)
 
 
