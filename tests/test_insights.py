@@ -7,6 +7,7 @@ from itertools import combinations
 from random import Random
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests import accuracy
@@ -84,6 +85,15 @@ def test_returns_without_both_outcomes_get_a_smoothed_rate(spark):
     assert rows(predictions.predict_returns(sales, RETURNS_SCORED_FROM)) == [(3, 0.25)]
 
 
+def test_returns_are_predicted_in_a_session_that_has_observed_a_metric(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    returned = line(1, date(2024, 1, 1), return_flag="Yes")
+    kept = line(2, date(2024, 1, 2), return_flag="No", product_category="Toys")
+    sales = sale_lines(frame(spark, "invoice_lines", [returned, kept, line(3)]), PERIOD_RULES)
+    ((line_id, probability),) = rows(predictions.predict_returns(sales, RETURNS_SCORED_FROM))
+    assert line_id == 3 and 0.5 < probability <= 1
+
+
 def test_repeat_buyers_are_ranked_from_the_history_alone(spark, sample):
     predicted = QUERIES["repeat_purchase_prediction"](spark, sample)
     quality = accuracy.score(predicted, sample, accuracy.REPEAT_PURCHASES)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import strip
-from tillhouse.runtime import materialize
+from tillhouse.runtime import materialize, scratch_folder
 
 _PENALTY = 1e-3
 _TOLERANCE = 1e-5
@@ -41,7 +41,11 @@ def predict_returns(sales: DataFrame, scored_from: date) -> DataFrame:
     if probability is None:
         hasher = FeatureHasher(inputCols=list(traits), outputCol="features", numFeatures=1 << 13)
         learner = LogisticRegression(weightCol="count", regParam=_PENALTY, tol=_TOLERANCE)
-        scored = learner.fit(hasher.transform(cells)).transform(hasher.transform(scored))
+        # A fitted model's training summary holds the session, which cannot be sent to tasks once it has
+        # observed a metric. The saved model has the same coefficients and no summary.
+        saved = scratch_folder(sales.sparkSession, "return-model")
+        learner.fit(hasher.transform(cells)).save(saved)
+        scored = LogisticRegressionModel.load(saved).transform(hasher.transform(scored))
         probability = vector_to_array("probability")[1]
     return scored.select("line_id", probability.alias("return_probability"))
 
