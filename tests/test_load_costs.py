@@ -6,8 +6,9 @@ from datetime import date
 import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 
-from tests.support import frame, line, rows
+from tests.support import frame, line, rows, write_file
 from tillhouse.operators.sieve import Sieve
+from tillhouse.plans import journal
 from tillhouse.plans.load import load_lines
 from tillhouse.quality.validation import loadable_lines
 from tillhouse.schemas import RAW_COLUMNS, SALES
@@ -15,6 +16,7 @@ from tillhouse.settings import PERIOD_RULES
 from tillhouse.sources import warehouse as warehouses
 from tillhouse.sources.feeds import Feed, read_feed
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.ingest import watch_folder
 
 
 def orders(numbers, **changes):
@@ -84,3 +86,14 @@ def test_a_correction_neither_joins_nor_shuffles_the_other_sales(spark, loaded,
     load_lines(frame(spark, "invoice_lines", orders([7, 50], revenue=5.0)), loaded, PERIOD_RULES)
     assert joined == [1] and re.search("Union|Exchange", capsys.readouterr().out)[0] == "Union"
     assert amounts(loaded) == [(order, 5 if order in (7, 50) else 200) for order in range(51)]
+
+
+def test_a_late_delivery_rebuilds_only_the_sales_it_shares(spark, tmp_path, loaded, rows_into, monkeypatch):
+    monkeypatch.setattr("tillhouse.sources.editions.SMALL_FILE_BYTES", 0)
+    joined = rows_into(journal, "_renewed")
+    for batch_no, numbers in ((3, [7, 50]), (2, [7, 8, 50, 51])):
+        delivery = orders(numbers, batch_no=batch_no, revenue=float(batch_no))
+        write_file(tmp_path / "landing" / f"{batch_no}.parquet", "invoice_lines", delivery)
+        watch_folder(spark, str(tmp_path / "landing"), loaded.root, PERIOD_RULES).awaitTermination()
+    assert joined == [3]
+    assert amounts(loaded) == [(order, {7: 3, 8: 2, 50: 3, 51: 2}.get(order, 200)) for order in range(52)]
