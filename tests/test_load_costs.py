@@ -8,7 +8,7 @@ from pyspark.sql.readwriter import DataFrameWriter
 
 from tests.support import frame, line, rows, write_file
 from tillhouse.operators.sieve import Sieve
-from tillhouse.plans import journal
+from tillhouse.plans import journal, revisions
 from tillhouse.plans.load import load_lines
 from tillhouse.quality.validation import loadable_lines
 from tillhouse.schemas import RAW_COLUMNS, SALES
@@ -97,3 +97,13 @@ def test_a_late_delivery_rebuilds_only_the_sales_it_shares(spark, tmp_path, load
         watch_folder(spark, str(tmp_path / "landing"), loaded.root, PERIOD_RULES).awaitTermination()
     assert joined == [3]
     assert amounts(loaded) == [(order, {7: 3, 8: 2, 50: 3, 51: 2}.get(order, 200)) for order in range(52)]
+
+
+def test_a_withdrawal_compares_only_the_sales_of_its_deliveries(spark, loaded, rows_into, monkeypatch):
+    monkeypatch.setattr("tillhouse.sources.editions.SMALL_FILE_BYTES", 0)
+    load_lines(frame(spark, "invoice_lines", orders([7, 50], batch_no=2, revenue=5.0)), loaded, PERIOD_RULES)
+    joined = rows_into(journal, "_renewed")
+    result = revisions.withdraw_deliveries(loaded, PERIOD_RULES, [2])
+    assert joined == [2] and any("/sieve-" in file for file in result.inputFiles())
+    assert rows(result, "outcome", "amount_before", "total_sale_amount") == [("removed", 5, None), ("restored", 5, 200)]
+    assert amounts(loaded) == [(order, 200) for order in range(50)]

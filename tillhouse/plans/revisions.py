@@ -13,6 +13,7 @@ from tillhouse.functions.numbers import finite
 from tillhouse.modelling.sale_lines import restate
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.merge import latest
+from tillhouse.operators.sieve import Sieve
 from tillhouse.plans import journal
 from tillhouse.plans.load import QUARANTINED
 from tillhouse.quality.validation import loadable_lines, sale_date, with_verdict
@@ -88,11 +89,12 @@ def withdraw_deliveries(
     file = F.substring_index("delivery_file", "/", -1)
     is_withdrawn = F.when(file == "", F.col("batch_no").isin(list(batches))).otherwise(file.isin(list(files)))
     loaded = journal.journal(warehouse)
-    withdrawn = materialize(loaded.where(is_withdrawn), "withdrawn")
-    months = warehouse.months_holding(withdrawn)
+    withdrawn = loaded.where(is_withdrawn)
+    months, affected = warehouse.months_holding(withdrawn), Sieve.of(SALES.key, withdrawn)
 
     def state(name: str) -> DataFrame:
-        return warehouse.table(SALES, months).select(SALES.key, F.struct("customer_id", *SALES.overwritten).alias(name))
+        values = F.struct("customer_id", *SALES.overwritten).alias(name)
+        return affected.caught(warehouse.table(SALES, months)).select(SALES.key, values)
 
     before = state("before")
     if months:
