@@ -107,3 +107,11 @@ def test_a_withdrawal_compares_only_the_sales_of_its_deliveries(spark, loaded, r
     assert joined == [2] and any("/sieve-" in file for file in result.inputFiles())
     assert rows(result, "outcome", "amount_before", "total_sale_amount") == [("removed", 5, None), ("restored", 5, 200)]
     assert amounts(loaded) == [(order, 200) for order in range(50)]
+
+
+def test_a_replay_joins_only_the_loaded_lines_of_recovered_sales(spark, loaded, rows_into):
+    load_lines(frame(spark, "invoice_lines", orders([7, 50], discount=None, revenue=5.0)), loaded, PERIOD_RULES)
+    joined = rows_into(revisions, "lookup")
+    assert rows(revisions.replay_quarantine(loaded, PERIOD_RULES), "outcome") == [("inserted",), ("updated",)]
+    assert joined == [1]
+    assert amounts(loaded) == [(order, 5 if order in (7, 50) else 200) for order in range(51)]

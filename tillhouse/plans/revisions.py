@@ -51,9 +51,10 @@ def replay_quarantine(warehouse: Warehouse, rules: Rules, folder: str | None = N
     loaded = journal.journal(warehouse)
     recovered = journal.record(warehouse, restate(loadable_lines(repair(rejects), rules), rules, _DELIVERY))
 
-    months = warehouse.months_holding(recovered)
-    was_stored = warehouse.table(SALES, months).select(SALES.key, F.lit(True).alias("was_stored"))
-    rivals = lookup(in_months(loaded, months), materialize(recovered.select(SALES.key).distinct(), "keys"), SALES.key)
+    months, affected = warehouse.months_holding(recovered), Sieve.of(SALES.key, recovered)
+    was_stored = affected.caught(warehouse.table(SALES, months)).select(SALES.key, F.lit(True).alias("was_stored"))
+    keys = materialize(recovered.select(SALES.key).distinct(), "keys")
+    rivals = lookup(affected.caught(in_months(loaded, months)), keys, SALES.key)
     lines = rivals.withColumn("recovered", F.lit(False)).unionByName(recovered.withColumn("recovered", F.lit(True)))
     lines = materialize(lines, "rivals")
 
@@ -70,7 +71,8 @@ def replay_quarantine(warehouse: Warehouse, rules: Rules, folder: str | None = N
 
     last = latest(["recovered"], [*_DELIVERY, "line_id"]).alias("last")
     sales = lines.groupBy(SALES.key).agg(F.count_if("recovered").alias("recovered_lines"), last)
-    return sales.join(warehouse.table(SALES, months), SALES.key).join(was_stored, SALES.key, "left").selectExpr(
+    merged = affected.caught(warehouse.table(SALES, months))
+    return sales.join(merged, SALES.key).join(was_stored, SALES.key, "left").selectExpr(
         SALES.key,
         "recovered_lines",
         *SALES.overwritten,
