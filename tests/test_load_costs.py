@@ -3,6 +3,7 @@
 import re
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 
@@ -115,3 +116,12 @@ def test_a_replay_joins_only_the_loaded_lines_of_recovered_sales(spark, loaded,
     assert rows(revisions.replay_quarantine(loaded, PERIOD_RULES), "outcome") == [("inserted",), ("updated",)]
     assert joined == [1]
     assert amounts(loaded) == [(order, 5 if order in (7, 50) else 200) for order in range(51)]
+
+
+def test_a_replayed_load_adds_only_a_tightly_compressed_journal(spark, tmp_path, loaded):
+    before = set(tmp_path.rglob("*.parquet"))
+    load_lines(frame(spark, "invoice_lines", orders(range(50))), loaded, PERIOD_RULES)
+    files = set(tmp_path.rglob("*.parquet"))
+    assert {file.parent.parent.name for file in files - before} == {"journal"}
+    footers = map(pq.read_metadata, files)
+    assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}

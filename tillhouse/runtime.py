@@ -32,6 +32,9 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+# Hashed ids and amounts barely shrink under Snappy, which has no entropy coding.
+PARQUET_COMPRESSION = "zstd"
+
 # The scratch paths handed out inside the innermost ``scratch_scope``.
 _SCOPED: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
 
@@ -88,7 +91,7 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     """
     spark = frame.sparkSession
     path = scratch_folder(spark, label)
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=PARQUET_COMPRESSION)
     return spark.read.schema(frame.schema).parquet(path)
 
 

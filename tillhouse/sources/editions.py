@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.runtime import run_together, size_in_bytes
+from tillhouse.runtime import PARQUET_COMPRESSION, run_together, size_in_bytes
 from tillhouse.sources.files import SharedPath
 
 # A part that has gathered this many folders is rewritten as one, which keeps listings short.
@@ -108,13 +108,13 @@ class Edition:
     def write(self, name: str, rows: DataFrame) -> None:
         """Stage ``rows`` as the whole table."""
         folder = self._new_folder(name)
-        rows.write.parquet(self._located(folder))
+        rows.write.parquet(self._located(folder), compression=PARQUET_COMPRESSION)
         self._tables[name] = _Folders(whole=folder)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Stage ``rows``, without a shuffle, as a further part numbered like the next edition, and scan them."""
         folders, folder = self._tables.get(name, _Folders()), self._new_folder(name)
-        rows.write.parquet(self._located(folder))
+        rows.write.parquet(self._located(folder), compression=PARQUET_COMPRESSION)
         self._tables[name] = replace(folders, parts=folders.parts | {folder: self.number + 1})
         return self._parquet(rows.schema, [folder])
 
@@ -146,7 +146,8 @@ class Edition:
         dealt = rows.withColumn(by.name, F.expr(by.number)).hint("rebalance", by.name)
         if kept is not None:
             dealt = dealt.unionByName(kept.withColumn(by.name, F.expr(by.number)))
-        writer = dealt.sortWithinPartitions(by.name, by.order).write.partitionBy(by.name)
+        ordered = dealt.sortWithinPartitions(by.name, by.order)
+        writer = ordered.write.option("compression", PARQUET_COMPRESSION).partitionBy(by.name)
         steps = [lambda: writer.parquet(self._located(folder)), lambda: self._superseding(folders, replaced)]
         _, rest_of_whole = run_together(self.spark, steps)
 
