@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 
 from tests.support import frame, line, rows, write_file
+from tillhouse.modelling import star
 from tillhouse.operators.sieve import Sieve
 from tillhouse.plans import journal, revisions
 from tillhouse.plans.load import load_lines
@@ -125,3 +126,11 @@ def test_a_replayed_load_adds_only_a_tightly_compressed_journal(spark, tmp_path,
     assert {file.parent.parent.name for file in files - before} == {"journal"}
     footers = map(pq.read_metadata, files)
     assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}
+
+
+def test_a_load_sorts_only_the_lines_of_repeated_sales(spark, tmp_path, rows_into):
+    collapsed, warehouse = rows_into(star, "collapse"), Warehouse.empty(spark, str(tmp_path))
+    lines = orders(range(50)) + orders([7], batch_no=2, revenue=5.0)
+    load_lines(frame(spark, "invoice_lines", lines), warehouse, PERIOD_RULES)
+    assert collapsed == [2]
+    assert amounts(warehouse) == [(order, 5 if order == 7 else 200) for order in range(50)]
