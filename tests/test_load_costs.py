@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 
 from tests.support import frame, line, rows, write_file
+from tillhouse.modelling import changes as history
 from tillhouse.modelling import star
+from tillhouse.modelling.sale_lines import sale_lines
 from tillhouse.operators.sieve import Sieve
 from tillhouse.plans import journal, revisions
 from tillhouse.plans.load import load_lines
@@ -134,3 +136,12 @@ def test_a_load_sorts_only_the_lines_of_repeated_sales(spark, tmp_path, rows_int
     load_lines(frame(spark, "invoice_lines", lines), warehouse, PERIOD_RULES)
     assert collapsed == [2]
     assert amounts(warehouse) == [(order, 5 if order == 7 else 200) for order in range(50)]
+
+
+def test_the_overview_by_batch_compares_only_repeated_and_stored_sales(spark, rows_into):
+    stored = star.facts(sale_lines(frame(spark, "invoice_lines", orders(range(10))), PERIOD_RULES))
+    lines = frame(spark, "invoice_lines", orders(range(9, 50)) + orders([20], batch_no=2, revenue=5.0))
+    compared = rows_into(history, "collapse")
+    overview = history.overview_by_batch(sale_lines(lines, PERIOD_RULES), stored, lines)
+    assert rows(overview, "batch_no", "sale_count", "gross_revenue") == [(1, 50, 10_000), (2, 50, 9_805)]
+    assert compared == [3]

@@ -10,6 +10,7 @@ from tillhouse.functions.numbers import money_total, total
 from tillhouse.modelling.sale_lines import ARRIVAL
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.merge import collapse, earliest, latest
+from tillhouse.operators.sieve import Sieve
 from tillhouse.runtime import materialize
 from tillhouse.schemas import CUSTOMERS, MONEY_TOTAL, PRODUCTS, SALE_KEY, SALES, Table
 
@@ -88,16 +89,22 @@ def overview_by_batch(sales: DataFrame, stored_sales: DataFrame, batches: DataFr
     """The warehouse's totals right after each ``batch_no`` in ``batches``, without loading them one by one.
 
     Each delivery contributes the difference it makes to every sale; the totals are running sums of those.
+    The only line of a new sale counts in full, and is compared with nothing.
     """
-    steps = materialize(_steps(sales, stored_sales), "steps")
-    opening = stored_sales.selectExpr(
-        f"{_BEFORE_ANY_BATCH}L AS step",
-        "order_id AS new_order",
-        "quantity_ordered AS units",
-        "total_sale_amount AS revenue",
-        "discount_amount AS discounts",
-    )
-    entries = opening.unionByName(steps)
+    shared = Sieve.of_repeated("sale_id", sales, stored_sales)
+    repeated, single = shared.split(sales)
+    steps = materialize(_steps(repeated, shared.caught(stored_sales)), "steps")
+
+    def in_full(rows: DataFrame, step: str) -> DataFrame:
+        return rows.selectExpr(
+            f"{step} AS step",
+            "order_id AS new_order",
+            "quantity_ordered AS units",
+            "total_sale_amount AS revenue",
+            "discount_amount AS discounts",
+        )
+
+    entries = union_all([in_full(stored_sales, f"{_BEFORE_ANY_BATCH}L"), in_full(single, "bigint(batch_no)"), steps])
     first_seen = entries.where(F.isnotnull("new_order")).groupBy("new_order").agg(F.min("step").alias("step"))
     per_step = union_all(
         [entries, first_seen.selectExpr("step", "1 AS orders"), batches.selectExpr("batch_no AS step", "batch_no")]
