@@ -14,11 +14,14 @@ from tillhouse.modelling.sale_lines import sale_lines
 from tillhouse.operators.sieve import Sieve
 from tillhouse.plans import journal, revisions
 from tillhouse.plans.load import load_lines
+from tillhouse.plans.reporting import clean_run
 from tillhouse.quality.validation import loadable_lines
+from tillhouse.runtime import scratch_folder
 from tillhouse.schemas import RAW_COLUMNS, SALES
 from tillhouse.settings import PERIOD_RULES
 from tillhouse.sources import warehouse as warehouses
 from tillhouse.sources.feeds import Feed, read_feed
+from tillhouse.sources.files import SharedPath
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.ingest import watch_folder
 
@@ -145,3 +148,12 @@ def test_the_overview_by_batch_compares_only_repeated_and_stored_sales(spark, ro
     overview = history.overview_by_batch(sale_lines(lines, PERIOD_RULES), stored, lines)
     assert rows(overview, "batch_no", "sale_count", "gross_revenue") == [(1, 50, 10_000), (2, 50, 9_805)]
     assert compared == [3]
+
+
+def test_a_cleaned_load_sorts_only_repeated_sales_and_keeps_no_scratch(spark, tmp_path, rows_into):
+    source = write_file(tmp_path / "lines.parquet", "invoice_lines", orders([*range(50), 7]))
+    scratch = SharedPath(spark, scratch_folder(spark, "probe").rpartition("/")[0])
+    collapsed, before = rows_into(star, "collapse"), scratch.names()
+    saved = clean_run(spark, source, str(tmp_path / "warehouse"), PERIOD_RULES)
+    assert rows(saved["shipping_performance"], "total_shipments") == [(50,)]
+    assert collapsed == [2] and scratch.names() == before
