@@ -42,6 +42,14 @@ def test_evicting_remembered_words_changes_no_id(monkeypatch, expected_ids):
     assert [codec.encode(pa.array([text]))[0].as_py() for text in texts] == list(map(expected_ids, texts))
 
 
+def test_unknown_words_are_merged_in_slices_and_never_across_their_ends(monkeypatch, expected_ids):
+    random, codec, calls = Random(2), bpe.Codec.from_ranks(), []
+    text = " ".join("".join(random.choices("etaoinshé", k=random.randint(1, 30))) for _ in range(3000))
+    monkeypatch.setattr(codec, "_merge", lambda pieces: calls.append(pieces) or bpe.Codec._merge(codec, pieces))
+    assert codec.encode(pa.array([text])).to_pylist() == [expected_ids(text)]
+    assert 1 < len(calls) < 10
+
+
 def test_every_code_point_is_split_as_tiktoken_splits_it(codec, expected_ids):
     points = [point for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000]
     chosen = points[:0x3100] + points[0x3100:0x34000:7] + points[0x34000::997]

@@ -11,8 +11,8 @@ import base64
 import os
 from collections.abc import Callable, Sequence
 from functools import cached_property
-from heapq import heapify, heappop, heappush
-from itertools import chain
+from heapq import heappop, heappush
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import ragged, share, whole_text, with_computed
+from tillhouse.llm.batches import ragged, share, slices, whole_text, with_computed
 from tillhouse.llm.hashing import hash_bytes
 from tillhouse.llm.perfect_hash import PerfectHash
 
@@ -40,6 +40,10 @@ DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
 # A worker remembers so many words, of up to so many bytes and ids.
 MEMO_SLOTS, MEMO_BYTES, MEMO_IDS = 1 << 20, 22, 10
+# Pre-tokens are merged in slices of this weight, whose lists stay in the processor's cache.
+MERGE_SLICE = 256 << 10
+# Stands for a byte after each pre-token, and joins nothing.
+_BREAK = 256
 
 
 class _Memo:
@@ -74,7 +78,11 @@ class Codec:
         self.ranks = {token: rank for rank, token in enumerate(tokens)}
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary must hold every single byte")
-        self._byte_ids = [self.ranks[bytes([byte])] for byte in range(256)]
+        self._byte_ids = np.array([*(self.ranks[bytes([byte])] for byte in range(256)), -1])
+        self._pair_ids = np.full((_BREAK + 1, _BREAK + 1), -1)
+        for token, rank in self.ranks.items():
+            if len(token) == 2:
+                self._pair_ids[token[0], token[1]] = rank
         self.tokens = pa.array(tokens, pa.binary())
         hashes = hash_bytes(tokens)
         self._index = PerfectHash(hashes)
@@ -125,6 +133,12 @@ class Codec:
         return pc.binary_join(spelled, b"")
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """ASCII letters after at most one space are a single pre-token, so only other words need the split pattern."""
+        is_whole = pc.match_substring_regex(words, r"\A ?[A-Za-z]+\z").to_numpy(zero_copy_only=False)
+        whole, split = self._look_up(words.filter(is_whole).cast(pa.binary())), self._split(words.filter(~is_whole))
+        return pa.concat_arrays([whole, split]).take(np.argsort(np.argsort(~is_whole, kind="stable")))
+
+    def _split(self, words: pa.Array) -> pa.ListArray:
         pieces = list(map(_splitter(words).findall, words.to_numpy(zero_copy_only=False)))
         distinct = pa.array(list(chain.from_iterable(pieces)), pa.binary()).dictionary_encode()
         # A pre-token on its own is a word of one piece, so the two share the memo.
@@ -136,34 +150,49 @@ class Codec:
         spelled = pieces.to_numpy(zero_copy_only=False)
         guesses = self._id_in_slot[self._index.slots(hash_bytes(spelled))]
         misses = np.flatnonzero(pc.not_equal(self.tokens.take(guesses), pieces))
-        merged = pa.array([self._merge(piece) for piece in spelled[misses]], pa.list_(pa.int32()))
+        parts = map(self._merge, slices(pieces.take(misses), MERGE_SLICE))
+        merged = pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *parts])
         return _replace_rows(ragged(np.ones(len(pieces), int), guesses), misses, merged)
 
-    def _merge(self, piece: bytes) -> list[int]:
-        """Join neighbouring parts, lowest rank and then leftmost first, until no two form a token.
+    def _merge(self, pieces: pa.Array) -> pa.ListArray:
+        """In each pre-token join neighbouring parts, lowest rank and then leftmost first, until no two form a token.
 
         A part is known by its first byte and linked to the parts ``before`` and ``after`` it. A heap entry
-        packs a rank and a place into one integer; it is stale if the parts there no longer spell that token.
+        packs a rank and a place into one integer; it is stale unless it is the ``current`` one of its place.
+        The lists and the heaps of all pre-tokens are set up at once, which leaves the loop only the merges.
         """
-        size, joined, byte_ids = len(piece), self._joined, self._byte_ids
-        ids = [byte_ids[byte] for byte in piece]
-        heap = [joined[ids[at]][ids[at + 1]] * size + at for at in range(size - 1) if ids[at + 1] in joined[ids[at]]]
-        heapify(heap)
-        ids.append(-1)
-        after, before = [*range(1, size + 1)], [*range(-1, size)]
-        while heap:
-            rank, at = divmod(heappop(heap), size)
-            absorbed = after[at]
-            if joined[ids[at]].get(ids[absorbed]) != rank:
-                continue
-            left, right = before[at], after[absorbed]
-            ids[at], ids[absorbed] = rank, -1
-            after[at], before[right] = right, at
-            if rank in joined[ids[left]]:
-                heappush(heap, joined[ids[left]][rank] * size + left)
-            if ids[right] in joined[rank]:
-                heappush(heap, joined[rank][ids[right]] * size + at)
-        return [one for one in ids if one >= 0]
+        content = np.frombuffer(b"".join(pieces.to_numpy(zero_copy_only=False)), np.uint8)
+        spelled = np.insert(content.astype(np.int64), np.cumsum(pc.binary_length(pieces).to_numpy()), _BREAK)
+        size, shift = len(spelled), len(spelled).bit_length()
+        owners = np.cumsum(spelled == _BREAK)
+        entries = self._pair_ids[spelled, np.roll(spelled, -1)] << shift | np.arange(size)
+        places = np.flatnonzero(entries >= 0)
+        heaps = entries[places[np.lexsort((entries[places], owners[places]))]].tolist()
+
+        joined, mask = self._joined, (1 << shift) - 1
+        ids, current = self._byte_ids[spelled].tolist(), entries.tolist()
+        before = [*range(-1, size + 1)]
+        after = before[2:]
+        for start, end in pairwise(np.searchsorted(owners[places], np.arange(len(pieces) + 1)).tolist()):
+            heap = heaps[start:end]
+            while heap:
+                entry = heappop(heap)
+                at = entry & mask
+                if current[at] != entry:
+                    continue
+                left, absorbed = before[at], after[at]
+                after[at] = right = after[absorbed]
+                before[right] = at
+                ids[at] = rank = entry >> shift
+                ids[absorbed] = current[absorbed] = current[at] = current[left] = -1
+                if (token := joined[ids[left]].get(rank)) is not None:
+                    current[left] = entry = token << shift | left
+                    heappush(heap, entry)
+                if (token := joined[rank].get(ids[right])) is not None:
+                    current[at] = entry = token << shift | at
+                    heappush(heap, entry)
+        merged = np.array(ids, np.int32)
+        return ragged(np.bincount(owners[merged >= 0], minlength=len(pieces)), merged[merged >= 0])
 
 
 def _splitter(words: pa.Array) -> regex.Pattern:
