@@ -51,7 +51,7 @@ def rows_into(monkeypatch):
     def watch(module, name):
         function, counts = getattr(module, name), []
 
-        def counting(first, *others, **options):
+        def counting(first, /, *others, **options):
             if SALES.key in first.columns:
                 counts.append(first.count())
             return function(first, *others, **options)
